@@ -28,7 +28,8 @@ def with_event_date(log: DataFrame) -> DataFrame:
 def new_events(arriving: DataFrame, seen: DataFrame) -> DataFrame:
     """The earliest load of each arriving event that is not among those seen before."""
     repeats = narrowed(seen.select(*EVENT_KEY), arriving, EVENT_KEY)
-    first_loads = first_per_key(arriving, EVENT_KEY, ["created_at", "user_email"])
+    earliest = ["created_at", "user_email", "order_date", "user_id", "is_deleted"]
+    first_loads = first_per_key(arriving, EVENT_KEY, earliest)
     return first_loads.join(repeats, list(EVENT_KEY), "left_anti")
 
 

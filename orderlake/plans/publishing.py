@@ -1,4 +1,4 @@
-"""Publishing sales figures: the dashboard's panels, the JSON reports and views for SQL."""
+"""Publishing sales figures: the dashboard's panels and the JSON reports."""
 
 from datetime import datetime
 from functools import partial
@@ -11,9 +11,8 @@ from orderlake.functions.money import count_sum, money_sum
 from orderlake.functions.times import DayRange, days_before
 from orderlake.operators import rollups, sales_reports
 from orderlake.operators.joins import stack
-from orderlake.operators.versions import active_orders, latest_versions
-from orderlake.plans.warehouse import read_rollup, rollup_input
-from orderlake.schemas import OPERATIONAL_TABLES, ORDER_LOG
+from orderlake.plans.warehouse import rollup_input
+from orderlake.schemas import ORDER_LOG
 from orderlake.session import cached, together
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
 from orderlake.sources.store import Folders, open_source, open_target
@@ -87,18 +86,3 @@ def analytics_export(spark: SparkSession, source: Folders, target: str | None =
 
     with cached(rollup_input(log)) as active:
         return stack(*together(spark, *(partial(export, name, active) for name in _EXPORTS)))
-
-
-def register_views(spark: SparkSession, source: Folders) -> list[str]:
-    """Offer a store to ``spark.sql``: its tables, the current orders and the four rollups."""
-    store = open_source(spark, source)
-    present = [spec for spec in (*OPERATIONAL_TABLES, ORDER_LOG) if store.table(spec).exists()]
-    views = {spec.name: store.read(spec) for spec in present}
-    if ORDER_LOG in present:
-        views["latest_orders"] = latest_versions(views[ORDER_LOG.name])
-        views["active_orders"] = active_orders(views[ORDER_LOG.name])
-        for rollup in rollups.ROLLUPS:
-            views[rollup.table.name] = read_rollup(store, rollup, DayRange())
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)

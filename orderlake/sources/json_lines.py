@@ -9,9 +9,10 @@ from orderlake.sources.files import Location
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def write_json_lines(rows: DataFrame, folder: Location) -> None:
-    """Write the rows, null fields included, in place of an earlier export."""
-    rows.write.mode("overwrite").options(ignoreNullFields=False, **_TIME_FORMAT).json(folder.path)
+def write_json_lines(rows: DataFrame, folder: Location, *, replace: bool = True) -> None:
+    """Write the rows, null fields included. Without ``replace`` the folder must be a new one."""
+    writer = rows.write.mode("overwrite" if replace else "errorifexists")
+    writer.options(ignoreNullFields=False, **_TIME_FORMAT).json(folder.path)
 
 
 def read_json_lines(folder: Location, schema: StructType | str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return with their default parameters.
 
-They are written for DuckDB, independently of the Spark code, and the tests hold each query to its
-statement. They lie in the ``sql`` folders beside the queries; ``${name}`` in one stands for the
-statement of that name as a subquery.
+They are written for DuckDB in UTC, independently of the Spark code, and the tests hold each query
+to its statement. They lie in the ``sql`` folders beside the queries; ``${name}`` in one stands for
+the statement of that name as a subquery.
 """
 
 import re

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum
+from orderlake.functions.times import EPOCH, HOUR, floor_time, instant
 from orderlake.operators.ranking import first_per_key
 from orderlake.schemas import MONEY_SUM, ORDER_LOG, TableSpec
 from orderlake.sources.store import Folders, open_source, open_target
@@ -65,11 +66,13 @@ def stream_status_per_hour(
 
     Returns the current figures of closed and open hours.
     """
+    # A watermark starts at the epoch, and would take any earlier order for late from the outset.
+    watched = F.greatest("order_date", instant(EPOCH))
     counts = (
         _creates(spark, source, pace)
-        .withWatermark("order_date", lateness)
-        .groupBy(F.window("order_date", "1 hour"), "status")
+        .withColumns({"watched": watched, "order_hour": floor_time("order_date", HOUR)})
+        .withWatermark("watched", lateness)
+        .groupBy(F.window("watched", "1 hour"), "order_hour", "status")
         .agg(F.count("*").alias("order_count"))
-        .withColumn("order_hour", F.col("window.start"))
     )
     return _publish(counts, STATUS_PER_HOUR, ["order_hour", "status"], target, pace)
