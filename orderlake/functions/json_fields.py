@@ -7,6 +7,9 @@ value's JSON type, and declared fields are read from that. All of it runs in the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import zip_longest
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +28,19 @@ _ANY_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\
 # Epoch milliseconds of the years 1 to 9999, the range of a Spark timestamp.
 _TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
+Step = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Kind:
-    """A type of JSON value. ``read`` turns a variant into a typed column, or null if unfit."""
+    """A type of JSON value, and the steps that turn a variant into it, or into null if unfit.
+
+    Each step is given the result of the one before as a computed column, so it can refer to that
+    several times at no cost.
+    """
 
     description: str
-    read: Callable[[Column], Column]
+    steps: tuple[Step, ...]
 
 
 @dataclass(frozen=True)
@@ -43,77 +52,107 @@ class Field:
     required: bool = True
 
 
-def _is_number(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3).isin("BIG", "DEC", "DOU")
+def _any_text(value: Column) -> Column:
+    return value.try_cast("string")
+
+
+def _string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", _any_text(value))
 
 
-def _holds_number(value: Column) -> Column:
-    return value.try_cast("string").rlike(_NUMBER)
+def _number_text(value: Column) -> Column:
+    is_number = F.substring(F.schema_of_variant(value), 1, 3).isin("BIG", "DEC", "DOU")
+    return F.when(is_number, _any_text(value))
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def _if_numeric(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text)
 
 
-def _identifier(value: Column) -> Column:
-    return F.when(value.try_cast("string") != "", _text(value))
+def _if_not_empty(text: Column) -> Column:
+    return F.when(text != "", text)
 
 
-def _money(value: Column) -> Column:
-    return F.when(_is_number(value), value.try_cast(MONEY))
+def _money(number: Column) -> Column:
+    return number.try_cast(MONEY)
 
 
-def _price(value: Column) -> Column:
-    return F.when(_holds_number(value) & (value.try_cast("double") > 0), value.try_cast(MONEY))
+def _positive_money(number: Column) -> Column:
+    return F.when(number.try_cast("double") > 0, _money(number))
 
 
-def _iso_time(value: Column) -> Column:
-    text = value.try_cast("string")
+def _whole(number: Column) -> Column:
+    exact = number.try_cast("decimal(38,18)")
+    spelled_with_fraction = F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    return F.coalesce(number.try_cast("bigint"), spelled_with_fraction)
+
+
+def _epoch_millis(text: Column) -> Column:
     with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
     with_offset = F.regexp_replace(with_seconds, r"(T[\d:.]+)\z", "$1Z")
     full = F.when(text.rlike(_FULL_TIME), text).when(text.rlike(_ANY_TIME), with_offset)
-    millis = F.unix_millis(full.try_cast("timestamp"))
+    return F.unix_millis(full.try_cast("timestamp"))
+
+
+def _timestamp(millis: Column) -> Column:
     return F.when(millis.between(*_TIME_RANGE), F.timestamp_millis(millis))
 
 
 def whole_number(low: int, high: int, *, may_be_quoted: bool = False) -> Kind:
     """Whole numbers from ``low`` to ``high``; 2.0 is whole."""
 
-    def read(value: Column) -> Column:
-        numeric = _holds_number(value) if may_be_quoted else _is_number(value)
-        exact = value.try_cast("decimal(38,18)")
-        whole = exact.try_cast("bigint")
-        return F.when(numeric & whole.between(low, high) & (exact == whole), whole)
+    def in_range(whole: Column) -> Column:
+        return F.when(whole.between(low, high), whole)
 
-    return Kind(f"a whole number from {low} to {high}", read)
+    number = (_any_text, _if_numeric) if may_be_quoted else (_number_text,)
+    return Kind(f"a whole number from {low} to {high}", (*number, _whole, in_range))
 
 
-TEXT = Kind("a string", _text)
-IDENTIFIER = Kind("a non-empty string", _identifier)
-AMOUNT = Kind(f"a number that fits {MONEY}", _money)
-PRICE = Kind(f"a number above 0, quoted or not, that fits {MONEY}", _price)
-ISO_TIME = Kind("an ISO 8601 date and time", _iso_time)
+TEXT = Kind("a string", (_string,))
+IDENTIFIER = Kind("a non-empty string", (_string, _if_not_empty))
+AMOUNT = Kind(f"a number that fits {MONEY}", (_number_text, _money))
+PRICE = Kind(f"a number above 0 that fits {MONEY}", (_any_text, _if_numeric, _positive_money))
+ISO_TIME = Kind("an ISO 8601 date and time", (_string, _epoch_millis, _timestamp))
 UNSIGNED_INT = whole_number(0, MAX_UNSIGNED_INT)
 VERSION = whole_number(0, MAX_BIGINT)
 
 
+def _struct_steps(fields: Sequence[Field]) -> list[Step]:
+    """The steps of all fields side by side: each turns a struct of values into the next one."""
+
+    def side_by_side(steps: tuple[Step | None, ...]) -> Step:
+        def apply(values: Column) -> Column:
+            members = ((field.name, step, values[field.name]) for field, step in zip(fields, steps))
+            return F.struct(*((step(v) if step else v).alias(name) for name, step, v in members))
+
+        return apply
+
+    return [side_by_side(steps) for steps in zip_longest(*(field.kind.steps for field in fields))]
+
+
 def objects_of(*fields: Field) -> Kind:
     """Arrays, possibly empty, of objects that have exactly these fields."""
 
-    def typed(entry: Column) -> Column:
-        values = [field.kind.read(entry[field.name]).alias(field.name) for field in fields]
-        return F.when(F.size(entry) == len(fields), F.struct(*values))
+    def as_objects(value: Column) -> Column:
+        return value.try_cast("array<map<string,variant>>")
+
+    def if_all(holds: Step) -> Step:
+        return lambda entries: F.when(F.forall(entries, holds), entries)
 
-    def is_whole(entry: Column) -> Column:
-        return F.least(*[entry[field.name].isNotNull() for field in fields], F.lit(True))
+    def for_each(step: Step) -> Step:
+        return lambda entries: F.transform(entries, step)
 
-    def read(value: Column) -> Column:
-        entries = F.transform(value.try_cast("array<map<string,variant>>"), typed)
-        # Filtering a one-element array checks the entries without converting them twice.
-        return F.get(F.filter(F.array(entries), lambda found: F.forall(found, is_whole)), 0)
+    def is_complete(entry: Column) -> Column:
+        return reduce(and_, (entry[field.name].isNotNull() for field in fields))
 
+    steps = (
+        as_objects,
+        if_all(lambda entry: F.size(entry) == len(fields)),
+        *map(for_each, _struct_steps(fields)),
+        if_all(is_complete),
+    )
     wanted = ", ".join(f"{field.name} ({field.kind.description})" for field in fields)
-    return Kind(f"an array of objects with exactly {wanted}", read)
+    return Kind(f"an array of objects with exactly {wanted}", steps)
 
 
 def decode(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
@@ -126,12 +165,15 @@ def decode(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
     members = ",".join(f"{field.name}:variant" for field in fields)
     # The parser stops after the first value; inside an array, whatever trails it is an error.
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    typed = [field.kind.read(F.col("json")[field.name]).alias(field.name) for field in fields]
-    return (
-        rows.withColumn("json", listed.try_cast(f"array<struct<{members}>>"))
-        .withColumn("json", F.when(F.size("json") == 2, F.get("json", 0)))
-        .withColumn("typed", F.struct(*typed))
-    )
+    rows = rows.withColumn("json", listed.try_cast(f"array<struct<{members}>>"))
+    rows = rows.withColumn("json", F.when(F.size("json") == 2, F.get("json", 0)))
+    # Flat columns, because Spark would inline the members of a struct into each of their uses.
+    flat = {f"_typed_{field.name}": field for field in fields}
+    rows = rows.withColumns({name: F.col("json")[field.name] for name, field in flat.items()})
+    for steps in zip_longest(*(field.kind.steps for field in fields)):
+        rows = rows.withColumns({n: step(F.col(n)) for n, step in zip(flat, steps) if step})
+    typed = F.struct(*(F.col(name).alias(field.name) for name, field in flat.items()))
+    return rows.withColumn("typed", typed).drop(*flat)
 
 
 def first_problem(fields: Sequence[Field]) -> Column:

@@ -16,6 +16,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached results have their skewed partitions split and their small ones merged too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Cached rows are short-lived and mostly unique ids: compressing them doubles the cost.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The JVM never compiles a longer method, so wide JSON stages are better off split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep one sketch per day in memory for years of days before falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A JSON object that repeats a field is still JSON; the last value wins.
