@@ -1,15 +1,13 @@
 """Strictly typed JSON.
 
 ``from_json`` turns the number 1 into the text "1" and forgives trailing junk, so it cannot tell a
-good message from a bad one. Here the text is parsed once into a variant, which remembers each
-value's JSON type, and declared fields are read from that. All of it runs in the JVM.
+good message from a bad one. Here the text is parsed once into variants, which remember each
+value's JSON type, and declared fields are read from those. All of it runs in the JVM.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import zip_longest
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +18,17 @@ MAX_INT = 2**31 - 1
 MAX_UNSIGNED_INT = 2**32 - 1
 MAX_BIGINT = 2**63 - 1
 
-# A JSON number; an exponent of more than three digits fits no column here.
-_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,3})?\z"
-# An ISO 8601 date and time: in full, and with the seconds and the offset optional.
-_FULL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-_ANY_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
-# Epoch milliseconds of the years 1 to 9999, the range of a Spark timestamp.
-_TIME_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
-
-Step = Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class Kind:
     """A type of JSON value, and the steps that turn a variant into it, or into null if unfit.
 
-    Each step is given the result of the one before as a computed column, so it can refer to that
-    several times at no cost.
+    A step is a SQL expression in which ``@`` stands for the result of the step before. That is a
+    computed column, so a step can refer to it several times at no cost.
     """
 
     description: str
-    steps: tuple[Step, ...]
+    steps: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -52,145 +40,104 @@ class Field:
     required: bool = True
 
 
-def _any_text(value: Column) -> Column:
-    return value.try_cast("string")
-
-
-def _string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", _any_text(value))
-
-
-def _number_text(value: Column) -> Column:
-    is_number = F.substring(F.schema_of_variant(value), 1, 3).isin("BIG", "DEC", "DOU")
-    return F.when(is_number, _any_text(value))
-
-
-def _if_numeric(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text)
-
-
-def _if_not_empty(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
-def _money(number: Column) -> Column:
-    return number.try_cast(MONEY)
-
-
-def _positive_money(number: Column) -> Column:
-    return F.when(number.try_cast("double") > 0, _money(number))
-
-
-def _whole(number: Column) -> Column:
-    exact = number.try_cast("decimal(38,18)")
-    spelled_with_fraction = F.when(exact % 1 == 0, exact.try_cast("bigint"))
-    return F.coalesce(number.try_cast("bigint"), spelled_with_fraction)
-
-
-def _epoch_millis(text: Column) -> Column:
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)(?!:)", "$1:00")
-    with_offset = F.regexp_replace(with_seconds, r"(T[\d:.]+)\z", "$1Z")
-    full = F.when(text.rlike(_FULL_TIME), text).when(text.rlike(_ANY_TIME), with_offset)
-    return F.unix_millis(full.try_cast("timestamp"))
-
-
-def _timestamp(millis: Column) -> Column:
-    return F.when(millis.between(*_TIME_RANGE), F.timestamp_millis(millis))
+# A JSON number; an exponent of more than three digits fits no column here.
+_NUMERAL = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,3})?\z"
+# An ISO 8601 date and time: in full, and with the seconds and the offset optional.
+_FULL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_ANY_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+# Epoch milliseconds at the ends of the years 1 to 9999, the range of a Spark timestamp.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+_ANY_TEXT = "try_cast(@ AS string)"
+_STRING_TEXT = f"IF(schema_of_variant(@) = 'STRING', {_ANY_TEXT}, NULL)"
+_NUMBER_TEXT = f"IF(left(schema_of_variant(@), 3) IN ('BIG', 'DEC', 'DOU'), {_ANY_TEXT}, NULL)"
+_IF_NUMERAL = f"IF(@ RLIKE r'{_NUMERAL}', @, NULL)"
+_CENTS = f"try_cast(@ AS {MONEY})"
+_POSITIVE_CENTS = f"IF(try_cast(@ AS double) > 0, {_CENTS}, NULL)"
+_WHOLE = """coalesce(
+    try_cast(@ AS bigint),
+    IF(try_cast(@ AS decimal(38,18)) % 1 = 0 AND try_cast(@ AS double) % 1 = 0,
+       try_cast(try_cast(@ AS decimal(38,18)) AS bigint), NULL))"""
+_EPOCH_MS = rf"""unix_millis(try_cast(CASE
+    WHEN @ RLIKE r'{_FULL_TIME}' THEN @
+    WHEN @ RLIKE r'{_ANY_TIME}' THEN
+        regexp_replace(regexp_replace(@, r'(T\d\d:\d\d)(?!:)', '$1:00'), r'(T[\d:.]+)\z', '$1Z')
+    END AS timestamp_ltz))"""
+_TIMESTAMP = f"IF(@ >= {_FIRST_MS} AND @ <= {_LAST_MS}, timestamp_millis(@), NULL)"
 
 
 def whole_number(low: int, high: int, *, may_be_quoted: bool = False) -> Kind:
     """Whole numbers from ``low`` to ``high``; 2.0 is whole."""
+    number = (_ANY_TEXT, _IF_NUMERAL) if may_be_quoted else (_NUMBER_TEXT,)
+    in_range = f"IF(@ >= {low} AND @ <= {high}, @, NULL)"
+    return Kind(f"a whole number from {low} to {high}", (*number, _WHOLE, in_range))
 
-    def in_range(whole: Column) -> Column:
-        return F.when(whole.between(low, high), whole)
-
-    number = (_any_text, _if_numeric) if may_be_quoted else (_number_text,)
-    return Kind(f"a whole number from {low} to {high}", (*number, _whole, in_range))
 
-
-TEXT = Kind("a string", (_string,))
-IDENTIFIER = Kind("a non-empty string", (_string, _if_not_empty))
-AMOUNT = Kind(f"a number that fits {MONEY}", (_number_text, _money))
-PRICE = Kind(f"a number above 0 that fits {MONEY}", (_any_text, _if_numeric, _positive_money))
-ISO_TIME = Kind("an ISO 8601 date and time", (_string, _epoch_millis, _timestamp))
+TEXT = Kind("a string", (_STRING_TEXT,))
+IDENTIFIER = Kind("a non-empty string", (_STRING_TEXT, "IF(@ = '', NULL, @)"))
+AMOUNT = Kind(f"a number that fits {MONEY}", (_NUMBER_TEXT, _CENTS))
+PRICE = Kind(f"a number above 0 that fits {MONEY}", (_ANY_TEXT, _IF_NUMERAL, _POSITIVE_CENTS))
+ISO_TIME = Kind("an ISO 8601 date and time", (_STRING_TEXT, _EPOCH_MS, _TIMESTAMP))
 UNSIGNED_INT = whole_number(0, MAX_UNSIGNED_INT)
 VERSION = whole_number(0, MAX_BIGINT)
 
 
-def _struct_steps(fields: Sequence[Field]) -> list[Step]:
-    """The steps of all fields side by side: each turns a struct of values into the next one."""
-
-    def side_by_side(steps: tuple[Step | None, ...]) -> Step:
-        def apply(values: Column) -> Column:
-            members = ((field.name, step, values[field.name]) for field, step in zip(fields, steps))
-            return F.struct(*((step(v) if step else v).alias(name) for name, step, v in members))
-
-        return apply
-
-    return [side_by_side(steps) for steps in zip_longest(*(field.kind.steps for field in fields))]
+def _side_by_side(fields: Sequence[Field]) -> Iterator[dict[str, str]]:
+    """The first step of each field by its name, then the second, and so on."""
+    for steps in zip_longest(*(field.kind.steps for field in fields), fillvalue="@"):
+        yield {field.name: step for field, step in zip(fields, steps)}
 
 
 def objects_of(*fields: Field) -> Kind:
     """Arrays, possibly empty, of objects that have exactly these fields."""
 
-    def as_objects(value: Column) -> Column:
-        return value.try_cast("array<map<string,variant>>")
-
-    def if_all(holds: Step) -> Step:
-        return lambda entries: F.when(F.forall(entries, holds), entries)
-
-    def for_each(step: Step) -> Step:
-        return lambda entries: F.transform(entries, step)
+    def for_each_entry(steps: dict[str, str]) -> str:
+        members = (f"{step} AS {n}".replace("@", f"entry.{n}") for n, step in steps.items())
+        return f"transform(@, entry -> struct({', '.join(members)}))"
 
-    def is_complete(entry: Column) -> Column:
-        return reduce(and_, (entry[field.name].isNotNull() for field in fields))
+    def if_all(condition: str) -> str:
+        return f"IF(forall(@, entry -> {condition}), @, NULL)"
 
     steps = (
-        as_objects,
-        if_all(lambda entry: F.size(entry) == len(fields)),
-        *map(for_each, _struct_steps(fields)),
-        if_all(is_complete),
+        "try_cast(@ AS array<map<string,variant>>)",
+        if_all(f"size(entry) = {len(fields)}"),
+        *map(for_each_entry, _side_by_side(fields)),
+        if_all(" AND ".join(f"entry.{field.name} IS NOT NULL" for field in fields)),
     )
     wanted = ", ".join(f"{field.name} ({field.kind.description})" for field in fields)
     return Kind(f"an array of objects with exactly {wanted}", steps)
 
 
-def decode(rows: DataFrame, text: str, fields: Sequence[Field]) -> DataFrame:
-    """Parse the column ``text`` and add two structs with one member per field.
+def decode(rows: DataFrame, text: str, fields: Sequence[Field] = ()) -> DataFrame:
+    """Parse the column ``text``, and add a typed column per field: null if missing or unfit.
 
-    ``json`` holds the values as variants and is null unless the text is exactly one JSON object.
-    ``typed`` holds them in their declared types, null where they are missing or unfit.
+    Also adds ``json``, a map of all fields to variants. That is null unless the text is exactly
+    one JSON object.
     """
-    fields = list({field.name: field for field in fields}.values())
-    members = ",".join(f"{field.name}:variant" for field in fields)
     # The parser stops after the first value; inside an array, whatever trails it is an error.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
-    rows = rows.withColumn("json", listed.try_cast(f"array<struct<{members}>>"))
-    rows = rows.withColumn("json", F.when(F.size("json") == 2, F.get("json", 0)))
-    # Flat columns, because Spark would inline the members of a struct into each of their uses.
-    flat = {f"_typed_{field.name}": field for field in fields}
-    rows = rows.withColumns({name: F.col("json")[field.name] for name, field in flat.items()})
-    for steps in zip_longest(*(field.kind.steps for field in fields)):
-        rows = rows.withColumns({n: step(F.col(n)) for n, step in zip(flat, steps) if step})
-    typed = F.struct(*(F.col(name).alias(field.name) for name, field in flat.items()))
-    return rows.withColumn("typed", typed).drop(*flat)
+    listed = f"try_cast(try_parse_json('[' || {text} || ',null]') AS array<map<string,variant>>)"
+    rows = rows.withColumn("json", F.expr(listed))
+    rows = rows.withColumn("json", F.expr("IF(size(json) = 2, get(json, 0), NULL)"))
+    rows = rows.selectExpr("*", *(f"json['{field.name}'] AS {field.name}" for field in fields))
+    for steps in _side_by_side(fields):
+        rows = rows.withColumns({n: F.expr(step.replace("@", n)) for n, step in steps.items()})
+    return rows
 
 
 def first_problem(fields: Sequence[Field]) -> Column:
     """After ``decode``: the first thing that is wrong with these fields, in words, or null."""
-    problem = F.when(F.col("json").isNull(), "not a JSON object")
+    cases = ["WHEN json IS NULL THEN 'not a JSON object'"]
     for field in fields:
-        unfit = F.col("typed")[field.name].isNull()
-        if not field.required:
-            value = F.col("json")[field.name]
-            unfit &= value.isNotNull() & ~F.is_variant_null(value)
-        problem = problem.when(unfit, f"{field.name} must be {field.kind.description}")
-    return problem
+        value = f"json['{field.name}']"
+        needed = "true" if field.required else f"isnotnull({value}) AND !is_variant_null({value})"
+        complaint = f"{field.name} must be {field.kind.description}"
+        cases.append(f"WHEN {field.name} IS NULL AND {needed} THEN '{complaint}'")
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def unknown_field(text: str, fields: Sequence[Field]) -> Column:
-    """A complaint about the first field of a JSON object that is not declared, or null."""
-    unknown = F.array_except(F.json_object_keys(text), F.lit([field.name for field in fields]))
+def unknown_field(fields: Sequence[Field]) -> Column:
+    """After ``decode``: a complaint about the first field that is not declared, or null."""
+    unknown = F.array_except(F.map_keys("json"), F.lit([field.name for field in fields]))
     return F.concat(F.lit("unknown field "), F.get(unknown, 0))
 
 
@@ -200,4 +147,4 @@ def computed_once(rows: DataFrame) -> DataFrame:
     A pushed filter takes a copy of the expressions it refers to, which would parse the JSON again
     for every field it mentions.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    return rows.selectExpr("inline(array(struct(*)))")

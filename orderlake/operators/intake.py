@@ -11,54 +11,65 @@ from orderlake.functions.status import canonical_status
 from orderlake.functions.text import derived_uuid, null_if_empty
 from orderlake.functions.times import floor_time
 from orderlake.operators import dead_letters
-from orderlake.operators.joins import look_up
+from orderlake.operators.joins import look_up, stack
 from orderlake.operators.outbox import ORDER_CREATED, order_events
 
 NO_ADDRESS = "Not provided"
 
 
+def named_users(validated: DataFrame) -> DataFrame:
+    """The ``id`` of the user that each valid request names."""
+    return validated.where("reason IS NULL").selectExpr("request_id", "userId AS id")
+
+
+def named_products(validated: DataFrame) -> DataFrame:
+    """The ``id`` of each product that each valid request names."""
+    valid = validated.where("reason IS NULL")
+    return valid.selectExpr("request_id", "explode(items.productId) AS id")
+
+
 def check_references(validated: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Add each request's ``outcome``, and a ``reason`` where its user or a product is unknown.
 
-    Soft-deleted users and inactive or deleted products exist, and so pass.
+    Soft-deleted users and inactive or deleted products exist, and so pass. Only ids take part in
+    the lookups; the requests themselves are joined once, to the few that name something unknown.
     """
-    wanted = validated.where("reason IS NULL").select(
-        "request_id", F.explode("order.items.productId").alias("product_id")
+
+    def unknown(named: DataFrame, table: DataFrame, column: str) -> DataFrame:
+        return look_up(named, table.select("id"), "id", "left_anti").withColumnRenamed("id", column)
+
+    strays = stack(
+        unknown(named_users(validated), users, "stray_user"),
+        unknown(named_products(validated), products, "stray_product"),
     )
-    strays = (
-        look_up(wanted, products.selectExpr("id AS product_id"), "product_id", "left_anti")
-        .groupBy("request_id")
-        .agg(F.min("product_id").alias("stray_product"))
+    per_request = strays.groupBy("request_id").agg(
+        F.concat(F.lit("unknown user "), F.min("stray_user")).alias("no_user"),
+        F.concat(F.lit("unknown product "), F.min("stray_product")).alias("no_product"),
     )
-    requests = validated.join(strays, "request_id", "left").withColumn("user", F.col("order.userId"))
-    checked = look_up(requests, users.selectExpr("id AS user", "true AS user_exists"), "user")
-    no_user, stray = F.col("user_exists").isNull(), F.col("stray_product")
     outcome = (
-        F.when(F.col("reason").isNotNull(), "invalid")
-        .when(no_user, "unknown_user")
-        .when(stray.isNotNull(), "unknown_product")
+        F.when(F.isnotnull("reason"), "invalid")
+        .when(F.isnotnull("no_user"), "unknown_user")
+        .when(F.isnotnull("no_product"), "unknown_product")
         .otherwise("accepted")
     )
-    reason = F.coalesce(
-        "reason",
-        F.when(no_user, F.concat(F.lit("unknown user "), "order.userId")),
-        F.concat(F.lit("unknown product "), stray),
+    return (
+        validated.join(per_request, "request_id", "left")
+        .withColumns({"outcome": outcome, "reason": F.coalesce("reason", "no_user", "no_product")})
+        .drop("no_user", "no_product")
     )
-    decided = checked.withColumns({"outcome": outcome, "reason": reason})
-    return decided.drop("user", "user_exists", "stray_product")
 
 
 def decide_orders(validated: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per request: the normalized order if it is accepted, else its body and the reason."""
+    """One row per request: the normalized order if it is accepted, else its body and a reason."""
     order = {
         "order_id": derived_uuid("order", "request_id"),
-        "user_id": F.col("order.userId"),
-        "total_amount": F.col("order.totalAmount"),
-        "status": canonical_status(F.col("order.status")),
-        "shipping_address": F.coalesce(null_if_empty("order.shippingAddress"), F.lit(NO_ADDRESS)),
-        "items_count": F.coalesce(F.array_size("order.items"), F.lit(0)).cast("bigint"),
+        "user_id": F.col("userId"),
+        "total_amount": F.col("totalAmount"),
+        "status": canonical_status(F.col("status")),
+        "shipping_address": F.coalesce(null_if_empty("shippingAddress"), F.lit(NO_ADDRESS)),
+        "items_count": F.coalesce(F.array_size("items"), F.lit(0)).cast("bigint"),
         "created_at": floor_time("received_at"),
-        "lines": F.col("order.items"),
+        "lines": F.col("items"),
     }
     accepted = F.col("outcome") == "accepted"
     return check_references(validated, users, products).select(

@@ -6,34 +6,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Key = str | Sequence[str]
 
-def look_up(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
-) -> DataFrame:
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with at most a few rows per key.
 
-    Spark broadcasts the table if it measures small, and otherwise splits a hot key's partition over
-    many tasks. It only does the latter when both sides come straight out of a shuffle, which a
-    table that was just grouped by the same key does not. So the table's key is wrapped in an
+    Spark broadcasts the table if it measures small, and otherwise splits a hot key's partition
+    over many tasks. It only does the latter when both sides come straight out of a shuffle, which
+    a table that was just grouped by the same key does not. So the table's key is wrapped in an
     expression of equal value, which gives the join a shuffle of its own.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    wrapped = {f"_lookup_{key}": F.when(F.col(key).isNotNull(), F.col(key)) for key in keys}
-    same_key = [F.col(key) == F.col(name) for key, name in zip(keys, wrapped)]
+    keys = _columns(on)
+    wrapped = {f"_lookup_{key}": F.expr(f"IF({key} IS NULL, NULL, {key})") for key in keys}
+    same_key = [F.expr(f"{key} = {name}") for key, name in zip(keys, wrapped)]
     return rows.join(table.withColumns(wrapped).drop(*keys), same_key, how).drop(*wrapped)
 
 
-def narrowed(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+def narrowed(table: DataFrame, batch: DataFrame, on: Key) -> DataFrame:
     """The rows of a large table whose key occurs in a batch.
 
-    Spark broadcasts the keys of a batch that measures small, so the table is scanned, not shuffled.
+    Spark broadcasts the keys of a batch that measures small, so the table is only scanned.
     """
-    return look_up(table, batch.select(*on).distinct(), on, "left_semi")
+    return look_up(table, batch.select(*_columns(on)).distinct(), on, "left_semi")
 
 
-def unseen(batch: DataFrame, seen: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose key is not in the large table of those seen before."""
-    return batch.join(narrowed(seen.select(*on), batch, on), list(on), "left_anti")
+def unseen(batch: DataFrame, seen: DataFrame, on: Key) -> DataFrame:
+    """The rows of a batch, one per key, that are not in the large table of those seen before."""
+    repeats = narrowed(seen.select(*_columns(on)), batch, on)
+    return batch.join(repeats, _columns(on), "left_anti")
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The outbox: queueing events, turning them into messages and keeping track of what was sent."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +13,15 @@ from orderlake.operators.ranking import top
 ORDER_CREATED = "OrderCreated"
 ORDER_DELETED = "OrderDeleted"
 
+EVENT_TYPE = js.Field("eventType", js.TEXT)
+
 # Times in payloads are ISO 8601 text in UTC, with milliseconds.
 _PAYLOAD_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'", "timeZone": "UTC"}
 
 
-def order_events(changes: DataFrame, event_type: str, at: str, payload: dict[str, Column | str]):
+def order_events(
+    changes: DataFrame, event_type: str, at: str, payload: dict[str, Column | str]
+) -> DataFrame:
     """One unsent outbox row, still without an id, for each change to an ``order_id``."""
     fields = [(F.col(v) if isinstance(v, str) else v).alias(name) for name, v in payload.items()]
     return changes.select(
@@ -42,28 +47,34 @@ def topic_name() -> Column:
     return F.concat(F.lower("aggregate_type"), F.lit(".events"))
 
 
-def to_messages(outbox: DataFrame) -> DataFrame:
-    """Outbox rows as keyed messages: the payload's fields plus ``eventType``, unless it has one.
+def decoded_messages(outbox: DataFrame, fields: Sequence[js.Field] = ()) -> DataFrame:
+    """Outbox rows as keyed messages, with ``eventType`` and further ``fields`` decoded.
 
-    The field is spliced into the payload's text, so every other field stays exactly as it was.
+    A message has the payload's fields plus the row's ``eventType``, unless the payload has its
+    own. That is spliced into the payload's text, so every other field stays exactly as it was.
     """
-    type_only = F.to_json(F.struct(F.col("event_type").alias("eventType")))
-    spliced = F.concat(
-        F.regexp_replace(type_only, r"\}\z", ","), F.regexp_replace("payload", r"\A\s*\{", "")
-    )
-    value = (
-        F.when(F.col("json.eventType").isNotNull(), F.col("payload"))
-        .when(F.col("json").isNull() | F.col("payload").rlike(r"\A\s*\{\s*\}"), type_only)
-        .otherwise(spliced)
-    )
-    return js.decode(outbox, "payload", [js.Field("eventType", js.TEXT)]).select(
-        F.col("id").alias("message_id"),
-        topic_name().alias("topic"),
-        F.col("aggregate_id").alias("key"),
-        value.alias("value"),
+    has_own_type = F.col("json")[EVENT_TYPE.name].isNotNull()
+    type_only = F.to_json(F.struct(F.col("event_type").alias(EVENT_TYPE.name)))
+    after_brace = F.expr("substr(payload, instr(payload, '{') + 1)")
+    spliced = F.concat_ws(",", F.rtrim(type_only, F.lit("}")), after_brace)
+    value = F.when(has_own_type, F.col("payload")).when(F.size("json") > 0, spliced)
+    event_type = F.when(has_own_type, F.col(EVENT_TYPE.name)).otherwise(F.col("event_type"))
+    return js.decode(outbox, "payload", (EVENT_TYPE, *fields)).withColumns(
+        {
+            "message_id": F.col("id"),
+            "topic": topic_name(),
+            "key": F.col("aggregate_id"),
+            "value": value.otherwise(type_only),
+            EVENT_TYPE.name: event_type,
+        }
     )
 
 
+def to_messages(outbox: DataFrame) -> DataFrame:
+    """Outbox rows as the messages that a relay sends."""
+    return decoded_messages(outbox).select("message_id", "topic", "key", "value")
+
+
 def reset_order_events(outbox: DataFrame) -> DataFrame:
     """Make every create and delete event pending again."""
     replayed = F.col("event_type").isin(ORDER_CREATED, ORDER_DELETED)
@@ -126,7 +137,9 @@ def unsent_deletes(outbox: DataFrame) -> DataFrame:
     return per_order.agg(F.count("*").alias("unsent_deletes"))
 
 
-def purge_sent(outbox: DataFrame, as_of: datetime, days: int, limit: int | None = None):
+def purge_sent(
+    outbox: DataFrame, as_of: datetime, days: int, limit: int | None = None
+) -> DataFrame:
     """The outbox without the rows sent more than ``days`` ago, or only the oldest ``limit``."""
     old = F.col("processed") & (F.col("processed_at") < instant(as_of - timedelta(days=days)))
     if limit is None:

@@ -99,7 +99,7 @@ class Rollup:
 
     name: str
     table: schemas.TableSpec
-    build: Callable[[DataFrame], DataFrame]
+    build: Callable[..., DataFrame]
     policy: str
     amount: str
 

@@ -11,16 +11,17 @@ from orderlake.defaults import AS_OF
 from orderlake.functions.money import count_sum
 from orderlake.functions.times import in_utc
 from orderlake.operators import outbox
-from orderlake.operators.events import EVENT_TOPIC, enrich, parse_events, refused_events
+from orderlake.operators.events import EVENT_TOPIC, parse_outbox
 from orderlake.operators.joins import stack
 from orderlake.operators.log_health import census_counts
 from orderlake.operators.records import as_log_rows
 from orderlake.operators.rollups import BY_STATUS, daily_sales
 from orderlake.operators.versions import active_orders
 from orderlake.plans import warehouse
-from orderlake.plans.shop import read_shop
+from orderlake.plans.shop import enriching, read_shop
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, ORDERS, OUTBOX
-from orderlake.session import cached, together
+from orderlake.session import together
+from orderlake.sources.rewrites import derive, finish_rewrite
 from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.sources.topics import broker_for
 
@@ -28,7 +29,7 @@ logger = logging.getLogger(__name__)
 
 
 def _order_events(rows: DataFrame) -> DataFrame:
-    return parse_events(outbox.to_messages(rows.where(outbox.topic_name() == EVENT_TOPIC)))
+    return parse_outbox(rows.where(outbox.topic_name() == EVENT_TOPIC))
 
 
 def outbox_to_daily_sales(
@@ -43,11 +44,10 @@ def outbox_to_daily_sales(
     outputs = open_target(spark, target, apart_from=inputs)
     shop, log, daily = read_shop(inputs), outputs.table(ORDER_LOG), outputs.table(DAILY_SALES)
     with outputs.changing("outbox_to_daily_sales"):
-        with cached(_order_events(inputs.read(OUTBOX))) as events:
-            refused = refused_events(events, shop.orders)
+        with enriching(_order_events(inputs.read(OUTBOX)), shop) as (records, refused):
             together(
                 spark,
-                partial(log.replace, as_log_rows(enrich(events, shop), as_of)),
+                partial(log.replace, as_log_rows(records, as_of)),
                 partial(outputs.table(DEAD_LETTERS).append, refused, "event-history"),
             )
         daily.replace(daily_sales(active_orders(log.read())))
@@ -70,7 +70,7 @@ def replay_backfill(
     """
     inputs, outputs = open_source(spark, source, "replay_backfill"), open_target(spark, target)
     load_id = f"replay-{in_utc(as_of):%Y%m%dT%H%M%S}"
-    outputs.table(OUTBOX).finish_rewrite()
+    finish_rewrite(outputs.table(OUTBOX))
     shop, log = read_shop(inputs), outputs.table(ORDER_LOG)
     pending = outbox.reset_order_events(inputs.read(OUTBOX)).where(outbox.is_pending())
     for_others = outbox.to_messages(pending.where(outbox.topic_name() != EVENT_TOPIC))
@@ -79,18 +79,17 @@ def replay_backfill(
         return outbox.mark_sent(outbox.reset_order_events(rows), outbox.is_pending(), as_of)
 
     with outputs.changing("replay_backfill"):
-        with cached(_order_events(pending)) as events:
-            refused = refused_events(events, shop.orders)
+        with enriching(_order_events(pending), shop) as (records, refused):
             together(
                 spark,
                 partial(warehouse.import_log, inputs, outputs),
-                partial(log.append, as_log_rows(enrich(events, shop), as_of), load_id),
+                partial(log.append, as_log_rows(records, as_of), load_id),
                 partial(outputs.table(DEAD_LETTERS).append, refused, load_id),
                 partial(broker_for(outputs, kafka).send, for_others, load_id),
             )
         warehouse.rebuild(outputs, log.read())
         report = outputs.save("replay_report", _replay_counts(inputs, outputs, pending, load_id))
-        outputs.table(OUTBOX).derive(inputs.table(OUTBOX), mark_replayed)
+        derive(outputs.table(OUTBOX), inputs.table(OUTBOX), mark_replayed)
 
     counts = dict(report.collect())
     if counts["source_orders"] != counts["log_orders"]:
@@ -102,8 +101,8 @@ def _replay_counts(inputs: Store, outputs: Store, pending: DataFrame, load_id: s
     rollups = warehouse.stored_rollups(outputs)
     sizes = {
         "pending": pending,
-        "appended": outputs.table(ORDER_LOG).read(loads_from=load_id),
-        "rejected": outputs.table(DEAD_LETTERS).read(loads_from=load_id),
+        "appended": outputs.table(ORDER_LOG).read_loads(load_id),
+        "rejected": outputs.table(DEAD_LETTERS).read_loads(load_id),
         "source_orders": inputs.read(ORDERS),
     } | {f"{rollup.name}_rows": rows for rollup, rows in rollups.items()}
     counts = [

@@ -12,9 +12,10 @@ from orderlake.operators.dead_letters import DEAD_LETTER_KEY, ENRICH, as_message
 from orderlake.operators.joins import stack
 from orderlake.operators.requests import CREATE_ORDER, validate_orders
 from orderlake.plans import warehouse
-from orderlake.plans.shop import read_calls, read_shop, read_topic
+from orderlake.plans.shop import Shop, enriching, read_calls, read_shop, read_topic
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, ORDERS, PRODUCTS, USERS
 from orderlake.session import cached, together
+from orderlake.sources.rewrites import finish_rewrite, rewrite
 from orderlake.sources.store import Folders, Store, open_source, open_target
 
 
@@ -33,20 +34,20 @@ def enrich_created(spark: SparkSession, source: Folders) -> DataFrame:
     return events.enrich_created(_parsed(inputs), inputs.read(USERS))
 
 
-def resolve_deletes(messages: DataFrame, shop: events.Shop, target: Store) -> DataFrame:
-    """Store and return the tombstones of the deletes among some messages; set the others aside."""
-    with cached(events.parse_events(messages).where("kind = 'deleted'")) as deletes:
-        failed = events.unresolved_deletes(deletes, shop.orders)
-        tombstones, _ = together(
+def resolve_deletes(messages: DataFrame, shop: Shop, target: Store) -> DataFrame:
+    """Store and return the tombstones of the deletes among some messages; set failures aside."""
+    deletes = events.parse_events(messages).where("kind = 'deleted'")
+    with enriching(deletes, shop) as (tombstones, failed):
+        stored, _ = together(
             target.spark,
-            partial(target.save, "tombstones", events.enrich_deleted(deletes, shop)),
+            partial(target.save, "tombstones", tombstones),
             partial(target.table(DEAD_LETTERS).append_new, failed, DEAD_LETTER_KEY, "enrich"),
         )
-    return tombstones
+    return stored
 
 
 def enrich_deleted(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
-    """Rebuild full tombstones for the delete events; those of unknown orders become dead letters."""
+    """Rebuild full tombstones for the delete events; deletes of unknown orders are dead letters."""
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     return resolve_deletes(read_topic(inputs, events.EVENT_TOPIC), read_shop(inputs), outputs)
 
@@ -55,6 +56,7 @@ def dead_letters(spark: SparkSession, source: Folders, target: str | None = None
     """Collect what intake, event handling and loading refuse in one table, each input once."""
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     table = outputs.table(DEAD_LETTERS)
+    parsed_records = records.parse_records(read_topic(inputs, records.RECORD_TOPIC))
     with (
         cached(validate_orders(read_calls(inputs, CREATE_ORDER))) as validated,
         cached(_parsed(inputs).where("kind <> 'created'")) as doubtful,
@@ -62,8 +64,8 @@ def dead_letters(spark: SparkSession, source: Folders, target: str | None = None
         decisions = intake.decide_orders(validated, inputs.read(USERS), inputs.read(PRODUCTS))
         refused = stack(
             intake.refused_orders(decisions),
-            events.refused_events(doubtful, inputs.read(ORDERS)),
-            records.refused_records(records.parse_records(read_topic(inputs, records.RECORD_TOPIC))),
+            events.refused_events(doubtful, events.rebuildable_orders(inputs.read(ORDERS))),
+            records.refused_records(parsed_records),
         )
         table.append_new(refused, DEAD_LETTER_KEY, "collected")
     return table.read()
@@ -79,12 +81,10 @@ def redrive_deletes(
     """
     shop, store = read_shop(open_source(spark, source)), open_target(spark, target)
     letters, log = store.table(DEAD_LETTERS), store.table(ORDER_LOG)
-    letters.finish_rewrite()
-    waiting = as_messages(letters.read().where(F.col("stage") == ENRICH))
-    with (
-        cached(events.parse_events(waiting)) as retried,
-        cached(records.as_log_rows(events.enrich_deleted(retried, shop), as_of)) as tombstones,
-    ):
+    finish_rewrite(letters)
+    retried = events.parse_events(as_messages(letters.read().where(F.col("stage") == ENRICH)))
+    with enriching(retried, shop) as (found, _):
+        tombstones = records.as_log_rows(found, as_of)
         report, days, _ = together(
             spark,
             partial(store.save, "redrive_outcomes", _redrive_outcomes(retried, tombstones)),
@@ -96,7 +96,7 @@ def redrive_deletes(
     recovered = report.where("outcome = 'recovered'").select(
         F.lit(ENRICH).alias("stage"), F.col("message_id").cast("string").alias("source_id")
     )
-    letters.rewrite(lambda rows: rows.join(recovered, list(DEAD_LETTER_KEY), "left_anti"))
+    rewrite(letters, lambda rows: rows.join(recovered, list(DEAD_LETTER_KEY), "left_anti"))
     return report
 
 

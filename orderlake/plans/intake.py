@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import intake
-from orderlake.operators.joins import unseen
+from orderlake.operators.joins import narrowed, unseen
 from orderlake.operators.requests import CREATE_ORDER, validate_orders
 from orderlake.plans.shop import append_with_ids, read_calls
 from orderlake.schemas import (
@@ -22,21 +22,33 @@ from orderlake.schemas import (
 )
 from orderlake.session import cached, cut_lineage, together
 from orderlake.sources.store import Folders, Store, open_source, open_target
+from orderlake.sources.table import load_name
 
 
-def _decide(validated: DataFrame, source: Store) -> DataFrame:
-    return intake.decide_orders(validated, source.read(USERS), source.read(PRODUCTS))
+def decide_new_orders(calls: DataFrame, source: Store, target: Store, load_id: str) -> DataFrame:
+    """Decide the order requests that no other load has, and return the decisions as stored.
+
+    Orders, lines, events and refusals are all derived from the stored decisions. They therefore
+    agree even if an executor is lost or the users change while they are being written.
+    """
+    outcomes = target.table(INTAKE_OUTCOMES)
+    new_calls = unseen(calls, outcomes.read_without(load_id, on_days_of=calls), "request_id")
+    with cached(validate_orders(new_calls)) as validated:
+        users = narrowed(source.read(USERS), intake.named_users(validated), "id")
+        products = narrowed(source.read(PRODUCTS), intake.named_products(validated), "id")
+        return outcomes.append(intake.decide_orders(validated, users, products), load_id)
 
 
-def _decide_valid(source: Store) -> DataFrame:
+def _preview(source: Store) -> DataFrame:
     """Decisions on the valid requests, whose bodies are parsed once and then not kept."""
     valid = validate_orders(read_calls(source, CREATE_ORDER)).where("reason IS NULL")
-    return _decide(cut_lineage(valid.withColumn("body", F.lit(None).cast("string"))), source)
+    parsed = cut_lineage(valid.withColumn("body", F.lit(None).cast("string")))
+    return intake.decide_orders(parsed, source.read(USERS), source.read(PRODUCTS))
 
 
 def order_writes(
     source: Store, target: Store, decisions: DataFrame, load_id: str
-) -> list[Callable[[], None]]:
+) -> list[Callable[[], object]]:
     """The writes of the orders and of the order lines that a load of decisions accepts."""
     items, item_key = intake.new_items(decisions), ("request_id", "line_no")
     return [
@@ -48,19 +60,15 @@ def order_writes(
 def order_intake(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
     """Turn order requests into orders, order lines and outbox events, all or nothing per request.
 
-    Refused requests go to the dead letters. The outcomes are written last and mark their requests
-    as done: a later run skips those, and a run after a stop replaces its own half-written load.
+    Refused requests go to the dead letters. A later run skips the requests that are decided, and a
+    run after a stop replaces the half-written load; until then no other job reads the target.
     Returns the outcome of every request that the target has seen.
     """
     inputs, outputs = open_source(spark, source, "order_intake"), open_target(spark, target)
-    outcomes = outputs.table(INTAKE_OUTCOMES)
-    load_id = outcomes.next_load("intake")
-    calls = unseen(read_calls(inputs, CREATE_ORDER), outcomes.read(missing_ok=True), ["request_id"])
-    with (
-        cached(validate_orders(calls)) as validated,
-        cached(_decide(validated, inputs)) as decisions,
-        outputs.changing("order_intake"),
-    ):
+    calls = read_calls(inputs, CREATE_ORDER)
+    load_id = load_name("intake", outputs.completed_runs("order_intake"))
+    with outputs.changing("order_intake"):
+        decisions = decide_new_orders(calls, inputs, outputs, load_id)
         events = intake.created_events(decisions)
         together(
             spark,
@@ -68,8 +76,7 @@ def order_intake(spark: SparkSession, source: Folders, target: str | None = None
             partial(append_with_ids, inputs, outputs, OUTBOX, events, ["request_id"], load_id),
             partial(outputs.table(DEAD_LETTERS).append, intake.refused_orders(decisions), load_id),
         )
-        outcomes.append(decisions, load_id)
-    return outcomes.read(missing_ok=True).drop("received_at")
+    return outputs.read(INTAKE_OUTCOMES).drop("received_at", "lines", "body", "reason")
 
 
 def validate_requests(spark: SparkSession, source: Folders) -> DataFrame:
@@ -80,14 +87,14 @@ def validate_requests(spark: SparkSession, source: Folders) -> DataFrame:
 
 def intake_items(spark: SparkSession, source: Folders) -> DataFrame:
     """Preview the order lines that ``order_intake`` would store."""
-    return intake.new_items(_decide_valid(open_source(spark, source))).drop("order_id")
+    return intake.new_items(_preview(open_source(spark, source))).drop("order_id")
 
 
 def intake_events(spark: SparkSession, source: Folders) -> DataFrame:
     """Preview the events that ``order_intake`` would queue, with their payloads' values."""
-    fields = f"userId string, totalAmount {MONEY}, itemsCount bigint, status string, createdAt string"
-    events = intake.created_events(_decide_valid(open_source(spark, source)))
-    return events.withColumn("said", F.from_json("payload", fields)).selectExpr(
+    said = f"userId string, totalAmount {MONEY}, itemsCount bigint, status string, createdAt string"
+    events = intake.created_events(_preview(open_source(spark, source)))
+    return events.withColumn("said", F.from_json("payload", said)).selectExpr(
         "request_id",
         "aggregate_id",
         "aggregate_type",

@@ -5,6 +5,7 @@ place by way of a complete copy, so that a stop at any point loses no row. No st
 into it meanwhile.
 """
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,28 @@ from orderlake.schemas import FACT_COLUMNS, ORDER_LOG
 from orderlake.session import cached
 from orderlake.sources.catalog import drop_partitions_below, scratch_database
 from orderlake.sources.periods import Grain
+from orderlake.sources.rewrites import derive, finish_rewrite, rewrite
 from orderlake.sources.store import Folders, open_source, open_target
 
+# A period that holds no other load than this one has nothing left to compact.
+COMPACTED_LOAD = "compacted"
+
 
 def compact_log(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
     """Shrink the log to the latest version of each order, and return it as stored.
 
-    Tombstones stay, so that a create that arrives late cannot revive its order.
+    Tombstones stay, so that a create that arrives late cannot revive its order. In place, only the
+    periods that got new rows since their last compaction are rewritten, one after the other.
     """
+    origin = open_source(spark, source).table(ORDER_LOG)
     log = open_target(spark, target).table(ORDER_LOG)
-    log.derive(open_source(spark, source).table(ORDER_LOG), latest_versions)
+    if log.is_same_as(origin) and log.loads():
+        finish_rewrite(log)
+        for number, period in log.periods().items():
+            if period.loads() - {COMPACTED_LOAD}:
+                rewrite(log, latest_versions, COMPACTED_LOAD, number)
+    else:
+        derive(log, origin, latest_versions, COMPACTED_LOAD)
     return log.read().select(*FACT_COLUMNS)
 
 
@@ -41,7 +54,7 @@ def expire_deleted(
     """Remove all rows of the orders deleted at least ``grace_days`` ago; return the rest."""
     log = open_target(spark, target).table(ORDER_LOG)
     origin = open_source(spark, source).table(ORDER_LOG)
-    log.derive(origin, lambda rows: retention.expire_deleted(rows, as_of, grace_days))
+    derive(log, origin, lambda rows: retention.expire_deleted(rows, as_of, grace_days))
     return log.read().select(*FACT_COLUMNS)
 
 
@@ -61,13 +74,14 @@ def log_maintenance(
     """
     origin, outputs = open_source(spark, source).table(ORDER_LOG), open_target(spark, target)
     log = outputs.table(ORDER_LOG)
-    log.finish_rewrite()
+    finish_rewrite(log)
     first_kept = retention.first_day(keep_from)
     dropped = origin.read([DayRange(last=first_kept - timedelta(days=1))])
     judged = retention.judge_keys(origin.read([DayRange(first_kept)]), as_of, grace_days)
     with cached(judged):
         report = outputs.save("maintenance_report", retention.upkeep_report(judged, dropped))
-        log.derive(origin, lambda _: retention.kept_rows(judged))
+        if not (log.is_same_as(origin) and report.where("kept_rows < rows_before").isEmpty()):
+            derive(log, origin, lambda _: retention.kept_rows(judged), COMPACTED_LOAD)
     return report
 
 
@@ -83,9 +97,9 @@ def drop_months(
     A ``table`` that does not exist yet is filled from the source; without a name it goes to a
     scratch database. Dropping touches no other month's files. Returns what each month left holds.
     """
-    origin = open_source(spark, source).table(ORDER_LOG)
+    origin = open_source(spark, source).table(replace(ORDER_LOG, appendable=False))
     table = table or f"{scratch_database(spark)}.{ORDER_LOG.name}"
     if not spark.catalog.tableExists(table):
-        origin.writer(origin.read(), None, Grain.MONTH).saveAsTable(table)
+        origin.writer(origin.read(), grain=Grain.MONTH).saveAsTable(table)
     drop_partitions_below(spark, table, "order_month", keep_from)
     return retention.month_inventory(spark.table(table))

@@ -9,6 +9,7 @@ from orderlake.defaults import AS_OF, GRACE_DAYS
 from orderlake.operators import outbox
 from orderlake.schemas import OUTBOX, SEND_RECEIPTS
 from orderlake.session import cached, together
+from orderlake.sources.rewrites import derive
 from orderlake.sources.store import Folders, open_source, open_target
 
 
@@ -73,5 +74,5 @@ def purge_outbox(
     """
     origin = open_source(spark, source).table(OUTBOX)
     table = open_target(spark, target).table(OUTBOX)
-    table.derive(origin, lambda rows: outbox.purge_sent(rows, as_of, grace_days, limit))
+    derive(table, origin, lambda rows: outbox.purge_sent(rows, as_of, grace_days, limit))
     return table.read()

@@ -14,7 +14,6 @@ from orderlake.plans import warehouse
 from orderlake.plans.shop import read_topic
 from orderlake.schemas import (
     DAILY_SALES,
-    DEAD_LETTERS,
     DISCOUNTED_DAILY_SALES,
     FACT_COLUMNS,
     ORDER_ITEMS,
@@ -89,16 +88,11 @@ def rebuild_rollups(spark: SparkSession, source: Folders, target: str | None = N
     return report
 
 
-def _append_records(source: Store, target: Store, as_of: datetime) -> str:
+def _append_records(source: Store, target: Store, as_of: datetime) -> DataFrame:
     """Load the record topic into the target's log, as one load named after its time."""
+    messages = read_topic(source, records.RECORD_TOPIC)
     load_id = f"records-{in_utc(as_of):%Y%m%dT%H%M%S}"
-    with cached(records.parse_records(read_topic(source, records.RECORD_TOPIC))) as parsed:
-        together(
-            target.spark,
-            partial(target.table(ORDER_LOG).append, records.loaded_rows(parsed, as_of), load_id),
-            partial(target.table(DEAD_LETTERS).append, records.refused_records(parsed), load_id),
-        )
-    return load_id
+    return warehouse.load_records(target, records.parse_records(messages), load_id, as_of)
 
 
 def refresh_touched_days(
@@ -111,9 +105,8 @@ def refresh_touched_days(
     """
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     warehouse.start_from(inputs, outputs)
-    log = outputs.table(ORDER_LOG)
-    appended = log.read(loads_from=_append_records(inputs, outputs, as_of))
-    days = log.days_of(appended)
+    appended = _append_records(inputs, outputs, as_of)
+    days = outputs.table(ORDER_LOG).days_of(appended)
     warehouse.refresh(outputs, days)
     touched = appended.select(rollups.order_day()).distinct()
     refreshed = touched.join(outputs.read(DAILY_SALES, as_ranges(days)), "order_date", "left")

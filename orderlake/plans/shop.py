@@ -1,17 +1,29 @@
 """Steps on a store's operational tables and topics that several jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.events import Shop
+from orderlake.operators.events import enrich, orders_to_delete, refused_events
+from orderlake.operators.joins import narrowed, stack
 from orderlake.operators.ranking import with_ids
 from orderlake.operators.requests import calls_to
 from orderlake.schemas import API_REQUESTS, ORDER_ITEMS, ORDERS, TOPIC_MESSAGES, USERS, TableSpec
+from orderlake.session import cached
 from orderlake.sources.store import Store
 
 
+class Shop(NamedTuple):
+    """The operational tables from which events are completed."""
+
+    users: DataFrame
+    orders: DataFrame
+    items: DataFrame
+
+
 def read_shop(store: Store) -> Shop:
     """Users, orders and order lines as they are now."""
     return Shop(store.read(USERS), store.read(ORDERS), store.read(ORDER_ITEMS))
@@ -27,13 +39,25 @@ def read_topic(store: Store, topic: str) -> DataFrame:
     return store.read(TOPIC_MESSAGES).where(F.col("topic") == topic)
 
 
+@contextmanager
+def enriching(events: DataFrame, shop: Shop) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The records of parsed events and the dead letters of the rest, to be written in the block.
+
+    The events are parsed once and each of the shop's tables is scanned once. For a small batch
+    those tables are filtered as they are scanned, and never shuffled.
+    """
+    with cached(events), cached(orders_to_delete(events, shop.orders, shop.items)) as to_delete:
+        users = narrowed(shop.users, stack(events, to_delete).selectExpr("user_id AS id"), "id")
+        yield enrich(events, to_delete, users), refused_events(events, to_delete)
+
+
 def append_with_ids(
     source: Store, target: Store, spec: TableSpec, rows: DataFrame, key: Sequence[str], load_id: str
-) -> None:
+) -> DataFrame:
     """Append rows to the target's table, under ids above all that either store has given out."""
     origin, table = source.table(spec), target.table(spec)
-    used = table.read(skip_load=load_id, missing_ok=True)
+    used = table.read_without(load_id)
     if not table.is_same_as(origin):
         used = used.unionByName(origin.read(missing_ok=True))
     highest = used.agg(F.max("id")).first()[0] or 0
-    table.append(with_ids(rows, key, highest), load_id)
+    return table.append(with_ids(rows, key, highest), load_id)

@@ -1,15 +1,16 @@
 """Steps that keep a store's order log and its four rollups in agreement."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderlake.functions.times import DayRange, merge_ranges
+from orderlake.operators.records import loaded_rows, refused_records
 from orderlake.operators.rollups import ROLLUPS, Rollup
 from orderlake.operators.versions import active_orders
-from orderlake.schemas import ORDER_LOG
+from orderlake.schemas import DEAD_LETTERS, ORDER_LOG
 from orderlake.session import cached, together
 from orderlake.sources.store import Store
 
@@ -18,7 +19,8 @@ HISTORY_LOAD = "history"
 
 def rollup_input(log: DataFrame) -> DataFrame:
     """The active orders, with only the columns that the rollups use."""
-    return active_orders(log).select("order_date", "user_id", "user_email", "status", "total_amount")
+    used = ("order_date", "user_id", "user_email", "status", "total_amount")
+    return active_orders(log).select(*used)
 
 
 def stored_rollups(store: Store) -> dict[Rollup, DataFrame]:
@@ -26,17 +28,27 @@ def stored_rollups(store: Store) -> dict[Rollup, DataFrame]:
     return {rollup: store.table(rollup.table).read(missing_ok=True) for rollup in ROLLUPS}
 
 
-def read_rollup(store: Store, rollup: Rollup, days: DayRange) -> DataFrame:
-    """A rollup on some days: the stored one if the store keeps it, else worked out from the log."""
-    if store.table(rollup.table).exists():
+def read_rollup(
+    store: Store, rollup: Rollup, days: DayRange, policy: str | None = None
+) -> DataFrame:
+    """A rollup on some days: the stored one if the store keeps it, else worked out from the log.
+
+    The sales rollups can be asked for under another status ``policy`` than they are stored with.
+    """
+    as_stored = policy in (None, rollup.policy)
+    if as_stored and store.table(rollup.table).exists():
         return store.read(rollup.table, [days])
-    return rollup.build(active_orders(store.read(ORDER_LOG, [days])))
+    active = active_orders(store.read(ORDER_LOG, [days]))
+    return rollup.build(active) if as_stored else rollup.build(active, policy)
 
 
 def write_rollups(store: Store, active: DataFrame) -> None:
     """Replace all four rollups by those of the given, cached, active orders."""
-    writes = [partial(store.table(rollup.table).replace, rollup.build(active)) for rollup in ROLLUPS]
-    together(store.spark, *writes)
+
+    def replace(rollup: Rollup) -> None:
+        store.table(rollup.table).replace(rollup.build(active))
+
+    together(store.spark, *(partial(replace, rollup) for rollup in ROLLUPS))
 
 
 def rebuild(store: Store, log: DataFrame) -> None:
@@ -54,9 +66,9 @@ def refresh(store: Store, days: Sequence[date]) -> None:
     if not days:
         return
     stale = [DayRange(day, day) for day in days]
-    for rollup in ROLLUPS:
+    for table in (store.table(rollup.table) for rollup in ROLLUPS):
         # A period without a folder is new, or a stopped run was just replacing it: do all of it.
-        grain, stored = store.table(rollup.table).periods()
+        grain, stored = table.grain(), table.periods()
         stale += [grain.period_of(day) for day in days if grain.number(day) not in stored]
     stale = merge_ranges(stale)
 
@@ -67,23 +79,38 @@ def refresh(store: Store, days: Sequence[date]) -> None:
         together(store.spark, *(partial(replace_days, rollup, active) for rollup in ROLLUPS))
 
 
-def ingest(store: Store, rows: DataFrame, load_id: str) -> list[date]:
-    """Append a load to the log, refresh the rollups on the days it touches and return those days."""
+def ingest(store: Store, rows: DataFrame, load_id: str) -> None:
+    """Append a load to the log and refresh the rollups on the days that it touches."""
     log = store.table(ORDER_LOG)
-    with cached(rows):
-        _, days = together(store.spark, partial(log.append, rows, load_id), partial(log.days_of, rows))
-    refresh(store, days)
-    return days
+    refresh(store, log.days_of(log.append(rows, load_id)))
+
+
+def load_records(store: Store, parsed: DataFrame, load_id: str, loaded_at: datetime) -> DataFrame:
+    """Append parsed records to the log, or to the dead letters, and return the new log rows."""
+    with cached(parsed):
+        appended, _ = together(
+            store.spark,
+            partial(store.table(ORDER_LOG).append, loaded_rows(parsed, loaded_at), load_id),
+            partial(store.table(DEAD_LETTERS).append, refused_records(parsed), load_id),
+        )
+    return appended
 
 
 def import_log(source: Store, target: Store) -> None:
     """Copy the source's log into the target the first time; a store need not import its own."""
     history, log = source.table(ORDER_LOG), target.table(ORDER_LOG)
     if not log.is_same_as(history):
-        target.once("import-log", lambda: log.append(history.read(), HISTORY_LOAD))
+        target.once("import-log", lambda: log.append(history.read(missing_ok=True), HISTORY_LOAD))
 
 
 def start_from(source: Store, target: Store) -> None:
-    """The first time, give the target the source's log and the rollups of it."""
-    import_log(source, target)
-    target.once("first-rollups", lambda: rebuild(target, target.read(ORDER_LOG)))
+    """The first time, give the target the source's log, if it has one, and the rollups of it."""
+    history, log = source.table(ORDER_LOG), target.table(ORDER_LOG)
+
+    def first_rollups() -> None:
+        rows = history.read(missing_ok=True)
+        if not log.is_same_as(history):
+            rows = rows.unionByName(log.read_without(HISTORY_LOAD))
+        together(target.spark, partial(import_log, source, target), partial(rebuild, target, rows))
+
+    target.once("first-rollups", first_rollups)

@@ -308,6 +308,9 @@ DEAD_LETTERS = TableSpec(
     appendable=True,
 )
 
+# The next three say what has been done already. They are stored by a time that all copies of an
+# input share, so that a batch looks for its repeats only on its own days.
+
 INTAKE_OUTCOMES = TableSpec(
     "intake_outcomes",
     {
@@ -321,7 +324,11 @@ INTAKE_OUTCOMES = TableSpec(
         "shipping_address": "string",
         "items_count": "bigint",
         "created_at": "timestamp",
+        "lines": f"array<struct<productId:string,quantity:int,price:{MONEY}>>",
+        "body": "string",
+        "reason": "string",
     },
+    time_column="received_at",
     appendable=True,
 )
 
@@ -336,9 +343,13 @@ DELETE_OUTCOMES = TableSpec(
         "deleted_at": "timestamp",
         "version": "bigint",
     },
+    time_column="received_at",
     appendable=True,
 )
 
 SEND_RECEIPTS = TableSpec(
-    "send_receipts", {"id": "bigint", "sent_at": "timestamp"}, appendable=True
+    "send_receipts",
+    {"id": "bigint", "queued_at": "timestamp", "sent_at": "timestamp"},
+    time_column="queued_at",
+    appendable=True,
 )

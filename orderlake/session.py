@@ -26,14 +26,23 @@ RUNTIME_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Further settings of the sessions that the library starts itself.
+STARTUP_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A micro-batch generates more than the default 100 classes, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Start or join a session; without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("orderlake")
     if master:
         builder = builder.master(master)
-    fixed = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return apply_defaults(builder.config(map=fixed | (settings or {})).getOrCreate())
+    return apply_defaults(builder.config(map=STARTUP_DEFAULTS | (settings or {})).getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -63,7 +72,7 @@ def new_run_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where losing an executor cannot change them."""
+    """Compute ``rows`` once into the shared folder, where no lost executor can change them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -73,7 +82,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for all their uses in the block; lost partitions are recomputed."""
     rows = rows.persist()
     try:
-        rows.write.format("noop").mode("overwrite").save()
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

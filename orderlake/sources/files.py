@@ -13,6 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __str__(self) -> str:
         return self.path
@@ -37,10 +38,18 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The names in this folder that match a glob pattern; none if it is not a folder."""
+    def _matches(self, pattern: str):
         system, glob = (self / pattern)._resolve()
-        return sorted(found.getPath().getName() for found in system.globStatus(glob) or ())
+        return system.globStatus(glob) or ()
+
+    def has(self, pattern: str) -> bool:
+        """Whether anything below this folder matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
+
+    def glob(self, pattern: str) -> list["Location"]:
+        """What matches a glob pattern below this folder, sorted; nothing if it is no folder."""
+        paths = sorted(found.getPath().toString() for found in self._matches(pattern))
+        return [Location(self.spark, path) for path in paths]
 
     def touch(self) -> None:
         """Create an empty file here."""

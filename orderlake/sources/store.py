@@ -65,16 +65,20 @@ class Store:
         the same job gets to its end, no job accepts this store as its source.
         """
         runs = self.root / "_runs"
-        attempt = f"{job}.{len(runs.names(f'{job}.*.begun')):06d}"
+        attempt = f"{job}.{len(runs.glob(f'{job}.*.begun')):06d}"
         (runs / f"{attempt}.begun").touch()
         yield
         (runs / f"{attempt}.done").touch()
 
+    def completed_runs(self, job: str) -> int:
+        """How often the job has got to the end of ``changing`` this store."""
+        return len(self.root.glob(f"_runs/{job}.*.done"))
+
     def unfinished_jobs(self) -> list[str]:
         """The jobs whose latest change to one of the folders did not get to its end."""
         unfinished = []
         for folder in self.folders:
-            marks = (name.split(".") for name in (folder / "_runs").names("*.*.*"))
+            marks = (mark.name.split(".") for mark in folder.glob("_runs/*.*.*"))
             latest = {job: state for job, _, state in marks}
             unfinished += [job for job, state in latest.items() if state != "done"]
         return unfinished

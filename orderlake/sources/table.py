@@ -1,13 +1,19 @@
-"""One Parquet table, with the ways of writing it that make a job safe to run again."""
+"""One Parquet table, with the ways of writing it that make a job safe to run again.
 
-from collections.abc import Callable, Sequence
+Written tables are plain Hive-style folders that any Parquet reader understands, such as
+``order_month=202506/load_id=events-0000000007``. A *period* is the month or day folder of a table
+with a time column. A *load* is what one run or one micro-batch has appended.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import DayRange, as_ranges, falls_in, utc_day
-from orderlake.schemas import TableSpec
+from orderlake.schemas import TableSpec, as_ddl
 from orderlake.sources.files import Location
 from orderlake.sources.periods import Grain
 
@@ -19,19 +25,21 @@ class UnfinishedWriteError(RuntimeError):
     """A job stopped halfway through changing these tables and has to be run again."""
 
 
-class Table:
-    """A Parquet file or folder that is read with a declared schema.
+def load_name(prefix: str, number: int) -> str:
+    """A load id that sorts by its number."""
+    return f"{prefix}-{number:010d}"
 
-    Written tables are plain Hive-style folders, such as ``order_month=202506/load_id=base``.
-    """
+
+class Table:
+    """A Parquet file or folder that is read with a declared schema."""
 
     def __init__(self, spec: TableSpec, location: Location):
         self.spec = spec
         self.location = location
         self.spark = location.spark
-        self._rewrites = Location(self.spark, f"{location}.rewrites")
+        self.copies = Location(self.spark, f"{location}.rewrites")
 
-    # Reading
+    # What is there
 
     def exists(self) -> bool:
         return self.location.exists()
@@ -39,41 +47,68 @@ class Table:
     def is_same_as(self, other: "Table") -> bool:
         return self.location.qualified() == other.location.qualified()
 
+    def grain(self) -> Grain:
+        """Whether the table is, or will be, stored by month or by day."""
+        used = (grain for grain in Grain if self.location.has(f"{self._period_column(grain)}=*"))
+        return next(used, None) or Grain.for_new_tables(self.spark)
+
+    def periods(self) -> dict[int, "Table"]:
+        """The periods that have a folder, by their numbers."""
+        folders = self.location.glob(f"{self._period_column(self.grain())}=*")
+        return {int(folder.name.partition("=")[2]): self.period(folder.name) for folder in folders}
+
+    def period(self, folder_name: str) -> "Table":
+        """One period's folder as a table of its own."""
+        return Table(replace(self.spec, time_column=None), self.location / folder_name)
+
+    def loads(self, prefix: str = "") -> set[str]:
+        """The ids of the table's loads that begin with ``prefix``."""
+        folders = self.location.glob(self._load_folders(f"{prefix}*"))
+        return {folder.name.partition("=")[2] for folder in folders}
+
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days on which rows for this table fall: a list that only the calendar makes grow."""
+        return [day for (day,) in rows.select(self._day()).distinct().collect()]
+
+    def waiting_copies(self) -> list[Location]:
+        """Complete new contents that a stopped rewrite has not yet put in the table's place."""
+        complete = [copy for copy in self.copies.glob("*") if copy.has("_COMPLETE")]
+        return [copy for copy in complete if not copy.has("_TAKEN_OVER")]
+
+    # Reading
+
     def read(
-        self,
-        during: Sequence[DayRange] | None = None,
-        *,
-        loads_from: str | None = None,
-        skip_load: str | None = None,
-        missing_ok: bool = False,
+        self, during: Sequence[DayRange] | None = None, *, missing_ok: bool = False
     ) -> DataFrame:
         """The declared columns of the table.
 
         Args:
             during: only rows on these days. Other periods' folders are not even listed.
-            loads_from: only the rows of the loads whose id begins with this.
-            skip_load: all rows but those of this load, which is how a retry sees the table as its
-                first attempt did.
             missing_ok: a table that nothing has written yet has no rows.
         """
         self._refuse_if_interrupted()
         if missing_ok and not self.exists():
             return self._no_rows()
-        rows = self._scan(during)
-        if during is not None:
-            rows = rows.where(self.falls_in(during))
-        load = F.col(LOAD_COLUMN) if LOAD_COLUMN in rows.columns else F.lit(BASE_LOAD)
-        if loads_from:
-            rows = rows.where(load.startswith(loads_from))
-        if skip_load:
-            rows = rows.where(load != skip_load)
-        return rows.selectExpr(*self.spec.columns)
-
-    def read_days_of(self, rows: DataFrame, skip_load: str | None = None) -> DataFrame:
-        """What the table holds, if it exists yet, on the days on which ``rows`` fall."""
-        if not self.exists():
+        return self._scan(during).selectExpr(*self.spec.columns)
+
+    def read_loads(self, prefix: str) -> DataFrame:
+        """The rows of the loads whose id is, or begins with, ``prefix``."""
+        folders = self._load_folders(f"{prefix}*")
+        if not self.location.has(folders):
             return self._no_rows()
-        return self.read(as_ranges(self.days_of(rows)), skip_load=skip_load)
+        return self._scan_folders(self.location / folders).selectExpr(*self.spec.columns)
+
+    def read_without(self, load_id: str, on_days_of: DataFrame | None = None) -> DataFrame:
+        """The rows of all other loads, which is how a retry sees what its first attempt saw.
+
+        With ``on_days_of``, only those on the days on which these rows fall.
+        """
+        if not self.location.has(self._load_folders("*")):
+            return self._no_rows()
+        rows = self._scan(None if on_days_of is None else as_ranges(self.days_of(on_days_of)))
+        if LOAD_COLUMN not in rows.columns:
+            return self._no_rows()
+        return rows.where(F.col(LOAD_COLUMN) != load_id).selectExpr(*self.spec.columns)
 
     def read_as_stored(self) -> DataFrame:
         """The table with the columns and types that its files really have."""
@@ -82,7 +117,10 @@ class Table:
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its present and future files, oldest first."""
-        reader = self.spark.readStream.schema(self.spec.ddl)
+        # A stream's columns cannot change, so those of folders are declared before they appear.
+        folders = {name: "string" for name in self._folder_columns(self.grain())}
+        in_files = {name: kind for name, kind in self.spec.columns.items() if name not in folders}
+        reader = self.spark.readStream.schema(as_ddl(in_files | folders))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.location.path
@@ -93,64 +131,78 @@ class Table:
         return reader.parquet(path).selectExpr(*self.spec.columns)
 
     def _scan(self, during: Sequence[DayRange] | None) -> DataFrame:
-        reader = self.spark.read.schema(self.spec.ddl)
-        grain, stored = self.periods() if during is not None else (None, ())
-        if not stored:
-            return reader.parquet(self.location.path)
-        wanted = [n for n in sorted(stored) if any(grain.overlaps(n, days) for days in during)]
-        if not wanted:
+        periods = {} if during is None else self.periods()
+        if periods:
+            grain = self.grain()
+            wanted = [n for n in periods if any(grain.overlaps(n, days) for days in during)]
+            rows = self._scan_folders(*(periods[number].location for number in wanted))
+        else:
+            rows = self.spark.read.schema(self.spec.ddl).parquet(self.location.path)
+        return rows if during is None else rows.where(self._falls_in(during))
+
+    def _scan_folders(self, *folders: Location) -> DataFrame:
+        if not folders:
             return self._no_rows()
-        folders = [self._folder(grain, number).path for number in wanted]
-        return reader.option("basePath", self.location.path).parquet(*folders)
+        reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.location.path)
+        return reader.parquet(*(folder.path for folder in folders))
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
-    # Layout
-
-    def periods(self) -> tuple[Grain, set[int]]:
-        """The table's grain and the numbers of the periods that have a folder."""
-        for grain in Grain:
-            if folders := self.location.names(f"{self._period_column(grain)}=*"):
-                return grain, {int(name.partition("=")[2]) for name in folders}
-        return Grain.for_new_tables(self.spark), set()
-
-    def falls_in(self, ranges: Sequence[DayRange]) -> Column:
-        """Whether a row's time lies on one of these days."""
-        return falls_in(self.spec.time_column, self.spec.columns[self.spec.time_column], ranges)
+    def _refuse_if_interrupted(self) -> None:
+        if self.waiting_copies():
+            raise UnfinishedWriteError(f"a rewrite of {self.location} was stopped: run it again")
 
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days on which rows for this table fall: a list that only the calendar makes grow."""
-        return [day for (day,) in rows.select(self._day()).distinct().collect()]
+    # Writing
 
-    def _day(self) -> Column:
-        column = self.spec.time_column
-        return F.col(column) if self.spec.columns[column] == "date" else utc_day(column)
+    def replace(
+        self, rows: DataFrame, load_id: str = BASE_LOAD, grain: Grain | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. They must not be read from it: see ``rewrites``."""
+        self._overwrite(self.writer(rows, load_id, grain), "static")
 
-    def _period_column(self, grain: Grain) -> str:
-        return f"{self.spec.time_column.partition('_')[0]}_{grain}"
+    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
+        """Add a load and return it as stored. Writing it again replaces it, so nothing doubles."""
+        self._refuse_if_interrupted()
+        if self.location.is_file() or self.location.has("*.parquet"):
+            raise ValueError(f"{self.location} is not stored in loads and cannot be appended to")
+        earlier_attempt = self.location.glob(self._load_folders(load_id))
+        self._replace_folders(earlier_attempt, self.writer(rows, load_id))
+        return self.read_loads(load_id)
 
-    def _folder(self, grain: Grain, number: int) -> Location:
-        return self.location / f"{self._period_column(grain)}={number}"
+    def append_new(self, rows: DataFrame, key: Sequence[str], prefix: str) -> None:
+        """Add, as a further load, those of ``rows`` whose key the table does not hold yet."""
+        stored = self.read(missing_ok=True).select(*key)
+        last = max((int(load.rpartition("-")[2]) for load in self.loads(f"{prefix}-")), default=-1)
+        self.append(rows.join(stored, list(key), "left_anti"), load_name(prefix, last + 1))
 
-    def writer(self, rows: DataFrame, load_id: str | None, grain: Grain | None = None):
+    def replace_days(self, rows: DataFrame, days: Sequence[DayRange]) -> None:
+        """Make ``rows`` the table's content on these days; other periods' files are not touched."""
+        grain, periods = self.grain(), self.periods()
+        touched = [periods[n].location for n in periods if any(grain.overlaps(n, d) for d in days)]
+        other_days = self._scan_folders(*touched).where(~self._falls_in(days))
+        content = rows.unionByName(other_days.selectExpr(*self.spec.columns))
+        self._replace_folders(touched, self.writer(content, grain=grain))
+
+    def writer(
+        self, rows: DataFrame, load_id: str = BASE_LOAD, grain: Grain | None = None
+    ) -> DataFrameWriter:
         """A writer of ``rows`` in the table's layout.
 
-        Rows are gathered by day, so that a file covers few days and reads can skip it. Adaptive
-        execution splits a busy day over many tasks and packs quiet days into one.
+        A sorted table is cut into ranges of equally many rows, so a busy day or user is spread
+        over many tasks and each file covers a short stretch of time that reads can skip.
         """
-        spec = self.spec
+        spec, grain = self.spec, grain or self.grain()
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in spec.columns.items()))
-        folders = [spec.folder_column] if spec.folder_column else []
+        if spec.sort_by:
+            # The input partition breaks ties, so that the copies of one key are spread out too.
+            rows = rows.repartitionByRange(*spec.sort_by, F.spark_partition_id())
         if spec.time_column:
-            grain = grain or self.periods()[0]
-            folders.append(self._period_column(grain))
-            rows = rows.withColumn("_day", self._day()).hint("rebalance", "_day")
-            rows = rows.withColumn(folders[-1], grain.number_column(F.col("_day"))).drop("_day")
-        if load_id:
-            folders.append(LOAD_COLUMN)
+            rows = rows.withColumn(self._period_column(grain), grain.number_column(self._day()))
+        if spec.appendable:
             rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id))
+        folders = self._folder_columns(grain)
         if spec.sort_by:
             rows = rows.sortWithinPartitions(*folders, *spec.sort_by)
         return rows.write.format("parquet").partitionBy(*folders)
@@ -158,87 +210,37 @@ class Table:
     def _overwrite(self, writer: DataFrameWriter, scope: str) -> None:
         writer.mode("overwrite").option("partitionOverwriteMode", scope).save(self.location.path)
 
-    # Writing
-
-    def replace(self, rows: DataFrame, grain: Grain | None = None) -> None:
-        """Make ``rows`` the whole table. They must not be read from it: see ``rewrite``."""
-        load_id = BASE_LOAD if self.spec.appendable else None
-        self._overwrite(self.writer(rows, load_id, grain), "static")
-
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Add a load of rows. Writing a load again replaces it, so a retry adds nothing twice."""
-        self._refuse_if_interrupted()
-        if self.location.is_file() or self.location.names("*.parquet"):
-            raise ValueError(f"{self.location} is not stored in loads and cannot be appended to")
-        earlier_attempt = self.location / f"{LOAD_COLUMN}={load_id}"
-        if earlier_attempt.exists():
-            self.writer(rows, None).mode("overwrite").save(earlier_attempt.path)
-        else:
-            self._overwrite(self.writer(rows, load_id), "dynamic")
-
-    def append_new(self, rows: DataFrame, key: Sequence[str], prefix: str) -> None:
-        """Add, as a further load, those of ``rows`` whose key the table does not hold yet."""
-        stored = self.read(missing_ok=True).select(*key)
-        self.append(rows.join(stored, list(key), "left_anti"), self.next_load(prefix))
-
-    def next_load(self, prefix: str) -> str:
-        """The first load id of the form ``<prefix>-<number>`` after those in the table."""
-        nested = "*/" if self.spec.time_column or self.spec.folder_column else ""
-        taken = self.location.names(f"{nested}{LOAD_COLUMN}={prefix}-*")
-        return load_name(prefix, max((int(n.rpartition("-")[2]) + 1 for n in taken), default=0))
-
-    def replace_days(self, rows: DataFrame, days: Sequence[DayRange]) -> None:
-        """Make ``rows`` the table's content on these days; other periods' files are not touched."""
-        grain, stored = self.periods()
-        whole = [DayRange(grain.period_of(a).first, grain.period_of(b).last) for a, b in days]
-        other_days = self.read(whole, missing_ok=True).where(~self.falls_in(days))
-        content = rows.unionByName(other_days)
-        filled = {grain.number(day) for day in self.days_of(content)}
-        self._overwrite(self.writer(content, None, grain), "dynamic")
-        # That overwrote only the periods that have rows; the new content of the others is none.
-        for number in stored - filled:
-            if any(grain.overlaps(number, touched) for touched in days):
-                self._no_rows().write.mode("overwrite").parquet(self._folder(grain, number).path)
-
-    def derive(self, origin: "Table", change: Callable[[DataFrame], DataFrame]) -> None:
-        """Make ``change`` of the rows of ``origin`` the whole table; it may be its own origin."""
-        if self.is_same_as(origin):
-            self.rewrite(change)
-        else:
-            self.replace(change(origin.read()))
-
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Change the table in place without losing a row if the job is stopped.
+    def _replace_folders(self, folders: Sequence[Location], writer: DataFrameWriter) -> None:
+        """Write, leaving none of the old rows of these folders.
 
-        The new content is written in full beside the table before the table is touched.
+        A dynamic overwrite replaces only the folders that get rows. The others are told by a mark
+        that they still carry afterwards, and are overwritten with no rows.
         """
-        self.finish_rewrite()
-        with self._rewrites.scratch("copy-") as folder:
-            copy = Table(self.spec, folder)
-            copy.replace(change(self.read()), self._grain())
-            self._take_over(copy)
-
-    def finish_rewrite(self) -> None:
-        """Take over the complete copy that a stopped rewrite has left, if there is one."""
-        for copy in self._waiting_copies():
-            self._take_over(Table(self.spec, copy))
+        for folder in folders:
+            (folder / "_OUTDATED").touch()
+        self._overwrite(writer, "dynamic")
+        for folder in folders:
+            if folder.has("_OUTDATED"):
+                self._no_rows().write.mode("overwrite").parquet(folder.path)
 
-    def _grain(self) -> Grain | None:
-        return self.periods()[0] if self.spec.time_column else None
+    # Layout
 
-    def _take_over(self, copy: "Table") -> None:
-        self.replace(copy.read(), copy._grain())
-        (copy.location / "_TAKEN_OVER").touch()
+    def _folder_columns(self, grain: Grain) -> list[str]:
+        spec = self.spec
+        period = self._period_column(grain) if spec.time_column else None
+        load = LOAD_COLUMN if spec.appendable else None
+        return [name for name in (spec.folder_column, period, load) if name]
 
-    def _waiting_copies(self) -> list[Location]:
-        copies = [self._rewrites / name for name in self._rewrites.names("copy-*")]
-        return [copy for copy in copies if copy.names("_{SUCCESS,TAKEN_OVER}") == ["_SUCCESS"]]
+    def _load_folders(self, load_pattern: str) -> str:
+        above = "*=*/" if self.spec.time_column or self.spec.folder_column else ""
+        return f"{above}{LOAD_COLUMN}={load_pattern}"
 
-    def _refuse_if_interrupted(self) -> None:
-        if self._waiting_copies():
-            raise UnfinishedWriteError(f"a rewrite of {self.location} was stopped: run it again")
+    def _period_column(self, grain: Grain) -> str:
+        return f"{(self.spec.time_column or '').partition('_')[0]}_{grain}"
 
+    def _day(self) -> Column:
+        column = self.spec.time_column
+        return F.col(column) if self.spec.columns[column] == "date" else utc_day(column)
 
-def load_name(prefix: str, number: int) -> str:
-    """A load id that sorts by its number."""
-    return f"{prefix}-{number:010d}"
+    def _falls_in(self, ranges: Sequence[DayRange]) -> Column:
+        return falls_in(self.spec.time_column, self.spec.columns[self.spec.time_column], ranges)

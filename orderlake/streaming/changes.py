@@ -54,7 +54,7 @@ def stream_dedupe(
 
     def keep_new(batch: DataFrame, load_id: str) -> None:
         dated = changes.with_event_date(batch)
-        seen = unique.read_days_of(dated, skip_load=load_id)
+        seen = unique.read_without(load_id, on_days_of=dated)
         unique.append(changes.new_events(dated, seen), load_id)
 
     rows = inputs.table(ORDER_LOG).read_stream(pace.batch_size).select(*FACT_COLUMNS)
@@ -74,7 +74,7 @@ def stream_deltas(
     latest, signed = outputs.table(LATEST_SO_FAR), outputs.table(ORDER_CHANGES)
 
     def emit(batch: DataFrame, load_id: str) -> None:
-        known = narrowed(latest.read_days_of(batch, skip_load=load_id), batch, ORDER_KEY)
+        known = narrowed(latest.read_without(load_id, on_days_of=batch), batch, ORDER_KEY)
         with cached(changes.transitions(known, batch)) as changed:
             together(
                 spark,

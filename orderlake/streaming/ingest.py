@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from orderlake.defaults import AS_OF
 from orderlake.operators import records
-from orderlake.operators.events import EVENT_TOPIC, enrich, parse_events, refused_events
-from orderlake.plans.shop import read_shop
+from orderlake.operators.events import EVENT_TOPIC, parse_events
+from orderlake.plans.shop import enriching, read_shop
+from orderlake.plans.warehouse import load_records
 from orderlake.schemas import DEAD_LETTERS, FACT_COLUMNS, ORDER_LOG, TOPIC_MESSAGES, as_ddl
-from orderlake.session import cached, together
+from orderlake.session import together
 from orderlake.sources.store import Folders, open_source, open_target
 from orderlake.sources.topics import broker_for
 from orderlake.streaming.runner import CATCH_UP, Pace, choose_start, run_stream
@@ -35,21 +36,19 @@ def stream_event_transform(
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     broker, letters = broker_for(outputs, kafka), outputs.table(DEAD_LETTERS)
 
-    def transform(messages: DataFrame, load_id: str) -> None:
-        shop = read_shop(inputs)
-        with cached(parse_events(messages)) as events:
+    def transform(events: DataFrame, load_id: str) -> None:
+        with enriching(events, read_shop(inputs)) as (enriched, refused):
             together(
                 spark,
-                partial(broker.send, records.to_messages(enrich(events, shop)), load_id),
-                partial(letters.append, refused_events(events, shop.orders), load_id),
+                partial(broker.send, records.to_messages(enriched), load_id),
+                partial(letters.append, refused, load_id),
             )
 
-    topic = broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size)
-    messages = topic.select("message_id", "value")
-    choose_start(messages, outputs, "transform", skip_history)
-    run_stream(messages, outputs, "transform", transform, pace)
+    events = parse_events(broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size))
+    choose_start(events, outputs, "transform", skip_history)
+    run_stream(events, outputs, "transform", transform, pace)
 
-    sent = outputs.table(TOPIC_MESSAGES).read(loads_from="transform-", missing_ok=True)
+    sent = outputs.table(TOPIC_MESSAGES).read_loads("transform-")
     record = F.from_json("value", as_ddl(records.WIRE_COLUMNS))
     return sent.withColumn("record", record).select("message_id", "record.*")
 
@@ -68,16 +67,10 @@ def stream_record_load(
     Returns the rows that this stream has loaded.
     """
     inputs, outputs = open_source(spark, source), open_target(spark, target)
-    log, letters = outputs.table(ORDER_LOG), outputs.table(DEAD_LETTERS)
 
-    def load(messages: DataFrame, load_id: str) -> None:
-        with cached(records.parse_records(messages)) as parsed:
-            together(
-                spark,
-                partial(log.append, records.loaded_rows(parsed, pace.now(as_of)), load_id),
-                partial(letters.append, records.refused_records(parsed), load_id),
-            )
+    def load(parsed: DataFrame, load_id: str) -> None:
+        load_records(outputs, parsed, load_id, pace.now(as_of))
 
-    topic = broker_for(inputs, kafka).subscribe(records.RECORD_TOPIC, pace.batch_size)
-    run_stream(topic.select("message_id", "value"), outputs, "load", load, pace)
-    return log.read(loads_from="load-", missing_ok=True).select("message_id", *FACT_COLUMNS)
+    messages = broker_for(inputs, kafka).subscribe(records.RECORD_TOPIC, pace.batch_size)
+    run_stream(records.parse_records(messages), outputs, "load", load, pace)
+    return outputs.table(ORDER_LOG).read_loads("load-").select("message_id", *FACT_COLUMNS)

@@ -11,13 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import AS_OF
-from orderlake.operators.events import EVENT_TOPIC, Shop, enrich, parse_events, refused_events
+from orderlake.operators.events import EVENT_TOPIC, parse_events
 from orderlake.operators.records import as_log_rows
 from orderlake.operators.rollups import side_by_side
 from orderlake.plans import warehouse
-from orderlake.plans.shop import read_shop
+from orderlake.plans.shop import Shop, enriching, read_shop
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG
-from orderlake.session import cached, together
+from orderlake.session import together
 from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.sources.topics import broker_for
 from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
@@ -35,14 +35,14 @@ def stream_rollups(
 
 
 def ingest_events(
-    messages: DataFrame, shop: Shop, target: Store, load_id: str, loaded_at: datetime
+    events: DataFrame, shop: Shop, target: Store, load_id: str, loaded_at: datetime
 ) -> None:
-    """Put one batch of order events into the log and the rollups, or into the dead letters."""
-    with cached(parse_events(messages)) as events:
+    """Put one batch of parsed events into the log and the rollups, or into the dead letters."""
+    with enriching(events, shop) as (records, refused):
         together(
             target.spark,
-            partial(warehouse.ingest, target, as_log_rows(enrich(events, shop), loaded_at), load_id),
-            partial(target.table(DEAD_LETTERS).append, refused_events(events, shop.orders), load_id),
+            partial(warehouse.ingest, target, as_log_rows(records, loaded_at), load_id),
+            partial(target.table(DEAD_LETTERS).append, refused, load_id),
         )
 
 
@@ -62,9 +62,9 @@ def stream_events_to_rollups(
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     warehouse.start_from(inputs, outputs)
 
-    def ingest(messages: DataFrame, load_id: str) -> None:
-        ingest_events(messages, read_shop(inputs), outputs, load_id, pace.now(as_of))
+    def ingest(events: DataFrame, load_id: str) -> None:
+        ingest_events(events, read_shop(inputs), outputs, load_id, pace.now(as_of))
 
-    topic = broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size)
-    run_stream(topic.select("message_id", "value"), outputs, "events", ingest, pace)
+    messages = broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size)
+    run_stream(parse_events(messages), outputs, "events", ingest, pace)
     return outputs.read(DAILY_SALES)

@@ -3,12 +3,12 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.functions import json_fields as js
-from orderlake.functions.times import instant
-from orderlake.operators.events import EVENT_TYPE
+from orderlake.functions.times import EPOCH, instant
 from orderlake.operators.joins import unseen
-from orderlake.operators.outbox import is_pending, to_messages
+from orderlake.operators.outbox import EVENT_TYPE, is_pending, to_messages
 from orderlake.schemas import OUTBOX, SEND_RECEIPTS, TOPIC_MESSAGES
 from orderlake.session import cached
 from orderlake.sources.store import Folders, open_source, open_target
@@ -33,20 +33,20 @@ def stream_outbox_relay(
     broker, receipts = broker_for(outputs, kafka), outputs.table(SEND_RECEIPTS)
 
     def relay(batch: DataFrame, load_id: str) -> None:
-        sent_before = receipts.read(skip_load=load_id, missing_ok=True)
-        with cached(unseen(batch, sent_before, ["id"])) as rows:
+        with cached(unseen(batch, receipts.read_without(load_id, on_days_of=batch), "id")) as rows:
             broker.send(to_messages(rows), load_id)
             receipts.append(rows.withColumn("sent_at", instant(datetime.now(UTC))), load_id)
 
     pending = inputs.table(OUTBOX).read_stream(pace.batch_size).where(is_pending())
-    needed = pending.select("id", "aggregate_id", "aggregate_type", "event_type", "payload")
-    run_stream(needed, outputs, "relay", relay, pace)
+    queued_at = F.coalesce("created_at", instant(EPOCH)).alias("queued_at")
+    needed = ("id", "aggregate_id", "aggregate_type", "event_type", "payload", queued_at)
+    run_stream(pending.select(*needed), outputs, "relay", relay, pace)
 
-    sent = outputs.table(TOPIC_MESSAGES).read(loads_from="relay-", missing_ok=True)
+    sent = outputs.table(TOPIC_MESSAGES).read_loads("relay-")
     return js.decode(sent, "value", [EVENT_TYPE]).selectExpr(
         "message_id AS outbox_id",
         "topic",
         "key AS message_key",
         "value AS message_value",
-        "typed.eventType AS event_type",
+        "eventType AS event_type",
     )

@@ -8,68 +8,75 @@ from pyspark.sql import functions as F
 
 from orderlake.defaults import AS_OF
 from orderlake.operators import deletes, intake, outbox
-from orderlake.operators.events import Shop
-from orderlake.operators.joins import stack, unseen
-from orderlake.operators.requests import CREATE_ORDER, DELETE_ORDER, calls_to, validate_orders
+from orderlake.operators.events import parse_outbox
+from orderlake.operators.joins import narrowed, stack, unseen
+from orderlake.operators.requests import CREATE_ORDER, DELETE_ORDER, calls_to
 from orderlake.plans import warehouse
-from orderlake.plans.intake import order_writes
-from orderlake.plans.shop import append_with_ids
+from orderlake.plans.intake import decide_new_orders, order_writes
+from orderlake.plans.shop import Shop, append_with_ids, read_shop
 from orderlake.schemas import (
     API_REQUESTS,
     DAILY_SALES,
     DEAD_LETTERS,
     DELETE_OUTCOMES,
-    INTAKE_OUTCOMES,
     ORDER_ITEMS,
     ORDERS,
     OUTBOX,
-    PRODUCTS,
-    USERS,
-    TableSpec,
 )
-from orderlake.session import cached, together
+from orderlake.session import together
 from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.streaming.live_rollups import ingest_events
 from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 
-def current_shop(source: Store, target: Store, skip_load: str | None = None) -> Shop:
-    """The source's tables, with the orders, lines and delete marks that the stream has added."""
+def _grown_shop(source: Store, target: Store) -> Shop:
+    """The source's tables with the orders and lines that the stream has added."""
+    users, orders, items = read_shop(source)
+    orders = stack(orders, target.table(ORDERS).read(missing_ok=True))
+    return Shop(users, orders, stack(items, target.table(ORDER_ITEMS).read(missing_ok=True)))
 
-    def added(spec: TableSpec) -> DataFrame:
-        return target.table(spec).read(skip_load=skip_load, missing_ok=True)
 
-    orders = deletes.mark_deleted(stack(source.read(ORDERS), added(ORDERS)), added(DELETE_OUTCOMES))
-    return Shop(source.read(USERS), orders, stack(source.read(ORDER_ITEMS), added(ORDER_ITEMS)))
+def current_orders(spark: SparkSession, source: Folders, target: str) -> DataFrame:
+    """Show the source's orders and those the request stream has added, with its delete marks."""
+    inputs, outputs = open_source(spark, source), open_source(spark, target)
+    marks = outputs.table(DELETE_OUTCOMES).read(missing_ok=True)
+    return deletes.mark_deleted(_grown_shop(inputs, outputs).orders, marks)
+
+
+def _decide_new_deletes(
+    calls: DataFrame, orders: DataFrame, target: Store, load_id: str
+) -> DataFrame:
+    """Decide the delete requests that no other load has, and return the decisions as stored."""
+    outcomes = target.table(DELETE_OUTCOMES)
+    named = calls.selectExpr("param AS id", "param AS order_id")
+    marks = narrowed(outcomes.read_without(load_id), named, "order_id")
+    current = deletes.mark_deleted(narrowed(orders, named, "id"), marks)
+    new_calls = unseen(calls, outcomes.read_without(load_id, on_days_of=calls), "request_id")
+    return outcomes.append(deletes.decide_deletes(new_calls, current), load_id)
 
 
 def _apply_requests(
-    requests: DataFrame, shop: Shop, source: Store, target: Store, load_id: str, now: datetime
-) -> None:
-    """Decide a batch's new requests, and write what follows from them as one load."""
-
-    def new_calls(route: str, outcomes: TableSpec) -> DataFrame:
-        decided = target.table(outcomes).read(skip_load=load_id, missing_ok=True)
-        return unseen(calls_to(requests, route), decided, ["request_id"])
-
-    removals = deletes.decide_deletes(new_calls(DELETE_ORDER, DELETE_OUTCOMES), shop.orders)
-    with (
-        cached(validate_orders(new_calls(CREATE_ORDER, INTAKE_OUTCOMES))) as validated,
-        cached(intake.decide_orders(validated, shop.users, source.read(PRODUCTS))) as orders,
-        cached(removals),
-    ):
-        # The same batch goes on to load these events, so no relay is to send them.
-        events = stack(intake.created_events(orders), deletes.deleted_events(removals))
-        events = outbox.mark_sent(events, F.lit(True), now)
-        refused = stack(intake.refused_orders(orders), deletes.refused_deletes(removals))
-        together(
-            target.spark,
-            *order_writes(source, target, orders, load_id),
-            partial(append_with_ids, source, target, OUTBOX, events, ["request_id"], load_id),
-            partial(target.table(DEAD_LETTERS).append, refused, f"{load_id}-calls"),
-            partial(target.table(INTAKE_OUTCOMES).append, orders, load_id),
-            partial(target.table(DELETE_OUTCOMES).append, removals, load_id),
-        )
+    requests: DataFrame, source: Store, target: Store, load_id: str, now: datetime
+) -> DataFrame:
+    """Write what follows from a batch's new requests as one load, and return its outbox rows."""
+    earlier_orders = stack(source.read(ORDERS), target.table(ORDERS).read_without(load_id))
+    creates = decide_new_orders(calls_to(requests, CREATE_ORDER), source, target, load_id)
+    orders = stack(earlier_orders, intake.new_orders(creates))
+    removals, *_ = together(
+        target.spark,
+        partial(_decide_new_deletes, calls_to(requests, DELETE_ORDER), orders, target, load_id),
+        *order_writes(source, target, creates, load_id),
+    )
+    # The same batch goes on to load these events, so no relay is to send them.
+    events = stack(intake.created_events(creates), deletes.deleted_events(removals))
+    events = outbox.mark_sent(events, F.lit(True), now)
+    refused = stack(intake.refused_orders(creates), deletes.refused_deletes(removals))
+    queued, _ = together(
+        target.spark,
+        partial(append_with_ids, source, target, OUTBOX, events, ["request_id"], load_id),
+        partial(target.table(DEAD_LETTERS).append, refused, f"calls-of-{load_id}"),
+    )
+    return queued
 
 
 def stream_requests_to_rollups(
@@ -83,18 +90,17 @@ def stream_requests_to_rollups(
     """Pass order and delete requests through intake, outbox, enrichment and log into the rollups.
 
     A request is decided once, whichever batches its copies come in. Delete marks are appended to
-    the delete outcomes, because a batch cannot afford to rewrite the orders; ``current_shop`` shows
-    the orders with them applied. Returns the daily rollup.
+    the delete outcomes, because a batch cannot afford to rewrite the orders; ``current_orders``
+    shows the orders with them applied. Returns the daily rollup.
     """
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
     warehouse.start_from(inputs, outputs)
 
     def handle(requests: DataFrame, load_id: str) -> None:
-        shop, now = current_shop(inputs, outputs, skip_load=load_id), pace.now(as_of)
-        _apply_requests(requests, shop, inputs, outputs, load_id, now)
-        events = outbox.to_messages(outputs.table(OUTBOX).read(loads_from=load_id))
-        ingest_events(events, shop, outputs, load_id, now)
+        now = pace.now(as_of)
+        queued = _apply_requests(requests, inputs, outputs, load_id, now)
+        ingest_events(parse_outbox(queued), _grown_shop(inputs, outputs), outputs, load_id, now)
 
     requests = inputs.table(API_REQUESTS).read_stream(pace.batch_size)
     changes = requests.where(F.col("route").isin(CREATE_ORDER, DELETE_ORDER))
