@@ -2,11 +2,10 @@
 
 import argparse
 import inspect
-import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-
-from pyspark.sql import DataFrame
+from types import NoneType, UnionType
+from typing import get_args, get_origin
 
 from orderlake.jobs import JOBS
 from orderlake.session import build_session
@@ -28,42 +27,39 @@ _READERS: dict[type, Callable[[str], object]] = {
 
 
 def _or_none(read: Callable[[str], object]) -> Callable[[str], object]:
-    def value(text: str) -> object:
+    def optional(text: str) -> object:
         return None if text == "none" else read(text)
 
-    return value
+    return optional
 
 
-def _option(parameter: inspect.Parameter) -> dict | None:
-    """How argparse reads a parameter, or None if it can only be given from Python."""
-    annotation = parameter.annotation
+def _option(annotation: object) -> dict | None:
+    """How argparse reads a parameter of this type, or None if only Python can pass one."""
     if annotation is bool:
         return {"action": "store_true"}
-    is_list = typing.get_origin(annotation) is Sequence
-    kinds = (annotation,) if is_list else typing.get_args(annotation) or (annotation,)
+    kinds = get_args(annotation) if isinstance(annotation, UnionType) else (annotation,)
     for kind in kinds:
-        if typing.get_origin(kind) is Sequence:
-            return {"type": _READERS[typing.get_args(kind)[0]], "nargs": "+"}
+        if get_origin(kind) is Sequence:
+            return {"type": _READERS[get_args(kind)[0]], "nargs": "+"}
         if kind in _READERS:
-            return {"type": _or_none(_READERS[kind]) if type(None) in kinds else _READERS[kind]}
+            return {"type": _or_none(_READERS[kind]) if NoneType in kinds else _READERS[kind]}
     return None
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
+    flag, option = f"--{parameter.name.replace('_', '-')}", _option(parameter.annotation)
     if parameter.annotation is Pace:
         command.add_argument("--follow", action="store_true", help="keep polling for new input")
         command.add_argument("--interval", default=Pace.interval, help="default: %(default)s")
         command.add_argument("--batch-size", type=int, help="files or Kafka messages per batch")
-    elif (option := _option(parameter)) is None:
-        return
-    elif parameter.default is parameter.empty:
+    elif option and parameter.default is parameter.empty:
         command.add_argument(flag, required=True, **option)
-    else:
+    elif option:
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose subcommands, options and help come from the jobs' signatures."""
     parser = argparse.ArgumentParser(prog="orderlake", description="Order analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
@@ -74,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_parameter(command, parameter)
         command.add_argument("--master", help="Spark master; default: that of spark-submit")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        command.add_argument("--json", help="write the whole result to this folder as JSON lines")
+        command.add_argument("--json", help="write the whole result to a new folder as JSON lines")
     return parser
 
 
@@ -87,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "follow" in options:
         options["pace"] = Pace(*(options.pop(key) for key in ("follow", "interval", "batch_size")))
     spark = build_session(master)
-    result: DataFrame | None = JOBS[name](spark, folders[0] if len(folders) == 1 else folders, **options)
+    result = JOBS[name](spark, folders[0] if len(folders) == 1 else folders, **options)
     if result is not None and export:
         write_json_lines(result, Location(spark, export), replace=False)
     elif result is not None:

@@ -34,18 +34,19 @@ def new_events(arriving: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def transitions(known: DataFrame, arriving: DataFrame) -> DataFrame:
-    """The order keys whose latest row the arriving rows change, with it ``before`` and ``after``."""
+    """The keys whose latest row the arriving rows change, with it ``before`` and ``after``."""
     version = version_of("status", "total_amount")
     rows = stack(
         known.select(*ORDER_KEY, version.alias("before")),
         arriving.select(*ORDER_KEY, version.alias("after")),
     )
-    latest = rows.groupBy(*ORDER_KEY).agg(*(F.max(side).alias(side) for side in ("before", "after")))
+    sides = (F.max(side).alias(side) for side in ("before", "after"))
+    latest = rows.groupBy(*ORDER_KEY).agg(*sides)
     return latest.where("after IS NOT NULL AND (before IS NULL OR after > before)")
 
 
 def signed_rows(changed: DataFrame) -> DataFrame:
-    """For each transition, -1 for the row that stops being active and +1 for the one that starts."""
+    """Per transition, -1 for the row that stops being active and +1 for the one that starts."""
 
     def side(name: str, sign: int) -> Column:
         return F.struct(F.lit(sign).alias("sign"), F.col(name).alias("row"))

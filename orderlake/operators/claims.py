@@ -5,6 +5,9 @@ turned down claims neither, so it can let a later one through, which can block t
 That chain is what keeps this from being a single window or aggregation.
 """
 
+from collections.abc import Iterator
+
+from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +61,7 @@ def _unblocked(labelled: DataFrame, granted: DataFrame) -> DataFrame:
 
 
 def _settle_block(labelled: DataFrame, block_lines: int) -> DataFrame:
-    def settle(batches):
+    def settle(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
         ids, emails = set(), set()
         for batch in batches:
             wins = []
@@ -69,5 +72,5 @@ def _settle_block(labelled: DataFrame, block_lines: int) -> DataFrame:
                     emails.add(email)
             yield batch.filter(wins)
 
-    block = labelled.orderBy("line_no").limit(block_lines).coalesce(1).sortWithinPartitions("line_no")
-    return block.mapInArrow(settle, block.schema)
+    block = labelled.orderBy("line_no").limit(block_lines)
+    return block.coalesce(1).sortWithinPartitions("line_no").mapInArrow(settle, block.schema)

@@ -22,7 +22,7 @@ def look_up(rows: DataFrame, table: DataFrame, on: Key, how: str = "left") -> Da
     expression of equal value, which gives the join a shuffle of its own.
     """
     keys = _columns(on)
-    wrapped = {f"_lookup_{key}": F.expr(f"IF({key} IS NULL, NULL, {key})") for key in keys}
+    wrapped = {f"_lookup_{key}": F.greatest(key, key) for key in keys}
     same_key = [F.expr(f"{key} = {name}") for key, name in zip(keys, wrapped)]
     return rows.join(table.withColumns(wrapped).drop(*keys), same_key, how).drop(*wrapped)
 

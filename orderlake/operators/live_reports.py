@@ -71,14 +71,18 @@ def payment_mix(orders: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def recent_orders(orders: DataFrame, as_of: datetime, limit: int = 50, hours: int | None = 1):
+def recent_orders(
+    orders: DataFrame, as_of: datetime, limit: int = 50, hours: int | None = 1
+) -> DataFrame:
     """The newest orders of the last ``hours``, or of all time if that is None."""
     recent = orders if hours is None else orders.where(_in_last(hours, as_of))
     newest = top(recent, limit, [F.desc("order_date"), "order_id", "user_id"])
     return newest.select("position", *RECENT_ORDER_COLUMNS)
 
 
-def series_points(panel: DataFrame, time: str, series: dict[str, str], split_by: str | None = None):
+def series_points(
+    panel: DataFrame, time: str, series: dict[str, str], split_by: str | None = None
+) -> DataFrame:
     """A panel's columns as the points of named series; ``series`` maps names to columns."""
     values = [F.col(column).cast(WIDE_MONEY_SUM).alias(name) for name, column in series.items()]
     status = F.col(split_by) if split_by else F.lit("")

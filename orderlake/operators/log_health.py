@@ -39,7 +39,7 @@ def freshness(log: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def delivery_latency(log: DataFrame, target_ms: int) -> DataFrame:
-    """Per load day, the delay from each event to its first load; copies and replays do not count."""
+    """Per load day, the delay from each event to its first load; later copies do not count."""
     first_load = F.min("created_at")
     events = log.groupBy("order_id", "version", "event_type").agg(
         utc_day(first_load).alias("load_date"),

@@ -37,7 +37,7 @@ def incomplete_lines(import_rows: DataFrame, entity: str) -> DataFrame:
 
 
 def upsert(table: DataFrame, rows: DataFrame, key: str, update: tuple[str, ...]) -> DataFrame:
-    """Insert the rows with a new key; of those with a known one, take only the ``update`` columns."""
+    """Insert the rows with a new key; of the others, take only the ``update`` columns."""
     old, new = F.col("old"), F.col("new")
 
     def packed(side: DataFrame, name: str) -> DataFrame:
@@ -49,7 +49,8 @@ def upsert(table: DataFrame, rows: DataFrame, key: str, update: tuple[str, ...])
 
     action = F.when(old.isNull(), "inserted").when(new.isNull(), "kept").otherwise("updated")
     both = packed(table, "old").join(packed(rows, "new"), key, "full")
-    return both.select(*(c if c == key else merged(c) for c in table.columns), action.alias("action"))
+    columns = (column if column == key else merged(column) for column in table.columns)
+    return both.select(*columns, action.alias("action"))
 
 
 def _as_new_rows(lines: DataFrame, at: datetime) -> DataFrame:
@@ -111,7 +112,9 @@ def _last_names(lines: DataFrame, inserted: DataFrame) -> DataFrame:
     return lines.groupBy(user).agg(F.max_by("name", "line_no").alias("last_name"))
 
 
-def stock_products(inventory: DataFrame, products: DataFrame, units: int, at: datetime):
+def stock_products(
+    inventory: DataFrame, products: DataFrame, units: int, at: datetime
+) -> DataFrame:
     """Set every product's stock to ``units``. Reservations stay; rows of unknown products too."""
     stock = products.select(
         F.col("id").alias("product_id"),

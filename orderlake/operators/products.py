@@ -37,8 +37,8 @@ def price_carts(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
         )
     )
     shipping = F.when(F.col("subtotal") >= FREE_SHIPPING_FROM, 0).otherwise(SHIPPING_FEE)
-    total = F.col("subtotal") + shipping
-    return carts.withColumns({"shipping": shipping.cast(MONEY), "total": total.cast(WIDE_MONEY_SUM)})
+    total = (F.col("subtotal") + shipping).cast(WIDE_MONEY_SUM)
+    return carts.withColumns({"shipping": shipping.cast(MONEY), "total": total})
 
 
 def product_sales(active: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from orderlake.functions.status import counts_under
 from orderlake.functions.times import in_utc, instant, utc_day
 from orderlake.operators.events import EVENT_TOPIC
 from orderlake.operators.joins import stack
-from orderlake.operators.outbox import is_pending, unsent_deletes
+from orderlake.operators.outbox import ORDER_DELETED, is_pending, unsent_deletes
 from orderlake.operators.records import RECORD_TOPIC
 from orderlake.operators.rollups import Rollup, status_daily
 from orderlake.operators.versions import key_histories, latest_versions
@@ -58,8 +58,8 @@ def rollup_drift(stored: StoredRollups, active: DataFrame) -> DataFrame:
 
 def rollup_totals(stored: StoredRollups, active: DataFrame) -> DataFrame:
     """Per rollup, even an empty one, its rows and totals beside those of the active orders."""
-    names = F.explode(F.lit([rollup.name for rollup in stored])).alias("rollup_name")
-    every_rollup = active.sparkSession.range(1, numPartitions=1).select(names)
+    names = F.lit([rollup.name for rollup in stored])
+    every_rollup = active.sparkSession.tvf.explode(names).toDF("rollup_name")
     return (
         stack(_both_sides(stored, active), every_rollup)
         .groupBy("rollup_name")
@@ -68,6 +68,25 @@ def rollup_totals(stored: StoredRollups, active: DataFrame) -> DataFrame:
     )
 
 
+def rollup_faults(rollup: Rollup, stored: DataFrame, active: DataFrame) -> DataFrame:
+    """Per day with a fault, the stored rows that are wrong and the right ones that are missing.
+
+    Whole rows are compared, so this also finds faults that leave a day's totals as they are.
+    """
+    right = rollup.build(active).withColumn("copies", F.lit(-1))
+    surplus = (
+        stack(stored.withColumn("copies", F.lit(1)), right)
+        .groupBy(*rollup.table.columns)
+        .agg(F.sum("copies").alias("copies"))
+        .where("copies <> 0")
+    )
+    day = rollup.day().alias("order_date")
+    return surplus.groupBy(F.lit(rollup.name).alias("rollup_name"), day).agg(
+        count_sum(F.greatest("copies", F.lit(0))).alias("wrong_rows"),
+        F.count_if(F.col("copies") < 0).alias("missing_rows"),
+    )
+
+
 def source_counts(orders: DataFrame, log: DataFrame, as_of: datetime) -> DataFrame:
     """Order counts of the operational store and of the log: overall, today and active."""
     today = F.lit(in_utc(as_of).date())
@@ -152,6 +171,42 @@ def trace_missing(
     return traced.where("missing").drop("missing")
 
 
+def trace_deletions(
+    orders: DataFrame, log: DataFrame, outbox: DataFrame, as_of: datetime, grace_days: int
+) -> DataFrame:
+    """For each soft-deleted order, how far its delete has come and how long it took to be loaded.
+
+    A loaded tombstone has been ``applied`` unless the order is ``still_active``, as it is when the
+    tombstone has another key or loses to a later version. Without one, the delete is
+    ``outbox_pending``, has ``expired`` with all the order's rows, was ``sent`` or has ``no_event``.
+    """
+    events = outbox.where(F.col("event_type") == ORDER_DELETED)
+    mentions = stack(
+        orders.where("deleted_at IS NOT NULL").selectExpr("id AS order_id", "deleted_at"),
+        events.select(F.col("aggregate_id").alias("order_id"), is_pending().alias("pending")),
+        log.where("is_deleted = 1").selectExpr("order_id", "created_at AS loaded_at"),
+        latest_versions(log).selectExpr("order_id", "is_deleted = 0 AS active"),
+    )
+    deleted_at, tombstones = F.max("deleted_at"), F.count("loaded_at")
+    long_ago = deleted_at <= instant(as_of - timedelta(days=grace_days))
+    stage = (
+        F.when((tombstones > 0) & F.bool_or("active"), "still_active")
+        .when(tombstones > 0, "applied")
+        .when(F.bool_or("pending"), "outbox_pending")
+        .when((F.count("active") == 0) & long_ago, "expired")
+        .when(F.count("pending") > 0, "sent")
+        .otherwise("no_event")
+    )
+    traced = mentions.groupBy("order_id").agg(
+        stage.alias("stage"),
+        F.count("pending").alias("delete_events"),
+        tombstones.alias("tombstones"),
+        (F.unix_seconds(F.min("loaded_at")) - F.unix_seconds(deleted_at)).alias("seconds_to_log"),
+        deleted_at.isNotNull().alias("deleted"),
+    )
+    return traced.where("deleted").drop("deleted")
+
+
 def deletion_audit(orders: DataFrame, log: DataFrame, outbox: DataFrame) -> DataFrame:
     """Per user, live and deleted orders in the store and in the log, and unsent delete events."""
     stored = orders.join(unsent_deletes(outbox), "id", "left")

@@ -21,14 +21,17 @@ def order_day() -> Column:
 def measures(count: str = "order_count", amount: str = "total_revenue") -> list[Column]:
     """Aggregates: the number of orders, the sum of their amounts and the mean amount."""
     orders, total = F.count("*"), money_sum("total_amount")
-    return [orders.alias(count), total.alias(amount), mean_of(total, orders).alias("avg_order_value")]
+    mean = mean_of(total, orders)
+    return [orders.alias(count), total.alias(amount), mean.alias("avg_order_value")]
 
 
 def _customers(estimate: Column | None) -> Column:
     return (F.count_distinct("user_id") if estimate is None else estimate).alias("unique_customers")
 
 
-def daily_sales(active: DataFrame, policy: str = "net", customers: Column | None = None):
+def daily_sales(
+    active: DataFrame, policy: str = "net", customers: Column | None = None
+) -> DataFrame:
     """Sales per day. ``customers`` is an aggregate to use in place of the exact distinct count."""
     sales = active.where(counts_under(policy))
     return sales.groupBy(order_day()).agg(*measures(), _customers(customers))
@@ -121,8 +124,8 @@ def side_by_side(rollups: Mapping[Rollup, DataFrame]) -> DataFrame:
 
     def reshaped(rollup: Rollup, rows: DataFrame) -> DataFrame:
         bucket = F.col("order_hour") if rollup is HOURLY else day_start("order_date")
-        named = {"rollup_name": F.lit(rollup.name), "bucket": bucket, "amount": F.col(rollup.amount)}
-        return rows.withColumns(named)
+        named = rows.withColumns({"rollup_name": F.lit(rollup.name), "bucket": bucket})
+        return named.withColumnRenamed(rollup.amount, "amount")
 
     return stack(*(reshaped(rollup, rows) for rollup, rows in rollups.items())).select(
         "rollup_name",

@@ -36,7 +36,9 @@ def months_before(as_of: datetime, months: int) -> date:
     return date(year, month + 1, min(today.day, calendar.monthrange(year, month + 1)[1]))
 
 
-def daily_report(daily: DataFrame, start: date | None = None, end: date | None = None):
+def daily_report(
+    daily: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Daily sales from ``start`` to ``end``, numbered from the newest day."""
     # One row per calendar day, however many orders there are: small enough for one window.
     position = F.row_number().over(Window.orderBy(F.desc("order_date"))).cast("bigint")
@@ -57,7 +59,9 @@ def hourly_report(
     return top(hourly, limit or DEFAULT_HOURS, [F.desc("order_hour")])
 
 
-def status_report(by_status: DataFrame, start: date | None = None, end: date | None = None):
+def status_report(
+    by_status: DataFrame, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """Orders per day and status from ``start`` to ``end``, numbered from the newest day."""
     rows = cut_lineage(by_status.where(_on_days(start, end)))
     return with_position(rows, [F.desc("order_date"), "status"])
@@ -69,8 +73,8 @@ def sales_headline(
     """The dashboard's figures over the lookback.
 
     ``aov`` is the mean of the daily means and ``customers`` counts a user once per day.
-    ``weighted_aov`` and ``distinct_customers`` are those of the period as a whole; the latter is the
-    one figure that no rollup can give, and comes from the active orders.
+    ``weighted_aov`` and ``distinct_customers`` are those of the period as a whole; the latter is
+    the one figure that no rollup can give, and comes from the active orders.
     """
     in_period = _on_days(days_before(as_of, lookback_days))
     buyers = active.where(counts_under("net")).select(order_day(), "user_id").where(in_period)
@@ -82,7 +86,8 @@ def sales_headline(
         mean_of(revenue, orders).alias("weighted_aov"),
         count_sum("unique_customers").alias("customers"),
     )
-    return figures.withColumn("distinct_customers", buyers.agg(F.count_distinct("user_id")).scalar())
+    distinct = buyers.agg(F.count_distinct("user_id"))
+    return figures.withColumn("distinct_customers", distinct.scalar())
 
 
 def daily_trend(daily: DataFrame, as_of: datetime, lookback_days: int) -> DataFrame:
@@ -105,7 +110,9 @@ def status_mix(by_status: DataFrame, as_of: datetime, lookbacks: Sequence[int])
     )
 
 
-def top_customers(by_user: DataFrame, as_of: datetime, lookback_days: int, limit: int = 20):
+def top_customers(
+    by_user: DataFrame, as_of: datetime, lookback_days: int, limit: int = 20
+) -> DataFrame:
     """The emails that spent most, with the mean of their daily means and the overall mean."""
     orders, spent = count_sum("order_count"), money_sum("total_spent")
     customers = (
@@ -143,7 +150,7 @@ def monthly_comparison(daily: DataFrame, as_of: datetime, months: int) -> DataFr
 def hourly_revenue_trend(hourly: DataFrame, as_of: datetime) -> DataFrame:
     """Revenue of the hours that began in the last 24, oldest first."""
     recent = _last_24_hours(hourly, as_of)
-    return recent.select("order_hour", F.col("total_revenue").alias("revenue")).orderBy("order_hour")
+    return recent.selectExpr("order_hour", "total_revenue AS revenue").orderBy("order_hour")
 
 
 def hour_of_day_trend(hourly: DataFrame, as_of: datetime) -> DataFrame:

@@ -28,7 +28,7 @@ def delivery_latency(spark: SparkSession, source: Folders, *, target_ms: int = 1
 
 
 def constraint_violations(spark: SparkSession, source: Folders) -> DataFrame:
-    """List the operational rows that break a uniqueness, reference, value list or range rule.
+    """List the operational rows that break a uniqueness, foreign key, value list or range rule.
 
     Fails first if a primary key repeats or a required column holds a null.
     """
@@ -47,7 +47,7 @@ def rollup_drift(spark: SparkSession, source: Folders) -> DataFrame:
 def reconcile_source_counts(
     spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Compare order counts between the operational tables and the log: overall, today and active."""
+    """Compare the order counts of the operational tables and the log: overall, today and active."""
     store = open_source(spark, source)
     return reconcile.source_counts(store.read(ORDERS), store.read(ORDER_LOG), as_of)
 
@@ -68,6 +68,15 @@ def trace_missing_orders(spark: SparkSession, source: Folders) -> DataFrame:
     return reconcile.trace_missing(*tables)
 
 
+def trace_deletions(
+    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+) -> DataFrame:
+    """For each soft-deleted order, find how far its delete has come on the way to the log."""
+    store = open_source(spark, source)
+    tables = (store.read(spec) for spec in (ORDERS, ORDER_LOG, OUTBOX))
+    return reconcile.trace_deletions(*tables, as_of, grace_days)
+
+
 def deletion_audit(spark: SparkSession, source: Folders) -> DataFrame:
     """Check for every user that deletes have reached the log."""
     store = open_source(spark, source)

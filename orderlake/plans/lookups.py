@@ -1,23 +1,35 @@
-"""The shop's reads: batches of lookups, listings, cart prices and stock."""
+"""The shop's reads: batches of lookups, listings, cart prices and stock.
+
+A lookup answers the source's requests of its route or, if there are any, the values in ``asked``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.operators import lookups, products
-from orderlake.plans.shop import read_calls
+from orderlake.plans.shop import listed, read_calls
 from orderlake.schemas import CART_LINES, INVENTORY, ORDERS, PRODUCTS, USERS
-from orderlake.sources.store import Folders, open_source
+from orderlake.sources.store import Folders, Store, open_source
+
+
+def _calls(store: Store, route: str, asked: Sequence[str]) -> DataFrame:
+    if asked:
+        return listed(store.spark, "param", asked).withColumn("request_id", F.col("param"))
+    return read_calls(store, route)
 
 
-def order_by_id(spark: SparkSession, source: Folders) -> DataFrame:
+def order_by_id(spark: SparkSession, source: Folders, *, asked: Sequence[str] = ()) -> DataFrame:
     """Answer the requests for one order each; soft-deleted orders are found too."""
     store = open_source(spark, source)
-    return lookups.order_by_id(read_calls(store, "get_order"), store.read(ORDERS))
+    return lookups.order_by_id(_calls(store, "get_order", asked), store.read(ORDERS))
 
 
-def orders_by_user(spark: SparkSession, source: Folders) -> DataFrame:
+def orders_by_user(spark: SparkSession, source: Folders, *, asked: Sequence[str] = ()) -> DataFrame:
     """List the whole order history, newest first, of every user asked for."""
     store = open_source(spark, source)
-    return lookups.orders_by_user(read_calls(store, "user_orders"), store.read(ORDERS))
+    return lookups.orders_by_user(_calls(store, "user_orders", asked), store.read(ORDERS))
 
 
 def list_users(spark: SparkSession, source: Folders) -> DataFrame:
@@ -25,16 +37,16 @@ def list_users(spark: SparkSession, source: Folders) -> DataFrame:
     return lookups.list_users(open_source(spark, source).read(USERS))
 
 
-def user_by_id(spark: SparkSession, source: Folders) -> DataFrame:
+def user_by_id(spark: SparkSession, source: Folders, *, asked: Sequence[str] = ()) -> DataFrame:
     """Answer the requests for an account by id, hiding deleted accounts and secrets."""
     store = open_source(spark, source)
-    return lookups.user_by_id(read_calls(store, "get_user"), store.read(USERS))
+    return lookups.user_by_id(_calls(store, "get_user", asked), store.read(USERS))
 
 
-def user_by_email(spark: SparkSession, source: Folders) -> DataFrame:
+def user_by_email(spark: SparkSession, source: Folders, *, asked: Sequence[str] = ()) -> DataFrame:
     """Answer the requests for an account by email, whatever its case or accents."""
     store = open_source(spark, source)
-    return lookups.user_by_email(read_calls(store, "user_by_email"), store.read(USERS))
+    return lookups.user_by_email(_calls(store, "user_by_email", asked), store.read(USERS))
 
 
 def list_products(spark: SparkSession, source: Folders) -> DataFrame:
@@ -42,16 +54,18 @@ def list_products(spark: SparkSession, source: Folders) -> DataFrame:
     return lookups.list_products(open_source(spark, source).read(PRODUCTS))
 
 
-def product_by_id(spark: SparkSession, source: Folders) -> DataFrame:
+def product_by_id(spark: SparkSession, source: Folders, *, asked: Sequence[str] = ()) -> DataFrame:
     """Answer the requests for one product each; inactive products are found too."""
     store = open_source(spark, source)
-    return lookups.product_by_id(read_calls(store, "get_product"), store.read(PRODUCTS))
+    return lookups.product_by_id(_calls(store, "get_product", asked), store.read(PRODUCTS))
 
 
-def products_by_category(spark: SparkSession, source: Folders) -> DataFrame:
+def products_by_category(
+    spark: SparkSession, source: Folders, *, asked: Sequence[str] = ()
+) -> DataFrame:
     """List the products on offer, by name, in every category asked for."""
     store = open_source(spark, source)
-    calls = read_calls(store, "category_products")
+    calls = _calls(store, "category_products", asked)
     return lookups.products_by_category(calls, store.read(PRODUCTS))
 
 

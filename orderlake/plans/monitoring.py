@@ -83,8 +83,8 @@ def live_dashboard(
     With ``raw`` they count every loaded row, not the active orders. Returns the headline figures.
     """
     log = _recent_log(spark, source, as_of)
-    shown = (log if raw else active_orders(log)).select("user_id", *live_reports.RECENT_ORDER_COLUMNS)
-    with cached(shown) as orders:
+    shown = log if raw else active_orders(log)
+    with cached(shown.select("user_id", *live_reports.RECENT_ORDER_COLUMNS)) as orders:
         panels = {
             "headline": live_reports.live_headline(orders, as_of),
             "minute_rates": live_reports.minute_rates(orders, as_of),

@@ -21,9 +21,14 @@ from orderlake.sources.store import Folders, open_source
 
 
 def _rollup(
-    spark: SparkSession, source: Folders, rollup: Rollup, first: date | None, last: date | None = None
+    spark: SparkSession,
+    source: Folders,
+    rollup: Rollup,
+    first: date | None,
+    last: date | None = None,
+    policy: str | None = None,
 ) -> DataFrame:
-    return read_rollup(open_source(spark, source), rollup, DayRange(first, last))
+    return read_rollup(open_source(spark, source), rollup, DayRange(first, last), policy)
 
 
 def daily_sales_report(
@@ -32,9 +37,11 @@ def daily_sales_report(
     *,
     start: date | None = defaults.DAILY_REPORT_START,
     end: date | None = defaults.DAILY_REPORT_END,
+    policy: str = "net",
 ) -> DataFrame:
     """Report daily sales for a range of days, newest first. None leaves an end of it open."""
-    return sales_reports.daily_report(_rollup(spark, source, DAILY, start, end), start, end)
+    daily = _rollup(spark, source, DAILY, start, end, policy)
+    return sales_reports.daily_report(daily, start, end)
 
 
 def hourly_sales_report(
@@ -44,10 +51,11 @@ def hourly_sales_report(
     start: datetime | None = defaults.HOURLY_REPORT_START,
     end: datetime | None = defaults.HOURLY_REPORT_END,
     limit: int = sales_reports.DEFAULT_HOURS,
+    policy: str = "net",
 ) -> DataFrame:
     """Report the latest hours with sales within a time range. A limit of 0 means 24."""
     first, last = (in_utc(moment).date() if moment else None for moment in (start, end))
-    hourly = _rollup(spark, source, HOURLY, first, last)
+    hourly = _rollup(spark, source, HOURLY, first, last, policy)
     return sales_reports.hourly_report(hourly, start, end, limit)
 
 

@@ -1,4 +1,4 @@
-"""Active orders and their rollups: computed from the log, rebuilt, refreshed and restated."""
+"""Active orders and their rollups: computed, rebuilt, repaired, refreshed and restated."""
 
 from datetime import datetime
 from functools import partial
@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.defaults import AS_OF
-from orderlake.functions.times import as_ranges, in_utc
+from orderlake.functions.times import as_ranges, falls_in, in_utc
 from orderlake.operators import products, records, rollups, versions
-from orderlake.operators.reconcile import rollup_totals
+from orderlake.operators.joins import stack
+from orderlake.operators.reconcile import rollup_faults, rollup_totals
 from orderlake.plans import warehouse
 from orderlake.plans.shop import read_topic
 from orderlake.schemas import (
@@ -88,6 +89,29 @@ def rebuild_rollups(spark: SparkSession, source: Folders, target: str | None = N
     return report
 
 
+def repair_rollups(spark: SparkSession, source: Folders, target: str) -> DataFrame:
+    """Check the target's rollups against the source's log, and rewrite only the faulty days.
+
+    Unlike a rebuild it leaves sound periods alone and the store open to readers. Returns, for each
+    rollup and repaired day, how many rows were wrong and how many were missing.
+    """
+    inputs, outputs = open_source(spark, source), open_target(spark, target)
+    stored = warehouse.stored_rollups(outputs)
+
+    def repair(rollup: rollups.Rollup, faults: DataFrame, active: DataFrame) -> None:
+        # One row per calendar day at most.
+        faulty = faults.where(F.col("rollup_name") == rollup.name).select("order_date").collect()
+        if days := as_ranges(day for (day,) in faulty):
+            rows = rollup.build(active.where(falls_in("order_date", "timestamp", days)))
+            outputs.table(rollup.table).replace_days(rows, days)
+
+    with cached(warehouse.rollup_input(inputs.read(ORDER_LOG))) as active:
+        found = stack(*(rollup_faults(rollup, rows, active) for rollup, rows in stored.items()))
+        report = outputs.save("repair_report", found)
+        together(spark, *(partial(repair, rollup, report, active) for rollup in stored))
+    return report
+
+
 def _append_records(source: Store, target: Store, as_of: datetime) -> DataFrame:
     """Load the record topic into the target's log, as one load named after its time."""
     messages = read_topic(source, records.RECORD_TOPIC)

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.events import enrich, orders_to_delete, refused_events
@@ -39,6 +39,14 @@ def read_topic(store: Store, topic: str) -> DataFrame:
     return store.read(TOPIC_MESSAGES).where(F.col("topic") == topic)
 
 
+def listed(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
+    """The values that a caller has named, each once, as a column."""
+    if isinstance(values, str):
+        raise TypeError(f"expected a list of values, not the single text {values!r}")
+    distinct = F.lit(sorted(set(values))).cast("array<string>")
+    return spark.tvf.explode(distinct).toDF(column)
+
+
 @contextmanager
 def enriching(events: DataFrame, shop: Shop) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The records of parsed events and the dead letters of the rest, to be written in the block.

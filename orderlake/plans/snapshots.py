@@ -10,9 +10,11 @@ from orderlake.schemas import FACT_COLUMNS, OPERATIONAL_TABLES, ORDER_LOG, Table
 from orderlake.session import together
 from orderlake.sources.jdbc import read_jdbc
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
+from orderlake.sources.rewrites import rewrite
 from orderlake.sources.store import Folders, open_source, open_target
 
-BACKUP_FOLDER = "order_log_backup"
+BACKUP_FOLDER = "order_log_backups"
+_BACKUP_NAMES = "[0-9]" * 6
 
 
 class SchemaMismatchError(ValueError):
@@ -21,7 +23,7 @@ class SchemaMismatchError(ValueError):
 
 def require_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The declared columns of ``rows``, after checking that each is there and of its type."""
-    found = dict(rows.dtypes)
+    found = {name.lower(): kind for name, kind in rows.dtypes}
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {kind}"
         for name, kind in spec.columns.items()
@@ -45,8 +47,8 @@ def source_snapshot(
 ) -> DataFrame:
     """Copy the seven operational tables into a typed snapshot, replacing an earlier one.
 
-    ``source`` may be a ``jdbc:`` URL, read over ``connections`` per table. Nothing is written unless
-    all tables have their declared columns. Returns the rows and nulls of each column of the copy.
+    ``source`` may be a ``jdbc:`` URL, read over ``connections`` per table. Nothing is written
+    unless all tables have their declared columns. Returns the copy's rows and nulls per column.
     """
     inputs = None if str(source).startswith("jdbc:") else open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
@@ -68,20 +70,32 @@ def source_snapshot(
 
 
 def backup_log(spark: SparkSession, source: Folders, target: str) -> None:
-    """Write every row of the source's log as a JSON line into the target's backup folder."""
-    log = open_source(spark, source).table(ORDER_LOG)
-    rows = log.read()
+    """Write every row of the source's log as a JSON line into a new backup in the target.
+
+    Earlier backups stay, so one that fails halfway costs nothing.
+    """
+    rows = open_source(spark, source).read(ORDER_LOG)
     added = [name for name in ORDER_LOG.columns if name not in FACT_COLUMNS]
     filled = rows.agg(*(F.count(name).alias(name) for name in added)).first()
     unused = [name for name in added if not filled[name]]
-    write_json_lines(rows.drop(*unused), open_target(spark, target).root / BACKUP_FOLDER)
+    backups = open_target(spark, target).root / BACKUP_FOLDER
+    number = max((int(backup.name) for backup in backups.glob(_BACKUP_NAMES)), default=0) + 1
+    write_json_lines(rows.drop(*unused), backups / f"{number:06d}", replace=False)
 
 
 def restore_log(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
-    """Replace the target's log by the source's backup, and return it as stored."""
-    backup = read_json_lines(open_source(spark, source).root / BACKUP_FOLDER, ORDER_LOG.ddl)
+    """Replace the target's log by the source's latest complete backup, and return it as stored."""
+    backups = open_source(spark, source).root / BACKUP_FOLDER
+    complete = [backup for backup in backups.glob(_BACKUP_NAMES) if backup.has("_SUCCESS")]
+    if not complete:
+        raise FileNotFoundError(f"there is no complete backup in {backups}")
+    backup = read_json_lines(complete[-1], ORDER_LOG.ddl)
     log = open_target(spark, target).table(ORDER_LOG)
-    log.replace(backup)
+    if log.exists():
+        # By way of a copy, so that a damaged backup fails before the log is touched.
+        rewrite(log, lambda _: backup)
+    else:
+        log.replace(backup)
     return log.read().select(*FACT_COLUMNS)
 
 

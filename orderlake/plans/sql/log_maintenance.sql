@@ -7,7 +7,8 @@ SELECT (year(order_date) * 100 + month(order_date))::INTEGER AS order_month,
 FROM (
     SELECT order_date,
            CASE WHEN order_date < TIMESTAMPTZ '2025-01-01 00:00:00Z' THEN 'dropped'
-                WHEN first_value(is_deleted = 1 AND deleted_at <= TIMESTAMPTZ '2025-06-11 14:30:00Z')
+                WHEN first_value(is_deleted = 1
+                                 AND deleted_at <= TIMESTAMPTZ '2025-06-11 14:30:00Z')
                      OVER versions THEN 'expired'
                 WHEN row_number() OVER versions = 1 THEN 'kept'
                 ELSE 'superseded' END AS fate

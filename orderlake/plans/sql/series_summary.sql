@@ -1,5 +1,6 @@
 SELECT series_name, status, count(*) AS point_count, arg_max(value, moment)::DOUBLE AS latest,
-       sum(value)::DOUBLE / count(*) AS mean, max(value)::DOUBLE AS peak, sum(value)::DOUBLE AS total
+       sum(value)::DOUBLE / count(*) AS mean, max(value)::DOUBLE AS peak,
+       sum(value)::DOUBLE AS total
 FROM (
     SELECT 'hourly_revenue' AS series_name, '' AS status, order_hour AS moment, revenue AS value
     FROM ${hourly_revenue_trend}

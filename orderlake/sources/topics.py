@@ -11,6 +11,7 @@ from orderlake.schemas import TOPIC_MESSAGES
 from orderlake.sources.store import Store
 
 _OFFSET_BITS = 48
+_SERVERS_OPTION = "kafka.bootstrap.servers"
 
 
 def stamped(messages: DataFrame, sent_at: datetime) -> DataFrame:
@@ -57,7 +58,7 @@ class KafkaBroker:
 
     def subscribe(self, topic: str, batch_size: int | None) -> DataFrame:
         """The topic as a stream, ``batch_size`` messages at a time."""
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = self.spark.readStream.format("kafka").option(_SERVERS_OPTION, self.servers)
         reader = reader.options(subscribe=topic, startingOffsets="earliest", includeHeaders=True)
         if batch_size:
             reader = reader.option("maxOffsetsPerTrigger", batch_size)
@@ -65,7 +66,7 @@ class KafkaBroker:
 
     def send(self, messages: DataFrame, load_id: str) -> None:
         rows = stamped(messages, datetime.now(UTC)).select("topic", "key", "value", "headers")
-        rows.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        rows.write.format("kafka").option(_SERVERS_OPTION, self.servers).save()
 
 
 def broker_for(store: Store, kafka: str | None) -> TableBroker | KafkaBroker:

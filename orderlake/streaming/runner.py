@@ -49,7 +49,7 @@ def run_stream(
     """
     trigger = {"processingTime": pace.interval} if pace.follow else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, load_name(name, number)))
+        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, load_name(name, number)))
         .outputMode(output_mode)
         .option("checkpointLocation", (target.root / "_checkpoints" / name).path)
         .trigger(**trigger)

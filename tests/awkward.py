@@ -196,8 +196,8 @@ TABLES = {
         ]
     ],
     "import_rows": [
-        {"line_no": 5, "entity": "product", "id": "new", "name": "Last", "price": 2, "category": "b"},
-        {"line_no": -1, "entity": "product", "id": "new", "name": "First", "price": 1},
+        {"line_no": 5, "entity": "product", "id": "new", "name": "Z", "price": 2, "category": "b"},
+        {"line_no": -1, "entity": "product", "id": "new", "name": "A", "price": 1},
         {"line_no": 9, "entity": "product", "id": "new", "name": "No price"},
         {"line_no": 2, "entity": "product", "id": "old", "name": "Renamed", "price": 3},
         {"line_no": 3, "entity": "Product", "id": "other", "name": "Ignored", "price": 3},

@@ -106,7 +106,8 @@ def order(id: str, **values) -> dict:
 
 
 def item(id: int, order_id: str, **values) -> dict:
-    return {"id": id, "order_id": order_id, "product_id": "pen", "quantity": 1, "price": 10} | values
+    usual = {"product_id": "pen", "quantity": 1, "price": 10}
+    return {"id": id, "order_id": order_id} | usual | values
 
 
 def version(order_id: str, **values) -> dict:

@@ -5,7 +5,13 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from orderlake.operators.rollups import ROLLUPS, side_by_side
+from orderlake.operators.versions import active_orders
+from orderlake.plans.warehouse import stored_rollups
+from orderlake.schemas import ORDER_LOG, TableSpec
+from orderlake.sources.store import Store
 
 
 def _plain(row: dict) -> dict:
@@ -23,6 +29,19 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in rows), key=lambda r: [(v is None, v) for v in r])
 
 
+def stored(spark: SparkSession, folder: str, spec: TableSpec, *columns: str) -> list[tuple]:
+    """A table of a store, or some of its columns, as sorted tuples."""
+    return tuples(Store(spark, folder).read(spec), *columns)
+
+
+def assert_rollups_match_log(spark: SparkSession, folder: str) -> None:
+    """The store's four rollups are those that a rebuild from its log would give."""
+    store = Store(spark, folder)
+    active = active_orders(store.read(ORDER_LOG))
+    rebuilt = {rollup: rollup.build(active) for rollup in ROLLUPS}
+    assert tuples(side_by_side(stored_rollups(store))) == tuples(side_by_side(rebuilt))
+
+
 def sql_rows(folder: Path | str, sql: str) -> list[dict]:
     """The result of SQL on the tables in a folder."""
     with duckdb.connect() as connection:

@@ -12,12 +12,14 @@ from tests.build import make_store
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    scratch = tmp_path_factory.mktemp("spark")
+    # Tests run many short plans, on which the JVM's optimizing compiler only costs time.
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Tests run many short plans, on which the JVM's optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.driver.extraJavaOptions": f"{quick_jvm} -Dderby.system.home={scratch}",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         # Days and hours must come out in UTC whatever the session's zone, so the tests use another.
         "spark.sql.session.timeZone": "Australia/Adelaide",
@@ -45,3 +47,21 @@ def tables(request, data_dir, tmp_path_factory) -> str:
         return str(data_dir / "sf0.01")
     rows = awkward.TABLES if request.param == "awkward" else {}
     return make_store(tmp_path_factory.mktemp(request.param), **rows)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the end of the test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in reversed(before.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
