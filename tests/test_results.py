@@ -1,6 +1,7 @@
 """Every query's result against its SQL statement, or against what can be stated of it."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,6 +22,29 @@ SORTED_RESULTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def running(request, spark, tables):
+    """The queries of all selected tests, started side by side: small ones mostly wait."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def run(name: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, tables))
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running, name) -> list[dict]:
+    return running[name].result()
+
+
+def query(*names: str):
+    return pytest.mark.parametrize("name", names)
+
+
 def stated(tables: str, name: str) -> list[dict]:
     return sql_rows(tables, statements.statement(name))
 
@@ -29,28 +53,27 @@ def without(rows: list[dict], *columns: str) -> list[dict]:
     return [{name: value for name, value in row.items() if name not in columns} for row in rows]
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) & statements.names()))
-def test_result_equals_its_statement(spark, tables, name):
-    result = rows_of(JOBS[name](spark, tables))
+@query(*sorted(set(JOBS) & statements.names()))
+def test_result_equals_its_statement(tables, name, result):
     assert_same(result, stated(tables, name), ordered=name in SORTED_RESULTS)
 
 
-def test_requests_are_valid_or_have_a_reason(spark, tables):
-    result = rows_of(JOBS["validate_requests"](spark, tables))
+@query("validate_requests")
+def test_requests_are_valid_or_have_a_reason(tables, result):
     assert_same(without(result, "reason"), stated(tables, "request_validity"))
     assert all(row["reason"] is None if row["is_valid"] else row["reason"] for row in result)
 
 
-def test_accepted_requests_get_distinct_order_ids(spark, tables):
-    result = rows_of(JOBS["order_intake"](spark, tables))
+@query("order_intake")
+def test_accepted_requests_get_distinct_order_ids(tables, result):
     assert_same(without(result, "order_id"), stated(tables, "intake_outcomes"))
     assert all((row["order_id"] is not None) == (row["outcome"] == "accepted") for row in result)
     ids = [row["order_id"] for row in result if row["order_id"]]
     assert len(ids) == len(set(ids))
 
 
-def test_created_events_say_what_their_columns_say(spark, tables):
-    result = rows_of(JOBS["intake_events"](spark, tables))
+@query("intake_events")
+def test_created_events_say_what_their_columns_say(tables, result):
     assert_same(without(result, "aggregate_id", "payload"), stated(tables, "intake_event_values"))
     for row in result:
         assert json.loads(row["payload"]) == {
@@ -63,19 +86,20 @@ def test_created_events_say_what_their_columns_say(spark, tables):
         }
 
 
-def test_events_are_parsed_or_have_a_reason(spark, tables):
-    result = rows_of(JOBS["parse_events"](spark, tables))
+@query("parse_events")
+def test_events_are_parsed_or_have_a_reason(tables, result):
     assert_same(without(result, "reason"), stated(tables, "parsed_events"))
     assert all(bool(row["reason"]) == (row["kind"] == "rejected") for row in result)
 
 
-def test_dead_letters_are_all_refused_inputs(spark, tables):
-    result = rows_of(JOBS["dead_letters"](spark, tables))
+@query("dead_letters")
+def test_dead_letters_are_all_refused_inputs(tables, result):
     assert_same(without(result, "reason"), stated(tables, "refused_inputs"))
     assert all(row["reason"] for row in result)
 
 
-def test_relayed_messages_are_their_payloads_with_an_event_type(spark, tables):
+@query("stream_outbox_relay")
+def test_relayed_messages_are_their_payloads_with_an_event_type(tables, result):
     def fields_of(payload: str) -> dict:
         try:
             value = json.loads(payload)
@@ -86,11 +110,12 @@ def test_relayed_messages_are_their_payloads_with_an_event_type(spark, tables):
     expected = {}
     for row in sql_rows(tables, "SELECT * FROM outbox WHERE NOT processed"):
         value = {"eventType": row["event_type"]} | fields_of(row["payload"])
+        kind = value["eventType"] if isinstance(value["eventType"], str) else None
         topic = f"{row['aggregate_type'].lower()}.events"
-        expected[row["id"]] = (topic, row["aggregate_id"], value, value["eventType"])
-    result = [tuple(row.values()) for row in rows_of(JOBS["stream_outbox_relay"](spark, tables))]
-    assert len(result) == len(expected)
-    assert {n: (topic, key, json.loads(v), kind) for n, topic, key, v, kind in result} == expected
+        expected[row["id"]] = (topic, row["aggregate_id"], value, kind)
+    sent = [tuple(row.values()) for row in result]
+    assert len(sent) == len(expected)
+    assert {n: (topic, key, json.loads(v), kind) for n, topic, key, v, kind in sent} == expected
 
 
 @pytest.mark.parametrize(
@@ -101,13 +126,13 @@ def test_relayed_messages_are_their_payloads_with_an_event_type(spark, tables):
         ("rolling_customers_approx", "exact_rolling_customers", "distinct_customers"),
     ],
 )
-def test_customer_estimates_are_close_and_the_rest_exact(spark, tables, name, exact, estimate):
-    assert_same(rows_of(JOBS[name](spark, tables)), stated(tables, exact), estimate=estimate)
+def test_customer_estimates_are_close_and_the_rest_exact(tables, result, exact, estimate):
+    assert_same(result, stated(tables, exact), estimate=estimate)
 
 
-def test_latency_percentiles_stand_near_their_ranks(spark, tables):
+@query("delivery_latency")
+def test_latency_percentiles_stand_near_their_ranks(tables, result):
     lags_by_day = {row["load_date"]: row["lags"] for row in stated(tables, "event_lags")}
-    result = rows_of(JOBS["delivery_latency"](spark, tables))
     assert sorted(row["load_date"] for row in result) == sorted(lags_by_day)
     for row in result:
         lags = lags_by_day[row["load_date"]]
