@@ -69,28 +69,28 @@ def violations(tables: Tables) -> DataFrame:
 
 def require_sound_keys(tables: Tables) -> None:
     """Raise ``BrokenTableError`` if a primary key repeats or a required column holds a null."""
-    rows = [
-        table.select(
-            F.lit(spec.name).alias("table_name"),
-            F.col(spec.primary_key).cast("string").alias("key"),
-            F.coalesce(*(F.when(F.isnull(c), c) for c in spec.required)).alias("missing"),
-        )
-        for spec, table in tables.items()
-    ]
-    problem = F.coalesce(
-        F.concat(F.lit("null in required column "), F.min("missing")),
-        F.when(F.count("*") > 1, "repeated primary key"),
-    )
-    # One row per table and kind of problem, however many keys have it.
-    problems = (
-        stack(*rows)
+
+    def keys(spec: TableSpec) -> DataFrame:
+        # One bit per required column, which unlike a name can be aggregated without a sort.
+        nulls = sum(F.isnull(name).cast("int") * 2**bit for bit, name in enumerate(spec.required))
+        key = F.col(spec.primary_key).cast("string")
+        return tables[spec].select(F.lit(spec.name), key, nulls).toDF("table_name", "key", "nulls")
+
+    # One row per broken table, however many of its keys are at fault.
+    broken = (
+        stack(*map(keys, tables))
         .groupBy("table_name", "key")
-        .agg(problem.alias("problem"))
-        .where("problem IS NOT NULL")
-        .groupBy("table_name", "problem")
-        .agg(F.count("*"), F.min("key"))
+        .agg((F.count("*") > 1).alias("repeated"), F.bit_or("nulls").alias("nulls"))
+        .where("repeated OR nulls > 0")
+        .groupBy("table_name")
+        .agg(F.bool_or("repeated"), F.bit_or("nulls"), F.count("*"), F.min("key"))
         .collect()
     )
-    if problems:
-        lines = (f"{table}: {what} ({n} keys, first {key!r})" for table, what, n, key in problems)
-        raise BrokenTableError("; ".join(sorted(lines)))
+    required, complaints = {spec.name: spec.required for spec in tables}, []
+    for table, repeated, nulls, count, first in sorted(broken):
+        empty = [name for bit, name in enumerate(required[table]) if nulls >> bit & 1]
+        faults = ["repeated primary key"] if repeated else []
+        faults += [f"null in required column {name}" for name in empty]
+        complaints.append(f"{table}: {', '.join(faults)} ({count} keys, first {first!r})")
+    if complaints:
+        raise BrokenTableError("; ".join(complaints))

@@ -43,7 +43,7 @@ def delivery_latency(log: DataFrame, target_ms: int) -> DataFrame:
     first_load = F.min("created_at")
     events = log.groupBy("order_id", "version", "event_type").agg(
         utc_day(first_load).alias("load_date"),
-        (F.unix_millis(first_load) - F.col("version")).alias("lag"),
+        F.try_subtract(F.unix_millis(first_load), "version").alias("lag"),
     )
     quantiles = F.percentile_approx("lag", list(LATENCY_QUANTILES.values()), LATENCY_ACCURACY)
     return events.groupBy("load_date").agg(

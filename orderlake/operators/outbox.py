@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import json_fields as js
 from orderlake.functions.times import instant
-from orderlake.operators.ranking import top
+from orderlake.operators.ranking import top, with_position
 
 ORDER_CREATED = "OrderCreated"
 ORDER_DELETED = "OrderDeleted"
@@ -109,9 +109,12 @@ def apply_send_results(outbox: DataFrame, results: DataFrame, at: datetime) -> D
     return mark_sent(counted, F.col("outcome") == "sent", at)
 
 
-def pending_events(outbox: DataFrame, limit: int) -> DataFrame:
-    """The oldest pending rows, numbered; rows without a time count as oldest."""
-    return top(outbox.where(is_pending()), limit, [F.asc_nulls_first("created_at"), "id"])
+def pending_events(outbox: DataFrame, limit: int | None) -> DataFrame:
+    """The oldest pending rows, or all, numbered; rows without a time count as oldest."""
+    pending, oldest_first = outbox.where(is_pending()), [F.asc_nulls_first("created_at"), "id"]
+    if limit is None:
+        return with_position(pending, oldest_first)
+    return top(pending, limit, oldest_first)
 
 
 def stuck_events(outbox: DataFrame, retries_above: int, limit: int) -> DataFrame:

@@ -11,8 +11,6 @@ Order = Sequence[Column | str]
 
 # The largest group that one task is asked to sort.
 ROWS_PER_TASK = 100_000
-# The number of independent runs of ids; also the size of the table of their starts.
-ID_BUCKETS = 8192
 
 
 def _rank(window) -> Column:
@@ -65,15 +63,3 @@ def with_position(
     position = in_range + F.coalesce(offset, F.lit(0))
     joined = placed.join(F.broadcast(carried), "_range", "left")
     return joined.select(*rows.columns, position.alias("position"))
-
-
-def with_ids(rows: DataFrame, key: Sequence[str], after: int) -> DataFrame:
-    """Add ``id``: the numbers following ``after``, given out by a unique key and without gaps.
-
-    The same rows always get the same ids. Each hash bucket of the key takes one run of numbers.
-    """
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(ID_BUCKETS)))
-    before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
-    starts = bucketed.groupBy("_bucket").count().select("_bucket", (before + after).alias("_start"))
-    number = F.col("_start") + _rank(Window.partitionBy("_bucket").orderBy(*key))
-    return bucketed.join(F.broadcast(starts), "_bucket").select(number.alias("id"), *rows.columns)

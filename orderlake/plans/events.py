@@ -13,7 +13,7 @@ from orderlake.operators.joins import stack
 from orderlake.operators.requests import CREATE_ORDER, validate_orders
 from orderlake.plans import warehouse
 from orderlake.plans.shop import Shop, enriching, read_calls, read_shop, read_topic
-from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, ORDERS, PRODUCTS, USERS
+from orderlake.schemas import DEAD_LETTERS, ORDER_LOG, ORDERS, PRODUCTS, USERS
 from orderlake.session import cached, together
 from orderlake.sources.rewrites import finish_rewrite, rewrite
 from orderlake.sources.store import Folders, Store, open_source, open_target
@@ -85,14 +85,12 @@ def redrive_deletes(
     retried = events.parse_events(as_messages(letters.read().where(F.col("stage") == ENRICH)))
     with enriching(retried, shop) as (found, _):
         tombstones = records.as_log_rows(found, as_of)
-        report, days, _ = together(
+        report, _ = together(
             spark,
             partial(store.save, "redrive_outcomes", _redrive_outcomes(retried, tombstones)),
-            partial(log.days_of, tombstones),
             partial(log.append_new, tombstones, ("order_id", "version", "message_id"), "redrive"),
         )
-    if store.table(DAILY_SALES).exists():
-        warehouse.refresh(store, days)
+        warehouse.keep_current(store, tombstones)
     recovered = report.where("outcome = 'recovered'").select(
         F.lit(ENRICH).alias("stage"), F.col("message_id").cast("string").alias("source_id")
     )

@@ -25,17 +25,22 @@ from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.sources.table import load_name
 
 
-def decide_new_orders(calls: DataFrame, source: Store, target: Store, load_id: str) -> DataFrame:
+def decide_new_orders(
+    calls: DataFrame, source: Store, target: Store, load_id: str, *, micro_batch: bool = False
+) -> DataFrame:
     """Decide the order requests that no other load has, and return the decisions as stored.
 
     Orders, lines, events and refusals are all derived from the stored decisions. They therefore
-    agree even if an executor is lost or the users change while they are being written.
+    agree even if an executor is lost or the users change while they are being written. For a
+    ``micro_batch`` the users and products that it names are picked out first.
     """
     outcomes = target.table(INTAKE_OUTCOMES)
     new_calls = unseen(calls, outcomes.read_without(load_id, on_days_of=calls), "request_id")
+    users, products = source.read(USERS), source.read(PRODUCTS)
     with cached(validate_orders(new_calls)) as validated:
-        users = narrowed(source.read(USERS), intake.named_users(validated), "id")
-        products = narrowed(source.read(PRODUCTS), intake.named_products(validated), "id")
+        if micro_batch:
+            users = narrowed(users, intake.named_users(validated), "id")
+            products = narrowed(products, intake.named_products(validated), "id")
         return outcomes.append(intake.decide_orders(validated, users, products), load_id)
 
 

@@ -1,11 +1,11 @@
-"""Live order monitoring. All of it reads the log only from yesterday on."""
+"""Live order monitoring. The panels read the log only from yesterday on."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import AS_OF
-from orderlake.functions.times import DayRange, days_before
+from orderlake.functions.times import DayRange, days_before, in_utc
 from orderlake.operators import live_reports
 from orderlake.operators.joins import stack
 from orderlake.operators.rollups import hourly_sales
@@ -40,10 +40,17 @@ def payment_mix(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF
 
 
 def recent_orders(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF, limit: int = 50
+    spark: SparkSession,
+    source: Folders,
+    *,
+    as_of: datetime = AS_OF,
+    limit: int = 50,
+    hours: int | None = 1,
 ) -> DataFrame:
-    """List the newest orders of the last hour."""
-    return live_reports.recent_orders(_recent(spark, source, as_of), as_of, limit)
+    """List the newest orders of the last ``hours``, or of all time if that is None."""
+    first_day = None if hours is None else in_utc(as_of - timedelta(hours=hours)).date()
+    log = open_source(spark, source).read(ORDER_LOG, [DayRange(first_day)])
+    return live_reports.recent_orders(active_orders(log), as_of, limit, hours)
 
 
 def series_summary(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:

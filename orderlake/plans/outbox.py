@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import AS_OF, GRACE_DAYS
+from orderlake.functions.json_fields import MAX_INT
 from orderlake.operators import outbox
 from orderlake.schemas import OUTBOX, SEND_RECEIPTS
 from orderlake.session import cached, together
@@ -18,8 +19,8 @@ def outbox_backlog(spark: SparkSession, source: Folders) -> DataFrame:
     return outbox.backlog(open_source(spark, source).read(OUTBOX))
 
 
-def pending_events(spark: SparkSession, source: Folders, *, limit: int = 100) -> DataFrame:
-    """Pick the relay's next batch: the oldest rows that wait to be sent."""
+def pending_events(spark: SparkSession, source: Folders, *, limit: int | None = 100) -> DataFrame:
+    """Pick the relay's next batch: the oldest rows that wait to be sent, or all of them."""
     batch = outbox.pending_events(open_source(spark, source).read(OUTBOX), limit)
     return batch.drop("processed", "processed_at", "retry_count")
 
@@ -51,10 +52,12 @@ def record_send_results(
         results = inputs.read(SEND_RECEIPTS).selectExpr("id", "true AS sent")
     with cached(outbox.apply_send_results(inputs.read(OUTBOX), results, as_of)) as rows:
         outcomes = rows.select("id", "outcome", "processed", "processed_at", "retry_count")
+        # The table's counter is an int, and stays at its highest value once it gets there.
+        storable = rows.replace(MAX_INT + 1, MAX_INT, "retry_count")
         report, _ = together(
             spark,
             partial(outputs.save, "send_outcomes", outcomes),
-            partial(outputs.table(OUTBOX).replace, rows),
+            partial(outputs.table(OUTBOX).replace, storable),
         )
     return report
 

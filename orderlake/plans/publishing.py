@@ -1,7 +1,9 @@
 """Publishing sales figures: the dashboard's panels and the JSON reports."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,14 @@ from orderlake.functions.times import DayRange, days_before
 from orderlake.operators import rollups, sales_reports
 from orderlake.operators.joins import stack
 from orderlake.plans.warehouse import rollup_input
-from orderlake.schemas import ORDER_LOG
+from orderlake.schemas import (
+    DAILY_SALES,
+    HOURLY_SALES,
+    ORDER_LOG,
+    OVERALL_STATS_COLUMNS,
+    STATUS_DAILY,
+    as_ddl,
+)
 from orderlake.session import cached, together
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
 from orderlake.sources.store import Folders, open_source, open_target
@@ -45,24 +54,32 @@ def sales_dashboard(
         return open_target(spark, target).save_all("sales_dashboard", panels)["headline"]
 
 
-# Each exported report: how it is made from the active orders, and its count and amount fields.
+class _Export(NamedTuple):
+    """A published report: how it is made from the active orders, and the fields of its objects."""
+
+    build: Callable[[DataFrame], DataFrame]
+    fields: dict[str, str]
+    orders: str = "order_count"
+    amount: str = "total_revenue"
+
+
+_POSITION = {"position": "bigint"}
+
 _EXPORTS = {
-    "daily_sales": (
+    "daily_sales": _Export(
         lambda active: sales_reports.daily_report(rollups.daily_sales(active)),
-        "order_count",
-        "total_revenue",
+        DAILY_SALES.columns | _POSITION,
     ),
-    "hourly_sales": (
+    "hourly_sales": _Export(
         lambda active: sales_reports.hourly_report(rollups.hourly_sales(active)),
-        "order_count",
-        "total_revenue",
+        HOURLY_SALES.columns | _POSITION,
     ),
-    "order_status": (
+    "order_status": _Export(
         lambda active: sales_reports.status_report(rollups.status_daily(active)),
-        "order_count",
-        "total_amount",
+        STATUS_DAILY.columns | _POSITION,
+        amount="total_amount",
     ),
-    "stats": (rollups.overall_stats, "total_orders", "total_revenue"),
+    "stats": _Export(rollups.overall_stats, OVERALL_STATS_COLUMNS, orders="total_orders"),
 }
 
 
@@ -73,16 +90,15 @@ def analytics_export(spark: SparkSession, source: Folders, target: str | None =
     """
     log, outputs = open_source(spark, source).read(ORDER_LOG), open_target(spark, target)
 
-    def export(name: str, active: DataFrame) -> DataFrame:
-        build, count, amount = _EXPORTS[name]
-        report, folder = build(active), outputs.root / "reports" / name
-        write_json_lines(report, folder)
-        return read_json_lines(folder, report.schema).agg(
+    def publish(name: str, active: DataFrame) -> DataFrame:
+        export, folder = _EXPORTS[name], outputs.root / "reports" / name
+        write_json_lines(export.build(active), folder)
+        return read_json_lines(folder, as_ddl(export.fields)).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("row_count"),
-            count_sum(count).alias("total_orders"),
-            money_sum(amount).alias("total_amount"),
+            count_sum(export.orders).alias("total_orders"),
+            money_sum(export.amount).alias("total_amount"),
         )
 
     with cached(rollup_input(log)) as active:
-        return stack(*together(spark, *(partial(export, name, active) for name in _EXPORTS)))
+        return stack(*together(spark, *(partial(publish, name, active) for name in _EXPORTS)))

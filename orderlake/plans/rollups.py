@@ -129,11 +129,8 @@ def refresh_touched_days(
     """
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     warehouse.start_from(inputs, outputs)
-    appended = _append_records(inputs, outputs, as_of)
-    days = outputs.table(ORDER_LOG).days_of(appended)
-    warehouse.refresh(outputs, days)
-    touched = appended.select(rollups.order_day()).distinct()
-    refreshed = touched.join(outputs.read(DAILY_SALES, as_ranges(days)), "order_date", "left")
+    touched = _append_records(inputs, outputs, as_of).select(rollups.order_day()).distinct()
+    refreshed = touched.join(outputs.read(DAILY_SALES), "order_date", "left")
     return refreshed.fillna(0, ["order_count", "total_revenue", "unique_customers"])
 
 

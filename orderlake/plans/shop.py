@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.events import enrich, orders_to_delete, refused_events
+from orderlake.operators.ids import last_used_id, with_ids
 from orderlake.operators.joins import narrowed, stack
-from orderlake.operators.ranking import with_ids
 from orderlake.operators.requests import calls_to
 from orderlake.schemas import API_REQUESTS, ORDER_ITEMS, ORDERS, TOPIC_MESSAGES, USERS, TableSpec
 from orderlake.session import cached
@@ -48,14 +48,18 @@ def listed(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame
 
 
 @contextmanager
-def enriching(events: DataFrame, shop: Shop) -> Iterator[tuple[DataFrame, DataFrame]]:
+def enriching(
+    events: DataFrame, shop: Shop, *, micro_batch: bool = False
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The records of parsed events and the dead letters of the rest, to be written in the block.
 
-    The events are parsed once and each of the shop's tables is scanned once. For a small batch
-    those tables are filtered as they are scanned, and never shuffled.
+    The events are parsed once and each of the shop's tables is scanned once. A ``micro_batch``
+    names few of the users, who are then picked out during the scan and not all shuffled.
     """
     with cached(events), cached(orders_to_delete(events, shop.orders, shop.items)) as to_delete:
-        users = narrowed(shop.users, stack(events, to_delete).selectExpr("user_id AS id"), "id")
+        users = shop.users
+        if micro_batch:
+            users = narrowed(users, stack(events, to_delete).selectExpr("user_id AS id"), "id")
         yield enrich(events, to_delete, users), refused_events(events, to_delete)
 
 
@@ -67,5 +71,4 @@ def append_with_ids(
     used = table.read_without(load_id)
     if not table.is_same_as(origin):
         used = used.unionByName(origin.read(missing_ok=True))
-    highest = used.agg(F.max("id")).first()[0] or 0
-    return table.append(with_ids(rows, key, highest), load_id)
+    return table.append(with_ids(rows, key, last_used_id(used)), load_id)

@@ -8,7 +8,8 @@ SELECT order_id,
             WHEN delete_events > 0 THEN 'sent'
             ELSE 'no_event' END AS stage,
        delete_events, tombstones,
-       (floor(epoch(loaded_at)) - floor(epoch(deleted_at)))::BIGINT AS seconds_to_log
+       (epoch(date_trunc('second', loaded_at))
+        - epoch(date_trunc('second', deleted_at)))::BIGINT AS seconds_to_log
 FROM (
     SELECT id AS order_id, deleted_at, unsent,
            (SELECT count(*) FROM outbox

@@ -57,8 +57,8 @@ def rebuild(store: Store, log: DataFrame) -> None:
         write_rollups(store, active)
 
 
-def refresh(store: Store, days: Sequence[date]) -> None:
-    """Recompute some days of all four rollups from the stored log.
+def refresh(store: Store, days: Sequence[date], rollups: Sequence[Rollup] = ROLLUPS) -> None:
+    """Recompute some days of the rollups from the stored log.
 
     Distinct counts cannot be subtracted, so a day is recomputed rather than adjusted. That also
     makes a refresh safe to repeat.
@@ -66,7 +66,7 @@ def refresh(store: Store, days: Sequence[date]) -> None:
     if not days:
         return
     stale = [DayRange(day, day) for day in days]
-    for table in (store.table(rollup.table) for rollup in ROLLUPS):
+    for table in (store.table(rollup.table) for rollup in rollups):
         # A period without a folder is new, or a stopped run was just replacing it: do all of it.
         grain, stored = table.grain(), table.periods()
         stale += [grain.period_of(day) for day in days if grain.number(day) not in stored]
@@ -76,7 +76,13 @@ def refresh(store: Store, days: Sequence[date]) -> None:
         store.table(rollup.table).replace_days(rollup.build(active), stale)
 
     with cached(rollup_input(store.read(ORDER_LOG, stale))) as active:
-        together(store.spark, *(partial(replace_days, rollup, active) for rollup in ROLLUPS))
+        together(store.spark, *(partial(replace_days, rollup, active) for rollup in rollups))
+
+
+def keep_current(store: Store, appended: DataFrame) -> None:
+    """After an append to its log, refresh those rollups that a store keeps, if it keeps any."""
+    if kept := [rollup for rollup in ROLLUPS if store.table(rollup.table).exists()]:
+        refresh(store, store.table(ORDER_LOG).days_of(appended), kept)
 
 
 def ingest(store: Store, rows: DataFrame, load_id: str) -> None:
@@ -93,6 +99,7 @@ def load_records(store: Store, parsed: DataFrame, load_id: str, loaded_at: datet
             partial(store.table(ORDER_LOG).append, loaded_rows(parsed, loaded_at), load_id),
             partial(store.table(DEAD_LETTERS).append, refused_records(parsed), load_id),
         )
+    keep_current(store, appended)
     return appended
 
 

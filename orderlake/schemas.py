@@ -287,6 +287,13 @@ STATUS_DAILY = TableSpec(
     sort_by=("order_date", "status"),
 )
 
+OVERALL_STATS_COLUMNS = {
+    "total_orders": "bigint",
+    "total_revenue": MONEY_SUM,
+    "avg_order_value": "double",
+    "unique_customers": "bigint",
+}
+
 DISCOUNTED_DAILY_SALES = TableSpec(
     "discounted_daily_sales",
     {

@@ -1,7 +1,6 @@
 """Folders of JSON lines: one object per row."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from orderlake.sources.files import Location
 
@@ -15,7 +14,7 @@ def write_json_lines(rows: DataFrame, folder: Location, *, replace: bool = True)
     writer.options(ignoreNullFields=False, **_TIME_FORMAT).json(folder.path)
 
 
-def read_json_lines(folder: Location, schema: StructType | str) -> DataFrame:
+def read_json_lines(folder: Location, schema: str) -> DataFrame:
     """Read an export back. A damaged line stops the job instead of becoming a row of nulls."""
     reader = folder.spark.read.schema(schema)
     return reader.options(mode="FAILFAST", **_TIME_FORMAT).json(folder.path)

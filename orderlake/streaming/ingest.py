@@ -37,7 +37,7 @@ def stream_event_transform(
     broker, letters = broker_for(outputs, kafka), outputs.table(DEAD_LETTERS)
 
     def transform(events: DataFrame, load_id: str) -> None:
-        with enriching(events, read_shop(inputs)) as (enriched, refused):
+        with enriching(events, read_shop(inputs), micro_batch=True) as (enriched, refused):
             together(
                 spark,
                 partial(broker.send, records.to_messages(enriched), load_id),

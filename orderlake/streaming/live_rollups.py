@@ -14,6 +14,7 @@ from orderlake.defaults import AS_OF
 from orderlake.operators.events import EVENT_TOPIC, parse_events
 from orderlake.operators.records import as_log_rows
 from orderlake.operators.rollups import side_by_side
+from orderlake.operators.versions import latest_versions
 from orderlake.plans import warehouse
 from orderlake.plans.shop import Shop, enriching, read_shop
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG
@@ -26,11 +27,25 @@ from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
 def stream_rollups(
     spark: SparkSession, source: Folders, target: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Follow the source's order log and keep the target's rollups current. Returns all four."""
-    inputs = open_source(spark, source)
-    outputs = open_target(spark, target, apart_from=inputs)
-    rows = inputs.table(ORDER_LOG).read_stream(pace.batch_size)
-    run_stream(rows, outputs, "rollups", partial(warehouse.ingest, outputs), pace)
+    """Follow the source's order log and keep the target's rollups current. Returns all four.
+
+    A target of its own keeps the latest versions of each batch as its state. If the source is the
+    target, its log serves as that, and a batch only says which days to recompute.
+    """
+    outputs = open_target(spark, target)
+    log = open_source(spark, source).table(ORDER_LOG)
+    rows = log.read_stream(pace.batch_size)
+
+    def refresh(batch: DataFrame, load_id: str) -> None:
+        warehouse.refresh(outputs, log.days_of(batch))
+
+    def ingest(batch: DataFrame, load_id: str) -> None:
+        warehouse.ingest(outputs, latest_versions(batch), load_id)
+
+    if log.is_same_as(outputs.table(ORDER_LOG)):
+        run_stream(rows.select("order_date"), outputs, "rollups", refresh, pace)
+    else:
+        run_stream(rows, outputs, "rollups", ingest, pace)
     return side_by_side(warehouse.stored_rollups(outputs))
 
 
@@ -38,7 +53,7 @@ def ingest_events(
     events: DataFrame, shop: Shop, target: Store, load_id: str, loaded_at: datetime
 ) -> None:
     """Put one batch of parsed events into the log and the rollups, or into the dead letters."""
-    with enriching(events, shop) as (records, refused):
+    with enriching(events, shop, micro_batch=True) as (records, refused):
         together(
             target.spark,
             partial(warehouse.ingest, target, as_log_rows(records, loaded_at), load_id),

@@ -60,7 +60,8 @@ def _apply_requests(
 ) -> DataFrame:
     """Write what follows from a batch's new requests as one load, and return its outbox rows."""
     earlier_orders = stack(source.read(ORDERS), target.table(ORDERS).read_without(load_id))
-    creates = decide_new_orders(calls_to(requests, CREATE_ORDER), source, target, load_id)
+    order_calls = calls_to(requests, CREATE_ORDER)
+    creates = decide_new_orders(order_calls, source, target, load_id, micro_batch=True)
     orders = stack(earlier_orders, intake.new_orders(creates))
     removals, *_ = together(
         target.spark,

@@ -149,6 +149,7 @@ OUTBOX = [
     outbox_row(1, created("shouted"), aggregate_type="ORDER", created_at=None, retry_count=4),
     outbox_row(2, created("renamed"), event_type="OrderImported", processed=None),
     outbox_row(3, deleted("due"), retry_count=None),
+    outbox_row(8, deleted("not-due"), retry_count=2**31 - 1),
     outbox_row(4, "{}", aggregate_type="Payment", event_type="PaymentFailed", retry_count=9),
     outbox_row(5, created("sent"), processed=True, processed_at="2025-06-11 14:29:59"),
     outbox_row(6, created("paid"), processed=True, processed_at="2025-06-11 14:30:00"),

@@ -112,7 +112,7 @@ def test_an_export_replaces_the_one_before(spark, data_dir, tmp_path, target):
 def test_stored_panels_equal_the_reports_of_their_names(spark, data_dir, target, dashboard):
     source = str(data_dir / "sf0.01")
     dashboard(spark, source, target)
-    panels = [path for path in Path(target, dashboard.__name__).iterdir() if path.stem != "headline"]
+    panels = [p for p in Path(target, dashboard.__name__).iterdir() if p.stem != "headline"]
     assert len(panels) == 4
     for panel in panels:
         expected = sql_rows(source, statements.statement(panel.stem))

@@ -54,7 +54,8 @@ def test_a_stopped_run_hides_its_target_until_it_is_run_again(spark, source, tar
         outbox_backlog(spark, target)
 
     unbroken = str(tmp_path / "unbroken")
-    assert tuples(order_intake(spark, source, target)) == tuples(order_intake(spark, source, unbroken))
+    expected = tuples(order_intake(spark, source, unbroken))
+    assert tuples(order_intake(spark, source, target)) == expected
     for spec in WRITTEN:
         assert stored(spark, target, spec) == stored(spark, unbroken, spec)
     assert outbox_backlog(spark, target).count() == 1

@@ -11,7 +11,7 @@ from orderlake.plans.lookups import user_by_email
 from orderlake.plans.maintenance import compact_log
 from orderlake.session import shared_folder
 from orderlake.views import register_views
-from tests.build import data_files, make_store, tombstone, user, version
+from tests.build import add_file, data_files, make_store, outbox_row, tombstone, user, version
 from tests.compare import tuples
 
 ALLOW_CORE_SETTINGS = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
@@ -65,6 +65,14 @@ def test_a_lookup_can_be_asked_directly(spark, source):
         user_by_email(spark, source, asked="ann@example.com")
 
 
+def test_limits_and_lookbacks_can_be_lifted(spark, source):
+    newest = JOBS["recent_orders"](spark, source, hours=None)
+    assert tuples(newest, "position", "order_id") == [(1, "a"), (2, "b")]
+    add_file(source, "outbox", [outbox_row(id, "{}") for id in range(1, 151)])
+    backlog = JOBS["pending_events"](spark, source, limit=None)
+    assert tuples(backlog, "id", "position") == [(id, id) for id in range(1, 151)]
+
+
 def test_a_store_can_be_queried_with_sql(spark, source):
     register_views(spark, source)
     counts = "(SELECT count(*) FROM latest_orders), (SELECT sum(order_count) FROM daily_sales)"

@@ -148,7 +148,8 @@ def is_valid_request(body: str | None) -> bool:
 
 def test_requests_are_valid_exactly_when_python_finds_them_so(spark):
     line = {"productId": "pen", "quantity": 1, "price": 2}
-    request = {"userId": "a", "totalAmount": 2, "shippingAddress": "", "status": "", "items": [line]}
+    request = {"userId": "a", "totalAmount": 2, "shippingAddress": "", "status": ""}
+    request["items"] = [line]
     around_line = json.dumps(request | {"items": [line, "?"]})
     bodies = [
         *with_each_value(request),

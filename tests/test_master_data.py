@@ -76,5 +76,5 @@ def test_loading_the_same_import_again_adds_no_rows(spark, tmp_path, target):
     stock_ids = dict(stored(spark, target, INVENTORY, "product_id", "id"))
     assert stock_ids.pop("pen") == stock_ids.pop("?") == "s1"
     assert len({"s1", *stock_ids.values()}) == len(stock_ids) + 1
-    set_aside = spark.read.parquet(f"{target}/incomplete_*.parquet")
-    assert tuples(set_aside, "line_no", "reason") == [(7, "name is missing"), (9, "price is missing")]
+    set_aside = tuples(spark.read.parquet(f"{target}/incomplete_*.parquet"), "line_no", "reason")
+    assert set_aside == [(7, "name is missing"), (9, "price is missing")]

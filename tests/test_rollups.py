@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,14 @@ from orderlake.plans import reports, rollups
 from orderlake.plans.audits import rollup_drift
 from orderlake.plans.backfill import replay_backfill
 from orderlake.plans.estimates import merge_summaries
-from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, OUTBOX, TOPIC_MESSAGES, USER_DAILY
+from orderlake.schemas import (
+    DAILY_SALES,
+    DEAD_LETTERS,
+    ORDER_LOG,
+    OUTBOX,
+    TOPIC_MESSAGES,
+    USER_DAILY,
+)
 from orderlake.sources.periods import GRAIN_SETTING
 from tests.build import (
     add_file,
@@ -29,7 +37,7 @@ from tests.build import (
     tombstone,
     version,
 )
-from tests.compare import assert_rollups_match_log, stored, tuples
+from tests.compare import assert_rollups_match_log, assert_same, rows_of, stored, tuples
 from tests.faults import stopped_at
 
 MARCH, APRIL, MAY = "2025-03-10 10:00:00", "2025-04-10 10:00:00", "2025-05-10 10:00:00"
@@ -107,20 +115,16 @@ def test_reports_need_only_the_stored_rollups(spark, data_dir, target):
         reports.daily_sales_report,
         reports.hourly_sales_report,
         reports.status_report,
-        reports.sales_today,
+        reports.top_customers,
     ):
-        assert tuples(report(spark, target)) == tuples(report(spark, source))
-    ranked = (reports.top_customers(spark, store).drop("avg_order_value") for store in (source, target))
-    assert tuples(next(ranked)) == tuples(next(ranked))
+        assert_same(rows_of(report(spark, target)), rows_of(report(spark, source)))
 
 
 def test_another_policy_than_the_stored_one_is_answered_from_the_log(spark, tmp_path):
     store = make_store(tmp_path, order_log=LOG)
     rollups.rebuild_rollups(spark, store, store)
-    days = {
-        policy: reports.daily_sales_report(spark, store, start=None, end=None, policy=policy).count()
-        for policy in ("net", "literal", "paid")
-    }
+    report = partial(reports.daily_sales_report, spark, store, start=None, end=None)
+    days = {policy: report(policy=policy).count() for policy in ("net", "literal", "paid")}
     assert days == {"net": 4, "literal": 5, "paid": 0}
 
 
@@ -137,7 +141,7 @@ def test_a_stopped_replay_is_finished_without_appending_twice(spark, tmp_path, t
     with caplog.at_level(logging.WARNING):
         counts = dict(tuples(replay_backfill(spark, source, target)))
 
-    assert [counts[name] for name in ("pending", "appended", "rejected", "log_rows")] == [3, 1, 1, 6]
+    assert counts.items() >= {"pending": 3, "appended": 1, "rejected": 1, "log_rows": 6}.items()
     assert "the source has 1 orders but the log 6" in caplog.text
     assert stored(spark, target, OUTBOX, "processed") == [(True,), (True,), (True,), (None,)]
     assert stored(spark, target, TOPIC_MESSAGES, "message_id", "topic") == [(3, "payment.events")]

@@ -9,11 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.defaults import AS_OF
 from orderlake.functions.text import folded
 from orderlake.jobs import JOBS
 from orderlake.operators.events import orders_to_delete, parse_events
+from orderlake.operators.ids import last_used_id, with_ids
 from orderlake.operators.joins import look_up
-from orderlake.operators.ranking import with_ids, with_position
+from orderlake.operators.ranking import with_position
+from orderlake.operators.retention import expire_deleted
 from orderlake.plans import reports
 from orderlake.plans.maintenance import compact_log
 from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, ORDERS, TOPIC_MESSAGES
@@ -23,6 +26,7 @@ from tests.build import data_files, deleted, frame, message, version
 from tests.compare import tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -44,7 +48,8 @@ def sample(data_dir) -> str:
 
 def test_a_report_reads_only_its_own_months_days_and_columns(spark, plan_of, sample, target):
     compact_log(spark, sample, target)
-    report = reports.daily_sales_report(spark, target, start=date(2025, 3, 30), end=date(2025, 4, 2))
+    start, end = date(2025, 3, 30), date(2025, 4, 2)
+    report = reports.daily_sales_report(spark, target, start=start, end=end)
     months = {re.search(r"order_month=(\d+)", path)[1] for path in report.inputFiles()}
     assert months == {"202503", "202504"}
     plan = plan_of(report)
@@ -77,9 +82,9 @@ def test_a_small_batch_filters_the_large_tables_as_it_scans_them(spark, configur
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, configure, plan_of, how):
+    configure(NO_BROADCASTS)
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
@@ -92,16 +97,32 @@ def test_a_lookup_splits_a_hot_key_even_against_a_grouped_table(spark, configure
     assert "skew=true" in plan_of(joined)
 
 
+def log_with_copies(spark, **changes: str) -> DataFrame:
+    """24,000 log rows, a third of them of the order 'hot'; ``changes`` are SQL on their ``id``."""
+    [row] = frame(spark, ORDER_LOG, [version("hot")]).toArrow().to_pylist()
+    changes = {"order_id": "IF(id % 3 = 0, 'hot', string(id))"} | changes
+    values = {name: F.lit(row[name]).cast(kind) for name, kind in ORDER_LOG.columns.items()}
+    values |= {name: F.expr(sql) for name, sql in changes.items()}
+    return spark.range(0, 24_000, 1, 8).withColumns(values).drop("id")
+
+
 def test_copies_of_one_row_are_written_by_several_tasks(spark, configure, target):
     configure(NO_MERGING)
-    [row] = frame(spark, ORDER_LOG, [version("hot")]).toArrow().to_pylist()
-    values = {name: F.lit(value) for name, value in row.items()}
-    values["order_id"] = F.expr("IF(id % 3 = 0, 'hot', string(id))")
-    Store(spark, target).table(ORDER_LOG).replace(spark.range(0, 24_000, 1, 8).withColumns(values))
+    Store(spark, target).table(ORDER_LOG).replace(log_with_copies(spark))
     sizes = [pq.read_metadata(path).num_rows for path in data_files(target)]
     assert sum(sizes) == 24_000 and max(sizes) < 24_000 / 5
 
 
+@pytest.mark.parametrize(("deleted_row", "left"), [(1, 23_999), (3, 16_000)])
+def test_expiry_keeps_a_hot_key_spread_out_or_removes_it(spark, configure, deleted_row, left):
+    configure(NO_MERGING | NO_BROADCASTS | {"spark.sql.shuffle.partitions": "32"})
+    long_ago = "timestamp_seconds(0)"
+    log = log_with_copies(spark, is_deleted=f"int(id = {deleted_row})", deleted_at=long_ago)
+    per_task = expire_deleted(log, AS_OF, 7).groupBy(F.spark_partition_id()).count()
+    sizes = [size for (size,) in tuples(per_task, "count")]
+    assert sum(sizes) == left and max(sizes) < 24_000 / 5
+
+
 @pytest.mark.parametrize("task_rows", [10, 10_000])
 def test_positions_run_through_a_group_that_spans_tasks(spark, configure, task_rows):
     configure(NO_MERGING)
@@ -129,3 +150,11 @@ def test_ids_have_no_gaps_and_do_not_depend_on_the_partitioning(spark):
     numbered = ids(1)
     assert [id for id, _ in numbered] == list(range(101, 20_101))
     assert ids(7) == numbered
+
+
+@pytest.mark.parametrize(
+    ("used", "last"),
+    [([], 0), ([-5, 9], 9), ([9, 2**63 - 1], 9), ([9, 2**48 - 1, 2**63 - 1], 2**48)],
+)
+def test_ids_go_on_where_there_is_room(spark, used, last):
+    assert last_used_id(frame(spark, ORDER_ITEMS, [{"id": id} for id in used])) == last

@@ -11,6 +11,7 @@ import pytest
 
 from orderlake import statements
 from orderlake.jobs import JOBS
+from orderlake.plans.backfill import outbox_to_daily_sales
 from orderlake.plans.outbox import record_send_results
 from orderlake.schemas import (
     DAILY_SALES,
@@ -25,7 +26,7 @@ from orderlake.schemas import (
 from orderlake.sources.store import Store
 from orderlake.streaming import changes, rates
 from orderlake.streaming.ingest import stream_event_transform, stream_record_load
-from orderlake.streaming.live_rollups import stream_events_to_rollups
+from orderlake.streaming.live_rollups import stream_events_to_rollups, stream_rollups
 from orderlake.streaming.relay import stream_outbox_relay
 from orderlake.streaming.requests import current_orders, stream_requests_to_rollups
 from orderlake.streaming.runner import Pace
@@ -96,6 +97,22 @@ def test_batches_and_a_stop_do_not_change_the_result(spark, shuffled_log, target
     assert_same(rows_of(result), sql_rows(shuffled_log, statements.statement(name)))
 
 
+def test_a_store_can_follow_its_own_log(spark, shuffled_log):
+    stream_rollups(spark, shuffled_log, shuffled_log)
+    add_file(shuffled_log, "order_log", [version("lonely", order_date=MARCH, version=2)])
+    result = stream_rollups(spark, shuffled_log, shuffled_log)
+    assert_same(rows_of(result), sql_rows(shuffled_log, statements.statement("stream_rollups")))
+
+
+def test_loading_refreshes_the_rollups_that_a_store_keeps_and_no_others(spark, tmp_path, target):
+    arriving = message(1, record("b", total_amount=5), "orders_analytics")
+    source = make_store(tmp_path, outbox=[outbox_row(1, created("a"))], topic_messages=[arriving])
+    outbox_to_daily_sales(spark, source, target)
+    stream_record_load(spark, source, target)
+    assert stored(spark, target, DAILY_SALES, "order_count", "total_revenue") == [(2, 15)]
+    assert not Store(spark, target).table(USER_DAILY).exists()
+
+
 def test_the_signs_of_each_order_add_up_to_0_or_1_after_every_batch(spark, shuffled_log, target):
     changes.stream_deltas(spark, shuffled_log, target, pace=FILE_BY_FILE)
     table, running = Store(spark, target).table(changes.ORDER_CHANGES), Counter()
@@ -115,7 +132,7 @@ def test_hours_beyond_the_lateness_limit_are_closed(spark, tmp_path, target):
     later = [version("too-late", order_date=MARCH), version("on-time", order_date=on_time)]
     add_file(source, "order_log", [*later, version("new"), tombstone("new")])
 
-    counts = tuples(rates.stream_status_per_hour(spark, source, target), "order_hour", "order_count")
+    counts = tuples(rates.stream_status_per_hour(spark, source, target).drop("status"))
     assert counts == [(at(MARCH), 1), (at("2025-06-17 12:00"), 1), (at("2025-06-18 12:00"), 2)]
     checkpoint = f"{target}/_checkpoints/{rates.STATUS_PER_HOUR.name}"
     assert spark.read.format("statestore").load(checkpoint).count() == 2
@@ -137,7 +154,8 @@ def test_the_relay_sends_before_it_records_and_sends_each_row_once(spark, tmp_pa
     assert sent == [(1, "order.events"), (3, "payment.events")]
     for _, [header], sent_at in stored(spark, target, TOPIC_MESSAGES, "key", "headers", "sent_at"):
         assert header["key"] == "event-time"
-        assert sent_at - datetime.fromisoformat(header["value"].decode()) < timedelta(milliseconds=1)
+        stamp = datetime.fromisoformat(header["value"].decode())
+        assert abs(sent_at - stamp) < timedelta(milliseconds=1)
 
 
 def test_relay_transform_and_load_form_a_chain(spark, tmp_path, target):
@@ -230,8 +248,8 @@ def test_requests_count_once_across_batches_and_stops(spark, tmp_path, target):
     with stopped_at(OUTBOX, write=2, after_it=True):
         stream_requests_to_rollups(spark, source, target, pace=FILE_BY_FILE)
     second_order = dict(tuples(current_orders(spark, source, target), "total_amount", "id"))[2]
-    later = [buy("c1", 1), buy("c3", 4), delete_call("d2", "march"), delete_call("d3", second_order)]
-    add_file(source, "api_requests", later)
+    removals = [delete_call("d2", "march"), delete_call("d3", second_order)]
+    add_file(source, "api_requests", [buy("c1", 1), buy("c3", 4), *removals])
     stream_requests_to_rollups(spark, source, target, pace=FILE_BY_FILE)
 
     assert stored(spark, target, DAILY_SALES, "order_count", "total_revenue") == [(2, 5)]
