@@ -27,11 +27,12 @@ def with_available(inventory: DataFrame) -> DataFrame:
 def price_carts(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
     """Price each cart at current prices, ignoring lines whose product is not on offer."""
     prices = on_offer(products).selectExpr("id AS product_id", "price")
+    merged = cart_lines.groupBy("cart_id", "product_id").agg(F.sum("quantity").alias("quantity"))
     carts = (
-        look_up(cart_lines, prices, "product_id", "inner")
+        look_up(merged, prices, "product_id", "inner")
         .groupBy("cart_id")
         .agg(
-            F.count_distinct("product_id").alias("product_count"),
+            F.count("*").alias("product_count"),
             count_sum("quantity").alias("units"),
             money_sum(F.col("quantity") * F.col("price"), WIDE_MONEY_SUM).alias("subtotal"),
         )
@@ -41,11 +42,15 @@ def price_carts(cart_lines: DataFrame, products: DataFrame) -> DataFrame:
     return carts.withColumns({"shipping": shipping.cast(MONEY), "total": total})
 
 
+def _named(rows: DataFrame, products: DataFrame) -> DataFrame:
+    names = products.selectExpr("id AS product_id", "name AS product_name")
+    return look_up(rows, names, "product_id", "inner")
+
+
 def product_sales(active: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """One row per line of an active order whose product is known, at the line's own price."""
     orders = active.selectExpr("order_id", "user_id", "order_date AS ordered_at")
-    names = products.selectExpr("id AS product_id", "name AS product_name")
-    return look_up(items.join(orders, "order_id"), names, "product_id", "inner").select(
+    return _named(items.join(orders, "order_id"), products).select(
         F.col("id").alias("item_id"),
         "user_id",
         "ordered_at",
@@ -58,10 +63,27 @@ def product_sales(active: DataFrame, items: DataFrame, products: DataFrame) -> D
     )
 
 
-def top_products(sales: DataFrame, limit: int = 10) -> DataFrame:
-    """The product names with most revenue; products that share a name count together."""
-    totals = sales.groupBy("product_name").agg(
-        count_sum("quantity").alias("total_sold"),
-        money_sum("revenue", WIDE_MONEY_SUM).alias("total_revenue"),
+def top_products(
+    active: DataFrame, items: DataFrame, products: DataFrame, limit: int = 10
+) -> DataFrame:
+    """The product names with most revenue in ``product_sales``; products of one name merge.
+
+    That table is not built: a line is weighted by its order's number of active keys, and the lines
+    are added up per product before any name is looked up.
+    """
+    keys = active.groupBy("order_id").agg(F.count("*").alias("keys"))
+    units = F.col("quantity") * F.col("keys")
+    sold = (
+        look_up(items, keys, "order_id", "inner")
+        .groupBy("product_id")
+        .agg(F.sum(units).alias("units"), F.sum(units * F.col("price")).alias("revenue"))
+    )
+    totals = (
+        _named(sold, products)
+        .groupBy("product_name")
+        .agg(
+            count_sum("units").alias("total_sold"),
+            money_sum("revenue", WIDE_MONEY_SUM).alias("total_revenue"),
+        )
     )
     return top(totals, limit, [F.desc("total_revenue"), "product_name"])

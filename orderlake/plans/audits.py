@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import AS_OF, GRACE_DAYS
 from orderlake.operators import constraints, log_health, reconcile
-from orderlake.operators.versions import active_orders
-from orderlake.plans.warehouse import stored_rollups
+from orderlake.plans.warehouse import read_active, stored_rollups
 from orderlake.schemas import ORDER_LOG, ORDERS, OUTBOX, TOPIC_MESSAGES
 from orderlake.sources.store import Folders, open_source
 
@@ -41,7 +40,7 @@ def constraint_violations(spark: SparkSession, source: Folders) -> DataFrame:
 def rollup_drift(spark: SparkSession, source: Folders) -> DataFrame:
     """Compare a store's rollups with its active orders, day by day."""
     store = open_source(spark, source)
-    return reconcile.rollup_drift(stored_rollups(store), active_orders(store.read(ORDER_LOG)))
+    return reconcile.rollup_drift(stored_rollups(store), read_active(store))
 
 
 def reconcile_source_counts(

@@ -87,7 +87,7 @@ def replay_backfill(
                 partial(outputs.table(DEAD_LETTERS).append, refused, load_id),
                 partial(broker_for(outputs, kafka).send, for_others, load_id),
             )
-        warehouse.rebuild(outputs, log.read())
+        warehouse.rebuild(outputs, warehouse.read_active(outputs))
         report = outputs.save("replay_report", _replay_counts(inputs, outputs, pending, load_id))
         derive(outputs.table(OUTBOX), inputs.table(OUTBOX), mark_replayed)
 

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import SALES_LOOKBACK_DAYS
 from orderlake.operators import rollups, summaries
-from orderlake.operators.versions import active_orders
-from orderlake.schemas import ORDER_LOG
+from orderlake.plans.warehouse import read_active
 from orderlake.sources.store import Folders, open_source, open_target
 
 
 def _active(spark: SparkSession, source: Folders) -> DataFrame:
-    return active_orders(open_source(spark, source).read(ORDER_LOG))
+    return read_active(open_source(spark, source))
 
 
 def daily_sales_approx(spark: SparkSession, source: Folders) -> DataFrame:

@@ -36,8 +36,7 @@ def enrich_created(spark: SparkSession, source: Folders) -> DataFrame:
 
 def resolve_deletes(messages: DataFrame, shop: Shop, target: Store) -> DataFrame:
     """Store and return the tombstones of the deletes among some messages; set failures aside."""
-    deletes = events.parse_events(messages).where("kind = 'deleted'")
-    with enriching(deletes, shop) as (tombstones, failed):
+    with enriching(events.parse_deletes(messages), shop) as (tombstones, failed):
         stored, _ = together(
             target.spark,
             partial(target.save, "tombstones", tombstones),

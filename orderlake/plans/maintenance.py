@@ -14,6 +14,7 @@ from orderlake.defaults import AS_OF, CATALOG_KEEP_FROM, GRACE_DAYS, LOG_KEEP_FR
 from orderlake.functions.times import DayRange
 from orderlake.operators import retention
 from orderlake.operators.versions import latest_versions
+from orderlake.plans.warehouse import COMPACTED_LOAD
 from orderlake.schemas import FACT_COLUMNS, ORDER_LOG
 from orderlake.session import cached
 from orderlake.sources.catalog import drop_partitions_below, scratch_database
@@ -21,9 +22,6 @@ from orderlake.sources.periods import Grain
 from orderlake.sources.rewrites import derive, finish_rewrite, rewrite
 from orderlake.sources.store import Folders, open_source, open_target
 
-# A period that holds no other load than this one has nothing left to compact.
-COMPACTED_LOAD = "compacted"
-
 
 def compact_log(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
     """Shrink the log to the latest version of each order, and return it as stored.
@@ -33,8 +31,8 @@ def compact_log(spark: SparkSession, source: Folders, target: str | None = None)
     """
     origin = open_source(spark, source).table(ORDER_LOG)
     log = open_target(spark, target).table(ORDER_LOG)
-    if log.is_same_as(origin) and log.loads():
-        finish_rewrite(log)
+    finish_rewrite(log)
+    if log.is_same_as(origin) and log.has_load():
         for number, period in log.periods().items():
             if period.loads() - {COMPACTED_LOAD}:
                 rewrite(log, latest_versions, COMPACTED_LOAD, number)

@@ -10,18 +10,15 @@ from orderlake.operators import live_reports
 from orderlake.operators.joins import stack
 from orderlake.operators.rollups import hourly_sales
 from orderlake.operators.sales_reports import hourly_revenue_trend
-from orderlake.operators.versions import active_orders
+from orderlake.plans.warehouse import read_active
 from orderlake.schemas import ORDER_LOG
 from orderlake.session import cached
 from orderlake.sources.store import Folders, open_source, open_target
 
 
-def _recent_log(spark: SparkSession, source: Folders, as_of: datetime) -> DataFrame:
-    return open_source(spark, source).read(ORDER_LOG, [DayRange(days_before(as_of, 1))])
-
-
-def _recent(spark: SparkSession, source: Folders, as_of: datetime) -> DataFrame:
-    return active_orders(_recent_log(spark, source, as_of))
+def _recent(spark: SparkSession, source: Folders, as_of: datetime, raw: bool = False) -> DataFrame:
+    store, days = open_source(spark, source), [DayRange(days_before(as_of, 1))]
+    return store.read(ORDER_LOG, days) if raw else read_active(store, days)
 
 
 def minute_rates(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -49,8 +46,8 @@ def recent_orders(
 ) -> DataFrame:
     """List the newest orders of the last ``hours``, or of all time if that is None."""
     first_day = None if hours is None else in_utc(as_of - timedelta(hours=hours)).date()
-    log = open_source(spark, source).read(ORDER_LOG, [DayRange(first_day)])
-    return live_reports.recent_orders(active_orders(log), as_of, limit, hours)
+    active = read_active(open_source(spark, source), [DayRange(first_day)])
+    return live_reports.recent_orders(active, as_of, limit, hours)
 
 
 def series_summary(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
@@ -89,8 +86,7 @@ def live_dashboard(
 
     With ``raw`` they count every loaded row, not the active orders. Returns the headline figures.
     """
-    log = _recent_log(spark, source, as_of)
-    shown = log if raw else active_orders(log)
+    shown = _recent(spark, source, as_of, raw)
     with cached(shown.select("user_id", *live_reports.RECENT_ORDER_COLUMNS)) as orders:
         panels = {
             "headline": live_reports.live_headline(orders, as_of),

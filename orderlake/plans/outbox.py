@@ -9,7 +9,7 @@ from orderlake.defaults import AS_OF, GRACE_DAYS
 from orderlake.functions.json_fields import MAX_INT
 from orderlake.operators import outbox
 from orderlake.schemas import OUTBOX, SEND_RECEIPTS
-from orderlake.session import cached, together
+from orderlake.session import cut_lineage, together
 from orderlake.sources.rewrites import derive
 from orderlake.sources.store import Folders, open_source, open_target
 
@@ -50,15 +50,15 @@ def record_send_results(
     outputs = open_target(spark, target, apart_from=inputs)
     if results is None:
         results = inputs.read(SEND_RECEIPTS).selectExpr("id", "true AS sent")
-    with cached(outbox.apply_send_results(inputs.read(OUTBOX), results, as_of)) as rows:
-        outcomes = rows.select("id", "outcome", "processed", "processed_at", "retry_count")
-        # The table's counter is an int, and stays at its highest value once it gets there.
-        storable = rows.replace(MAX_INT + 1, MAX_INT, "retry_count")
-        report, _ = together(
-            spark,
-            partial(outputs.save, "send_outcomes", outcomes),
-            partial(outputs.table(OUTBOX).replace, storable),
-        )
+    rows = outbox.apply_send_results(inputs.read(OUTBOX), cut_lineage(results), as_of)
+    outcomes = rows.select("id", "outcome", "processed", "processed_at", "retry_count")
+    # The table's counter is an int, and stays at its highest value once it gets there.
+    storable = rows.replace(MAX_INT + 1, MAX_INT, "retry_count")
+    report, _ = together(
+        spark,
+        partial(outputs.save, "send_outcomes", outcomes),
+        partial(outputs.table(OUTBOX).replace, storable),
+    )
     return report
 
 

@@ -13,16 +13,9 @@ from orderlake.functions.money import count_sum, money_sum
 from orderlake.functions.times import DayRange, days_before
 from orderlake.operators import rollups, sales_reports
 from orderlake.operators.joins import stack
-from orderlake.plans.warehouse import rollup_input
-from orderlake.schemas import (
-    DAILY_SALES,
-    HOURLY_SALES,
-    ORDER_LOG,
-    OVERALL_STATS_COLUMNS,
-    STATUS_DAILY,
-    as_ddl,
-)
-from orderlake.session import cached, together
+from orderlake.plans.warehouse import read_active, rollup_input
+from orderlake.schemas import DAILY_SALES, HOURLY_SALES, OVERALL_STATS_COLUMNS, STATUS_DAILY, as_ddl
+from orderlake.session import together
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
 from orderlake.sources.store import Folders, open_source, open_target
 
@@ -41,8 +34,8 @@ def sales_dashboard(
     each other even while a stream is loading.
     """
     lookbacks = (lookback_days, WEEK_LOOKBACK_DAYS)
-    log = open_source(spark, source).read(ORDER_LOG, [DayRange(days_before(as_of, max(lookbacks)))])
-    with cached(rollup_input(log)) as active:
+    recent = [DayRange(days_before(as_of, max(lookbacks)))]
+    with rollup_input(read_active(open_source(spark, source), recent)) as active:
         daily, hourly, by_user, by_status = (rollup.build(active) for rollup in rollups.ROLLUPS)
         panels = {
             "headline": sales_reports.sales_headline(daily, active, as_of, lookback_days),
@@ -88,7 +81,7 @@ def analytics_export(spark: SparkSession, source: Folders, target: str | None =
 
     Returns each report's number of rows, orders and amount, as read back from its files.
     """
-    log, outputs = open_source(spark, source).read(ORDER_LOG), open_target(spark, target)
+    inputs, outputs = open_source(spark, source), open_target(spark, target)
 
     def publish(name: str, active: DataFrame) -> DataFrame:
         export, folder = _EXPORTS[name], outputs.root / "reports" / name
@@ -100,5 +93,5 @@ def analytics_export(spark: SparkSession, source: Folders, target: str | None =
             money_sum(export.amount).alias("total_amount"),
         )
 
-    with cached(rollup_input(log)) as active:
+    with rollup_input(read_active(inputs)) as active:
         return stack(*together(spark, *(partial(publish, name, active) for name in _EXPORTS)))

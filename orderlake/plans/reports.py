@@ -14,9 +14,8 @@ from orderlake.defaults import AS_OF, SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS
 from orderlake.functions.times import DayRange, days_before, in_utc
 from orderlake.operators import products, sales_reports
 from orderlake.operators.rollups import BY_STATUS, BY_USER, DAILY, HOURLY, Rollup
-from orderlake.operators.versions import active_orders
-from orderlake.plans.warehouse import read_rollup
-from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, PRODUCTS
+from orderlake.plans.warehouse import read_active, read_rollup
+from orderlake.schemas import ORDER_ITEMS, PRODUCTS
 from orderlake.sources.store import Folders, open_source
 
 
@@ -117,9 +116,8 @@ def top_products(
 ) -> DataFrame:
     """Rank the product names with most revenue over the lookback."""
     store = open_source(spark, source)
-    active = active_orders(store.read(ORDER_LOG, [DayRange(days_before(as_of, lookback_days))]))
-    sales = products.product_sales(active, store.read(ORDER_ITEMS), store.read(PRODUCTS))
-    return products.top_products(sales, limit)
+    active = read_active(store, [DayRange(days_before(as_of, lookback_days))])
+    return products.top_products(active, store.read(ORDER_ITEMS), store.read(PRODUCTS), limit)
 
 
 def sales_today(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:

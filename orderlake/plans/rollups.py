@@ -21,7 +21,7 @@ from orderlake.schemas import (
     ORDER_LOG,
     PRODUCTS,
 )
-from orderlake.session import cached, together
+from orderlake.session import together
 from orderlake.sources.store import Folders, Store, open_source, open_target
 
 
@@ -30,7 +30,7 @@ class RollupMismatchError(RuntimeError):
 
 
 def _active(spark: SparkSession, source: Folders) -> DataFrame:
-    return versions.active_orders(open_source(spark, source).read(ORDER_LOG))
+    return warehouse.read_active(open_source(spark, source))
 
 
 def active_orders(spark: SparkSession, source: Folders) -> DataFrame:
@@ -66,7 +66,7 @@ def overall_stats(spark: SparkSession, source: Folders) -> DataFrame:
 def product_sales(spark: SparkSession, source: Folders) -> DataFrame:
     """List every line of the active orders with its product's name and its revenue."""
     store = open_source(spark, source)
-    active = versions.active_orders(store.read(ORDER_LOG))
+    active = warehouse.read_active(store)
     return products.product_sales(active, store.read(ORDER_ITEMS), store.read(PRODUCTS))
 
 
@@ -77,7 +77,7 @@ def rebuild_rollups(spark: SparkSession, source: Folders, target: str | None = N
     """
     inputs, outputs = open_source(spark, source, "rebuild_rollups"), open_target(spark, target)
     with (
-        cached(warehouse.rollup_input(inputs.read(ORDER_LOG))) as active,
+        warehouse.rollup_input(warehouse.read_active(inputs)) as active,
         outputs.changing("rebuild_rollups"),
     ):
         warehouse.write_rollups(outputs, active)
@@ -105,7 +105,7 @@ def repair_rollups(spark: SparkSession, source: Folders, target: str) -> DataFra
             rows = rollup.build(active.where(falls_in("order_date", "timestamp", days)))
             outputs.table(rollup.table).replace_days(rows, days)
 
-    with cached(warehouse.rollup_input(inputs.read(ORDER_LOG))) as active:
+    with warehouse.rollup_input(warehouse.read_active(inputs)) as active:
         found = stack(*(rollup_faults(rollup, rows, active) for rollup, rows in stored.items()))
         report = outputs.save("repair_report", found)
         together(spark, *(partial(repair, rollup, report, active) for rollup in stored))

@@ -1,6 +1,7 @@
 """Steps that keep a store's order log and its four rollups in agreement."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from functools import partial
 
@@ -13,14 +14,25 @@ from orderlake.operators.versions import active_orders
 from orderlake.schemas import DEAD_LETTERS, ORDER_LOG
 from orderlake.session import cached, together
 from orderlake.sources.store import Store
+from orderlake.sources.table import Days
 
 HISTORY_LOAD = "history"
+# A period of the log that holds no other load than this one has a single row per order key.
+COMPACTED_LOAD = "compacted"
 
 
-def rollup_input(log: DataFrame) -> DataFrame:
-    """The active orders, with only the columns that the rollups use."""
-    used = ("order_date", "user_id", "user_email", "status", "total_amount")
-    return active_orders(log).select(*used)
+def read_active(store: Store, during: Days = None) -> DataFrame:
+    """The active orders of a store's log. Those of compacted periods need no shuffle."""
+    log = store.table(ORDER_LOG)
+    if not log.has_load(COMPACTED_LOAD):
+        return active_orders(log.read(during))
+    compacted, others = log.read_apart(COMPACTED_LOAD, during)
+    return compacted.where("is_deleted = 0").unionByName(active_orders(others))
+
+
+def rollup_input(active: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Active orders, cached for a block with only the columns that the rollups use."""
+    return cached(active.select("order_date", "user_id", "user_email", "status", "total_amount"))
 
 
 def stored_rollups(store: Store) -> dict[Rollup, DataFrame]:
@@ -38,7 +50,7 @@ def read_rollup(
     as_stored = policy in (None, rollup.policy)
     if as_stored and store.table(rollup.table).exists():
         return store.read(rollup.table, [days])
-    active = active_orders(store.read(ORDER_LOG, [days]))
+    active = read_active(store, [days])
     return rollup.build(active) if as_stored else rollup.build(active, policy)
 
 
@@ -51,10 +63,10 @@ def write_rollups(store: Store, active: DataFrame) -> None:
     together(store.spark, *(partial(replace, rollup) for rollup in ROLLUPS))
 
 
-def rebuild(store: Store, log: DataFrame) -> None:
-    """Replace all four rollups by those of a log."""
-    with cached(rollup_input(log)) as active:
-        write_rollups(store, active)
+def rebuild(store: Store, active: DataFrame) -> None:
+    """Replace all four rollups by those of some active orders."""
+    with rollup_input(active) as orders:
+        write_rollups(store, orders)
 
 
 def refresh(store: Store, days: Sequence[date], rollups: Sequence[Rollup] = ROLLUPS) -> None:
@@ -75,7 +87,7 @@ def refresh(store: Store, days: Sequence[date], rollups: Sequence[Rollup] = ROLL
     def replace_days(rollup: Rollup, active: DataFrame) -> None:
         store.table(rollup.table).replace_days(rollup.build(active), stale)
 
-    with cached(rollup_input(store.read(ORDER_LOG, stale))) as active:
+    with rollup_input(read_active(store, stale)) as active:
         together(store.spark, *(partial(replace_days, rollup, active) for rollup in rollups))
 
 
@@ -118,6 +130,7 @@ def start_from(source: Store, target: Store) -> None:
         rows = history.read(missing_ok=True)
         if not log.is_same_as(history):
             rows = rows.unionByName(log.read_without(HISTORY_LOAD))
-        together(target.spark, partial(import_log, source, target), partial(rebuild, target, rows))
+        roll_up = partial(rebuild, target, active_orders(rows))
+        together(target.spark, partial(import_log, source, target), roll_up)
 
     target.once("first-rollups", first_rollups)

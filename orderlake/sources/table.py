@@ -20,6 +20,9 @@ from orderlake.sources.periods import Grain
 LOAD_COLUMN = "load_id"
 BASE_LOAD = "base"
 
+# Ranges of days; None stands for all time.
+Days = Sequence[DayRange] | None
+
 
 class UnfinishedWriteError(RuntimeError):
     """A job stopped halfway through changing these tables and has to be run again."""
@@ -52,10 +55,16 @@ class Table:
         used = (grain for grain in Grain if self.location.has(f"{self._period_column(grain)}=*"))
         return next(used, None) or Grain.for_new_tables(self.spark)
 
-    def periods(self) -> dict[int, "Table"]:
-        """The periods that have a folder, by their numbers."""
-        folders = self.location.glob(f"{self._period_column(self.grain())}=*")
-        return {int(folder.name.partition("=")[2]): self.period(folder.name) for folder in folders}
+    def periods(self, during: Days = None) -> dict[int, "Table"]:
+        """The periods that have a folder, by their numbers; all, or those with one of some days."""
+        grain = self.grain()
+        folders = self.location.glob(f"{self._period_column(grain)}=*")
+        names = {int(folder.name.partition("=")[2]): folder.name for folder in folders}
+        return {
+            number: self.period(name)
+            for number, name in names.items()
+            if during is None or any(grain.overlaps(number, days) for days in during)
+        }
 
     def period(self, folder_name: str) -> "Table":
         """One period's folder as a table of its own."""
@@ -66,6 +75,9 @@ class Table:
         folders = self.location.glob(self._load_folders(f"{prefix}*"))
         return {folder.name.partition("=")[2] for folder in folders}
 
+    def has_load(self, pattern: str = "*") -> bool:
+        return self.location.has(self._load_folders(pattern))
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days on which rows for this table fall: a list that only the calendar makes grow."""
         return [day for (day,) in rows.select(self._day()).distinct().collect()]
@@ -77,9 +89,7 @@ class Table:
 
     # Reading
 
-    def read(
-        self, during: Sequence[DayRange] | None = None, *, missing_ok: bool = False
-    ) -> DataFrame:
+    def read(self, during: Days = None, *, missing_ok: bool = False) -> DataFrame:
         """The declared columns of the table.
 
         Args:
@@ -89,26 +99,33 @@ class Table:
         self._refuse_if_interrupted()
         if missing_ok and not self.exists():
             return self._no_rows()
-        return self._scan(during).selectExpr(*self.spec.columns)
+        return self._scan(self._folders(during), during)
 
     def read_loads(self, prefix: str) -> DataFrame:
         """The rows of the loads whose id is, or begins with, ``prefix``."""
-        folders = self._load_folders(f"{prefix}*")
-        if not self.location.has(folders):
-            return self._no_rows()
-        return self._scan_folders(self.location / folders).selectExpr(*self.spec.columns)
+        folders = self.location / self._load_folders(f"{prefix}*")
+        return self._scan([folders] if self.has_load(f"{prefix}*") else [])
 
     def read_without(self, load_id: str, on_days_of: DataFrame | None = None) -> DataFrame:
         """The rows of all other loads, which is how a retry sees what its first attempt saw.
 
         With ``on_days_of``, only those on the days on which these rows fall.
         """
-        if not self.location.has(self._load_folders("*")):
-            return self._no_rows()
-        rows = self._scan(None if on_days_of is None else as_ranges(self.days_of(on_days_of)))
-        if LOAD_COLUMN not in rows.columns:
+        if not self.has_load():
             return self._no_rows()
-        return rows.where(F.col(LOAD_COLUMN) != load_id).selectExpr(*self.spec.columns)
+        during = None if on_days_of is None else as_ranges(self.days_of(on_days_of))
+        return self._scan(self._folders(during), during, skip_load=load_id)
+
+    def read_apart(self, load_id: str, during: Days = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the periods that hold no other load than this, and the rows of the rest."""
+        self._refuse_if_interrupted()
+        alone, mixed = [], []
+        for period in self.periods(during).values():
+            if period.loads() == {load_id}:
+                alone.append(period.location / period._load_folders(load_id))
+            else:
+                mixed.append(period.location)
+        return self._scan(alone, during), self._scan(mixed, during)
 
     def read_as_stored(self) -> DataFrame:
         """The table with the columns and types that its files really have."""
@@ -130,21 +147,25 @@ class Table:
             path = f"{folder}/{{{name}}}"
         return reader.parquet(path).selectExpr(*self.spec.columns)
 
-    def _scan(self, during: Sequence[DayRange] | None) -> DataFrame:
-        periods = {} if during is None else self.periods()
-        if periods:
-            grain = self.grain()
-            wanted = [n for n in periods if any(grain.overlaps(n, days) for days in during)]
-            rows = self._scan_folders(*(periods[number].location for number in wanted))
-        else:
-            rows = self.spark.read.schema(self.spec.ddl).parquet(self.location.path)
-        return rows if during is None else rows.where(self._falls_in(during))
-
-    def _scan_folders(self, *folders: Location) -> DataFrame:
+    def _folders(self, during: Days) -> list[Location]:
+        if during is None or not self.location.has(f"{self._period_column(self.grain())}=*"):
+            return [self.location]
+        return [period.location for period in self.periods(during).values()]
+
+    def _scan(
+        self, folders: Sequence[Location], during: Days = None, skip_load: str | None = None
+    ) -> DataFrame:
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.location.path)
-        return reader.parquet(*(folder.path for folder in folders))
+        reader = self.spark.read.schema(self.spec.ddl)
+        if folders[0] is not self.location:
+            reader = reader.option("basePath", self.location.path)
+        rows = reader.parquet(*(folder.path for folder in folders))
+        if during is not None:
+            rows = rows.where(self._falls_in(during))
+        if skip_load:
+            rows = rows.where(F.col(LOAD_COLUMN) != skip_load)
+        return rows.selectExpr(*self.spec.columns)
 
     def _no_rows(self) -> DataFrame:
         nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
@@ -179,11 +200,9 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Sequence[DayRange]) -> None:
         """Make ``rows`` the table's content on these days; other periods' files are not touched."""
-        grain, periods = self.grain(), self.periods()
-        touched = [periods[n].location for n in periods if any(grain.overlaps(n, d) for d in days)]
-        other_days = self._scan_folders(*touched).where(~self._falls_in(days))
-        content = rows.unionByName(other_days.selectExpr(*self.spec.columns))
-        self._replace_folders(touched, self.writer(content, grain=grain))
+        touched = [period.location for period in self.periods(days).values()]
+        other_days = self._scan(touched).where(~self._falls_in(days))
+        self._replace_folders(touched, self.writer(rows.unionByName(other_days)))
 
     def writer(
         self, rows: DataFrame, load_id: str = BASE_LOAD, grain: Grain | None = None

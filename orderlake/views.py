@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 from orderlake.functions.times import DayRange
 from orderlake.operators.rollups import ROLLUPS
-from orderlake.operators.versions import active_orders, latest_versions
-from orderlake.plans.warehouse import read_rollup
+from orderlake.operators.versions import latest_versions
+from orderlake.plans.warehouse import read_active, read_rollup
 from orderlake.schemas import OPERATIONAL_TABLES, ORDER_LOG
 from orderlake.sources.store import Folders, open_source
 
@@ -17,7 +17,7 @@ def register_views(spark: SparkSession, source: Folders) -> list[str]:
     views = {spec.name: store.read(spec) for spec in present}
     if ORDER_LOG in present:
         views["latest_orders"] = latest_versions(views[ORDER_LOG.name])
-        views["active_orders"] = active_orders(views[ORDER_LOG.name])
+        views["active_orders"] = read_active(store)
         for rollup in ROLLUPS:
             views[rollup.table.name] = read_rollup(store, rollup, DayRange())
     for name, rows in views.items():

@@ -3,6 +3,8 @@
 All of it is made up for the tests, the broken JSON included.
 """
 
+import json
+
 from tests.build import (
     call,
     created,
@@ -93,6 +95,7 @@ EVENTS = [
     deleted("no-time"),
     deleted("unheard-of"),
     deleted("plain", version=-1),
+    json.dumps(deleted("paid")).replace("OrderDeleted", "Order\\u0044eleted"),
     '{"eventType": "OrderCreated", "orderId": "cut',
     "[]",
     "null",

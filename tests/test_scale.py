@@ -23,7 +23,7 @@ from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, ORDERS, TOPIC_MESSAGES
 from orderlake.session import cached
 from orderlake.sources.store import Store
 from tests.build import data_files, deleted, frame, message, version
-from tests.compare import tuples
+from tests.compare import assert_same, rows_of, tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -63,6 +63,17 @@ def test_copies_of_an_order_are_dropped_before_the_one_shuffle(spark, plan_of, s
     assert re.search(r"WindowGroupLimit.*Partial", before_shuffle)
 
 
+def test_only_months_with_new_rows_are_shuffled_after_compaction(spark, plan_of, sample, target):
+    compact_log(spark, sample, target)
+    assert "Exchange" not in plan_of(JOBS["active_orders"](spark, target))
+    before = rows_of(JOBS["active_orders"](spark, sample))
+    assert_same(rows_of(JOBS["active_orders"](spark, target)), before)
+
+    tombstone = before.pop() | {"is_deleted": 1}
+    Store(spark, target).table(ORDER_LOG).append(frame(spark, ORDER_LOG, [tombstone]), "later")
+    assert_same(rows_of(JOBS["active_orders"](spark, target)), before)
+
+
 @pytest.mark.parametrize("name", ["parse_events", "enrich_created", "validate_requests"])
 def test_json_is_parsed_once_and_without_python(spark, plan_of, sample, name):
     plan = plan_of(JOBS[name](spark, sample))
