@@ -10,6 +10,8 @@ from functools import cache
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.sources.files import Location
+
 RUNTIME_DEFAULTS = {
     # Spark's default, INT96, has no min/max statistics, so time filters could skip no data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -82,9 +84,22 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
     As a Parquet table they also have a known size, from which Spark plans the joins that follow.
     """
-    folder = new_run_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    table = Location(spark, shared_folder(spark)).temporary("orderlake-") / "rows"
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Lower the session's number of shuffle partitions during the block."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, min(int(usual), count))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
 
 
 @contextmanager

@@ -1,9 +1,10 @@
 """The few file system calls that the stores need, on whichever file system Spark is using."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -21,7 +22,8 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
-    def _resolve(self):
+    def _resolve(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path, for which PySpark has no interface of its own."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
@@ -38,7 +40,7 @@ class Location:
         system, path = self._resolve()
         return system.makeQualified(path).toString()
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         system, glob = (self / pattern)._resolve()
         return system.globStatus(glob) or ()
 
@@ -56,14 +58,26 @@ class Location:
         system, path = self._resolve()
         system.create(path).close()
 
+    def _new_folder(self, prefix: str) -> "Location":
+        folder = self / f"{prefix}{uuid4().hex}"
+        system, path = folder._resolve()
+        system.mkdirs(path)
+        return folder
+
+    def temporary(self, prefix: str) -> "Location":
+        """A new, uniquely named folder in this one, removed again when the application ends."""
+        folder = self._new_folder(prefix)
+        system, path = folder._resolve()
+        system.deleteOnExit(path)
+        return folder
+
     @contextmanager
     def scratch(self, prefix: str) -> Iterator["Location"]:
         """A new, uniquely named folder in this one, removed again if the block succeeds.
 
         After a failure it stays, for the next run to find.
         """
-        folder = self / f"{prefix}{uuid4().hex}"
-        system, path = folder._resolve()
-        system.mkdirs(path)
+        folder = self._new_folder(prefix)
         yield folder
+        system, path = folder._resolve()
         system.delete(path, True)

@@ -32,9 +32,10 @@ def rewrite(
     part = table if period is None else table.periods()[period]
     name = _WHOLE if period is None else part.location.name
     with table.copies.scratch(f"{name}.") as copy:
-        Table(part.spec, copy).replace(change(part.read()), load_id, part.grain())
-        (copy / "_COMPLETE").touch()
-        _take_over(table, copy)
+        part.write_copy(change(part.read()), load_id, copy)
+        # The mark goes before the copy does, so a half-removed copy never passes for complete.
+        with copy.scratch("_COMPLETE"):
+            _take_over(table, copy)
 
 
 def finish_rewrite(table: Table) -> None:
@@ -46,6 +47,5 @@ def finish_rewrite(table: Table) -> None:
 def _take_over(table: Table, copy: Location) -> None:
     name = copy.name.partition(".")[0]
     part = table if name == _WHOLE else table.period(name)
-    content = Table(part.spec, copy)
-    part.replace(content.read(), min(content.loads(), default=BASE_LOAD), content.grain())
+    part.replace_by_copy(copy)
     (copy / "_TAKEN_OVER").touch()

@@ -1,8 +1,8 @@
 """One Parquet table, with the ways of writing it that make a job safe to run again.
 
 Written tables are plain Hive-style folders that any Parquet reader understands, such as
-``order_month=202506/load_id=events-0000000007``. A *period* is the month or day folder of a table
-with a time column. A *load* is what one run or one micro-batch has appended.
+``order_month=202506/load_id=history``. A *period* is the month or day folder of a table with a time
+column. A *load* is what one run or one micro-batch has appended.
 """
 
 from collections.abc import Sequence
@@ -76,6 +76,7 @@ class Table:
         return {folder.name.partition("=")[2] for folder in folders}
 
     def has_load(self, pattern: str = "*") -> bool:
+        """Whether the id of any load matches a glob pattern."""
         return self.location.has(self._load_folders(pattern))
 
     def days_of(self, rows: DataFrame) -> list[date]:
@@ -84,7 +85,7 @@ class Table:
 
     def waiting_copies(self) -> list[Location]:
         """Complete new contents that a stopped rewrite has not yet put in the table's place."""
-        complete = [copy for copy in self.copies.glob("*") if copy.has("_COMPLETE")]
+        complete = [copy for copy in self.copies.glob("*") if copy.has("_COMPLETE*")]
         return [copy for copy in complete if not copy.has("_TAKEN_OVER")]
 
     # Reading
@@ -177,11 +178,19 @@ class Table:
 
     # Writing
 
-    def replace(
-        self, rows: DataFrame, load_id: str = BASE_LOAD, grain: Grain | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, load_id: str = BASE_LOAD) -> None:
         """Make ``rows`` the whole table. They must not be read from it: see ``rewrites``."""
-        self._overwrite(self.writer(rows, load_id, grain), "static")
+        self._overwrite(self.writer(rows, load_id), "static")
+
+    def write_copy(self, rows: DataFrame, load_id: str, location: Location) -> None:
+        """Write elsewhere what ``replace`` would write here."""
+        Table(self.spec, location)._overwrite(self.writer(rows, load_id), "static")
+
+    def replace_by_copy(self, location: Location) -> None:
+        """Make such a copy the whole table. It is in order already, so nothing is shuffled."""
+        copy = Table(self.spec, location)
+        load_id = min(copy.loads(), default=BASE_LOAD)
+        self._overwrite(self._into_folders(copy.read(), load_id, copy.grain()), "static")
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add a load and return it as stored. Writing it again replaces it, so nothing doubles."""
@@ -212,11 +221,15 @@ class Table:
         A sorted table is cut into ranges of equally many rows, so a busy day or user is spread
         over many tasks and each file covers a short stretch of time that reads can skip.
         """
-        spec, grain = self.spec, grain or self.grain()
+        spec = self.spec
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in spec.columns.items()))
         if spec.sort_by:
             # The input partition breaks ties, so that the copies of one key are spread out too.
             rows = rows.repartitionByRange(*spec.sort_by, F.spark_partition_id())
+        return self._into_folders(rows, load_id, grain or self.grain())
+
+    def _into_folders(self, rows: DataFrame, load_id: str, grain: Grain) -> DataFrameWriter:
+        spec = self.spec
         if spec.time_column:
             rows = rows.withColumn(self._period_column(grain), grain.number_column(self._day()))
         if spec.appendable:

@@ -10,6 +10,10 @@ from orderlake.schemas import MONEY_SUM, ORDER_LOG, TableSpec
 from orderlake.sources.store import Folders, open_source, open_target
 from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
 
+# The state grows with the calendar, not with the orders. Cut as finely as a large cluster's
+# shuffles, it would cost thousands of nearly empty files in every batch.
+STATE_PARTITIONS = 8
+
 MINUTE_RATES = TableSpec(
     "minute_rate_updates",
     {"order_minute": "timestamp", "order_count": "bigint", "revenue": MONEY_SUM},
@@ -34,7 +38,7 @@ def _publish(
     """Append the groups that each batch changes; counts only grow, so the highest is the latest."""
     outputs = open_target(counts.sparkSession, target)
     updates = outputs.table(spec)
-    run_stream(counts, outputs, spec.name, updates.append, pace, "update")
+    run_stream(counts, outputs, spec.name, updates.append, pace, state_partitions=STATE_PARTITIONS)
     return first_per_key(updates.read(missing_ok=True), key, [F.desc("order_count")])
 
 

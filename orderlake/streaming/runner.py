@@ -3,9 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from orderlake.session import at_most_partitions
+from orderlake.sources.files import Location
 from orderlake.sources.store import Store
 from orderlake.sources.table import load_name
 
@@ -34,27 +37,47 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _load_prefix(target: Store, checkpoint: Location) -> str:
+    """The stream's name and the number of its checkpoint.
+
+    A stream that has lost its checkpoint counts its batches from 0 again. Under the same ids they
+    would pass for retries, and replace the loads of its earlier life.
+    """
+    starts = target.root / "_starts" / checkpoint.name
+    if not checkpoint.exists():
+        (starts / str(len(starts.glob("*")))).touch()
+    return f"{checkpoint.name}-{len(starts.glob('*')):03d}"
+
+
 def run_stream(
     stream: DataFrame,
     target: Store,
     name: str,
     handle: BatchHandler,
     pace: Pace,
-    output_mode: str = "append",
+    *,
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each batch to ``handle`` with a load id, until the input ends or the query is stopped.
 
     A batch that failed is given again, with the same rows and the same id. Handlers write under
     that id and read their state without it, which makes the second attempt replace the first.
+
+    A stream that aggregates names its ``state_partitions``; its batches are the changed groups.
     """
+    checkpoint = target.root / "_checkpoints" / name
+    load_id = partial(load_name, _load_prefix(target, checkpoint))
     trigger = {"processingTime": pace.interval} if pace.follow else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(lambda rows, number: handle(rows, load_name(name, number)))
-        .outputMode(output_mode)
-        .option("checkpointLocation", (target.root / "_checkpoints" / name).path)
+    writer = (
+        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, load_id(number)))
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
-        .start()
     )
+    if state_partitions is None:
+        query = writer.start()
+    else:
+        with at_most_partitions(target.spark, state_partitions):
+            query = writer.outputMode("update").start()
     try:
         query.awaitTermination()
     finally:

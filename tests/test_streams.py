@@ -2,6 +2,7 @@
 
 import json
 import random
+import shutil
 import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -125,7 +126,8 @@ def test_the_signs_of_each_order_add_up_to_0_or_1_after_every_batch(spark, shuff
     assert lonely == [1, 0, 0]
 
 
-def test_hours_beyond_the_lateness_limit_are_closed(spark, tmp_path, target):
+def test_hours_beyond_the_lateness_limit_are_closed(spark, configure, tmp_path, target):
+    configure({"spark.sql.shuffle.partitions": "500"})
     on_time = "2025-06-17 12:00:01"
     source = make_store(tmp_path, order_log=[version("new"), version("old", order_date=MARCH)])
     rates.stream_status_per_hour(spark, source, target)
@@ -136,6 +138,9 @@ def test_hours_beyond_the_lateness_limit_are_closed(spark, tmp_path, target):
     assert counts == [(at(MARCH), 1), (at("2025-06-17 12:00"), 1), (at("2025-06-18 12:00"), 2)]
     checkpoint = f"{target}/_checkpoints/{rates.STATUS_PER_HOUR.name}"
     assert spark.read.format("statestore").load(checkpoint).count() == 2
+    layout = spark.read.format("state-metadata").load(checkpoint)
+    assert tuples(layout, "numPartitions") == [(rates.STATE_PARTITIONS,)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
 def test_the_relay_sends_before_it_records_and_sends_each_row_once(spark, tmp_path, target):
@@ -179,6 +184,14 @@ def test_relay_transform_and_load_form_a_chain(spark, tmp_path, target):
     assert key == "a" and json.loads(value)["deleted_at"] is None
 
 
+def test_a_stream_that_lost_its_checkpoint_keeps_its_earlier_loads(spark, tmp_path, target):
+    for id, name in enumerate(("earlier", "later")):
+        arriving = [message(id, record(name), "orders_analytics")]
+        stream_record_load(spark, make_store(tmp_path / name, topic_messages=arriving), target)
+        shutil.rmtree(f"{target}/_checkpoints")
+    assert stored(spark, target, ORDER_LOG, "order_id") == [("earlier",), ("later",)]
+
+
 def test_history_is_skipped_only_on_the_first_start(spark, tmp_path, target):
     source = make_store(tmp_path, topic_messages=[message(1, created("old"))])
     assert stream_event_transform(spark, source, target, skip_history=True).isEmpty()
