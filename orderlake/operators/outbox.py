@@ -54,9 +54,9 @@ def decoded_messages(outbox: DataFrame, fields: Sequence[js.Field] = ()) -> Data
     own. That is spliced into the payload's text, so every other field stays exactly as it was.
     """
     has_own_type = F.col("json")[EVENT_TYPE.name].isNotNull()
-    type_only = F.to_json(F.struct(F.col("event_type").alias(EVENT_TYPE.name)))
-    after_brace = F.expr("substr(payload, instr(payload, '{') + 1)")
-    spliced = F.concat_ws(",", F.rtrim(type_only, F.lit("}")), after_brace)
+    type_only = f"to_json(struct(event_type AS {EVENT_TYPE.name}))"
+    after_brace = "substr(payload, instr(payload, '{') + 1)"
+    spliced = F.expr(f"trim(TRAILING '}}' FROM {type_only}) || ',' || {after_brace}")
     value = F.when(has_own_type, F.col("payload")).when(F.size("json") > 0, spliced)
     event_type = F.when(has_own_type, F.col(EVENT_TYPE.name)).otherwise(F.col("event_type"))
     return js.decode(outbox, "payload", (EVENT_TYPE, *fields)).withColumns(
@@ -64,7 +64,7 @@ def decoded_messages(outbox: DataFrame, fields: Sequence[js.Field] = ()) -> Data
             "message_id": F.col("id"),
             "topic": topic_name(),
             "key": F.col("aggregate_id"),
-            "value": value.otherwise(type_only),
+            "value": value.otherwise(F.expr(type_only)),
             EVENT_TYPE.name: event_type,
         }
     )

@@ -17,6 +17,9 @@ RUNTIME_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A hot key compresses well, and so looks smaller than it is: suspect skew early.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Let cached results have their skewed partitions split and their small ones merged too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Cached rows are short-lived and mostly unique ids: compressing them doubles the cost.

@@ -87,6 +87,8 @@ class Store:
 def open_source(spark: SparkSession, source: Folders, job: str | None = None) -> Store:
     """The store that a job reads. Only the ``job`` that left it half written may open it then."""
     store = Store(spark, source)
+    if not any(folder.exists() for folder in store.folders):
+        raise FileNotFoundError(f"there is no store at {source}")
     if others := [name for name in store.unfinished_jobs() if name != job]:
         raise UnfinishedWriteError(f"{source} is half written: run {', '.join(others)} again")
     return store

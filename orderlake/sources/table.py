@@ -104,8 +104,7 @@ class Table:
 
     def read_loads(self, prefix: str) -> DataFrame:
         """The rows of the loads whose id is, or begins with, ``prefix``."""
-        folders = self.location / self._load_folders(f"{prefix}*")
-        return self._scan([folders] if self.has_load(f"{prefix}*") else [])
+        return self._scan(self.location.glob(self._load_folders(f"{prefix}*")))
 
     def read_without(self, load_id: str, on_days_of: DataFrame | None = None) -> DataFrame:
         """The rows of all other loads, which is how a retry sees what its first attempt saw.

@@ -58,6 +58,12 @@ def test_a_stream_runs_and_its_result_is_exported(run, source, target):
     assert [json.loads(line)["order_count"] for line in lines] == [1, 1]
 
 
+def test_a_mistyped_source_is_refused_before_anything_is_written(run, tmp_path, target):
+    with pytest.raises(FileNotFoundError, match="no store"):
+        run("stream_events_to_rollups", str(tmp_path / "nowhere"), "--target", target)
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_lookup_can_be_asked_directly(spark, source):
     found = user_by_email(spark, source, asked=["ÄNN@example.com", "nobody@example.com"])
     assert tuples(found, "request_id", "id") == [("ÄNN@example.com", "ann")]
