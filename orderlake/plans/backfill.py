@@ -18,7 +18,7 @@ from orderlake.operators.records import as_log_rows
 from orderlake.operators.rollups import BY_STATUS, daily_sales
 from orderlake.operators.versions import active_orders
 from orderlake.plans import warehouse
-from orderlake.plans.shop import enriching, read_shop
+from orderlake.plans.shop import enriching, read_outbox, read_shop
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, ORDERS, OUTBOX
 from orderlake.session import together
 from orderlake.sources.rewrites import derive, finish_rewrite
@@ -44,7 +44,7 @@ def outbox_to_daily_sales(
     outputs = open_target(spark, target, apart_from=inputs)
     shop, log, daily = read_shop(inputs), outputs.table(ORDER_LOG), outputs.table(DAILY_SALES)
     with outputs.changing("outbox_to_daily_sales"):
-        with enriching(_order_events(inputs.read(OUTBOX)), shop) as (records, refused):
+        with enriching(_order_events(read_outbox(inputs)), shop) as (records, refused):
             together(
                 spark,
                 partial(log.replace, as_log_rows(records, as_of)),
@@ -72,7 +72,7 @@ def replay_backfill(
     load_id = f"replay-{in_utc(as_of):%Y%m%dT%H%M%S}"
     finish_rewrite(outputs.table(OUTBOX))
     shop, log = read_shop(inputs), outputs.table(ORDER_LOG)
-    pending = outbox.reset_order_events(inputs.read(OUTBOX)).where(outbox.is_pending())
+    pending = outbox.reset_order_events(read_outbox(inputs)).where(outbox.is_pending())
     for_others = outbox.to_messages(pending.where(outbox.topic_name() != EVENT_TOPIC))
 
     def mark_replayed(rows: DataFrame) -> DataFrame:

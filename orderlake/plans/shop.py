@@ -11,7 +11,15 @@ from orderlake.operators.events import enrich, orders_to_delete, refused_events
 from orderlake.operators.ids import last_used_id, with_ids
 from orderlake.operators.joins import narrowed, stack
 from orderlake.operators.requests import calls_to
-from orderlake.schemas import API_REQUESTS, ORDER_ITEMS, ORDERS, TOPIC_MESSAGES, USERS, TableSpec
+from orderlake.schemas import (
+    API_REQUESTS,
+    ORDER_ITEMS,
+    ORDERS,
+    OUTBOX,
+    TOPIC_MESSAGES,
+    USERS,
+    TableSpec,
+)
 from orderlake.session import cached
 from orderlake.sources.store import Store
 
@@ -36,7 +44,14 @@ def read_calls(store: Store, route: str) -> DataFrame:
 
 def read_topic(store: Store, topic: str) -> DataFrame:
     """The messages of one topic."""
-    return store.read(TOPIC_MESSAGES).where(F.col("topic") == topic)
+    messages = store.table(TOPIC_MESSAGES)
+    return messages.spread(messages.read().where(F.col("topic") == topic), "message_id")
+
+
+def read_outbox(store: Store) -> DataFrame:
+    """The outbox, ready for its payloads to be parsed."""
+    outbox = store.table(OUTBOX)
+    return outbox.spread(outbox.read(), "id")
 
 
 def listed(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:

@@ -147,6 +147,15 @@ class Table:
             path = f"{folder}/{{{name}}}"
         return reader.parquet(path).selectExpr(*self.spec.columns)
 
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
+        """Rows read from the table, on all cores even if it is a single file.
+
+        An export often has just one row group, and one task would have to parse all its JSON.
+        """
+        if not self.location.is_file():
+            return rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, key)
+
     def _folders(self, during: Days) -> list[Location]:
         if during is None or not self.location.has(f"{self._period_column(self.grain())}=*"):
             return [self.location]

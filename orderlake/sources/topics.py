@@ -42,8 +42,9 @@ class TableBroker:
 
     def subscribe(self, topic: str, batch_size: int | None) -> DataFrame:
         """The topic as a stream, ``batch_size`` files at a time."""
-        messages = self.store.table(TOPIC_MESSAGES).read_stream(batch_size)
-        return messages.where(F.col("topic") == topic)
+        table = self.store.table(TOPIC_MESSAGES)
+        messages = table.read_stream(batch_size).where(F.col("topic") == topic)
+        return table.spread(messages, "message_id")
 
     def send(self, messages: DataFrame, load_id: str) -> None:
         self.store.table(TOPIC_MESSAGES).append(stamped(messages, datetime.now(UTC)), load_id)
@@ -60,6 +61,7 @@ class KafkaBroker:
         """The topic as a stream, ``batch_size`` messages at a time."""
         reader = self.spark.readStream.format("kafka").option(_SERVERS_OPTION, self.servers)
         reader = reader.options(subscribe=topic, startingOffsets="earliest", includeHeaders=True)
+        reader = reader.option("minPartitions", self.spark.sparkContext.defaultParallelism)
         if batch_size:
             reader = reader.option("maxOffsetsPerTrigger", batch_size)
         return from_kafka_rows(reader.load())
