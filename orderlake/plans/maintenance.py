@@ -7,20 +7,22 @@ into it meanwhile.
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import AS_OF, CATALOG_KEEP_FROM, GRACE_DAYS, LOG_KEEP_FROM
-from orderlake.functions.times import DayRange
+from orderlake.functions.times import DayRange, falls_in
 from orderlake.operators import retention
 from orderlake.operators.versions import latest_versions
 from orderlake.plans.warehouse import COMPACTED_LOAD
 from orderlake.schemas import FACT_COLUMNS, ORDER_LOG
-from orderlake.session import cached
+from orderlake.session import cached, together
 from orderlake.sources.catalog import drop_partitions_below, scratch_database
 from orderlake.sources.periods import Grain
-from orderlake.sources.rewrites import derive, finish_rewrite, rewrite
+from orderlake.sources.rewrites import Change, derive, finish_rewrite, rewrite
 from orderlake.sources.store import Folders, open_source, open_target
+from orderlake.sources.table import Table
 
 
 def compact_log(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
@@ -65,22 +67,41 @@ def log_maintenance(
     keep_from: int = LOG_KEEP_FROM,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
-    """Drop old months, expire deleted orders and compact the rest, in one pass over the log.
+    """Drop old months, expire deleted orders and compact the rest.
 
     ``keep_from`` is the first month kept, as year * 100 + month. Returns, for each month, how many
     of its rows met which fate.
     """
     origin, outputs = open_source(spark, source).table(ORDER_LOG), open_target(spark, target)
-    log = outputs.table(ORDER_LOG)
+    log, first_kept = outputs.table(ORDER_LOG), retention.first_day(keep_from)
     finish_rewrite(log)
-    first_kept = retention.first_day(keep_from)
-    dropped = origin.read([DayRange(last=first_kept - timedelta(days=1))])
-    judged = retention.judge_keys(origin.read([DayRange(first_kept)]), as_of, grace_days)
-    with cached(judged):
-        report = outputs.save("maintenance_report", retention.upkeep_report(judged, dropped))
-        if not (log.is_same_as(origin) and report.where("kept_rows < rows_before").isEmpty()):
-            derive(log, origin, lambda _: retention.kept_rows(judged), COMPACTED_LOAD)
-    return report
+
+    def judged(rows: DataFrame) -> DataFrame:
+        recent = rows.where(falls_in("order_date", "timestamp", [DayRange(first_kept)]))
+        return retention.judge_keys(recent, as_of, grace_days)
+
+    def write_report(keys: DataFrame) -> DataFrame:
+        dropped = origin.read([DayRange(last=first_kept - timedelta(days=1))])
+        return outputs.save("maintenance_report", retention.upkeep_report(keys, dropped))
+
+    if log.is_same_as(origin):
+        report = write_report(judged(log.read()))
+        _rewrite_changed_months(log, report, lambda rows: retention.kept_rows(judged(rows)))
+        return report
+    with cached(judged(origin.read())) as keys:
+        write_log = partial(log.replace, retention.kept_rows(keys), COMPACTED_LOAD)
+        return together(spark, partial(write_report, keys), write_log)[0]
+
+
+def _rewrite_changed_months(log: Table, report: DataFrame, upkeep: Change) -> None:
+    """Rewrite the months that lose rows; the whole log if one of them has to go altogether."""
+    changed = report.where("kept_rows < rows_before").collect()
+    if log.has_load() and all(month.kept_rows for month in changed):
+        days = [Grain.MONTH.period_of(retention.first_day(month.order_month)) for month in changed]
+        for number in log.periods(days):
+            rewrite(log, upkeep, COMPACTED_LOAD, number)
+    elif changed:
+        rewrite(log, upkeep, COMPACTED_LOAD)
 
 
 def drop_months(

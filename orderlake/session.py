@@ -38,7 +38,7 @@ STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     # A micro-batch generates more than the default 100 classes, and would compile them every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Noting the Python line of every column expression doubles the time to build a plan.
+    # Noting the Python line of every column expression costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -60,6 +60,14 @@ def test_upkeep_leaves_nothing_of_emptied_months_and_then_has_nothing_to_do(spar
     assert data_files(f"{store}/order_log.parquet") == files
 
 
+def test_upkeep_that_empties_no_month_rewrites_only_those_that_change(spark, store):
+    december = {path for path in data_files(store) if "202412" in str(path)}
+    maintenance.log_maintenance(spark, store, store, keep_from=202412, grace_days=30)
+    kept = stored(spark, store, ORDER_LOG, "order_id", "is_deleted")
+    assert kept == [("expired", 1), ("fresh", 1), ("live", 0), ("old", 0)]
+    assert december and december < data_files(store)
+
+
 def test_expiry_removes_all_versions_and_keeps_the_active_orders(spark, store):
     before = tuples(active_orders(spark, store))
     assert maintenance.expire_deleted(spark, store, store).count() == len(LOG) - 2
