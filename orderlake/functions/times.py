@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -13,6 +14,9 @@ DAY = 24 * HOUR
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# The most ranges that a filter tests one by one; hundreds of them would not even compile.
+MAX_FILTER_RANGES = 24
+
 
 class DayRange(NamedTuple):
     """Whole UTC days from ``first`` to ``last``, both included; None leaves that side open."""
@@ -76,8 +80,15 @@ def as_ranges(days: Iterable[date]) -> list[DayRange]:
 def falls_in(column: str, kind: str, ranges: Sequence[DayRange]) -> Column:
     """Whether a ``date`` or ``timestamp`` column lies in one of the ranges.
 
-    The bare column is compared with literals, which Parquet can check against its statistics.
+    The bare column is compared with literals, which Parquet can check against its statistics. Many
+    ranges are covered by a few for that purpose, and their days are looked up in a set.
     """
+    if len(ranges) > MAX_FILTER_RANGES:
+        numbered = ([(day - EPOCH.date()).days for day in days] for days in ranges)
+        listed = ", ".join(str(n) for first, last in numbered for n in range(first, last + 1))
+        day = f"unix_date({column})" if kind == "date" else f"floor(unix_seconds({column}) / {DAY})"
+        return falls_in(column, kind, _covering(ranges)) & F.expr(f"{day} IN ({listed})")
+
     start, end = ("", "") if kind == "date" else (" 00:00:00Z", " 23:59:59.999999Z")
 
     def condition(first: date | None, last: date | None) -> str:
@@ -86,3 +97,11 @@ def falls_in(column: str, kind: str, ranges: Sequence[DayRange]) -> Column:
         return f"({lower} AND {upper})"
 
     return F.expr(" OR ".join(condition(*days) for days in ranges) or "false")
+
+
+def _covering(ranges: Sequence[DayRange]) -> list[DayRange]:
+    """At most ``MAX_FILTER_RANGES`` ranges that hold these closed ones and skip the widest gaps."""
+    merged = merge_ranges(ranges)
+    gaps = [DayRange(before.last, after.first) for before, after in pairwise(merged)]
+    gaps.sort(key=lambda gap: gap.last - gap.first, reverse=True)
+    return merge_ranges(merged + gaps[MAX_FILTER_RANGES - 1 :])

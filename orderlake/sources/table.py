@@ -52,19 +52,17 @@ class Table:
 
     def grain(self) -> Grain:
         """Whether the table is, or will be, stored by month or by day."""
-        used = (grain for grain in Grain if self.location.has(f"{self._period_column(grain)}=*"))
+        used = (grain for grain in Grain if self.location.has(self._period_folders(grain)))
         return next(used, None) or Grain.for_new_tables(self.spark)
 
     def periods(self, during: Days = None) -> dict[int, "Table"]:
         """The periods that have a folder, by their numbers; all, or those with one of some days."""
-        grain = self.grain()
-        folders = self.location.glob(f"{self._period_column(grain)}=*")
-        names = {int(folder.name.partition("=")[2]): folder.name for folder in folders}
-        return {
-            number: self.period(name)
-            for number, name in names.items()
-            if during is None or any(grain.overlaps(number, days) for days in during)
-        }
+        found = {}
+        for folder in self.location.glob(self._period_folders()):
+            grain, _, number = folder.name.rpartition("_")[2].partition("=")
+            if during is None or any(Grain(grain).overlaps(int(number), days) for days in during):
+                found[int(number)] = self.period(folder.name)
+        return found
 
     def period(self, folder_name: str) -> "Table":
         """One period's folder as a table of its own."""
@@ -157,7 +155,7 @@ class Table:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, key)
 
     def _folders(self, during: Days) -> list[Location]:
-        if during is None or not self.location.has(f"{self._period_column(self.grain())}=*"):
+        if during is None or not self.location.has(self._period_folders()):
             return [self.location]
         return [period.location for period in self.periods(during).values()]
 
@@ -275,7 +273,10 @@ class Table:
         above = "*=*/" if self.spec.time_column or self.spec.folder_column else ""
         return f"{above}{LOAD_COLUMN}={load_pattern}"
 
-    def _period_column(self, grain: Grain) -> str:
+    def _period_folders(self, grain: str = "{month,day}") -> str:
+        return f"{self._period_column(grain)}=*"
+
+    def _period_column(self, grain: str) -> str:
         return f"{(self.spec.time_column or '').partition('_')[0]}_{grain}"
 
     def _day(self) -> Column:

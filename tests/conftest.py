@@ -14,12 +14,13 @@ from tests.build import make_store
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     # Tests run many short plans, on which the JVM's optimizing compiler only costs time.
-    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    quick_jvm = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_jvm} -Dderby.system.home={scratch}",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Days and hours must come out in UTC whatever the session's zone, so the tests use another.
         "spark.sql.session.timeZone": "Australia/Adelaide",

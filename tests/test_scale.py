@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlake.defaults import AS_OF
 from orderlake.functions.text import folded
+from orderlake.functions.times import DAY, EPOCH, as_ranges, falls_in, utc_day
 from orderlake.jobs import JOBS
 from orderlake.operators.events import orders_to_delete, parse_events
 from orderlake.operators.ids import last_used_id, with_ids
@@ -57,6 +58,17 @@ def test_a_report_reads_only_its_own_months_days_and_columns(spark, plan_of, sam
     assert "payment_method" not in plan
 
 
+@pytest.mark.parametrize("kind", ["date", "timestamp"])
+def test_thousands_of_scattered_days_make_an_exact_filter(spark, kind):
+    numbers = random.Random(5).sample(range(-3000, 3000), 2500)
+    days = sorted(EPOCH.date() + timedelta(days=number) for number in numbers)
+    last_second = F.timestamp_seconds(F.col("id") * DAY + DAY - 1)
+    rows = spark.range(-3100, 3100).withColumns({"timestamp": last_second})
+    rows = rows.withColumn("date", utc_day("timestamp"))
+    found = rows.where(falls_in(kind, kind, as_ranges(days)))
+    assert tuples(found, "date") == [(day,) for day in days]
+
+
 def test_copies_of_an_order_are_dropped_before_the_one_shuffle(spark, plan_of, sample):
     plan = plan_of(JOBS["active_orders"](spark, sample))
     _, before_shuffle = plan.split("Exchange")
