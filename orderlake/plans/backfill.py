@@ -42,7 +42,8 @@ def outbox_to_daily_sales(
     """
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
-    shop, log, daily = read_shop(inputs), outputs.table(ORDER_LOG), outputs.table(DAILY_SALES)
+    shop, daily = read_shop(inputs), outputs.table(DAILY_SALES)
+    log = outputs.table(ORDER_LOG).sized_for(inputs.read(OUTBOX))
     with outputs.changing("outbox_to_daily_sales"):
         with enriching(_order_events(read_outbox(inputs)), shop) as (records, refused):
             together(
@@ -71,7 +72,7 @@ def replay_backfill(
     inputs, outputs = open_source(spark, source, "replay_backfill"), open_target(spark, target)
     load_id = f"replay-{in_utc(as_of):%Y%m%dT%H%M%S}"
     finish_rewrite(outputs.table(OUTBOX))
-    shop, log = read_shop(inputs), outputs.table(ORDER_LOG)
+    shop, log = read_shop(inputs), outputs.table(ORDER_LOG).sized_for(inputs.read(OUTBOX))
     pending = outbox.reset_order_events(read_outbox(inputs)).where(outbox.is_pending())
     for_others = outbox.to_messages(pending.where(outbox.topic_name() != EVENT_TOPIC))
 

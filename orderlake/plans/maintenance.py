@@ -54,7 +54,9 @@ def expire_deleted(
     """Remove all rows of the orders deleted at least ``grace_days`` ago; return the rest."""
     log = open_target(spark, target).table(ORDER_LOG)
     origin = open_source(spark, source).table(ORDER_LOG)
-    derive(log, origin, lambda rows: retention.expire_deleted(rows, as_of, grace_days))
+    finish_rewrite(log)
+    expire = partial(retention.expire_deleted, as_of=as_of, grace_days=grace_days)
+    derive(log.sized_for(origin.read()), origin, expire)
     return log.read().select(*FACT_COLUMNS)
 
 
@@ -119,6 +121,7 @@ def drop_months(
     origin = open_source(spark, source).table(replace(ORDER_LOG, appendable=False))
     table = table or f"{scratch_database(spark)}.{ORDER_LOG.name}"
     if not spark.catalog.tableExists(table):
-        origin.writer(origin.read(), grain=Grain.MONTH).saveAsTable(table)
+        rows = origin.read()
+        origin.sized_for(rows).writer(rows, grain=Grain.MONTH).saveAsTable(table)
     drop_partitions_below(spark, table, "order_month", keep_from)
     return retention.month_inventory(spark.table(table))

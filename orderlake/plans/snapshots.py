@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import stack
 from orderlake.schemas import FACT_COLUMNS, OPERATIONAL_TABLES, ORDER_LOG, TableSpec
-from orderlake.session import together
+from orderlake.session import cut_lineage, together
 from orderlake.sources.jdbc import read_jdbc
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
-from orderlake.sources.rewrites import rewrite
+from orderlake.sources.rewrites import finish_rewrite
 from orderlake.sources.store import Folders, open_source, open_target
 
 BACKUP_FOLDER = "order_log_backups"
@@ -89,13 +89,11 @@ def restore_log(spark: SparkSession, source: Folders, target: str | None = None)
     complete = [backup for backup in backups.glob(_BACKUP_NAMES) if backup.has("_SUCCESS")]
     if not complete:
         raise FileNotFoundError(f"there is no complete backup in {backups}")
-    backup = read_json_lines(complete[-1], ORDER_LOG.ddl)
+    # Parsed in full first, so that a damaged backup fails before the log is touched.
+    rows = cut_lineage(read_json_lines(complete[-1], ORDER_LOG.ddl))
     log = open_target(spark, target).table(ORDER_LOG)
-    if log.exists():
-        # By way of a copy, so that a damaged backup fails before the log is touched.
-        rewrite(log, lambda _: backup)
-    else:
-        log.replace(backup)
+    finish_rewrite(log)
+    log.sized_for(rows).replace(rows)
     return log.read().select(*FACT_COLUMNS)
 
 

@@ -97,29 +97,38 @@ def keep_current(store: Store, appended: DataFrame) -> None:
         refresh(store, store.table(ORDER_LOG).days_of(appended), kept)
 
 
-def ingest(store: Store, rows: DataFrame, load_id: str) -> None:
-    """Append a load to the log and refresh the rollups on the days that it touches."""
-    log = store.table(ORDER_LOG)
-    refresh(store, log.days_of(log.append(rows, load_id)))
+def load(
+    store: Store, messages: DataFrame, rows: DataFrame, refused: DataFrame, load_id: str
+) -> DataFrame:
+    """Append the log rows and the dead letters of cached messages, and refresh the rollups.
+
+    Returns the log rows as stored.
+    """
+    appended, _ = together(
+        store.spark,
+        lambda: store.table(ORDER_LOG).sized_for(messages).append(rows, load_id),
+        lambda: store.table(DEAD_LETTERS).append(refused, load_id),
+    )
+    keep_current(store, appended)
+    return appended
 
 
 def load_records(store: Store, parsed: DataFrame, load_id: str, loaded_at: datetime) -> DataFrame:
-    """Append parsed records to the log, or to the dead letters, and return the new log rows."""
+    """``load`` parsed analytics records."""
     with cached(parsed):
-        appended, _ = together(
-            store.spark,
-            partial(store.table(ORDER_LOG).append, loaded_rows(parsed, loaded_at), load_id),
-            partial(store.table(DEAD_LETTERS).append, refused_records(parsed), load_id),
-        )
-    keep_current(store, appended)
-    return appended
+        return load(store, parsed, loaded_rows(parsed, loaded_at), refused_records(parsed), load_id)
 
 
 def import_log(source: Store, target: Store) -> None:
     """Copy the source's log into the target the first time; a store need not import its own."""
     history, log = source.table(ORDER_LOG), target.table(ORDER_LOG)
+
+    def copy() -> None:
+        rows = history.read(missing_ok=True)
+        log.sized_for(rows).append(rows, HISTORY_LOAD)
+
     if not log.is_same_as(history):
-        target.once("import-log", lambda: log.append(history.read(missing_ok=True), HISTORY_LOAD))
+        target.once("import-log", copy)
 
 
 def start_from(source: Store, target: Store) -> None:

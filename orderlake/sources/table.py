@@ -8,6 +8,7 @@ column. A *load* is what one run or one micro-batch has appended.
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ from orderlake.sources.periods import Grain
 LOAD_COLUMN = "load_id"
 BASE_LOAD = "base"
 
+# The fewest rows worth a task of their own, and the most in one task, in a write of known size.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
+
 # Ranges of days; None stands for all time.
 Days = Sequence[DayRange] | None
 
@@ -36,9 +40,10 @@ def load_name(prefix: str, number: int) -> str:
 class Table:
     """A Parquet file or folder that is read with a declared schema."""
 
-    def __init__(self, spec: TableSpec, location: Location):
+    def __init__(self, spec: TableSpec, location: Location, write_tasks: int | None = None):
         self.spec = spec
         self.location = location
+        self.write_tasks = write_tasks
         self.spark = location.spark
         self.copies = Location(self.spark, f"{location}.rewrites")
 
@@ -184,6 +189,16 @@ class Table:
 
     # Writing
 
+    def sized_for(self, rows: DataFrame) -> "Table":
+        """The same table, for a sorted write of about as many rows as a scan or a cache has.
+
+        Left to itself Spark merges ranges by their bytes. Copies of a row compress to almost none,
+        so those of a raw log would end up in one task again.
+        """
+        count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
+        tasks = max(min(count // MIN_TASK_ROWS, cores), ceil(count / MAX_TASK_ROWS), 1)
+        return Table(self.spec, self.location, tasks)
+
     def replace(self, rows: DataFrame, load_id: str = BASE_LOAD) -> None:
         """Make ``rows`` the whole table. They must not be read from it: see ``rewrites``."""
         self._overwrite(self.writer(rows, load_id), "static")
@@ -231,7 +246,9 @@ class Table:
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in spec.columns.items()))
         if spec.sort_by:
             # The input partition breaks ties, so that the copies of one key are spread out too.
-            rows = rows.repartitionByRange(*spec.sort_by, F.spark_partition_id())
+            order = (*spec.sort_by, F.spark_partition_id())
+            tasks = [self.write_tasks] if self.write_tasks else []
+            rows = rows.repartitionByRange(*tasks, *order)
         return self._into_folders(rows, load_id, grain or self.grain())
 
     def _into_folders(self, rows: DataFrame, load_id: str, grain: Grain) -> DataFrameWriter:

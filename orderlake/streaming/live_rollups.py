@@ -6,7 +6,6 @@ touches are recomputed from it.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +16,7 @@ from orderlake.operators.rollups import side_by_side
 from orderlake.operators.versions import latest_versions
 from orderlake.plans import warehouse
 from orderlake.plans.shop import Shop, enriching, read_shop
-from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG
-from orderlake.session import together
+from orderlake.schemas import DAILY_SALES, ORDER_LOG
 from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.sources.topics import broker_for
 from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
@@ -33,16 +31,16 @@ def stream_rollups(
     target, its log serves as that, and a batch only says which days to recompute.
     """
     outputs = open_target(spark, target)
-    log = open_source(spark, source).table(ORDER_LOG)
+    log, state = open_source(spark, source).table(ORDER_LOG), outputs.table(ORDER_LOG)
     rows = log.read_stream(pace.batch_size)
 
     def refresh(batch: DataFrame, load_id: str) -> None:
         warehouse.refresh(outputs, log.days_of(batch))
 
     def ingest(batch: DataFrame, load_id: str) -> None:
-        warehouse.ingest(outputs, latest_versions(batch), load_id)
+        refresh(state.append(latest_versions(batch), load_id), load_id)
 
-    if log.is_same_as(outputs.table(ORDER_LOG)):
+    if log.is_same_as(state):
         run_stream(rows.select("order_date"), outputs, "rollups", refresh, pace)
     else:
         run_stream(rows, outputs, "rollups", ingest, pace)
@@ -54,11 +52,7 @@ def ingest_events(
 ) -> None:
     """Put one batch of parsed events into the log and the rollups, or into the dead letters."""
     with enriching(events, shop, micro_batch=True) as (records, refused):
-        together(
-            target.spark,
-            partial(warehouse.ingest, target, as_log_rows(records, loaded_at), load_id),
-            partial(target.table(DEAD_LETTERS).append, refused, load_id),
-        )
+        warehouse.load(target, events, as_log_rows(records, loaded_at), refused, load_id)
 
 
 def stream_events_to_rollups(

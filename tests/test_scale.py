@@ -129,10 +129,12 @@ def log_with_copies(spark, **changes: str) -> DataFrame:
     return spark.range(0, 24_000, 1, 8).withColumns(values).drop("id")
 
 
-def test_copies_of_one_row_are_written_by_several_tasks(spark, configure, target):
-    configure(NO_MERGING)
-    Store(spark, target).table(ORDER_LOG).replace(log_with_copies(spark))
-    sizes = [pq.read_metadata(path).num_rows for path in data_files(target)]
+@pytest.mark.parametrize("name", ["expire_deleted", "log_backup_restore"])
+def test_copies_of_one_row_are_written_by_several_tasks(spark, monkeypatch, tmp_path, target, name):
+    monkeypatch.setattr("orderlake.sources.table.MAX_TASK_ROWS", 2000)
+    log_with_copies(spark).write.parquet(f"{tmp_path}/source/order_log.parquet")
+    JOBS[name](spark, f"{tmp_path}/source", target)
+    sizes = [pq.read_metadata(path).num_rows for path in data_files(f"{target}/order_log.parquet")]
     assert sum(sizes) == 24_000 and max(sizes) < 24_000 / 5
 
 
