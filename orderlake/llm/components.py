@@ -1,0 +1,95 @@
+"""Connected components of a graph whose links do not fit one machine.
+
+Passes of small-star and large-star (Kiveris et al., "Connected Components in MapReduce and Beyond",
+2014) alternate with a union-find inside each task, which saves most of the passes. A node's
+neighbours are never gathered: minima are aggregated before the shuffle, and joins can be split.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.session import cut_lineage
+
+LINK = "node long, parent long"
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the sets of each pair. Before and after, ``roots`` names the least of each one's set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while ((above := roots[roots]) != roots).any():
+            roots[:] = above
+
+
+def stars(nodes: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+    """A link from each node that is no root to its root."""
+    leaves = roots != np.arange(len(roots))
+    return pa.record_batch({"node": nodes[leaves], "parent": nodes[roots[leaves]]})
+
+
+def _contracted(links: DataFrame, links_at_once: int) -> DataFrame:
+    """The same components, with those parts that meet in one task turned into stars."""
+
+    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+        nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
+        roots = np.arange(len(nodes))
+        unite(roots, *places.reshape(2, -1))
+        return stars(nodes, roots)
+
+    def contract_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_at_once:
+                yield contract(held)
+                held = []
+        if held:
+            yield contract(held)
+
+    return links.hint("rebalance", "node").mapInArrow(contract_all, LINK).distinct()
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node has one parent at most, and no parent has any."""
+    ends = links.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)")
+    seen = ends.groupBy("node").agg(F.sum("is_child").alias("parents"), F.count("*").alias("links"))
+    return seen.where("parents > 0 AND links > 1").count() == 0
+
+
+def _least_parents(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("parent").alias("least"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and all its smaller neighbours to the smallest of them."""
+    return links.join(_least_parents(links), "node").selectExpr(
+        "IF(parent = least, node, parent) AS node", "least AS parent"
+    )
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest of it and its neighbours."""
+    above = _least_parents(links).withColumnRenamed("node", "parent")
+    return links.join(above, "parent", "left").selectExpr("node", "nvl(least, parent) AS parent")
+
+
+def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:
+    """Each ``node`` that is not the smallest of its component, with that smallest as ``parent``.
+
+    ``links`` has the same two columns, in any direction. Repeated links, loops and links with a
+    null end change nothing. A task holds about ``links_at_once`` links in memory.
+    """
+    ordered = links.where("node != parent").selectExpr(
+        "greatest(node, parent) AS node", "least(node, parent) AS parent"
+    )
+    links = cut_lineage(_contracted(ordered, links_at_once))
+    while not _are_stars(links):
+        moved = _large_star(cut_lineage(_small_star(links)))
+        links = cut_lineage(_contracted(moved, links_at_once))
+    return links
