@@ -62,15 +62,20 @@ def _trigrams(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
 
 
 def markov_log_probabilities(samples: pa.Array) -> np.ndarray:
-    """log2 P(symbol | the two before it), with Witten-Bell smoothing down to a uniform model."""
+    """log2 P(symbol | the two before it), with Witten-Bell smoothing down to a uniform model.
+
+    Samples repeat their words, and then their counts overstate how unlikely new ones are. So the
+    shorter context always keeps a quarter of the weight at least.
+    """
     symbols = _SYMBOL_OF[byte_view(with_suffix(samples, " "))[0]]
     starts, ends = runs(symbols > 0)
     counts = np.bincount(_trigrams(symbols, starts, ends - starts), minlength=_SYMBOLS**3)
     counts = counts.reshape((_SYMBOLS,) * 3)
     model = np.full(_SYMBOLS, 1 / len(ALPHABET))
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1)
-        model = (seen + novelty * model) / (seen.sum(axis=-1, keepdims=True) + novelty)
+        total = seen.sum(axis=-1, keepdims=True)
+        novelty = np.maximum(np.count_nonzero(seen, axis=-1, keepdims=True), 1 + total / 3)
+        model = (seen + novelty * model) / (total + novelty)
     return np.log2(model).ravel()
 
 
