@@ -6,6 +6,7 @@ embedding). Queries that train a model hold a fold of the documents out, so that
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ from orderlake.llm.toxicity import train_toxicity
 from orderlake.llm.url_filter import judge_urls
 from orderlake.llm.url_rules import standard_rules
 
+# Plain SQL, for DuckDB, of the results or the parts of results that SQL can state.
+SQL_FOLDER = Path(__file__).parent / "sql"
+
 
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a document is held out, by the CRC-32 of its id; one without an id never is."""
