@@ -30,6 +30,11 @@ def in_utc(moment: datetime) -> datetime:
     return moment.replace(tzinfo=UTC) if moment.tzinfo is None else moment.astimezone(UTC)
 
 
+def or_now(moment: datetime | None) -> datetime:
+    """The given time, or else the clock's."""
+    return moment or datetime.now(UTC)
+
+
 def days_before(moment: datetime, days: int) -> date:
     """The UTC date that lies ``days`` before that of ``moment``."""
     return in_utc(moment).date() - timedelta(days=days)

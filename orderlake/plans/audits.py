@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.defaults import AS_OF, GRACE_DAYS
+from orderlake.defaults import GRACE_DAYS
+from orderlake.functions.times import or_now
 from orderlake.operators import constraints, log_health, reconcile
 from orderlake.plans.warehouse import read_active, stored_rollups
 from orderlake.schemas import ORDER_LOG, ORDERS, OUTBOX, TOPIC_MESSAGES
@@ -16,8 +17,11 @@ def log_census(spark: SparkSession, source: Folders) -> DataFrame:
     return log_health.census(open_source(spark, source).read(ORDER_LOG))
 
 
-def load_freshness(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
+def load_freshness(
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
+) -> DataFrame:
     """Tell how many rows the log holds and how long ago the last one was loaded."""
+    as_of = or_now(as_of)
     return log_health.freshness(open_source(spark, source).read(ORDER_LOG), as_of)
 
 
@@ -44,17 +48,23 @@ def rollup_drift(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def reconcile_source_counts(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Compare the order counts of the operational tables and the log: overall, today and active."""
+    as_of = or_now(as_of)
     store = open_source(spark, source)
     return reconcile.source_counts(store.read(ORDERS), store.read(ORDER_LOG), as_of)
 
 
 def reconcile_source_ids(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+    spark: SparkSession,
+    source: Folders,
+    *,
+    as_of: datetime | None = None,
+    grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Name each order on which the operational tables and the log disagree."""
+    as_of = or_now(as_of)
     store = open_source(spark, source)
     orders, log = store.read(ORDERS), store.read(ORDER_LOG)
     return reconcile.disagreeing_orders(orders, log, as_of, grace_days)
@@ -68,9 +78,14 @@ def trace_missing_orders(spark: SparkSession, source: Folders) -> DataFrame:
 
 
 def trace_deletions(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF, grace_days: int = GRACE_DAYS
+    spark: SparkSession,
+    source: Folders,
+    *,
+    as_of: datetime | None = None,
+    grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """For each soft-deleted order, find how far its delete has come on the way to the log."""
+    as_of = or_now(as_of)
     store = open_source(spark, source)
     tables = (store.read(spec) for spec in (ORDERS, ORDER_LOG, OUTBOX))
     return reconcile.trace_deletions(*tables, as_of, grace_days)

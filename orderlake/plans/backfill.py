@@ -7,9 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF
 from orderlake.functions.money import count_sum
-from orderlake.functions.times import in_utc
+from orderlake.functions.times import in_utc, or_now
 from orderlake.operators import outbox
 from orderlake.operators.events import EVENT_TOPIC, parse_outbox
 from orderlake.operators.joins import stack
@@ -23,6 +22,7 @@ from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, ORDERS, OUTB
 from orderlake.session import together
 from orderlake.sources.rewrites import derive, finish_rewrite
 from orderlake.sources.store import Folders, Store, open_source, open_target
+from orderlake.sources.table import load_name
 from orderlake.sources.topics import broker_for
 
 logger = logging.getLogger(__name__)
@@ -33,13 +33,18 @@ def _order_events(rows: DataFrame) -> DataFrame:
 
 
 def outbox_to_daily_sales(
-    spark: SparkSession, source: Folders, target: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Compute daily sales, deleted orders left out, from the whole event history in one run.
 
     Every outbox row, sent or not, is parsed and enriched into a new order log. Events that fail go
     to the dead letters. Returns the daily rollup as it was stored.
     """
+    as_of = or_now(as_of)
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
     shop, daily = read_shop(inputs), outputs.table(DAILY_SALES)
@@ -60,17 +65,18 @@ def replay_backfill(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     kafka: str | None = None,
 ) -> DataFrame:
     """Backfill the order log by sending all order events again, then check it against the source.
 
-    The replayed rows are one load, named after ``as_of``: a rerun with the same time finishes a
+    The replayed rows are one load, named after ``as_of`` or else numbered: a rerun finishes a
     stopped run without appending twice. Pending events of other aggregates go to their topics.
     Returns counts of what was sent and of what the log and the rebuilt rollups hold.
     """
     inputs, outputs = open_source(spark, source, "replay_backfill"), open_target(spark, target)
-    load_id = f"replay-{in_utc(as_of):%Y%m%dT%H%M%S}"
+    run = f"{in_utc(as_of):%Y%m%d%H%M%S}" if as_of else outputs.completed_runs("replay_backfill")
+    load_id, as_of = load_name("replay", int(run)), or_now(as_of)
     finish_rewrite(outputs.table(OUTBOX))
     shop, log = read_shop(inputs), outputs.table(ORDER_LOG).sized_for(inputs.read(OUTBOX))
     pending = outbox.reset_order_events(read_outbox(inputs)).where(outbox.is_pending())

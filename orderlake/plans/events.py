@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF
+from orderlake.functions.times import or_now
 from orderlake.operators import events, intake, records
 from orderlake.operators.dead_letters import DEAD_LETTER_KEY, ENRICH, as_messages
 from orderlake.operators.joins import stack
@@ -71,13 +71,14 @@ def dead_letters(spark: SparkSession, source: Folders, target: str | None = None
 
 
 def redrive_deletes(
-    spark: SparkSession, source: Folders, target: str, *, as_of: datetime = AS_OF
+    spark: SparkSession, source: Folders, target: str, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Retry the target's deletes that found no order, against the source's newer tables.
 
     Recovered tombstones are added to the target's log, once, and its rollups are refreshed if it
     keeps any. Only then are their dead letters taken out. Returns the outcome of each retry.
     """
+    as_of = or_now(as_of)
     shop, store = read_shop(open_source(spark, source)), open_target(spark, target)
     letters, log = store.table(DEAD_LETTERS), store.table(ORDER_LOG)
     finish_rewrite(letters)

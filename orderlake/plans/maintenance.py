@@ -6,13 +6,13 @@ into it meanwhile.
 """
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.defaults import AS_OF, CATALOG_KEEP_FROM, GRACE_DAYS, LOG_KEEP_FROM
-from orderlake.functions.times import DayRange, falls_in
+from orderlake.defaults import GRACE_DAYS
+from orderlake.functions.times import falls_in, or_now
 from orderlake.operators import retention
 from orderlake.operators.versions import latest_versions
 from orderlake.plans.warehouse import COMPACTED_LOAD
@@ -48,10 +48,11 @@ def expire_deleted(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Remove all rows of the orders deleted at least ``grace_days`` ago; return the rest."""
+    as_of = or_now(as_of)
     log = open_target(spark, target).table(ORDER_LOG)
     origin = open_source(spark, source).table(ORDER_LOG)
     finish_rewrite(log)
@@ -65,25 +66,26 @@ def log_maintenance(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
-    keep_from: int = LOG_KEEP_FROM,
+    as_of: datetime | None = None,
+    keep_from: int | None = None,
     grace_days: int = GRACE_DAYS,
 ) -> DataFrame:
     """Drop old months, expire deleted orders and compact the rest.
 
-    ``keep_from`` is the first month kept, as year * 100 + month. Returns, for each month, how many
-    of its rows met which fate.
+    ``keep_from`` is the first month kept, as year * 100 + month; without it all months stay.
+    Returns, for each month, how many of its rows met which fate.
     """
+    as_of = or_now(as_of)
     origin, outputs = open_source(spark, source).table(ORDER_LOG), open_target(spark, target)
-    log, first_kept = outputs.table(ORDER_LOG), retention.first_day(keep_from)
+    log, too_old = outputs.table(ORDER_LOG), retention.days_before_month(keep_from)
     finish_rewrite(log)
 
     def judged(rows: DataFrame) -> DataFrame:
-        recent = rows.where(falls_in("order_date", "timestamp", [DayRange(first_kept)]))
+        recent = rows.where(~falls_in("order_date", "timestamp", too_old))
         return retention.judge_keys(recent, as_of, grace_days)
 
     def write_report(keys: DataFrame) -> DataFrame:
-        dropped = origin.read([DayRange(last=first_kept - timedelta(days=1))])
+        dropped = origin.read(too_old)
         return outputs.save("maintenance_report", retention.upkeep_report(keys, dropped))
 
     if log.is_same_as(origin):
@@ -111,7 +113,7 @@ def drop_months(
     source: Folders,
     *,
     table: str | None = None,
-    keep_from: int = CATALOG_KEEP_FROM,
+    keep_from: int | None = None,
 ) -> DataFrame:
     """Keep the log as a catalog table by month, and drop the months before ``keep_from``.
 
@@ -123,5 +125,5 @@ def drop_months(
     if not spark.catalog.tableExists(table):
         rows = origin.read()
         origin.sized_for(rows).writer(rows, grain=Grain.MONTH).saveAsTable(table)
-    drop_partitions_below(spark, table, "order_month", keep_from)
+    drop_partitions_below(spark, table, "order_month", keep_from or 0)
     return retention.month_inventory(spark.table(table))

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.defaults import AS_OF
+from orderlake.functions.times import or_now
 from orderlake.operators import master_data
 from orderlake.operators.products import with_available
 from orderlake.schemas import IMPORT_ROWS, INVENTORY, PRODUCTS, USERS, TableSpec
@@ -37,18 +37,28 @@ _load_products = partial(_load, PRODUCTS, "product", master_data.merge_products)
 
 
 def upsert_users(
-    spark: SparkSession, source: Folders, target: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Merge the imported accounts into the users; a match by id or email updates only the name."""
+    as_of = or_now(as_of)
     inputs = open_source(spark, source)
     users = _load_users(inputs, open_target(spark, target, apart_from=inputs), as_of)
     return users.select("id", "email", "name", "phone", "deleted_at", "action")
 
 
 def upsert_products(
-    spark: SparkSession, source: Folders, target: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Merge the imported products into the catalogue; a known id updates only the name."""
+    as_of = or_now(as_of)
     inputs = open_source(spark, source)
     products = _load_products(inputs, open_target(spark, target, apart_from=inputs), as_of)
     return products.drop("created_at", "updated_at")
@@ -59,10 +69,11 @@ def master_data_load(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     units: int = 100,
 ) -> DataFrame:
     """Merge the imported users and products, then stock every product. Returns the inventory."""
+    as_of = or_now(as_of)
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
 

@@ -4,8 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.defaults import AS_OF
-from orderlake.functions.times import DayRange, days_before, in_utc
+from orderlake.functions.times import DayRange, days_before, in_utc, or_now
 from orderlake.operators import live_reports
 from orderlake.operators.joins import stack
 from orderlake.operators.rollups import hourly_sales
@@ -21,18 +20,27 @@ def _recent(spark: SparkSession, source: Folders, as_of: datetime, raw: bool = F
     return store.read(ORDER_LOG, days) if raw else read_active(store, days)
 
 
-def minute_rates(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
+def minute_rates(
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
+) -> DataFrame:
     """Give orders and revenue per minute for the last hour."""
+    as_of = or_now(as_of)
     return live_reports.minute_rates(_recent(spark, source, as_of), as_of)
 
 
-def status_per_hour(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
+def status_per_hour(
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
+) -> DataFrame:
     """Count the last 24 hours' orders by hour and current status."""
+    as_of = or_now(as_of)
     return live_reports.status_per_hour(_recent(spark, source, as_of), as_of)
 
 
-def payment_mix(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
+def payment_mix(
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
+) -> DataFrame:
     """Show how the last 24 hours' orders divide among payment methods and payment statuses."""
+    as_of = or_now(as_of)
     return live_reports.payment_mix(_recent(spark, source, as_of), as_of)
 
 
@@ -40,18 +48,22 @@ def recent_orders(
     spark: SparkSession,
     source: Folders,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     limit: int = 50,
     hours: int | None = 1,
 ) -> DataFrame:
     """List the newest orders of the last ``hours``, or of all time if that is None."""
+    as_of = or_now(as_of)
     first_day = None if hours is None else in_utc(as_of - timedelta(hours=hours)).date()
     active = read_active(open_source(spark, source), [DayRange(first_day)])
     return live_reports.recent_orders(active, as_of, limit, hours)
 
 
-def series_summary(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
+def series_summary(
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
+) -> DataFrame:
     """Give the legend figures of the dashboards' time series: latest, mean, peak and total."""
+    as_of = or_now(as_of)
     orders = _recent(spark, source, as_of)
     points = stack(
         live_reports.series_points(
@@ -79,13 +91,14 @@ def live_dashboard(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     raw: bool = False,
 ) -> DataFrame:
     """Write all panels of the monitoring dashboard from one state of the log.
 
     With ``raw`` they count every loaded row, not the active orders. Returns the headline figures.
     """
+    as_of = or_now(as_of)
     shown = _recent(spark, source, as_of, raw)
     with cached(shown.select("user_id", *live_reports.RECENT_ORDER_COLUMNS)) as orders:
         panels = {

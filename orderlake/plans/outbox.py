@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.defaults import AS_OF, GRACE_DAYS
+from orderlake.defaults import GRACE_DAYS
 from orderlake.functions.json_fields import MAX_INT
+from orderlake.functions.times import or_now
 from orderlake.operators import outbox
 from orderlake.schemas import OUTBOX, SEND_RECEIPTS
 from orderlake.session import cut_lineage, together
@@ -39,13 +40,14 @@ def record_send_results(
     target: str | None = None,
     *,
     results: DataFrame | None = None,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Write the outbox with the sent rows flagged and a retry counted for the failed ones.
 
     ``results`` has one row ``(id, sent)`` per attempt; by default it is the receipts that the relay
     has left in the source. Returns the outcome and the new state of every outbox row.
     """
+    as_of = or_now(as_of)
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
     if results is None:
@@ -67,7 +69,7 @@ def purge_outbox(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     grace_days: int = GRACE_DAYS,
     limit: int | None = None,
 ) -> DataFrame:
@@ -75,6 +77,7 @@ def purge_outbox(
 
     The target may be the source. Returns the remaining outbox.
     """
+    as_of = or_now(as_of)
     origin = open_source(spark, source).table(OUTBOX)
     table = open_target(spark, target).table(OUTBOX)
     derive(table, origin, lambda rows: outbox.purge_sent(rows, as_of, grace_days, limit))

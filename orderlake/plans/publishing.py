@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF, SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS
+from orderlake.defaults import SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS
 from orderlake.functions.money import count_sum, money_sum
-from orderlake.functions.times import DayRange, days_before
+from orderlake.functions.times import DayRange, days_before, or_now
 from orderlake.operators import rollups, sales_reports
 from orderlake.operators.joins import stack
 from orderlake.plans.warehouse import read_active, rollup_input
@@ -25,7 +25,7 @@ def sales_dashboard(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = SALES_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Write all panels of the sales dashboard and return its headline figures.
@@ -33,6 +33,7 @@ def sales_dashboard(
     The rollups behind the panels are taken from one reading of the log, so the panels agree with
     each other even while a stream is loading.
     """
+    as_of = or_now(as_of)
     lookbacks = (lookback_days, WEEK_LOOKBACK_DAYS)
     recent = [DayRange(days_before(as_of, max(lookbacks)))]
     with rollup_input(read_active(open_source(spark, source), recent)) as active:

@@ -9,9 +9,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake import defaults
-from orderlake.defaults import AS_OF, SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS
-from orderlake.functions.times import DayRange, days_before, in_utc
+from orderlake.defaults import SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS
+from orderlake.functions.times import DayRange, days_before, in_utc, or_now
 from orderlake.operators import products, sales_reports
 from orderlake.operators.rollups import BY_STATUS, BY_USER, DAILY, HOURLY, Rollup
 from orderlake.plans.warehouse import read_active, read_rollup
@@ -34,8 +33,8 @@ def daily_sales_report(
     spark: SparkSession,
     source: Folders,
     *,
-    start: date | None = defaults.DAILY_REPORT_START,
-    end: date | None = defaults.DAILY_REPORT_END,
+    start: date | None = None,
+    end: date | None = None,
     policy: str = "net",
 ) -> DataFrame:
     """Report daily sales for a range of days, newest first. None leaves an end of it open."""
@@ -47,8 +46,8 @@ def hourly_sales_report(
     spark: SparkSession,
     source: Folders,
     *,
-    start: datetime | None = defaults.HOURLY_REPORT_START,
-    end: datetime | None = defaults.HOURLY_REPORT_END,
+    start: datetime | None = None,
+    end: datetime | None = None,
     limit: int = sales_reports.DEFAULT_HOURS,
     policy: str = "net",
 ) -> DataFrame:
@@ -62,7 +61,7 @@ def status_report(
     spark: SparkSession,
     source: Folders,
     *,
-    start: date | None = defaults.STATUS_REPORT_START,
+    start: date | None = None,
     end: date | None = None,
 ) -> DataFrame:
     """Report orders and amounts by day and status for a range of days, newest first."""
@@ -73,10 +72,11 @@ def daily_trend(
     spark: SparkSession,
     source: Folders,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = SALES_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Give the series of daily revenue and orders over the lookback."""
+    as_of = or_now(as_of)
     daily = _rollup(spark, source, DAILY, days_before(as_of, lookback_days))
     return sales_reports.daily_trend(daily, as_of, lookback_days)
 
@@ -85,10 +85,11 @@ def status_mix(
     spark: SparkSession,
     source: Folders,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookbacks: Sequence[int] = (SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS),
 ) -> DataFrame:
     """Show how the orders of each lookback, in days, divide among statuses."""
+    as_of = or_now(as_of)
     by_status = _rollup(spark, source, BY_STATUS, days_before(as_of, max(lookbacks)))
     return sales_reports.status_mix(by_status, as_of, lookbacks)
 
@@ -97,11 +98,12 @@ def top_customers(
     spark: SparkSession,
     source: Folders,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = SALES_LOOKBACK_DAYS,
     limit: int = 20,
 ) -> DataFrame:
     """Rank the customers who spent most over the lookback."""
+    as_of = or_now(as_of)
     by_user = _rollup(spark, source, BY_USER, days_before(as_of, lookback_days))
     return sales_reports.top_customers(by_user, as_of, lookback_days, limit)
 
@@ -110,41 +112,48 @@ def top_products(
     spark: SparkSession,
     source: Folders,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     lookback_days: int = WEEK_LOOKBACK_DAYS,
     limit: int = 10,
 ) -> DataFrame:
     """Rank the product names with most revenue over the lookback."""
+    as_of = or_now(as_of)
     store = open_source(spark, source)
     active = read_active(store, [DayRange(days_before(as_of, lookback_days))])
     return products.top_products(active, store.read(ORDER_ITEMS), store.read(PRODUCTS), limit)
 
 
-def sales_today(spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
+def sales_today(
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
+) -> DataFrame:
     """Give today's sales figures, or no row if there are no sales yet."""
+    as_of = or_now(as_of)
     today = in_utc(as_of).date()
     return sales_reports.sales_today(_rollup(spark, source, DAILY, today, today), as_of)
 
 
 def monthly_comparison(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF, months: int = 2
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None, months: int = 2
 ) -> DataFrame:
     """Compare revenue and orders of the current and the previous months."""
+    as_of = or_now(as_of)
     daily = _rollup(spark, source, DAILY, sales_reports.months_before(as_of, months))
     return sales_reports.monthly_comparison(daily, as_of, months)
 
 
 def hourly_revenue_trend(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Give the series of hourly revenue over the last 24 hours."""
+    as_of = or_now(as_of)
     hourly = _rollup(spark, source, HOURLY, days_before(as_of, 1))
     return sales_reports.hourly_revenue_trend(hourly, as_of)
 
 
 def hour_of_day_trend(
-    spark: SparkSession, source: Folders, *, as_of: datetime = AS_OF
+    spark: SparkSession, source: Folders, *, as_of: datetime | None = None
 ) -> DataFrame:
     """Show the last 24 hours' orders and revenue by clock hour."""
+    as_of = or_now(as_of)
     hourly = _rollup(spark, source, HOURLY, days_before(as_of, 1))
     return sales_reports.hour_of_day_trend(hourly, as_of)

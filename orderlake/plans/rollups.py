@@ -6,8 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF
-from orderlake.functions.times import as_ranges, falls_in, in_utc
+from orderlake.functions.times import as_ranges, falls_in, in_utc, or_now
 from orderlake.operators import products, records, rollups, versions
 from orderlake.operators.joins import stack
 from orderlake.operators.reconcile import rollup_faults, rollup_totals
@@ -120,13 +119,18 @@ def _append_records(source: Store, target: Store, as_of: datetime) -> DataFrame:
 
 
 def refresh_touched_days(
-    spark: SparkSession, source: Folders, target: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Append the waiting records to the stored log and refresh only the days that they touch.
 
     A target without a log first gets the source's, with its rollups. Returns the daily sales of the
     touched days; a day that has lost its last order shows zeros.
     """
+    as_of = or_now(as_of)
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     warehouse.start_from(inputs, outputs)
     touched = _append_records(inputs, outputs, as_of).select(rollups.order_day()).distinct()
@@ -135,12 +139,17 @@ def refresh_touched_days(
 
 
 def discounted_daily_sales(
-    spark: SparkSession, source: Folders, target: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Store the waiting records with their discounts and restate daily revenue net of those.
 
     The source's log is read where it lies: its files lack the column, which counts as no discount.
     """
+    as_of = or_now(as_of)
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     _append_records(inputs, outputs, as_of)
     old, new = inputs.table(ORDER_LOG), outputs.table(ORDER_LOG)

@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the queries return with their default parameters.
+"""Plain SQL statements of what the queries return for one fixed time and set of ranges.
 
 They are written for DuckDB in UTC, independently of the Spark code, and the tests hold each query
 to its statement. They lie in the ``sql`` folders beside the queries; ``${name}`` in one stands for

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF
 from orderlake.operators import records
 from orderlake.operators.events import EVENT_TOPIC, parse_events
 from orderlake.plans.shop import enriching, read_shop
@@ -58,7 +57,7 @@ def stream_record_load(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     kafka: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:

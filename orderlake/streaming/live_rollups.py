@@ -9,7 +9,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.defaults import AS_OF
 from orderlake.operators.events import EVENT_TOPIC, parse_events
 from orderlake.operators.records import as_log_rows
 from orderlake.operators.rollups import side_by_side
@@ -60,7 +59,7 @@ def stream_events_to_rollups(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     kafka: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:

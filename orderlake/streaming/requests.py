@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF
 from orderlake.operators import deletes, intake, outbox
 from orderlake.operators.events import parse_outbox
 from orderlake.operators.joins import narrowed, stack, unseen
@@ -85,7 +84,7 @@ def stream_requests_to_rollups(
     source: Folders,
     target: str | None = None,
     *,
-    as_of: datetime = AS_OF,
+    as_of: datetime | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Pass order and delete requests through intake, outbox, enrichment and log into the rollups.

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from orderlake.functions.times import or_now
 from orderlake.session import at_most_partitions
 from orderlake.sources.files import Location
 from orderlake.sources.store import Store
@@ -29,9 +30,9 @@ class Pace:
     interval: str = "5 seconds"
     batch_size: int | None = None
 
-    def now(self, as_of: datetime) -> datetime:
-        """The load time of a batch: the clock when following, else the time the run was given."""
-        return datetime.now(UTC) if self.follow else as_of
+    def now(self, as_of: datetime | None) -> datetime:
+        """The load time of a batch: the clock, unless a run that catches up was given a time."""
+        return or_now(None if self.follow else as_of)
 
 
 CATCH_UP = Pace()

@@ -37,6 +37,9 @@ _ARROW_TYPES = {
 
 NOON = "2025-06-18 12:00:00"
 
+# The time at which the sample tables were exported.
+AS_OF = datetime(2025, 6, 18, 14, 30, tzinfo=UTC)
+
 
 def at(text: str) -> datetime:
     """A UTC time from its text."""

@@ -19,7 +19,17 @@ from orderlake.sources.jdbc import DATABASE_NAMES
 from orderlake.sources.store import Store
 from orderlake.sources.topics import from_kafka_rows
 from tests import awkward
-from tests.build import add_file, data_files, frame, make_store, order, tombstone, user, version
+from tests.build import (
+    AS_OF,
+    add_file,
+    data_files,
+    frame,
+    make_store,
+    order,
+    tombstone,
+    user,
+    version,
+)
 from tests.compare import assert_same, rows_of, sql_rows, stored, tuples
 
 
@@ -111,7 +121,7 @@ def test_an_export_replaces_the_one_before(spark, data_dir, tmp_path, target):
 @pytest.mark.parametrize("dashboard", [sales_dashboard, live_dashboard])
 def test_stored_panels_equal_the_reports_of_their_names(spark, data_dir, target, dashboard):
     source = str(data_dir / "sf0.01")
-    dashboard(spark, source, target)
+    dashboard(spark, source, target, as_of=AS_OF)
     panels = [p for p in Path(target, dashboard.__name__).iterdir() if p.stem != "headline"]
     assert len(panels) == 4
     for panel in panels:
@@ -121,7 +131,7 @@ def test_stored_panels_equal_the_reports_of_their_names(spark, data_dir, target,
 
 def test_the_raw_dashboard_counts_a_deleted_order_twice(spark, tmp_path):
     source = make_store(tmp_path, order_log=[version("a"), tombstone("a")])
-    assert tuples(live_dashboard(spark, source, raw=True), "pending_orders") == [(2,)]
+    assert tuples(live_dashboard(spark, source, as_of=AS_OF, raw=True), "pending_orders") == [(2,)]
 
 
 def test_kafka_rows_become_messages_with_distinct_ids(spark):

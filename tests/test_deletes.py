@@ -10,6 +10,7 @@ from orderlake.plans.lookups import order_by_id
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_ITEMS, ORDER_LOG, ORDERS, OUTBOX
 from orderlake.sources.table import UnfinishedWriteError
 from tests.build import (
+    AS_OF,
     add_file,
     at,
     delete_call,
@@ -95,8 +96,8 @@ def test_clearing_users_again_deletes_nothing_more(spark, source, target, tmp_pa
 
 def test_deletes_empty_their_month_in_the_rollups_even_after_a_stop(spark, source, target):
     with stopped_at(DAILY_SALES, write=2):
-        deletes.deletes_to_rollups(spark, source, target)
-    deletes.deletes_to_rollups(spark, source, target)
+        deletes.deletes_to_rollups(spark, source, target, as_of=AS_OF)
+    deletes.deletes_to_rollups(spark, source, target, as_of=AS_OF)
 
     rows = stored(spark, target, ORDER_LOG, "order_id", "is_deleted")
     assert rows == [("kept", 0), ("march", 0), ("march", 1)]

@@ -4,7 +4,6 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from orderlake.defaults import AS_OF
 from orderlake.functions.status import ORDER_STATUSES
 from orderlake.operators import intake, products, rollups, sales_reports
 from orderlake.operators.log_health import census
@@ -16,6 +15,7 @@ from orderlake.plans.backfill import replay_backfill
 from orderlake.plans.deletes import delete_user_orders
 from orderlake.schemas import API_REQUESTS, CART_LINES, ORDER_LOG, PRODUCTS, USERS
 from tests.build import (
+    AS_OF,
     NOON,
     frame,
     make_store,

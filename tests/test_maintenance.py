@@ -1,18 +1,19 @@
 """Upkeep in place: what it leaves on disk, and that a stop loses nothing."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from orderlake.plans import maintenance
+from orderlake.plans import maintenance, reports
 from orderlake.plans.outbox import purge_outbox
 from orderlake.plans.rollups import active_orders
 from orderlake.schemas import ORDER_KEY, ORDER_LOG
 from orderlake.sources.catalog import scratch_database
 from orderlake.sources.store import Store
 from orderlake.sources.table import UnfinishedWriteError
-from tests.build import data_files, frame, make_store, outbox_row, tombstone, version
+from tests.build import AS_OF, data_files, frame, make_store, outbox_row, tombstone, version
 from tests.compare import stored, tuples
 from tests.faults import stopped_at
 
@@ -28,6 +29,8 @@ LOG = [
     version("live"),
 ]
 
+upkeep = partial(maintenance.log_maintenance, as_of=AS_OF, keep_from=202501)
+
 
 @pytest.fixture
 def store(spark, target) -> str:
@@ -51,18 +54,18 @@ def test_files_are_sorted_by_key_and_do_not_overlap(spark, configure, data_dir,
 
 
 def test_upkeep_leaves_nothing_of_emptied_months_and_then_has_nothing_to_do(spark, store):
-    maintenance.log_maintenance(spark, store, store)
+    upkeep(spark, store, store)
     assert stored(spark, store, ORDER_LOG, "order_id", "is_deleted") == [("fresh", 1), ("live", 0)]
     assert months(store) == ["202506"]
 
     files = data_files(f"{store}/order_log.parquet")
-    assert tuples(maintenance.log_maintenance(spark, store, store)) == [(202506, 2, 0, 0, 0, 2)]
+    assert tuples(upkeep(spark, store, store)) == [(202506, 2, 0, 0, 0, 2)]
     assert data_files(f"{store}/order_log.parquet") == files
 
 
 def test_upkeep_that_empties_no_month_rewrites_only_those_that_change(spark, store):
     december = {path for path in data_files(store) if "202412" in str(path)}
-    maintenance.log_maintenance(spark, store, store, keep_from=202412, grace_days=30)
+    upkeep(spark, store, store, keep_from=202412, grace_days=30)
     kept = stored(spark, store, ORDER_LOG, "order_id", "is_deleted")
     assert kept == [("expired", 1), ("fresh", 1), ("live", 0), ("old", 0)]
     assert december and december < data_files(store)
@@ -70,7 +73,7 @@ def test_upkeep_that_empties_no_month_rewrites_only_those_that_change(spark, sto
 
 def test_expiry_removes_all_versions_and_keeps_the_active_orders(spark, store):
     before = tuples(active_orders(spark, store))
-    assert maintenance.expire_deleted(spark, store, store).count() == len(LOG) - 2
+    assert maintenance.expire_deleted(spark, store, store, as_of=AS_OF).count() == len(LOG) - 2
     assert months(store) == ["202412", "202506"]
     assert tuples(active_orders(spark, store)) == before
 
@@ -88,7 +91,7 @@ def test_compaction_rewrites_only_the_months_with_new_rows(spark, store):
 
 def test_a_stop_while_copying_leaves_the_log_as_it_was(spark, store):
     with stopped_at(ORDER_LOG, after_it=True):
-        maintenance.log_maintenance(spark, store, store)
+        upkeep(spark, store, store)
     assert len(stored(spark, store, ORDER_LOG)) == len(LOG)
 
 
@@ -122,5 +125,13 @@ def test_a_limited_purge_takes_the_oldest_sent_events_first(spark, tmp_path):
     sent_on = {1: "2025-03-01", 2: "2025-01-01", 3: "2025-02-01", 4: "2025-06-18"}
     rows = [outbox_row(id, "{}", processed=True, processed_at=day) for id, day in sent_on.items()]
     store = make_store(tmp_path, outbox=rows)
-    assert tuples(purge_outbox(spark, store, store, limit=2), "id") == [(1,), (4,)]
-    assert tuples(purge_outbox(spark, store, store), "id") == [(4,)]
+    assert tuples(purge_outbox(spark, store, store, as_of=AS_OF, limit=2), "id") == [(1,), (4,)]
+    assert tuples(purge_outbox(spark, store, store, as_of=AS_OF), "id") == [(4,)]
+
+
+def test_no_month_is_dropped_or_hidden_unless_a_caller_says_so(spark, store):
+    maintenance.log_maintenance(spark, store, store)
+    assert months(store) == ["202412", "202506"]
+    assert tuples(maintenance.drop_months(spark, store), "order_month") == [(202412,), (202506,)]
+    for report in (reports.daily_sales_report, reports.hourly_sales_report, reports.status_report):
+        assert tuples(report(spark, store), "position", "order_count") == [(1, 1), (2, 1)]

@@ -5,13 +5,12 @@ import unicodedata
 
 import pytest
 
-from orderlake.defaults import AS_OF
 from orderlake.operators.claims import granted_lines
 from orderlake.operators.master_data import merge_users
 from orderlake.plans.master_data import master_data_load, upsert_users
 from orderlake.schemas import IMPORT_ROWS, INVENTORY, PRODUCTS, USERS
 from tests import awkward
-from tests.build import frame, make_store, user
+from tests.build import AS_OF, frame, make_store, user
 from tests.compare import assert_same, rows_of, sql_rows, stored, tuples
 
 SHOWN = ("id", "email", "name", "phone", "deleted_at", "action")
@@ -67,8 +66,8 @@ def test_in_a_long_chain_every_other_line_is_granted(spark, block_lines):
 
 def test_loading_the_same_import_again_adds_no_rows(spark, tmp_path, target):
     source, again = make_store(tmp_path, **awkward.TABLES), str(tmp_path / "again")
-    master_data_load(spark, source, target)
-    master_data_load(spark, [target, source], again)
+    master_data_load(spark, source, target, as_of=AS_OF)
+    master_data_load(spark, [target, source], again, as_of=AS_OF)
 
     for spec in (PRODUCTS, INVENTORY):
         assert stored(spark, again, spec) == stored(spark, target, spec)

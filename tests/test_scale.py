@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.defaults import AS_OF
 from orderlake.functions.text import folded
 from orderlake.functions.times import DAY, EPOCH, as_ranges, falls_in, utc_day
 from orderlake.jobs import JOBS
@@ -23,7 +22,7 @@ from orderlake.plans.maintenance import compact_log
 from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, ORDERS, TOPIC_MESSAGES
 from orderlake.session import cached
 from orderlake.sources.store import Store
-from tests.build import data_files, deleted, frame, message, version
+from tests.build import AS_OF, data_files, deleted, frame, message, version
 from tests.compare import assert_same, rows_of, tuples
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
