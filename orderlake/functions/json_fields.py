@@ -40,24 +40,42 @@ class Field:
     required: bool = True
 
 
-# A JSON number; an exponent of more than three digits fits no column here.
-_NUMERAL = r"\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,3})?\z"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# After a colon: a number that the parser would round to a double, for its exponent or its length.
+_INEXACT = r"\s*+-?(?:[\d.]++[eE]|[\d.]{38})"
+# The text up to the next such number outside of strings, and that number.
+_NEXT_INEXACT = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!{_INEXACT}))*+:\s*+)({_NUMBER})'
 # An ISO 8601 date and time: in full, and with the seconds and the offset optional.
 _FULL_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
+# The same in the basic format, which has no hyphens and colons.
+_BASIC_TIME = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)(Z|[+-](?:\d\d){1,2})?\z"
 # Epoch milliseconds at the ends of the years 1 to 9999, the range of a Spark timestamp.
 _FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 _ANY_TEXT = "try_cast(@ AS string)"
 _STRING_TEXT = f"IF(schema_of_variant(@) = 'STRING', {_ANY_TEXT}, NULL)"
-_NUMBER_TEXT = f"IF(left(schema_of_variant(@), 3) IN ('BIG', 'DEC', 'DOU'), {_ANY_TEXT}, NULL)"
-_IF_NUMERAL = f"IF(@ RLIKE r'{_NUMERAL}', @, NULL)"
-_CENTS = f"try_cast(@ AS {MONEY})"
-_POSITIVE_CENTS = f"IF(try_cast(@ AS double) > 0, {_CENTS}, NULL)"
-_WHOLE = """coalesce(
-    try_cast(@ AS bigint),
-    IF(try_cast(@ AS decimal(38,18)) % 1 = 0 AND try_cast(@ AS double) % 1 = 0,
-       try_cast(try_cast(@ AS decimal(38,18)) AS bigint), NULL))"""
+_KEPT_DIGITS = "try_cast(@ AS map<string,string>)[seal]"
+_IS_NUMBER = "left(schema_of_variant(@), 3) IN ('BIG', 'DEC', 'DOU')"
+_NUMBER_TEXT = f"IF({_IS_NUMBER}, {_ANY_TEXT}, {_KEPT_DIGITS})"
+_NUMBER_OR_TEXT = f"coalesce({_KEPT_DIGITS}, {_ANY_TEXT})"
+_IF_NUMERAL = rf"IF(@ RLIKE r'\A{_NUMBER}\z', @, NULL)"
+_IS_ZERO = "@ NOT RLIKE '^[-0.]*[1-9]'"
+# The size is judged as a double first, because a huge exponent makes a decimal cast very slow.
+_SIZE = "abs(try_cast(@ AS double))"
+_CENTS = f"try_cast(CASE WHEN {_SIZE} < 1e-3 THEN '0' WHEN {_SIZE} < 1e9 THEN @ END AS {MONEY})"
+_POSITIVE_CENTS = f"IF(@ RLIKE '^[0.]*[1-9]', {_CENTS}, NULL)"
+# The power of ten of a number's last digit that is not 0.
+_LAST_PLACE = r"""coalesce(try_cast(regexp_extract(@, '[eE](.+)') AS double), 0)
+    + length(regexp_extract(@, r'(\d+)'))
+    - length(regexp_extract(replace(@, '.'), r'(\d*[1-9])'))"""
+_WHOLE = f"""coalesce(try_cast(@ AS bigint), CASE
+    WHEN {_IS_ZERO} THEN 0
+    WHEN {_SIZE} < 1e19 AND {_LAST_PLACE} >= 0
+    THEN try_cast(try_cast(@ AS decimal(38,0)) AS bigint) END)"""
+_EXTENDED_TIME = rf"""IF(@ RLIKE r'{_FULL_TIME}', @, regexp_replace(
+    regexp_replace(replace(@, ',', '.'), r'\A(\d{{8}}T\d{{4}})(?![\d.])', r'$1\00'),
+    r'{_BASIC_TIME}', '$1-$2-$3T$4:$5:$6$7'))"""
 _EPOCH_MS = rf"""unix_millis(try_cast(CASE
     WHEN @ RLIKE r'{_FULL_TIME}' THEN @
     WHEN @ RLIKE r'{_ANY_TIME}' THEN
@@ -68,7 +86,7 @@ _TIMESTAMP = f"IF(@ >= {_FIRST_MS} AND @ <= {_LAST_MS}, timestamp_millis(@), NUL
 
 def whole_number(low: int, high: int, *, may_be_quoted: bool = False) -> Kind:
     """Whole numbers from ``low`` to ``high``; 2.0 is whole."""
-    number = (_ANY_TEXT, _IF_NUMERAL) if may_be_quoted else (_NUMBER_TEXT,)
+    number = (_NUMBER_OR_TEXT, _IF_NUMERAL) if may_be_quoted else (_NUMBER_TEXT,)
     in_range = f"IF(@ >= {low} AND @ <= {high}, @, NULL)"
     return Kind(f"a whole number from {low} to {high}", (*number, _WHOLE, in_range))
 
@@ -76,8 +94,8 @@ def whole_number(low: int, high: int, *, may_be_quoted: bool = False) -> Kind:
 TEXT = Kind("a string", (_STRING_TEXT,))
 IDENTIFIER = Kind("a non-empty string", (_STRING_TEXT, "IF(@ = '', NULL, @)"))
 AMOUNT = Kind(f"a number that fits {MONEY}", (_NUMBER_TEXT, _CENTS))
-PRICE = Kind(f"a number above 0 that fits {MONEY}", (_ANY_TEXT, _IF_NUMERAL, _POSITIVE_CENTS))
-ISO_TIME = Kind("an ISO 8601 date and time", (_STRING_TEXT, _EPOCH_MS, _TIMESTAMP))
+PRICE = Kind(f"a number above 0 that fits {MONEY}", (_NUMBER_OR_TEXT, _IF_NUMERAL, _POSITIVE_CENTS))
+ISO_TIME = Kind("an ISO 8601 date and time", (_STRING_TEXT, _EXTENDED_TIME, _EPOCH_MS, _TIMESTAMP))
 UNSIGNED_INT = whole_number(0, MAX_UNSIGNED_INT)
 VERSION = whole_number(0, MAX_BIGINT)
 
@@ -113,15 +131,22 @@ def decode(rows: DataFrame, text: str, fields: Sequence[Field] = ()) -> DataFram
 
     Also adds ``json``, a map of all fields to variants. That is null unless the text is exactly
     one JSON object.
+
+    The parser stops after the first value, so the text is put into an array and followed by a seal:
+    an object named by the text's own hash, which no text can forge to close that array early.
+    Numbers that the parser would round keep their digits, as strings under the same seal.
     """
-    # The parser stops after the first value; inside an array, whatever trails it is an error.
-    listed = f"try_cast(try_parse_json('[' || {text} || ',null]') AS array<map<string,variant>>)"
-    rows = rows.withColumn("json", F.expr(listed))
-    rows = rows.withColumn("json", F.expr("IF(size(json) = 2, get(json, 0), NULL)"))
+    sealed = f"""regexp_replace({text}, r'{_NEXT_INEXACT}', '$1{{"' || seal || '":"$2"}}')"""
+    exact = f"IF({text} RLIKE r':{_INEXACT}', {sealed}, {text})"
+    parsed = f"""try_parse_json('[' || {exact} || ',{{"' || seal || '":0}}]')"""
+    is_whole = "size(json) = 2 AND get(json, 1)[seal] IS NOT NULL"
+    rows = rows.withColumn("seal", F.md5(text))
+    rows = rows.withColumn("json", F.expr(f"try_cast({parsed} AS array<map<string,variant>>)"))
+    rows = rows.withColumn("json", F.expr(f"IF({is_whole}, get(json, 0), NULL)"))
     rows = rows.selectExpr("*", *(f"json['{field.name}'] AS {field.name}" for field in fields))
     for steps in _side_by_side(fields):
         rows = rows.withColumns({n: F.expr(step.replace("@", n)) for n, step in steps.items()})
-    return rows
+    return rows.drop("seal")
 
 
 def first_problem(fields: Sequence[Field]) -> Column:

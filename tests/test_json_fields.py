@@ -4,6 +4,7 @@ All texts here are made up, and most are broken on purpose.
 """
 
 import json
+import random
 import re
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
@@ -22,7 +23,10 @@ from tests.compare import rows_of, tuples
 
 NUMBERS = """0 -0 -0.0 1 -1 2 2.0 2.5 0.004 0.005 12.345 -12.345 1e2 1E+2 1020000e-1 25e-1 1e-30
     1e30 1e400 99999999.994 99999999.995 -99999999.995 2147483647 2147483648 4294967295 4294967296
-    9007199254740993 9223372036854775807 9223372036854775807.0 9223372036854775808""".split()
+    9007199254740993 9223372036854775807 9223372036854775807.0 9223372036854775808
+    2.0000000000000000001 2.0000000000000000001e0 9007199254740993e0 0e5000 1e-5000 10e-1 100e-3
+    1e-999999999999 1e999999999 0.00499999999999999999999e0 -2e0""".split()
+NUMBERS += ["2." + "0" * 50, "2." + "0" * 50 + "1"]
 QUOTED = ["", " ", "x", "12,000", " 1", "1 ", "1\n", "+1", "01", ".5", "0x1", "NaN", "null", "주문"]
 OTHERS = ["null", "true", "false", "[]", "[1]", "[null]", "[{}]", "{}", '{"a": 1}']
 VALUES = [*NUMBERS, *map(json.dumps, NUMBERS + QUOTED), *OTHERS]
@@ -81,6 +85,10 @@ def damaged(fields: dict) -> Iterator[str | None]:
     good = json.dumps(fields)
     yield from (good[:length] for length in range(len(good) + 1))
     yield from (good + tail for tail in ("x", "}", "]", ",", ",null", good, f",{good}", " \n\t"))
+    yield from (good + tail for tail in (",null] junk", ",0]", ",{}]", "]]", ',{"seal":0}]'))
+    yield from (
+        good[:-1] + f', "x": {odd}}}' for odd in ("01e5", "1.e5", "1e", r'"\": 1e5"', "1e5")
+    )
     yield from (f"[{good}]", json.dumps(good), f"\r\n {good}", good.replace('"', "'"), None)
     yield from (good[:-1] + extra for extra in (",}", ', "x": NaN}', ', "x": null}', *OTHERS))
     yield f"{good[:-1]}, {good[1:]}"
@@ -115,6 +123,10 @@ def test_times_apply_their_offset_and_are_floored_to_milliseconds(spark):
         "2025-06-01T00:00:00-0730": at("2025-06-01 07:30:00"),
         "2025-06-01T00:00+02": at("2025-05-31 22:00:00"),
         "2025-06-01T00:00:00": at("2025-06-01 00:00:00"),
+        "20250618T120000Z": at("2025-06-18 12:00:00"),
+        "20250618T1230": at("2025-06-18 12:30:00"),
+        "20250618T120001,25+0930": at("2025-06-18 02:30:01.250"),
+        "2025-06-18T12:00:00,5Z": at("2025-06-18 12:00:00.500"),
         "1969-12-31T23:59:59.9995Z": at("1969-12-31 23:59:59.999"),
         "9999-12-31T23:59:59Z": datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC),
     }
@@ -203,3 +215,17 @@ def test_parsing_the_outbox_equals_parsing_its_messages(spark):
     outbox = frame(spark, OUTBOX, rows)
     direct, relayed = parse_outbox(outbox), parse_events(to_messages(outbox))
     assert tuples(direct.drop("reason")) == tuples(relayed.drop("reason"))
+
+
+def test_random_endings_are_judged_like_python_does_and_always_relayed_as_objects(spark):
+    chance = random.Random(4)
+    bits = [*'{}[],:" ', "null", "0", "2e3", '"k":', ",null]", ',"b":1}', "}", " junk", r"\""]
+    starts = ['{"a":1}', '{"a":1', '{"a":"', '{"a":[', f'{{"a":"{"x: 1e5 " * 9000}","b":1e5']
+    endings = ("".join(chance.choices(bits, k=chance.randrange(5))) for _ in range(2000))
+    payloads = [chance.choices(starts, [20, 20, 20, 20, 1])[0] + ending for ending in endings]
+    outbox = frame(spark, OUTBOX, [outbox_row(n, payload) for n, payload in enumerate(payloads)])
+    is_object = js.decode(outbox, "payload").selectExpr("id", "json IS NOT NULL")
+    assert tuples(is_object) == [(n, parsed(text) is not None) for n, text in enumerate(payloads)]
+    for n, value in tuples(to_messages(outbox), "message_id", "value"):
+        fields = json.loads(payloads[n]) if parsed(payloads[n]) else {}
+        assert json.loads(value) == {"eventType": "OrderCreated"} | fields
