@@ -14,8 +14,7 @@ from orderlake.operators.events import EVENT_TOPIC, parse_outbox
 from orderlake.operators.joins import stack
 from orderlake.operators.log_health import census_counts
 from orderlake.operators.records import as_log_rows
-from orderlake.operators.rollups import BY_STATUS, daily_sales
-from orderlake.operators.versions import active_orders
+from orderlake.operators.rollups import BY_STATUS, DAILY
 from orderlake.plans import warehouse
 from orderlake.plans.shop import enriching, read_outbox, read_shop
 from orderlake.schemas import DAILY_SALES, DEAD_LETTERS, ORDER_LOG, ORDERS, OUTBOX
@@ -42,13 +41,12 @@ def outbox_to_daily_sales(
     """Compute daily sales, deleted orders left out, from the whole event history in one run.
 
     Every outbox row, sent or not, is parsed and enriched into a new order log. Events that fail go
-    to the dead letters. Returns the daily rollup as it was stored.
+    to the dead letters. Other rollups that the target keeps are rebuilt too. Returns the daily one.
     """
     as_of = or_now(as_of)
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
-    shop, daily = read_shop(inputs), outputs.table(DAILY_SALES)
-    log = outputs.table(ORDER_LOG).sized_for(inputs.read(OUTBOX))
+    shop, log = read_shop(inputs), outputs.table(ORDER_LOG).sized_for(inputs.read(OUTBOX))
     with outputs.changing("outbox_to_daily_sales"):
         with enriching(_order_events(read_outbox(inputs)), shop) as (records, refused):
             together(
@@ -56,8 +54,8 @@ def outbox_to_daily_sales(
                 partial(log.replace, as_log_rows(records, as_of)),
                 partial(outputs.table(DEAD_LETTERS).append, refused, "event-history"),
             )
-        daily.replace(daily_sales(active_orders(log.read())))
-    return daily.read()
+        warehouse.rebuild_kept(outputs, DAILY)
+    return outputs.read(DAILY_SALES)
 
 
 def replay_backfill(

@@ -79,8 +79,9 @@ def redrive_deletes(
     keeps any. Only then are their dead letters taken out. Returns the outcome of each retry.
     """
     as_of = or_now(as_of)
-    shop, store = read_shop(open_source(spark, source)), open_target(spark, target)
-    letters, log = store.table(DEAD_LETTERS), store.table(ORDER_LOG)
+    inputs, store = open_source(spark, source), open_target(spark, target)
+    shop, letters, log = read_shop(inputs), store.table(DEAD_LETTERS), store.table(ORDER_LOG)
+    warehouse.back_rollups(inputs, store)
     finish_rewrite(letters)
     retried = events.parse_events(as_messages(letters.read().where(F.col("stage") == ENRICH)))
     with enriching(retried, shop) as (found, _):

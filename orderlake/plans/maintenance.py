@@ -2,9 +2,10 @@
 
 The jobs that take a target may be given their source as the target. The log is then rewritten in
 place by way of a complete copy, so that a stop at any point loses no row. No stream may be loading
-into it meanwhile.
+into it meanwhile; ``stream_log_upkeep`` is the stream that does its own upkeep.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -12,16 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.defaults import GRACE_DAYS
-from orderlake.functions.times import falls_in, or_now
+from orderlake.functions.times import DayRange, falls_in, or_now
 from orderlake.operators import retention
+from orderlake.operators.rollups import ROLLUPS
 from orderlake.operators.versions import latest_versions
-from orderlake.plans.warehouse import COMPACTED_LOAD
+from orderlake.plans.warehouse import COMPACTED_LOAD, rebuild_kept
 from orderlake.schemas import FACT_COLUMNS, ORDER_LOG
 from orderlake.session import cached, together
 from orderlake.sources.catalog import drop_partitions_below, scratch_database
 from orderlake.sources.periods import Grain
 from orderlake.sources.rewrites import Change, derive, finish_rewrite, rewrite
-from orderlake.sources.store import Folders, open_source, open_target
+from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.sources.table import Table
 
 
@@ -31,18 +33,36 @@ def compact_log(spark: SparkSession, source: Folders, target: str | None = None)
     Tombstones stay, so that a create that arrives late cannot revive its order. In place, only the
     periods that got new rows since their last compaction are rewritten, one after the other.
     """
-    origin = open_source(spark, source).table(ORDER_LOG)
-    log = open_target(spark, target).table(ORDER_LOG)
+    origin, outputs = open_source(spark, source).table(ORDER_LOG), open_target(spark, target)
+    log = outputs.table(ORDER_LOG)
     finish_rewrite(log)
     if log.is_same_as(origin) and log.has_load():
-        for number, period in log.periods().items():
-            if period.loads() - {COMPACTED_LOAD}:
-                rewrite(log, latest_versions, COMPACTED_LOAD, number)
+        compact_in_place(log)
     else:
         derive(log, origin, latest_versions, COMPACTED_LOAD)
+        _follow_new_log(outputs, origin)
     return log.read().select(*FACT_COLUMNS)
 
 
+def compact_in_place(log: Table) -> None:
+    """Compact the periods that got new rows since their last compaction."""
+    for number, period in log.periods().items():
+        if period.loads() - {COMPACTED_LOAD}:
+            rewrite(log, latest_versions, COMPACTED_LOAD, number)
+
+
+def clear_months(store: Store, months: Sequence[DayRange]) -> None:
+    """Take whole months out of a store's rollups and then its log; no other file is touched."""
+    for spec in (*(rollup.table for rollup in ROLLUPS), ORDER_LOG):
+        store.table(spec).clear_periods(months)
+
+
+def _follow_new_log(target: Store, origin: Table) -> None:
+    """A log that came from elsewhere may have other active orders than the one it has replaced."""
+    if not target.table(ORDER_LOG).is_same_as(origin):
+        rebuild_kept(target)
+
+
 def expire_deleted(
     spark: SparkSession,
     source: Folders,
@@ -53,11 +73,12 @@ def expire_deleted(
 ) -> DataFrame:
     """Remove all rows of the orders deleted at least ``grace_days`` ago; return the rest."""
     as_of = or_now(as_of)
-    log = open_target(spark, target).table(ORDER_LOG)
-    origin = open_source(spark, source).table(ORDER_LOG)
+    origin, outputs = open_source(spark, source).table(ORDER_LOG), open_target(spark, target)
+    log = outputs.table(ORDER_LOG)
     finish_rewrite(log)
     expire = partial(retention.expire_deleted, as_of=as_of, grace_days=grace_days)
     derive(log.sized_for(origin.read()), origin, expire)
+    _follow_new_log(outputs, origin)
     return log.read().select(*FACT_COLUMNS)
 
 
@@ -90,21 +111,27 @@ def log_maintenance(
 
     if log.is_same_as(origin):
         report = write_report(judged(log.read()))
-        _rewrite_changed_months(log, report, lambda rows: retention.kept_rows(judged(rows)))
+        _rewrite_changed_months(outputs, report, lambda rows: retention.kept_rows(judged(rows)))
         return report
     with cached(judged(origin.read())) as keys:
         write_log = partial(log.replace, retention.kept_rows(keys), COMPACTED_LOAD)
-        return together(spark, partial(write_report, keys), write_log)[0]
-
-
-def _rewrite_changed_months(log: Table, report: DataFrame, upkeep: Change) -> None:
-    """Rewrite the months that lose rows; the whole log if one of them has to go altogether."""
-    changed = report.where("kept_rows < rows_before").collect()
-    if log.has_load() and all(month.kept_rows for month in changed):
-        days = [Grain.MONTH.period_of(retention.first_day(month.order_month)) for month in changed]
-        for number in log.periods(days):
+        report, _ = together(spark, partial(write_report, keys), write_log)
+    rebuild_kept(outputs)
+    return report
+
+
+def _rewrite_changed_months(store: Store, report: DataFrame, upkeep: Change) -> None:
+    """Clear the months that lose all their rows, and rewrite those that lose some."""
+    log, emptied, thinned = store.table(ORDER_LOG), [], []
+    in_periods = log.has_load()
+    for month in report.where("kept_rows < rows_before").collect():
+        days = Grain.MONTH.period_of(retention.first_day(month.order_month))
+        (thinned if month.kept_rows else emptied).append(days)
+    clear_months(store, emptied)
+    if in_periods:
+        for number in log.periods(thinned):
             rewrite(log, upkeep, COMPACTED_LOAD, number)
-    elif changed:
+    elif emptied or thinned:
         rewrite(log, upkeep, COMPACTED_LOAD)
 
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.times import as_ranges, falls_in, in_utc, or_now
+from orderlake.functions.times import as_ranges, falls_in, or_now
 from orderlake.operators import products, records, rollups, versions
 from orderlake.operators.joins import stack
 from orderlake.operators.reconcile import rollup_faults, rollup_totals
@@ -19,9 +19,11 @@ from orderlake.schemas import (
     ORDER_ITEMS,
     ORDER_LOG,
     PRODUCTS,
+    RECORD_RECEIPTS,
 )
 from orderlake.session import together
 from orderlake.sources.store import Folders, Store, open_source, open_target
+from orderlake.sources.table import load_name
 
 
 class RollupMismatchError(RuntimeError):
@@ -75,6 +77,7 @@ def rebuild_rollups(spark: SparkSession, source: Folders, target: str | None = N
     Returns each rollup's rows and totals as read back, beside those of the active orders.
     """
     inputs, outputs = open_source(spark, source, "rebuild_rollups"), open_target(spark, target)
+    warehouse.require_own_log(inputs, outputs)
     with (
         warehouse.rollup_input(warehouse.read_active(inputs)) as active,
         outputs.changing("rebuild_rollups"),
@@ -95,6 +98,7 @@ def repair_rollups(spark: SparkSession, source: Folders, target: str) -> DataFra
     rollup and repaired day, how many rows were wrong and how many were missing.
     """
     inputs, outputs = open_source(spark, source), open_target(spark, target)
+    warehouse.require_own_log(inputs, outputs)
     stored = warehouse.stored_rollups(outputs)
 
     def repair(rollup: rollups.Rollup, faults: DataFrame, active: DataFrame) -> None:
@@ -112,10 +116,17 @@ def repair_rollups(spark: SparkSession, source: Folders, target: str) -> DataFra
 
 
 def _append_records(source: Store, target: Store, as_of: datetime) -> DataFrame:
-    """Load the record topic into the target's log, as one load named after its time."""
+    """Load those messages of the record topic that no earlier run has loaded or refused.
+
+    Their receipts are written last, so a stopped run is repeated under the same load id.
+    """
+    receipts = target.table(RECORD_RECEIPTS)
+    load_id = load_name("records", len(receipts.loads()))
     messages = read_topic(source, records.RECORD_TOPIC)
-    load_id = f"records-{in_utc(as_of):%Y%m%dT%H%M%S}"
-    return warehouse.load_records(target, records.parse_records(messages), load_id, as_of)
+    new = messages.join(receipts.read_without(load_id), "message_id", "left_anti")
+    appended = warehouse.load_records(target, records.parse_records(new), load_id, as_of)
+    receipts.append(new, load_id)
+    return appended
 
 
 def refresh_touched_days(
@@ -151,6 +162,7 @@ def discounted_daily_sales(
     """
     as_of = or_now(as_of)
     inputs, outputs = open_source(spark, source), open_target(spark, target)
+    warehouse.back_rollups(inputs, outputs)
     _append_records(inputs, outputs, as_of)
     old, new = inputs.table(ORDER_LOG), outputs.table(ORDER_LOG)
     log = new.read() if new.is_same_as(old) else old.read().unionByName(new.read())

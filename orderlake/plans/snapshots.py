@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import stack
+from orderlake.plans.warehouse import rebuild_kept
 from orderlake.schemas import FACT_COLUMNS, OPERATIONAL_TABLES, ORDER_LOG, TableSpec
 from orderlake.session import cut_lineage, together
 from orderlake.sources.jdbc import read_jdbc
@@ -84,16 +85,22 @@ def backup_log(spark: SparkSession, source: Folders, target: str) -> None:
 
 
 def restore_log(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
-    """Replace the target's log by the source's latest complete backup, and return it as stored."""
-    backups = open_source(spark, source).root / BACKUP_FOLDER
+    """Replace the target's log by the source's latest complete backup, and return it as stored.
+
+    The rollups that the target keeps are rebuilt from it.
+    """
+    backups = open_source(spark, source, "restore_log").root / BACKUP_FOLDER
     complete = [backup for backup in backups.glob(_BACKUP_NAMES) if backup.has("_SUCCESS")]
     if not complete:
         raise FileNotFoundError(f"there is no complete backup in {backups}")
     # Parsed in full first, so that a damaged backup fails before the log is touched.
     rows = cut_lineage(read_json_lines(complete[-1], ORDER_LOG.ddl))
-    log = open_target(spark, target).table(ORDER_LOG)
+    outputs = open_target(spark, target)
+    log = outputs.table(ORDER_LOG)
     finish_rewrite(log)
-    log.sized_for(rows).replace(rows)
+    with outputs.changing("restore_log"):
+        log.sized_for(rows).replace(rows)
+        rebuild_kept(outputs)
     return log.read().select(*FACT_COLUMNS)
 
 

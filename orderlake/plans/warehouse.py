@@ -24,7 +24,7 @@ COMPACTED_LOAD = "compacted"
 def read_active(store: Store, during: Days = None) -> DataFrame:
     """The active orders of a store's log. Those of compacted periods need no shuffle."""
     log = store.table(ORDER_LOG)
-    if not log.has_load(COMPACTED_LOAD):
+    if not any(period.has_load(COMPACTED_LOAD) for period in log.periods(during).values()):
         return active_orders(log.read(during))
     compacted, others = log.read_apart(COMPACTED_LOAD, during)
     return compacted.where("is_deleted = 0").unionByName(active_orders(others))
@@ -54,13 +54,18 @@ def read_rollup(
     return rollup.build(active) if as_stored else rollup.build(active, policy)
 
 
-def write_rollups(store: Store, active: DataFrame) -> None:
-    """Replace all four rollups by those of the given, cached, active orders."""
+def kept_rollups(store: Store) -> list[Rollup]:
+    """The rollups that a store has. Whatever changes its active orders must update them all."""
+    return [rollup for rollup in ROLLUPS if store.table(rollup.table).exists()]
+
+
+def write_rollups(store: Store, active: DataFrame, rollups: Sequence[Rollup] = ROLLUPS) -> None:
+    """Replace the rollups by those of the given, cached, active orders."""
 
     def replace(rollup: Rollup) -> None:
         store.table(rollup.table).replace(rollup.build(active))
 
-    together(store.spark, *(partial(replace, rollup) for rollup in ROLLUPS))
+    together(store.spark, *(partial(replace, rollup) for rollup in rollups))
 
 
 def rebuild(store: Store, active: DataFrame) -> None:
@@ -69,6 +74,16 @@ def rebuild(store: Store, active: DataFrame) -> None:
         write_rollups(store, orders)
 
 
+def rebuild_kept(store: Store, *further: Rollup) -> None:
+    """After its log has been replaced, rebuild the rollups that a store keeps, and further ones."""
+    rollups = list(dict.fromkeys([*kept_rollups(store), *further]))
+    if len(rollups) == 1:
+        write_rollups(store, read_active(store), rollups)
+    elif rollups:
+        with rollup_input(read_active(store)) as active:
+            write_rollups(store, active, rollups)
+
+
 def refresh(store: Store, days: Sequence[date], rollups: Sequence[Rollup] = ROLLUPS) -> None:
     """Recompute some days of the rollups from the stored log.
 
@@ -93,7 +108,7 @@ def refresh(store: Store, days: Sequence[date], rollups: Sequence[Rollup] = ROLL
 
 def keep_current(store: Store, appended: DataFrame) -> None:
     """After an append to its log, refresh those rollups that a store keeps, if it keeps any."""
-    if kept := [rollup for rollup in ROLLUPS if store.table(rollup.table).exists()]:
+    if kept := kept_rollups(store):
         refresh(store, store.table(ORDER_LOG).days_of(appended), kept)
 
 
@@ -131,6 +146,32 @@ def import_log(source: Store, target: Store) -> None:
         target.once("import-log", copy)
 
 
+def back_rollups(source: Store, target: Store) -> None:
+    """Before a first append, give rollups that were built from the source the log behind them.
+
+    Days are refreshed from the target's own log, which would otherwise lack their history.
+    """
+    history, log = source.table(ORDER_LOG), target.table(ORDER_LOG)
+    if not kept_rollups(target) or log.loads() - {HISTORY_LOAD}:
+        return
+    if not (history.exists() or log.exists()):
+        raise ValueError(f"{target.root} has rollups, but neither it nor the source has their log")
+
+    def adopt() -> None:
+        import_log(source, target)
+        rebuild_kept(target)
+
+    if not log.is_same_as(history):
+        target.once("back-rollups", adopt)
+
+
+def require_own_log(source: Store, target: Store) -> None:
+    """Refuse to put the rollups of one log beside another log."""
+    log = target.table(ORDER_LOG)
+    if log.exists() and not log.is_same_as(source.table(ORDER_LOG)):
+        raise ValueError(f"{target.root} has a log of its own, which must be its rollups' source")
+
+
 def start_from(source: Store, target: Store) -> None:
     """The first time, give the target the source's log, if it has one, and the rollups of it."""
     history, log = source.table(ORDER_LOG), target.table(ORDER_LOG)

@@ -20,6 +20,8 @@ class TableSpec:
         folder_column: the table is stored by value of this column.
         sort_by: the order of the rows inside each file.
         appendable: rows arrive in loads, each of which has a folder of its own.
+        followed: readers take the table's files as they appear. Rows that are rewritten in place
+            therefore note in a further column, ``stored_at``, when they were first written.
     """
 
     name: str
@@ -30,6 +32,7 @@ class TableSpec:
     folder_column: str | None = None
     sort_by: tuple[str, ...] = ()
     appendable: bool = False
+    followed: bool = False
 
     @property
     def ddl(self) -> str:
@@ -237,6 +240,7 @@ ORDER_LOG = TableSpec(
     time_column="order_date",
     sort_by=ORDER_KEY,
     appendable=True,
+    followed=True,
 )
 
 # Rollups
@@ -360,3 +364,6 @@ SEND_RECEIPTS = TableSpec(
     time_column="queued_at",
     appendable=True,
 )
+
+# The messages of the record topic that batch jobs have loaded or refused.
+RECORD_RECEIPTS = TableSpec("record_receipts", {"message_id": "bigint"}, appendable=True)

@@ -6,10 +6,11 @@ after that, reads of the table fail until the next rewrite has put the copy in i
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderlake.sources.files import Location
-from orderlake.sources.table import BASE_LOAD, Table
+from orderlake.sources.table import BASE_LOAD, LOAD_COLUMN, Table
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -29,10 +30,31 @@ def rewrite(
 ) -> None:
     """Replace the rows of a table, or of one of its periods, by ``change`` of them."""
     finish_rewrite(table)
-    part = table if period is None else table.periods()[period]
-    name = _WHOLE if period is None else part.location.name
+    part = (table if period is None else table.periods()[period]).traced()
+    _replace(table, part, change(part.read()), load_id)
+
+
+def fold_loads(table: Table, stream: str, running: str, most: int) -> None:
+    """Merge a stream's loads into one, in each period that has more than ``most`` of them.
+
+    No row changes. The load of the ``running`` batch and those of other jobs keep their ids, so
+    that a retry can still replace them.
+    """
+    finish_rewrite(table)
+    load = F.col(LOAD_COLUMN)
+    is_settled = load.startswith(f"{stream}-") & ~load.startswith(running)
+    folded = F.when(is_settled, f"{stream}-folded").otherwise(load)
+    traced = table.traced()
+    for part in traced.periods().values() if table.spec.time_column else [traced]:
+        if len(part.loads(f"{stream}-")) > most:
+            rows = part.read_with_loads()
+            _replace(table, part, rows if table.spec.sort_by else rows.hint("rebalance"), folded)
+
+
+def _replace(table: Table, part: Table, rows: DataFrame, load_id: str | Column) -> None:
+    name = _WHOLE if part.location is table.location else part.location.name
     with table.copies.scratch(f"{name}.") as copy:
-        part.write_copy(change(part.read()), load_id, copy)
+        part.write_copy(rows, load_id, copy)
         # The mark goes before the copy does, so a half-removed copy never passes for complete.
         with copy.scratch("_COMPLETE"):
             _take_over(table, copy)
@@ -47,5 +69,5 @@ def finish_rewrite(table: Table) -> None:
 def _take_over(table: Table, copy: Location) -> None:
     name = copy.name.partition(".")[0]
     part = table if name == _WHOLE else table.period(name)
-    part.replace_by_copy(copy)
+    part.traced().replace_by_copy(copy)
     (copy / "_TAKEN_OVER").touch()

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from math import ceil
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from orderlake.sources.periods import Grain
 
 LOAD_COLUMN = "load_id"
 BASE_LOAD = "base"
+STORED_AT = "stored_at"
 
 # The fewest rows worth a task of their own, and the most in one task, in a write of known size.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
@@ -78,6 +80,13 @@ class Table:
         folders = self.location.glob(self._load_folders(f"{prefix}*"))
         return {folder.name.partition("=")[2] for folder in folders}
 
+    def traced(self) -> "Table":
+        """The table with the time at which each row was first stored, if it is a followed one."""
+        if not self.spec.followed:
+            return self
+        spec = replace(self.spec, columns=self.spec.columns | {STORED_AT: "timestamp"})
+        return Table(spec, self.location, self.write_tasks)
+
     def has_load(self, pattern: str = "*") -> bool:
         """Whether the id of any load matches a glob pattern."""
         return self.location.has(self._load_folders(pattern))
@@ -109,6 +118,10 @@ class Table:
         """The rows of the loads whose id is, or begins with, ``prefix``."""
         return self._scan(self.location.glob(self._load_folders(f"{prefix}*")))
 
+    def read_with_loads(self) -> DataFrame:
+        """All rows, each with its ``load_id``."""
+        return self._scan([self.location], further=[LOAD_COLUMN])
+
     def read_without(self, load_id: str, on_days_of: DataFrame | None = None) -> DataFrame:
         """The rows of all other loads, which is how a retry sees what its first attempt saw.
 
@@ -117,7 +130,8 @@ class Table:
         if not self.has_load():
             return self._no_rows()
         during = None if on_days_of is None else as_ranges(self.days_of(on_days_of))
-        return self._scan(self._folders(during), during, skip_load=load_id)
+        rows = self._scan(self._folders(during), during, further=[LOAD_COLUMN])
+        return rows.where(F.col(LOAD_COLUMN) != load_id).drop(LOAD_COLUMN)
 
     def read_apart(self, load_id: str, during: Days = None) -> tuple[DataFrame, DataFrame]:
         """The rows of the periods that hold no other load than this, and the rows of the rest."""
@@ -135,12 +149,19 @@ class Table:
         self._refuse_if_interrupted()
         return self.spark.read.option("mergeSchema", True).parquet(self.location.path)
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its present and future files, oldest first."""
+    def read_stream(
+        self, files_per_batch: int | None = None, further: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table as a stream of its present and future files, oldest first.
+
+        ``further`` are SQL expressions on its folders and on ``_metadata``.
+        """
         # A stream's columns cannot change, so those of folders are declared before they appear.
         folders = {name: "string" for name in self._folder_columns(self.grain())}
         in_files = {name: kind for name, kind in self.spec.columns.items() if name not in folders}
         reader = self.spark.readStream.schema(as_ddl(in_files | folders))
+        # The rows of a file that has been rewritten meanwhile arrive with the new files.
+        reader = reader.option("ignoreMissingFiles", self.spec.followed)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = self.location.path
@@ -148,7 +169,7 @@ class Table:
             # The file source takes folders and patterns; this pattern matches the one file.
             folder, _, name = self.location.qualified().rpartition("/")
             path = f"{folder}/{{{name}}}"
-        return reader.parquet(path).selectExpr(*self.spec.columns)
+        return reader.parquet(path).selectExpr(*self.spec.columns, *further)
 
     def spread(self, rows: DataFrame, key: str) -> DataFrame:
         """Rows read from the table, on all cores even if it is a single file.
@@ -165,22 +186,26 @@ class Table:
         return [period.location for period in self.periods(during).values()]
 
     def _scan(
-        self, folders: Sequence[Location], during: Days = None, skip_load: str | None = None
+        self, folders: Sequence[Location], during: Days = None, further: Sequence[str] = ()
     ) -> DataFrame:
+        """The declared columns of some folders, and ``further`` ones that name folders."""
+        columns = self.spec.columns | dict.fromkeys(further, "string")
         if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.spec.ddl)
+            return self._no_rows(columns)
+        reader = self.spark.read.schema(as_ddl(columns))
         if folders[0] is not self.location:
             reader = reader.option("basePath", self.location.path)
         rows = reader.parquet(*(folder.path for folder in folders))
+        if STORED_AT in columns:
+            first_stored = F.coalesce(STORED_AT, "_metadata.file_modification_time")
+            rows = rows.withColumn(STORED_AT, first_stored)
         if during is not None:
             rows = rows.where(self._falls_in(during))
-        if skip_load:
-            rows = rows.where(F.col(LOAD_COLUMN) != skip_load)
-        return rows.selectExpr(*self.spec.columns)
+        return rows.selectExpr(*columns)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
+    def _no_rows(self, columns: dict[str, str] | None = None) -> DataFrame:
+        kinds = columns or self.spec.columns
+        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in kinds.items()]
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def _refuse_if_interrupted(self) -> None:
@@ -203,15 +228,15 @@ class Table:
         """Make ``rows`` the whole table. They must not be read from it: see ``rewrites``."""
         self._overwrite(self.writer(rows, load_id), "static")
 
-    def write_copy(self, rows: DataFrame, load_id: str, location: Location) -> None:
+    def write_copy(self, rows: DataFrame, load_id: str | Column, location: Location) -> None:
         """Write elsewhere what ``replace`` would write here."""
         Table(self.spec, location)._overwrite(self.writer(rows, load_id), "static")
 
     def replace_by_copy(self, location: Location) -> None:
         """Make such a copy the whole table. It is in order already, so nothing is shuffled."""
         copy = Table(self.spec, location)
-        load_id = min(copy.loads(), default=BASE_LOAD)
-        self._overwrite(self._into_folders(copy.read(), load_id, copy.grain()), "static")
+        writer = self._into_folders(copy.read_with_loads(), F.col(LOAD_COLUMN), copy.grain())
+        self._overwrite(writer, "static")
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add a load and return it as stored. Writing it again replaces it, so nothing doubles."""
@@ -234,16 +259,33 @@ class Table:
         other_days = self._scan(touched).where(~self._falls_in(days))
         self._replace_folders(touched, self.writer(rows.unionByName(other_days)))
 
+    def clear_periods(self, during: Sequence[DayRange]) -> None:
+        """Overwrite the periods that have one of these days with no rows, and touch no others."""
+        if not (numbers := list(self.periods(during))):
+            return
+        grain, view = self.grain(), f"orderlake_{uuid4().hex}"
+        columns = self.spec.columns | dict.fromkeys(self._folder_columns(grain), "string")
+        period = self._period_column(grain)
+        # A session of its own keeps the view and the overwrite mode away from the caller's.
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        for number in numbers:
+            rows = session.read.schema(as_ddl(columns)).parquet(self.location.path)
+            rows.createOrReplaceTempView(view)
+            nothing = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
+            session.sql(f"INSERT OVERWRITE {view} PARTITION ({period} = '{number}') {nothing}")
+
     def writer(
-        self, rows: DataFrame, load_id: str = BASE_LOAD, grain: Grain | None = None
+        self, rows: DataFrame, load_id: str | Column = BASE_LOAD, grain: Grain | None = None
     ) -> DataFrameWriter:
-        """A writer of ``rows`` in the table's layout.
+        """A writer of ``rows`` in the table's layout, as one load or by a column of load ids.
 
         A sorted table is cut into ranges of equally many rows, so a busy day or user is spread
         over many tasks and each file covers a short stretch of time that reads can skip.
         """
         spec = self.spec
-        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in spec.columns.items()))
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+        rows = rows.selectExpr(*typed, *([LOAD_COLUMN] if isinstance(load_id, Column) else []))
         if spec.sort_by:
             # The input partition breaks ties, so that the copies of one key are spread out too.
             order = (*spec.sort_by, F.spark_partition_id())
@@ -251,7 +293,9 @@ class Table:
             rows = rows.repartitionByRange(*tasks, *order)
         return self._into_folders(rows, load_id, grain or self.grain())
 
-    def _into_folders(self, rows: DataFrame, load_id: str, grain: Grain) -> DataFrameWriter:
+    def _into_folders(
+        self, rows: DataFrame, load_id: str | Column, grain: Grain
+    ) -> DataFrameWriter:
         spec = self.spec
         if spec.time_column:
             rows = rows.withColumn(self._period_column(grain), grain.number_column(self._day()))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import records
 from orderlake.operators.events import EVENT_TOPIC, parse_events
 from orderlake.plans.shop import enriching, read_shop
-from orderlake.plans.warehouse import load_records
+from orderlake.plans.warehouse import back_rollups, load_records
 from orderlake.schemas import DEAD_LETTERS, FACT_COLUMNS, ORDER_LOG, TOPIC_MESSAGES, as_ddl
 from orderlake.session import together
 from orderlake.sources.store import Folders, open_source, open_target
@@ -66,6 +66,7 @@ def stream_record_load(
     Returns the rows that this stream has loaded.
     """
     inputs, outputs = open_source(spark, source), open_target(spark, target)
+    back_rollups(inputs, outputs)
 
     def load(parsed: DataFrame, load_id: str) -> None:
         load_records(outputs, parsed, load_id, pace.now(as_of))

@@ -135,3 +135,11 @@ def test_no_month_is_dropped_or_hidden_unless_a_caller_says_so(spark, store):
     assert tuples(maintenance.drop_months(spark, store), "order_month") == [(202412,), (202506,)]
     for report in (reports.daily_sales_report, reports.hourly_sales_report, reports.status_report):
         assert tuples(report(spark, store), "position", "order_count") == [(1, 1), (2, 1)]
+
+
+def test_dropping_a_month_in_place_leaves_the_other_months_files(spark, store):
+    maintenance.compact_log(spark, store, store)
+    others = {path for path in data_files(store) if "=202412" not in str(path)}
+    upkeep(spark, store, store, grace_days=30)
+    assert data_files(f"{store}/order_log.parquet") == others
+    assert months(store) == ["202503", "202506"]
