@@ -13,6 +13,9 @@ from orderlake.operators.ranking import top, with_position
 ORDER_CREATED = "OrderCreated"
 ORDER_DELETED = "OrderDeleted"
 
+# A pending row that has failed more often than this counts as stuck.
+MOST_RETRIES = 3
+
 EVENT_TYPE = js.Field("eventType", js.TEXT)
 
 # Times in payloads are ISO 8601 text in UTC, with milliseconds.
@@ -75,6 +78,12 @@ def to_messages(outbox: DataFrame) -> DataFrame:
     return decoded_messages(outbox).select("message_id", "topic", "key", "value")
 
 
+def attempted(outbox: DataFrame, succeeds: Column, *kept: str) -> DataFrame:
+    """The message of each row, with the row's ``id`` and whether it can be ``sent``."""
+    sent = F.coalesce(succeeds, F.lit(False)).alias("sent")
+    return decoded_messages(outbox).select("id", "message_id", "topic", "key", "value", sent, *kept)
+
+
 def reset_order_events(outbox: DataFrame) -> DataFrame:
     """Make every create and delete event pending again."""
     replayed = F.col("event_type").isin(ORDER_CREATED, ORDER_DELETED)
@@ -123,6 +132,21 @@ def stuck_events(outbox: DataFrame, retries_above: int, limit: int) -> DataFrame
     return top(stuck, limit, [F.desc("retry_count"), "id"])
 
 
+def delivery_states(outbox: DataFrame, attempts: DataFrame, messages: DataFrame) -> DataFrame:
+    """Each row's flags, how often it was tried and published, and whether it is stuck."""
+    published = messages.where(F.col("topic").endswith(".events"))
+    mentions = stack(
+        attempts.selectExpr("id", "sent"), published.selectExpr("message_id AS id", "topic")
+    )
+    counts = mentions.groupBy("id").agg(
+        F.count("sent").alias("attempts"), F.count("topic").alias("message_count")
+    )
+    states = outbox.select("id", "processed", "processed_at", "retry_count")
+    stuck = (is_pending() & (F.col("retry_count") > MOST_RETRIES)).eqNullSafe(True)
+    counted = states.join(counts, "id", "left").fillna(0, ["attempts", "message_count"])
+    return counted.withColumn("stuck", stuck)
+
+
 def backlog(outbox: DataFrame) -> DataFrame:
     """Pending, processed and unflagged rows per event type, beside the pending rows overall."""
     per_type = outbox.groupBy("event_type").agg(
@@ -147,5 +171,8 @@ def purge_sent(
     old = F.col("processed") & (F.col("processed_at") < instant(as_of - timedelta(days=days)))
     if limit is None:
         return outbox.where(~old.eqNullSafe(True))
-    oldest = outbox.where(old).orderBy("processed_at", "id").limit(limit)
+    order = ["processed_at", "id"]
+    oldest = with_position(
+        outbox.where(old).select(*order), order
+    ).where(F.col("position") <= limit)
     return outbox.join(oldest.select("id"), "id", "left_anti")

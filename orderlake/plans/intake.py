@@ -1,6 +1,7 @@
 """Taking in order requests."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import intake
 from orderlake.operators.joins import narrowed, unseen
 from orderlake.operators.requests import CREATE_ORDER, validate_orders
-from orderlake.plans.shop import append_with_ids, read_calls
+from orderlake.plans.shop import IdCounter, read_calls
 from orderlake.schemas import (
     DEAD_LETTERS,
     INTAKE_OUTCOMES,
@@ -52,33 +53,41 @@ def _preview(source: Store) -> DataFrame:
 
 
 def order_writes(
-    source: Store, target: Store, decisions: DataFrame, load_id: str
+    target: Store, lines: IdCounter, decisions: DataFrame, load_id: str
 ) -> list[Callable[[], object]]:
     """The writes of the orders and of the order lines that a load of decisions accepts."""
     items, item_key = intake.new_items(decisions), ("request_id", "line_no")
     return [
         partial(target.table(ORDERS).append, intake.new_orders(decisions), load_id),
-        partial(append_with_ids, source, target, ORDER_ITEMS, items, item_key, load_id),
+        partial(lines.append, items, item_key, load_id),
     ]
 
 
-def order_intake(spark: SparkSession, source: Folders, target: str | None = None) -> DataFrame:
+def order_intake(
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    until: datetime | None = None,
+) -> DataFrame:
     """Turn order requests into orders, order lines and outbox events, all or nothing per request.
 
     Refused requests go to the dead letters. A later run skips the requests that are decided, and a
     run after a stop replaces the half-written load; until then no other job reads the target.
-    Returns the outcome of every request that the target has seen.
+    Requests from ``until`` on are left for later. Returns the outcome of every request that the
+    target has seen.
     """
     inputs, outputs = open_source(spark, source, "order_intake"), open_target(spark, target)
-    calls = read_calls(inputs, CREATE_ORDER)
+    calls = read_calls(inputs, CREATE_ORDER, until)
+    lines, outbox = (IdCounter(inputs, outputs, spec) for spec in (ORDER_ITEMS, OUTBOX))
     load_id = load_name("intake", outputs.completed_runs("order_intake"))
     with outputs.changing("order_intake"):
         decisions = decide_new_orders(calls, inputs, outputs, load_id)
         events = intake.created_events(decisions)
         together(
             spark,
-            *order_writes(inputs, outputs, decisions, load_id),
-            partial(append_with_ids, inputs, outputs, OUTBOX, events, ["request_id"], load_id),
+            *order_writes(outputs, lines, decisions, load_id),
+            partial(outbox.append, events, ["request_id"], load_id),
             partial(outputs.table(DEAD_LETTERS).append, intake.refused_orders(decisions), load_id),
         )
     return outputs.read(INTAKE_OUTCOMES).drop("received_at", "lines", "body", "reason")

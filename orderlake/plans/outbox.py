@@ -3,16 +3,26 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.defaults import GRACE_DAYS
-from orderlake.functions.json_fields import MAX_INT
-from orderlake.functions.times import or_now
+from orderlake.functions.times import instant, or_now
 from orderlake.operators import outbox
-from orderlake.schemas import OUTBOX, SEND_RECEIPTS
-from orderlake.session import cut_lineage, together
-from orderlake.sources.rewrites import derive
-from orderlake.sources.store import Folders, open_source, open_target
+from orderlake.operators.joins import narrowed, stack
+from orderlake.schemas import OUTBOX, SEND_ATTEMPTS, SEND_RECEIPTS, TOPIC_MESSAGES
+from orderlake.session import cached, cut_lineage, together
+from orderlake.sources.rewrites import derive, finish_rewrite, swap_in
+from orderlake.sources.store import Folders, Store, open_source, open_target
+from orderlake.sources.table import Table, load_name
+from orderlake.sources.topics import broker_for
+
+
+def _counter_as_in(table: Table) -> Column:
+    """``retry_count`` as wide as an outbox has it: an export's may be an int, and ours is not."""
+    is_export = not (table.takes_loads() or table.behind)
+    kind = dict(table.read_as_stored().dtypes)["retry_count"] if is_export else "bigint"
+    return F.col("retry_count").cast(kind)
 
 
 def outbox_backlog(spark: SparkSession, source: Folders) -> DataFrame:
@@ -27,11 +37,16 @@ def pending_events(spark: SparkSession, source: Folders, *, limit: int | None =
 
 
 def stuck_events(
-    spark: SparkSession, source: Folders, *, retries_above: int = 3, limit: int = 10
+    spark: SparkSession,
+    source: Folders,
+    *,
+    retries_above: int = outbox.MOST_RETRIES,
+    limit: int = 10,
 ) -> DataFrame:
     """List the waiting outbox rows that were retried most."""
-    stuck = outbox.stuck_events(open_source(spark, source).read(OUTBOX), retries_above, limit)
-    return stuck.select("id", "event_type", "retry_count", "created_at", "position")
+    table = open_source(spark, source).table(OUTBOX)
+    stuck = outbox.stuck_events(table.read(), retries_above, limit)
+    return stuck.select("id", "event_type", _counter_as_in(table), "created_at", "position")
 
 
 def record_send_results(
@@ -51,19 +66,69 @@ def record_send_results(
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
     if results is None:
-        results = inputs.read(SEND_RECEIPTS).selectExpr("id", "true AS sent")
+        results = inputs.read(SEND_RECEIPTS).selectExpr("id", "sent_at IS NOT NULL AS sent")
     rows = outbox.apply_send_results(inputs.read(OUTBOX), cut_lineage(results), as_of)
     outcomes = rows.select("id", "outcome", "processed", "processed_at", "retry_count")
-    # The table's counter is an int, and stays at its highest value once it gets there.
-    storable = rows.replace(MAX_INT + 1, MAX_INT, "retry_count")
     report, _ = together(
         spark,
         partial(outputs.save, "send_outcomes", outcomes),
-        partial(outputs.table(OUTBOX).replace, storable),
+        partial(outputs.table(OUTBOX).replace, rows),
     )
     return report
 
 
+def relay_cycle(
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    as_of: datetime | None = None,
+    kafka: str | None = None,
+    max_bytes: int | None = None,
+    deliverable: Column | None = None,
+) -> DataFrame:
+    """Try every pending outbox row once: flag those that are sent, and count a retry for the rest.
+
+    The outbox is written to the target, and later cycles go on from there. A send fails if the
+    broker would refuse the message, if that exceeds ``max_bytes``, or if a condition on the row and
+    its message, ``deliverable``, does not hold. It holds back no other row. A stopped cycle is
+    finished by the next call and counts once. Returns the cycle's attempts.
+    """
+    as_of, outputs = or_now(as_of), open_target(spark, target)
+    state = open_source(spark, outputs.in_front_of(source), "relay_cycle")
+    load_id = load_name("cycle", outputs.completed_runs("relay_cycle"))
+    table, attempts = outputs.table(OUTBOX), outputs.table(SEND_ATTEMPTS)
+    broker = broker_for(outputs, kafka)
+    succeeds = broker.accepts(max_bytes) & (True if deliverable is None else deliverable)
+
+    def send_and_record() -> None:
+        rows = state.read(OUTBOX)
+        pending = rows.where(outbox.is_pending())
+        streamed = narrowed(_sent_by_stream(state), pending, "id")
+        with cached(outbox.attempted(pending.join(streamed, "id", "left_anti"), succeeds)) as tried:
+            broker.send(tried.where("sent"), load_id)
+            stored = attempts.append(tried.withColumn("tried_at", instant(as_of)), load_id)
+        swap_in(table, outbox.apply_send_results(rows, stack(stored, streamed), as_of), load_id)
+
+    with outputs.changing("relay_cycle"):
+        finish_rewrite(table)
+        # The outbox is rewritten last and under the cycle's id, which so marks it as recorded.
+        if not table.has_load(load_id):
+            send_and_record()
+    return attempts.read_loads(load_id)
+
+
+def _sent_by_stream(store: Store) -> DataFrame:
+    receipts = store.table(SEND_RECEIPTS).read(missing_ok=True)
+    return receipts.where("sent_at IS NOT NULL").selectExpr("id", "true AS sent")
+
+
+def relay_report(spark: SparkSession, source: Folders) -> DataFrame:
+    """Show each outbox row's state, its attempts in relay cycles and its messages on the topics."""
+    store = open_source(spark, source)
+    return outbox.delivery_states(*map(store.read, (OUTBOX, SEND_ATTEMPTS, TOPIC_MESSAGES)))
+
+
 def purge_outbox(
     spark: SparkSession,
     source: Folders,
@@ -78,7 +143,9 @@ def purge_outbox(
     The target may be the source. Returns the remaining outbox.
     """
     as_of = or_now(as_of)
-    origin = open_source(spark, source).table(OUTBOX)
-    table = open_target(spark, target).table(OUTBOX)
+    inputs, table = open_source(spark, source), open_target(spark, target).table(OUTBOX)
+    finish_rewrite(table)
+    origin = inputs.table(OUTBOX)
+    counter = _counter_as_in(origin)
     derive(table, origin, lambda rows: outbox.purge_sent(rows, as_of, grace_days, limit))
-    return table.read()
+    return table.read().withColumn("retry_count", counter)

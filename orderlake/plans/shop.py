@@ -2,11 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from orderlake.functions.times import instant
 from orderlake.operators.events import enrich, orders_to_delete, refused_events
 from orderlake.operators.ids import last_used_id, with_ids
 from orderlake.operators.joins import narrowed, stack
@@ -37,15 +38,18 @@ def read_shop(store: Store) -> Shop:
     return Shop(store.read(USERS), store.read(ORDERS), store.read(ORDER_ITEMS))
 
 
-def read_calls(store: Store, route: str) -> DataFrame:
-    """The requests of one route, each once."""
-    return calls_to(store.read(API_REQUESTS), route)
+def read_calls(store: Store, route: str, until: datetime | None = None) -> DataFrame:
+    """The requests of one route, each once; all, or those received before ``until``."""
+    requests = store.read(API_REQUESTS)
+    if until:
+        requests = requests.where(requests.received_at < instant(until))
+    return calls_to(requests, route)
 
 
 def read_topic(store: Store, topic: str) -> DataFrame:
     """The messages of one topic."""
     messages = store.table(TOPIC_MESSAGES)
-    return messages.spread(messages.read().where(F.col("topic") == topic), "message_id")
+    return messages.spread(messages.read_value(topic), "message_id")
 
 
 def read_outbox(store: Store) -> DataFrame:
@@ -78,12 +82,23 @@ def enriching(
         yield enrich(events, to_delete, users), refused_events(events, to_delete)
 
 
-def append_with_ids(
-    source: Store, target: Store, spec: TableSpec, rows: DataFrame, key: Sequence[str], load_id: str
-) -> DataFrame:
-    """Append rows to the target's table, under ids above all that either store has given out."""
-    origin, table = source.table(spec), target.table(spec)
-    used = table.read_without(load_id)
-    if not table.is_same_as(origin):
-        used = used.unionByName(origin.read(missing_ok=True))
-    return table.append(with_ids(rows, key, last_used_id(used)), load_id)
+class IdCounter:
+    """Appends rows to a table of the target, under ids above all that either store has given out.
+
+    Only the first load of a run looks through the tables; the next counts on from the one before.
+    """
+
+    def __init__(self, source: Store, target: Store, spec: TableSpec):
+        self.table = target.table(spec)
+        layers = source.table(spec).layers()
+        self.others = [layer for layer in layers if not layer.is_same_as(self.table)]
+        self.last_id: int | None = None
+
+    def append(self, rows: DataFrame, key: Sequence[str], load_id: str) -> DataFrame:
+        """Number the rows by their unique ``key``, add them as a load and return it as stored."""
+        if self.last_id is None:
+            others = (table.read(missing_ok=True) for table in self.others)
+            self.last_id = last_used_id(stack(self.table.read_without(load_id), *others))
+        stored = self.table.append(with_ids(rows, key, self.last_id), load_id)
+        self.last_id += stored.count()
+        return stored

@@ -23,16 +23,19 @@ class SchemaMismatchError(ValueError):
 
 
 def require_schema(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns of ``rows``, after checking that each is there and of its type."""
+    """The declared columns of ``rows``, after checking that each is there and of its type.
+
+    An ``int`` is widened where a ``bigint`` is declared.
+    """
     found = {name.lower(): kind for name, kind in rows.dtypes}
     problems = [
         f"{name} is {found.get(name, 'missing')}, expected {kind}"
         for name, kind in spec.columns.items()
-        if found.get(name) != kind
+        if found.get(name) != kind and (found.get(name), kind) != ("int", "bigint")
     ]
     if problems:
         raise SchemaMismatchError(f"{spec.name}: {'; '.join(problems)}")
-    return rows.select(*spec.columns)
+    return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in spec.columns.items()))
 
 
 def _column_counts(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -151,7 +151,7 @@ OUTBOX = TableSpec(
         "payload": "string",
         "processed": "boolean",
         "processed_at": "timestamp",
-        "retry_count": "int",
+        "retry_count": "bigint",
         "created_at": "timestamp",
     },
     required=("id", "aggregate_id", "aggregate_type", "event_type", "payload"),
@@ -358,6 +358,7 @@ DELETE_OUTCOMES = TableSpec(
     appendable=True,
 )
 
+# A receipt without a send time records a failure.
 SEND_RECEIPTS = TableSpec(
     "send_receipts",
     {"id": "bigint", "queued_at": "timestamp", "sent_at": "timestamp"},
@@ -365,5 +366,10 @@ SEND_RECEIPTS = TableSpec(
     appendable=True,
 )
 
+# What each cycle of the batch relay has tried.
+SEND_ATTEMPTS = TableSpec(
+    "send_attempts", {"id": "bigint", "sent": "boolean", "tried_at": "timestamp"}, appendable=True
+)
+
 # The messages of the record topic that batch jobs have loaded or refused.
 RECORD_RECEIPTS = TableSpec("record_receipts", {"message_id": "bigint"}, appendable=True)

@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.sources.files import Location
 
-RUNTIME_DEFAULTS = {
+# The two options that decide what jobs read and write. Opening a store sets them if they are unset.
+REQUIRED_DEFAULTS = {
     # Spark's default, INT96, has no min/max statistics, so time filters could skip no data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A JSON object that repeats a field is still JSON; the last value wins.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Tuning, which only ``build_session`` applies.
+TUNING_DEFAULTS = {
     # Split a hot join key even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot key compresses well, and so looks smaller than it is: suspect skew early.
@@ -28,8 +35,6 @@ RUNTIME_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Keep one sketch per day in memory for years of days before falling back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A JSON object that repeats a field is still JSON; the last value wins.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Further settings of the sessions that the library starts itself.
@@ -48,12 +53,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     builder = SparkSession.builder.appName("orderlake")
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.config(map=STARTUP_DEFAULTS | (settings or {})).getOrCreate())
+    spark = builder.config(map=STARTUP_DEFAULTS | (settings or {})).getOrCreate()
+    return apply_defaults(spark, REQUIRED_DEFAULTS | TUNING_DEFAULTS)
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the runtime options that the jobs count on, except those the user has set."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: dict[str, str]) -> SparkSession:
+    """Set runtime options, except those that the user has set."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

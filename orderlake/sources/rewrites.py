@@ -20,7 +20,8 @@ _WHOLE = "all"
 def derive(table: Table, origin: Table, change: Change, load_id: str = BASE_LOAD) -> None:
     """Make ``change`` of the rows of ``origin`` the whole table, which may be its own origin."""
     if table.is_same_as(origin):
-        rewrite(table, change, load_id)
+        finish_rewrite(table)
+        swap_in(table.traced(), change(origin.traced().read()), load_id)
     else:
         table.replace(change(origin.read()), load_id)
 
@@ -34,6 +35,11 @@ def rewrite(
     _replace(table, part, change(part.read()), load_id)
 
 
+def swap_in(table: Table, rows: DataFrame, load_id: str = BASE_LOAD) -> None:
+    """Make ``rows``, which may be read from the table, all of it; a stop leaves old or new."""
+    _replace(table, table, rows, load_id)
+
+
 def fold_loads(table: Table, stream: str, running: str, most: int) -> None:
     """Merge a stream's loads into one, in each period that has more than ``most`` of them.
 

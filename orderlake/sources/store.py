@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.times import DayRange
 from orderlake.schemas import TableSpec
-from orderlake.session import apply_defaults, new_run_folder, together
+from orderlake.session import REQUIRED_DEFAULTS, apply_defaults, new_run_folder, together
 from orderlake.sources.files import Location
 from orderlake.sources.table import Table, UnfinishedWriteError
 
 # One folder, or several of which the first that holds a table supplies it. That lets a job's
-# output, which has only the tables it changed, stand in front of its input.
+# output, which has only the tables it changed, stand in front of its input. Where it has only added
+# orders, order lines or outbox rows, they are read together with those of the folders behind it.
 Folders = str | os.PathLike | Sequence[str]
 
 
@@ -22,14 +23,17 @@ class Store:
     """The tables ``<folder>/<name>.parquet``, each a single file or a folder of files."""
 
     def __init__(self, spark: SparkSession, folders: Folders):
-        self.spark = apply_defaults(spark)
+        self.spark = apply_defaults(spark, REQUIRED_DEFAULTS)
         folders = [folders] if isinstance(folders, str | os.PathLike) else folders
         self.folders = [Location(spark, folder) for folder in folders]
         self.root = self.folders[0]
 
     def table(self, spec: TableSpec) -> Table:
-        *fronts, last = (Table(spec, folder / f"{spec.name}.parquet") for folder in self.folders)
-        return next((table for table in fronts if table.exists()), last)
+        *fronts, found = (Table(spec, folder / f"{spec.name}.parquet") for folder in self.folders)
+        for table in filter(Table.exists, reversed(fronts)):
+            adds = table.holds_only_additions() and found.exists() and not table.is_same_as(found)
+            found = Table(spec, table.location, behind=found if adds else None)
+        return found
 
     def read(self, spec: TableSpec, during: Sequence[DayRange] | None = None) -> DataFrame:
         return self.table(spec).read(during)
@@ -50,6 +54,11 @@ class Store:
         mine = {folder.qualified() for folder in self.folders}
         return any(folder.qualified() in mine for folder in other.folders)
 
+    def in_front_of(self, source: Folders) -> list[str]:
+        """The folders that show a source as the jobs writing to this store have left it."""
+        folders = (*self.folders, *Store(self.spark, source).folders)
+        return list({folder.qualified(): folder.path for folder in folders}.values())
+
     def once(self, step: str, action: Callable[[], object]) -> None:
         """Run a set-up step unless an earlier run has completed it in this store."""
         done = self.root / "_steps" / step

@@ -22,6 +22,7 @@ from orderlake.sources.periods import Grain
 LOAD_COLUMN = "load_id"
 BASE_LOAD = "base"
 STORED_AT = "stored_at"
+_ADDITIONS = "_ADDITIONS"
 
 # The fewest rows worth a task of their own, and the most in one task, in a write of known size.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 2_000_000
@@ -39,13 +40,29 @@ def load_name(prefix: str, number: int) -> str:
     return f"{prefix}-{number:010d}"
 
 
-class Table:
-    """A Parquet file or folder that is read with a declared schema."""
+def _folder_name(value: Column) -> Column:
+    """The value, if any file system takes it as a name. All others share one folder."""
+    return F.when(value.rlike(r"\A[\w.-]{1,200}\z"), value).otherwise("~")
+
 
-    def __init__(self, spec: TableSpec, location: Location, write_tasks: int | None = None):
+class Table:
+    """A Parquet file or folder that is read with a declared schema.
+
+    One that holds only additions may have the table that they add to ``behind`` it, and then reads
+    as both together.
+    """
+
+    def __init__(
+        self,
+        spec: TableSpec,
+        location: Location,
+        write_tasks: int | None = None,
+        behind: "Table | None" = None,
+    ):
         self.spec = spec
         self.location = location
         self.write_tasks = write_tasks
+        self.behind = behind
         self.spark = location.spark
         self.copies = Location(self.spark, f"{location}.rewrites")
 
@@ -54,6 +71,16 @@ class Table:
     def exists(self) -> bool:
         return self.location.exists()
 
+    def holds_only_additions(self) -> bool:
+        """Whether this is a table of the shop that began with new rows, not as a whole copy."""
+        return bool(
+            self.spec.primary_key
+        ) and self.spec.appendable and self.location.has(_ADDITIONS)
+
+    def layers(self) -> list["Table"]:
+        """Each folder from which the table is read, as a table by itself."""
+        return [Table(self.spec, self.location), *(self.behind.layers() if self.behind else [])]
+
     def is_same_as(self, other: "Table") -> bool:
         return self.location.qualified() == other.location.qualified()
 
@@ -80,6 +107,10 @@ class Table:
         folders = self.location.glob(self._load_folders(f"{prefix}*"))
         return {folder.name.partition("=")[2] for folder in folders}
 
+    def takes_loads(self) -> bool:
+        """Whether loads can be appended, as they cannot to a plain export."""
+        return not (self.location.is_file() or self.location.has("*.parquet"))
+
     def traced(self) -> "Table":
         """The table with the time at which each row was first stored, if it is a followed one."""
         if not self.spec.followed:
@@ -112,7 +143,21 @@ class Table:
         self._refuse_if_interrupted()
         if missing_ok and not self.exists():
             return self._no_rows()
-        return self._scan(self._folders(during), during)
+        rows = self._scan(self._folders(during), during)
+        return rows.union(self.behind.read(during)) if self.behind else rows
+
+    def read_value(self, value: str) -> DataFrame:
+        """The rows that have a value in the table's ``folder_column``."""
+        return self._with_value(self._scan([self.location], further=[self._value_folder()]), value)
+
+    def stream_value(self, value: str, files_per_batch: int | None = None) -> DataFrame:
+        """``read_value`` as a stream."""
+        return self._with_value(self.read_stream(files_per_batch, [self._value_folder()]), value)
+
+    def _with_value(self, rows: DataFrame, value: str) -> DataFrame:
+        folder, wanted = F.col(self._value_folder()), F.lit(value)
+        pruned = rows.where(folder.isNull() | (folder == _folder_name(wanted)))
+        return pruned.where(F.col(self.spec.folder_column) == wanted).drop(self._value_folder())
 
     def read_loads(self, prefix: str) -> DataFrame:
         """The rows of the loads whose id is, or begins with, ``prefix``."""
@@ -147,7 +192,8 @@ class Table:
     def read_as_stored(self) -> DataFrame:
         """The table with the columns and types that its files really have."""
         self._refuse_if_interrupted()
-        return self.spark.read.option("mergeSchema", True).parquet(self.location.path)
+        rows = self.spark.read.option("mergeSchema", True).parquet(self.location.path)
+        return rows.unionByName(self.behind.read_as_stored(), True) if self.behind else rows
 
     def read_stream(
         self, files_per_batch: int | None = None, further: Sequence[str] = ()
@@ -169,7 +215,10 @@ class Table:
             # The file source takes folders and patterns; this pattern matches the one file.
             folder, _, name = self.location.qualified().rpartition("/")
             path = f"{folder}/{{{name}}}"
-        return reader.parquet(path).selectExpr(*self.spec.columns, *further)
+        rows = reader.parquet(path).selectExpr(*self.spec.columns, *further)
+        return rows.union(
+            self.behind.read_stream(files_per_batch, further)
+        ) if self.behind else rows
 
     def spread(self, rows: DataFrame, key: str) -> DataFrame:
         """Rows read from the table, on all cores even if it is a single file.
@@ -222,7 +271,7 @@ class Table:
         """
         count, cores = rows.count(), self.spark.sparkContext.defaultParallelism
         tasks = max(min(count // MIN_TASK_ROWS, cores), ceil(count / MAX_TASK_ROWS), 1)
-        return Table(self.spec, self.location, tasks)
+        return Table(self.spec, self.location, tasks, self.behind)
 
     def replace(self, rows: DataFrame, load_id: str = BASE_LOAD) -> None:
         """Make ``rows`` the whole table. They must not be read from it: see ``rewrites``."""
@@ -241,8 +290,10 @@ class Table:
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add a load and return it as stored. Writing it again replaces it, so nothing doubles."""
         self._refuse_if_interrupted()
-        if self.location.is_file() or self.location.has("*.parquet"):
+        if not self.takes_loads():
             raise ValueError(f"{self.location} is not stored in loads and cannot be appended to")
+        if self.spec.primary_key and not self.exists():
+            (self.location / _ADDITIONS).touch()
         earlier_attempt = self.location.glob(self._load_folders(load_id))
         self._replace_folders(earlier_attempt, self.writer(rows, load_id))
         return self.read_loads(load_id)
@@ -299,6 +350,8 @@ class Table:
         spec = self.spec
         if spec.time_column:
             rows = rows.withColumn(self._period_column(grain), grain.number_column(self._day()))
+        if spec.folder_column:
+            rows = rows.withColumn(self._value_folder(), _folder_name(F.col(spec.folder_column)))
         if spec.appendable:
             rows = rows.withColumn(LOAD_COLUMN, F.lit(load_id))
         folders = self._folder_columns(grain)
@@ -328,7 +381,11 @@ class Table:
         spec = self.spec
         period = self._period_column(grain) if spec.time_column else None
         load = LOAD_COLUMN if spec.appendable else None
-        return [name for name in (spec.folder_column, period, load) if name]
+        value = self._value_folder() if spec.folder_column else None
+        return [name for name in (value, period, load) if name]
+
+    def _value_folder(self) -> str:
+        return f"{self.spec.folder_column}_folder"
 
     def _load_folders(self, load_pattern: str) -> str:
         above = "*=*/" if self.spec.time_column or self.spec.folder_column else ""

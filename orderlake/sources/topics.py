@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.times import in_utc, instant
@@ -12,6 +12,9 @@ from orderlake.sources.store import Store
 
 _OFFSET_BITS = 48
 _SERVERS_OPTION = "kafka.bootstrap.servers"
+# The topic names that Kafka allows, and a message size just below its default limit.
+_KAFKA_TOPIC = r"\A[\w.-]{1,249}\z"
+_KAFKA_BYTES = 1_000_000
 
 
 def stamped(messages: DataFrame, sent_at: datetime) -> DataFrame:
@@ -43,8 +46,11 @@ class TableBroker:
     def subscribe(self, topic: str, batch_size: int | None) -> DataFrame:
         """The topic as a stream, ``batch_size`` files at a time."""
         table = self.store.table(TOPIC_MESSAGES)
-        messages = table.read_stream(batch_size).where(F.col("topic") == topic)
-        return table.spread(messages, "message_id")
+        return table.spread(table.stream_value(topic, batch_size), "message_id")
+
+    def accepts(self, max_bytes: int | None = None) -> Column:
+        """Whether a message can be sent: any can, up to a size if one is given."""
+        return F.lit(True) if max_bytes is None else F.octet_length("value") <= max_bytes
 
     def send(self, messages: DataFrame, load_id: str) -> None:
         self.store.table(TOPIC_MESSAGES).append(stamped(messages, datetime.now(UTC)), load_id)
@@ -66,6 +72,11 @@ class KafkaBroker:
             reader = reader.option("maxOffsetsPerTrigger", batch_size)
         return from_kafka_rows(reader.load())
 
+    def accepts(self, max_bytes: int | None = None) -> Column:
+        """Whether a message can be sent. One that Kafka refuses would fail its whole batch."""
+        size = F.octet_length("value") + F.octet_length("key")
+        return F.col("topic").rlike(_KAFKA_TOPIC) & (size <= (max_bytes or _KAFKA_BYTES))
+
     def send(self, messages: DataFrame, load_id: str) -> None:
         rows = stamped(messages, datetime.now(UTC)).select("topic", "key", "value", "headers")
         rows.write.format("kafka").option(_SERVERS_OPTION, self.servers).save()

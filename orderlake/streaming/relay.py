@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import json_fields as js
 from orderlake.functions.times import EPOCH, instant
 from orderlake.operators.joins import unseen
-from orderlake.operators.outbox import EVENT_TYPE, is_pending, to_messages
+from orderlake.operators.outbox import EVENT_TYPE, attempted, is_pending
 from orderlake.schemas import OUTBOX, SEND_RECEIPTS, TOPIC_MESSAGES
 from orderlake.session import cached
 from orderlake.sources.store import Folders, open_source, open_target
@@ -22,25 +22,33 @@ def stream_outbox_relay(
     target: str | None = None,
     *,
     kafka: str | None = None,
+    max_bytes: int | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Publish pending outbox rows as keyed JSON messages on their aggregates' topics.
 
     A row gets its receipt only after its message is written, and a row with a receipt is not sent
-    again, even if the outbox's files are rewritten. Returns the messages in the target's topics.
+    again, even if the outbox's files are rewritten. A row that the broker would refuse, or whose
+    message exceeds ``max_bytes``, is noted as failed and stays pending for ``relay_cycle`` to try
+    again. Returns the messages in the target's topics.
     """
     inputs, outputs = open_source(spark, source), open_target(spark, target)
     broker, receipts = broker_for(outputs, kafka), outputs.table(SEND_RECEIPTS)
 
     def relay(batch: DataFrame, load_id: str) -> None:
-        with cached(unseen(batch, receipts.read_without(load_id, on_days_of=batch), "id")) as rows:
-            broker.send(to_messages(rows), load_id)
-            receipts.append(rows.withColumn("sent_at", instant(datetime.now(UTC))), load_id)
-
-    pending = inputs.table(OUTBOX).read_stream(pace.batch_size).where(is_pending())
+        earlier = receipts.read_without(load_id, on_days_of=batch).where("sent_at IS NOT NULL")
+        due, sent_at = unseen(batch, earlier, "id"), instant(datetime.now(UTC))
+        with cached(attempted(due, broker.accepts(max_bytes), "queued_at")) as tried:
+            broker.send(tried.where("sent"), load_id)
+            receipts.append(tried.withColumn("sent_at", F.when(F.col("sent"), sent_at)), load_id)
+
+    outbox = inputs.table(OUTBOX)
+    # A checkpoint is tied to its number of folders. Receipts make starting a new one harmless.
+    name = f"relay-from{len(outbox.layers())}" if outbox.behind else "relay"
+    pending = outbox.read_stream(pace.batch_size).where(is_pending())
     queued_at = F.coalesce("created_at", instant(EPOCH)).alias("queued_at")
     needed = ("id", "aggregate_id", "aggregate_type", "event_type", "payload", queued_at)
-    run_stream(pending.select(*needed), outputs, "relay", relay, pace)
+    run_stream(pending.select(*needed), outputs, name, relay, pace)
 
     sent = outputs.table(TOPIC_MESSAGES).read_loads("relay-")
     return js.decode(sent, "value", [EVENT_TYPE]).selectExpr(

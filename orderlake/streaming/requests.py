@@ -12,7 +12,7 @@ from orderlake.operators.joins import narrowed, stack, unseen
 from orderlake.operators.requests import CREATE_ORDER, DELETE_ORDER, calls_to
 from orderlake.plans import warehouse
 from orderlake.plans.intake import decide_new_orders, order_writes
-from orderlake.plans.shop import Shop, append_with_ids, read_shop
+from orderlake.plans.shop import IdCounter, Shop, read_shop
 from orderlake.schemas import (
     API_REQUESTS,
     DAILY_SALES,
@@ -21,6 +21,7 @@ from orderlake.schemas import (
     ORDER_ITEMS,
     ORDERS,
     OUTBOX,
+    TableSpec,
 )
 from orderlake.session import together
 from orderlake.sources.store import Folders, Store, open_source, open_target
@@ -55,7 +56,12 @@ def _decide_new_deletes(
 
 
 def _apply_requests(
-    requests: DataFrame, source: Store, target: Store, load_id: str, now: datetime
+    requests: DataFrame,
+    source: Store,
+    target: Store,
+    counters: dict[TableSpec, IdCounter],
+    load_id: str,
+    now: datetime,
 ) -> DataFrame:
     """Write what follows from a batch's new requests as one load, and return its outbox rows."""
     earlier_orders = stack(source.read(ORDERS), target.table(ORDERS).read_without(load_id))
@@ -65,7 +71,7 @@ def _apply_requests(
     removals, *_ = together(
         target.spark,
         partial(_decide_new_deletes, calls_to(requests, DELETE_ORDER), orders, target, load_id),
-        *order_writes(source, target, creates, load_id),
+        *order_writes(target, counters[ORDER_ITEMS], creates, load_id),
     )
     # The same batch goes on to load these events, so no relay is to send them.
     events = stack(intake.created_events(creates), deletes.deleted_events(removals))
@@ -73,8 +79,8 @@ def _apply_requests(
     refused = stack(intake.refused_orders(creates), deletes.refused_deletes(removals))
     queued, _ = together(
         target.spark,
-        partial(append_with_ids, source, target, OUTBOX, events, ["request_id"], load_id),
-        partial(target.table(DEAD_LETTERS).append, refused, f"calls-of-{load_id}"),
+        partial(counters[OUTBOX].append, events, ["request_id"], load_id),
+        partial(target.table(DEAD_LETTERS).append, refused, f"{load_id}-calls"),
     )
     return queued
 
@@ -96,10 +102,11 @@ def stream_requests_to_rollups(
     inputs = open_source(spark, source)
     outputs = open_target(spark, target, apart_from=inputs)
     warehouse.start_from(inputs, outputs)
+    counters = {spec: IdCounter(inputs, outputs, spec) for spec in (ORDER_ITEMS, OUTBOX)}
 
     def handle(requests: DataFrame, load_id: str) -> None:
         now = pace.now(as_of)
-        queued = _apply_requests(requests, inputs, outputs, load_id, now)
+        queued = _apply_requests(requests, inputs, outputs, counters, load_id, now)
         ingest_events(parse_outbox(queued), _grown_shop(inputs, outputs), outputs, load_id, now)
 
     requests = inputs.table(API_REQUESTS).read_stream(pace.batch_size)
