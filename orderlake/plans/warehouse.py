@@ -13,12 +13,15 @@ from orderlake.operators.rollups import ROLLUPS, Rollup
 from orderlake.operators.versions import active_orders
 from orderlake.schemas import DEAD_LETTERS, ORDER_LOG
 from orderlake.session import cached, together
+from orderlake.sources.rewrites import finish_rewrite
 from orderlake.sources.store import Store
 from orderlake.sources.table import Days
 
 HISTORY_LOAD = "history"
 # A period of the log that holds no other load than this one has a single row per order key.
 COMPACTED_LOAD = "compacted"
+# The tables to which ``load`` appends.
+LOADED_TABLES = (ORDER_LOG, DEAD_LETTERS)
 
 
 def read_active(store: Store, during: Days = None) -> DataFrame:
@@ -152,6 +155,7 @@ def back_rollups(source: Store, target: Store) -> None:
     Days are refreshed from the target's own log, which would otherwise lack their history.
     """
     history, log = source.table(ORDER_LOG), target.table(ORDER_LOG)
+    finish_rewrite(log)
     if not kept_rollups(target) or log.loads() - {HISTORY_LOAD}:
         return
     if not (history.exists() or log.exists()):

@@ -28,6 +28,7 @@ UNIQUE_EVENTS = TableSpec(
     time_column="event_date",
     sort_by=("event_date", "version"),
     appendable=True,
+    followed=True,
 )
 
 LATEST_SO_FAR = TableSpec(
@@ -42,6 +43,7 @@ ORDER_CHANGES = TableSpec(
     "order_changes",
     _log_columns(*ORDER_KEY, "version", "status", "total_amount") | {"sign": "int"},
     appendable=True,
+    followed=True,
 )
 
 
@@ -58,7 +60,7 @@ def stream_dedupe(
         unique.append(changes.new_events(dated, seen), load_id)
 
     rows = inputs.table(ORDER_LOG).read_stream(pace.batch_size).select(*FACT_COLUMNS)
-    run_stream(rows, outputs, "dedupe", keep_new, pace)
+    run_stream(rows, outputs, "dedupe", keep_new, pace, appends=[UNIQUE_EVENTS])
     return unique.read(missing_ok=True).select(*FACT_COLUMNS)
 
 
@@ -83,5 +85,5 @@ def stream_deltas(
             )
 
     rows = inputs.table(ORDER_LOG).read_stream(pace.batch_size).select(*LATEST_SO_FAR.columns)
-    run_stream(rows, outputs, "deltas", emit, pace)
+    run_stream(rows, outputs, "deltas", emit, pace, appends=[LATEST_SO_FAR, ORDER_CHANGES])
     return changes.net_changes(signed.read(missing_ok=True))

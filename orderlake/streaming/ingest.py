@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.operators import records
 from orderlake.operators.events import EVENT_TOPIC, parse_events
 from orderlake.plans.shop import enriching, read_shop
-from orderlake.plans.warehouse import back_rollups, load_records
+from orderlake.plans.warehouse import LOADED_TABLES, back_rollups, load_records
 from orderlake.schemas import DEAD_LETTERS, FACT_COLUMNS, ORDER_LOG, TOPIC_MESSAGES, as_ddl
 from orderlake.session import together
 from orderlake.sources.store import Folders, open_source, open_target
@@ -45,7 +45,7 @@ def stream_event_transform(
 
     events = parse_events(broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size))
     choose_start(events, outputs, "transform", skip_history)
-    run_stream(events, outputs, "transform", transform, pace)
+    run_stream(events, outputs, "transform", transform, pace, appends=[DEAD_LETTERS])
 
     sent = outputs.table(TOPIC_MESSAGES).read_loads("transform-")
     record = F.from_json("value", as_ddl(records.WIRE_COLUMNS))
@@ -72,5 +72,5 @@ def stream_record_load(
         load_records(outputs, parsed, load_id, pace.now(as_of))
 
     messages = broker_for(inputs, kafka).subscribe(records.RECORD_TOPIC, pace.batch_size)
-    run_stream(records.parse_records(messages), outputs, "load", load, pace)
+    run_stream(records.parse_records(messages), outputs, "load", load, pace, appends=LOADED_TABLES)
     return outputs.table(ORDER_LOG).read_loads("load-").select("message_id", *FACT_COLUMNS)

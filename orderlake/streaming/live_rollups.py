@@ -42,7 +42,7 @@ def stream_rollups(
     if log.is_same_as(state):
         run_stream(rows.select("order_date"), outputs, "rollups", refresh, pace)
     else:
-        run_stream(rows, outputs, "rollups", ingest, pace)
+        run_stream(rows, outputs, "rollups", ingest, pace, appends=[ORDER_LOG])
     return side_by_side(warehouse.stored_rollups(outputs))
 
 
@@ -73,6 +73,6 @@ def stream_events_to_rollups(
     def ingest(events: DataFrame, load_id: str) -> None:
         ingest_events(events, read_shop(inputs), outputs, load_id, pace.now(as_of))
 
-    messages = broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size)
-    run_stream(parse_events(messages), outputs, "events", ingest, pace)
+    events = parse_events(broker_for(inputs, kafka).subscribe(EVENT_TOPIC, pace.batch_size))
+    run_stream(events, outputs, "events", ingest, pace, appends=warehouse.LOADED_TABLES)
     return outputs.read(DAILY_SALES)

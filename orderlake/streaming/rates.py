@@ -1,61 +1,116 @@
-"""Live counts of arriving orders. They count creates as they come and retract nothing."""
+"""Live counts of arriving orders. They count creates as they come and retract nothing.
 
-from pyspark.sql import DataFrame, SparkSession
+Compacting or folding the log shows a stream the same rows again in new files. Such rows say when
+they were first stored, and each group of the counts remembers up to when it has seen them. So they
+bypass Spark's running totals, and only those that the stream never got to see are added.
+"""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum
-from orderlake.functions.times import EPOCH, HOUR, floor_time, instant
+from orderlake.functions.times import EPOCH, HOUR, MINUTE, floor_time, instant
+from orderlake.operators.joins import stack
 from orderlake.operators.ranking import first_per_key
 from orderlake.schemas import MONEY_SUM, ORDER_LOG, TableSpec
-from orderlake.sources.store import Folders, open_source, open_target
+from orderlake.session import cached
+from orderlake.sources.store import Folders, Store, open_source, open_target
 from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 # The state grows with the calendar, not with the orders. Cut as finely as a large cluster's
 # shuffles, it would cost thousands of nearly empty files in every batch.
 STATE_PARTITIONS = 8
 
+# An update without a ``rewrite`` is a group's new running total. One with it is to be added on top.
+_PROGRESS = {"seen_until": "timestamp", "rewrite": "string"}
+
 MINUTE_RATES = TableSpec(
     "minute_rate_updates",
-    {"order_minute": "timestamp", "order_count": "bigint", "revenue": MONEY_SUM},
+    {"order_minute": "timestamp", "order_count": "bigint", "revenue": MONEY_SUM} | _PROGRESS,
     appendable=True,
 )
 
 STATUS_PER_HOUR = TableSpec(
     "status_per_hour_updates",
-    {"order_hour": "timestamp", "status": "string", "order_count": "bigint"},
+    {"order_hour": "timestamp", "status": "string", "order_count": "bigint"} | _PROGRESS,
     appendable=True,
 )
 
-
-def _creates(spark: SparkSession, source: Folders, pace: Pace) -> DataFrame:
-    rows = open_source(spark, source).table(ORDER_LOG).read_stream(pace.batch_size)
-    return rows.where("event_type = 'CREATED'").select("order_date", "status", "total_amount")
+# All files of one write share the part of their names between the task number and the first dot.
+_ARRIVAL = (
+    "coalesce(stored_at, _metadata.file_modification_time) AS seen_until",
+    r"nvl2(stored_at, regexp_extract(_metadata.file_name, r'\d-([^.]+)'), NULL) AS rewrite",
+    "1L AS order_count",
+    "total_amount AS revenue",
+)
 
 
-def _publish(
-    counts: DataFrame, spec: TableSpec, key: list[str], target: str | None, pace: Pace
+def _count(
+    inputs: Store,
+    outputs: Store,
+    spec: TableSpec,
+    key: dict[str, Column],
+    running_totals: Callable[[DataFrame, Sequence[Column]], DataFrame],
+    pace: Pace,
+    state_partitions: int,
 ) -> DataFrame:
-    """Append the groups that each batch changes; counts only grow, so the highest is the latest."""
-    outputs = open_target(counts.sparkSession, target)
-    updates = outputs.table(spec)
-    run_stream(counts, outputs, spec.name, updates.append, pace, state_partitions=STATE_PARTITIONS)
-    return first_per_key(updates.read(missing_ok=True), key, [F.desc("order_count")])
+    """Append the groups that each batch changes, and return the current figures of all."""
+    log, updates = inputs.table(ORDER_LOG).traced(), outputs.table(spec)
+    sums = [F.sum("order_count").alias("order_count")]
+    sums += [money_sum("revenue").alias("revenue")] if "revenue" in spec.columns else []
+    measures = [*sums, F.max("seen_until").alias("seen_until")]
+
+    def publish(batch: DataFrame, load_id: str) -> None:
+        if not log.copies.exists():
+            updates.append(batch, load_id)
+            return
+        with cached(batch):
+            totals, seen = batch.where("rewrite IS NULL"), updates.read_without(load_id)
+            missed = _not_yet_seen(batch.where("rewrite IS NOT NULL"), seen, list(key))
+            updates.append(stack(totals, missed.groupBy(*key, "rewrite").agg(*measures)), load_id)
+
+    rows = log.read_stream(pace.batch_size, _ARRIVAL).where("event_type = 'CREATED'")
+    rows = rows.withColumns(key)
+    fresh, rewritten = rows.where("stored_at IS NULL"), rows.where("stored_at IS NOT NULL")
+    parts = running_totals(fresh, measures), rewritten
+    changes = stack(*(part.select(*spec.columns) for part in parts))
+    options = {"appends": [spec], "state_partitions": state_partitions}
+    run_stream(changes, outputs, spec.name, publish, pace, **options)
+
+    published = updates.read(missing_ok=True)
+    latest = first_per_key(published.where("rewrite IS NULL"), list(key), [F.desc("order_count")])
+    return stack(latest, published.where("rewrite IS NOT NULL")).groupBy(*key).agg(*sums)
+
+
+def _not_yet_seen(rewritten: DataFrame, updates: DataFrame, key: list[str]) -> DataFrame:
+    """The rewritten rows that were stored after all that their group has seen in other files."""
+    seen = updates.groupBy(*key, "rewrite").agg(F.max("seen_until").alias("seen_until"))
+    same = [f"new.{name} <=> old.{name}" for name in key]
+    covered = [*same, "NOT new.rewrite <=> old.rewrite", "new.seen_until <= old.seen_until"]
+    return rewritten.alias("new").join(seen.alias("old"), list(map(F.expr, covered)), "left_anti")
 
 
 def stream_minute_rates(
-    spark: SparkSession, source: Folders, target: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    source: Folders,
+    target: str | None = None,
+    *,
+    state_partitions: int = STATE_PARTITIONS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Count arriving orders and their revenue per minute. No row is too late.
 
     The state is one row per minute, whatever the number of orders. Returns the current figures.
     """
-    counts = (
-        _creates(spark, source, pace)
-        .groupBy(F.window("order_date", "1 minute"))
-        .agg(F.count("*").alias("order_count"), money_sum("total_amount").alias("revenue"))
-        .withColumn("order_minute", F.col("window.start"))
-    )
-    return _publish(counts, MINUTE_RATES, ["order_minute"], target, pace)
+
+    def per_minute(rows: DataFrame, measures: Sequence[Column]) -> DataFrame:
+        return rows.groupBy("order_minute").agg(*measures)
+
+    stores = open_source(spark, source), open_target(spark, target)
+    key = {"order_minute": floor_time("order_date", MINUTE)}
+    return _count(*stores, MINUTE_RATES, key, per_minute, pace, state_partitions)
 
 
 def stream_status_per_hour(
@@ -64,19 +119,23 @@ def stream_status_per_hour(
     target: str | None = None,
     *,
     lateness: str = "24 hours",
+    state_partitions: int = STATE_PARTITIONS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Count arriving orders per hour and status, closing the hours that ``lateness`` has passed.
 
     Returns the current figures of closed and open hours.
     """
-    # A watermark starts at the epoch, and would take any earlier order for late from the outset.
-    watched = F.greatest("order_date", instant(EPOCH))
-    counts = (
-        _creates(spark, source, pace)
-        .withColumns({"watched": watched, "order_hour": floor_time("order_date", HOUR)})
-        .withWatermark("watched", lateness)
-        .groupBy(F.window("watched", "1 hour"), "order_hour", "status")
-        .agg(F.count("*").alias("order_count"))
-    )
-    return _publish(counts, STATUS_PER_HOUR, ["order_hour", "status"], target, pace)
+
+    def per_hour(rows: DataFrame, measures: Sequence[Column]) -> DataFrame:
+        # A watermark starts at the epoch, and would take any earlier order for late at once.
+        return (
+            rows.withColumn("watched", F.greatest("order_date", instant(EPOCH)))
+            .withWatermark("watched", lateness)
+            .groupBy(F.window("watched", "1 hour"), "order_hour", "status")
+            .agg(*measures)
+        )
+
+    stores = open_source(spark, source), open_target(spark, target)
+    key = {"order_hour": floor_time("order_date", HOUR), "status": F.col("status")}
+    return _count(*stores, STATUS_PER_HOUR, key, per_hour, pace, state_partitions)

@@ -48,7 +48,7 @@ def stream_outbox_relay(
     pending = outbox.read_stream(pace.batch_size).where(is_pending())
     queued_at = F.coalesce("created_at", instant(EPOCH)).alias("queued_at")
     needed = ("id", "aggregate_id", "aggregate_type", "event_type", "payload", queued_at)
-    run_stream(pending.select(*needed), outputs, name, relay, pace)
+    run_stream(pending.select(*needed), outputs, name, relay, pace, appends=[SEND_RECEIPTS])
 
     sent = outputs.table(TOPIC_MESSAGES).read_loads("relay-")
     return js.decode(sent, "value", [EVENT_TYPE]).selectExpr(

@@ -111,5 +111,6 @@ def stream_requests_to_rollups(
 
     requests = inputs.table(API_REQUESTS).read_stream(pace.batch_size)
     changes = requests.where(F.col("route").isin(CREATE_ORDER, DELETE_ORDER))
-    run_stream(changes, outputs, "requests", handle, pace)
+    grown = (ORDERS, *counters, INTAKE_OUTCOMES, DELETE_OUTCOMES, *warehouse.LOADED_TABLES)
+    run_stream(changes, outputs, "requests", handle, pace, appends=grown)
     return outputs.read(DAILY_SALES)

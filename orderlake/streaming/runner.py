@@ -1,6 +1,6 @@
 """Running a stream so that it can be stopped and started again at any point."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from orderlake.functions.times import or_now
-from orderlake.session import at_most_partitions
+from orderlake.schemas import TableSpec
+from orderlake.session import at_most_partitions, together
 from orderlake.sources.files import Location
+from orderlake.sources.rewrites import finish_rewrite, fold_loads
 from orderlake.sources.store import Store
 from orderlake.sources.table import load_name
 
@@ -24,11 +26,17 @@ class Pace:
         follow: keep polling for new input; otherwise work off what is there and stop.
         interval: how often to poll when following.
         batch_size: the most files, or Kafka messages, in one batch; None takes all that wait.
+        fold_every: after this many batches the stream merges the folders that it has added, so
+            that they do not slow it down; None never does.
     """
 
     follow: bool = False
     interval: str = "5 seconds"
     batch_size: int | None = None
+    fold_every: int | None = 50
+
+    def is_time_to_fold(self, batch_number: int) -> bool:
+        return bool(self.fold_every) and batch_number > 0 and batch_number % self.fold_every == 0
 
     def now(self, as_of: datetime | None) -> datetime:
         """The load time of a batch: the clock, unless a run that catches up was given a time."""
@@ -57,6 +65,8 @@ def run_stream(
     handle: BatchHandler,
     pace: Pace,
     *,
+    appends: Sequence[TableSpec] = (),
+    upkeep: Callable[[], object] | None = None,
     state_partitions: int | None = None,
 ) -> None:
     """Pass each batch to ``handle`` with a load id, until the input ends or the query is stopped.
@@ -64,13 +74,28 @@ def run_stream(
     A batch that failed is given again, with the same rows and the same id. Handlers write under
     that id and read their state without it, which makes the second attempt replace the first.
 
+    Now and then, before a batch, ``upkeep`` runs and the stream's committed loads are folded
+    together in the tables to which it ``appends``.
+
     A stream that aggregates names its ``state_partitions``; its batches are the changed groups.
     """
     checkpoint = target.root / "_checkpoints" / name
     load_id = partial(load_name, _load_prefix(target, checkpoint))
+    tables = [target.table(spec) for spec in appends]
+    for table in tables:
+        finish_rewrite(table)
+
+    def process(batch: DataFrame, number: int) -> None:
+        if pace.is_time_to_fold(number):
+            if upkeep:
+                upkeep()
+            settled = name, load_id(number), pace.fold_every // 2
+            together(target.spark, *(partial(fold_loads, table, *settled) for table in tables))
+        handle(batch, load_id(number))
+
     trigger = {"processingTime": pace.interval} if pace.follow else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(lambda batch, number: handle(batch, load_id(number)))
+        stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
     )
