@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from math import ceil
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -314,17 +313,17 @@ class Table:
         """Overwrite the periods that have one of these days with no rows, and touch no others."""
         if not (numbers := list(self.periods(during))):
             return
-        grain, view = self.grain(), f"orderlake_{uuid4().hex}"
-        columns = self.spec.columns | dict.fromkeys(self._folder_columns(grain), "string")
-        period = self._period_column(grain)
+        folders = self._folder_columns(self.grain())
+        columns = as_ddl(self.spec.columns | dict.fromkeys(folders, "string"))
         # A session of its own keeps the view and the overwrite mode away from the caller's.
         session = self.spark.newSession()
         session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
         for number in numbers:
-            rows = session.read.schema(as_ddl(columns)).parquet(self.location.path)
-            rows.createOrReplaceTempView(view)
+            rows = session.read.schema(columns).parquet(self.location.path)
+            rows.createOrReplaceTempView("cleared")
+            period = ", ".join([f"{folders[0]} = '{number}'", *folders[1:]])
             nothing = f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
-            session.sql(f"INSERT OVERWRITE {view} PARTITION ({period} = '{number}') {nothing}")
+            session.sql(f"INSERT OVERWRITE cleared PARTITION ({period}) {nothing}")
 
     def writer(
         self, rows: DataFrame, load_id: str | Column = BASE_LOAD, grain: Grain | None = None

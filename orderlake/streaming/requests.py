@@ -18,6 +18,7 @@ from orderlake.schemas import (
     DAILY_SALES,
     DEAD_LETTERS,
     DELETE_OUTCOMES,
+    INTAKE_OUTCOMES,
     ORDER_ITEMS,
     ORDERS,
     OUTBOX,
