@@ -11,7 +11,9 @@ from pyarrow import RecordBatch
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import look_up, stack
+from orderlake.operators.components import connected_components
+from orderlake.operators.joins import look_up, stack, unseen
+from orderlake.operators.ranking import with_position
 from orderlake.session import cut_lineage
 
 # The most lines that one task settles in sequence.
@@ -24,23 +26,45 @@ def granted_lines(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     """The ``line_no`` of each granted line among ``(line_no, id, email)``; exact for any input.
 
     A parallel pass grants every open line that is the earliest for both its keys, and closes the
-    lines that share a key with those. That settles all but the lines in chains, and passes go on
-    while they settle more than a block. Where one would not, because few lines are left or the
-    chains are long, the earliest block of open lines is settled in sequence instead: no line
-    depends on a later one.
+    lines that share a key with those. What stays open falls into groups that share no key with
+    each other, and all groups of up to ``block_lines`` are settled side by side, each in sequence.
     """
-    granted, open_lines = [], lines
-    while True:
-        labelled = cut_lineage(_with_first_lines(open_lines))
-        granted.append(labelled.where("line_no = id AND line_no = email"))
-        open_lines = _unblocked(labelled, granted[-1])
-        left = open_lines.count()
-        if left <= block_lines:
-            last = [_settle_block(open_lines, block_lines)] if left else []
-            return stack(*granted, *last).select("line_no")
-        if labelled.count() - left <= block_lines:
-            granted.append(cut_lineage(_settle_block(open_lines, block_lines)))
-            open_lines = _unblocked(open_lines, granted[-1])
+    labelled = cut_lineage(_with_first_lines(lines))
+    granted = [labelled.where("line_no = id AND line_no = email")]
+    open_lines = _unblocked(labelled, granted[0])
+    if not open_lines.isEmpty():
+        grouped = _with_groups(open_lines)
+        fits = F.col("group_lines") <= block_lines
+        granted.append(_settled(grouped.where(fits)))
+        granted += _settled_in_blocks(grouped.where(~fits), block_lines)
+    return stack(*granted).select("line_no")
+
+
+def _with_groups(labelled: DataFrame) -> DataFrame:
+    """Add each line's ``group`` of lines that are linked by keys, and the size of that."""
+    links = labelled.selectExpr("id AS node", "email AS parent")
+    roots = connected_components(links).selectExpr("node AS id", "parent")
+    grouped = look_up(labelled, roots, "id").selectExpr("*", "nvl(parent, id) AS group")
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("group_lines"))
+    return cut_lineage(look_up(grouped.drop("parent"), sizes, "group"))
+
+
+def _settled_in_blocks(grouped: DataFrame, block_lines: int) -> list[DataFrame]:
+    """Settle groups too large for a task: the first block of each, then the second, and so on.
+
+    No line depends on a later one, so a block needs only the lines granted before it.
+    """
+    if grouped.isEmpty():
+        return []
+    numbered = with_position(grouped, ["line_no"], F.col("group"), block_lines)
+    blocks = cut_lineage(numbered.repartitionByRange("position").sortWithinPartitions("position"))
+    granted: list[DataFrame] = []
+    for first in range(1, blocks.agg(F.max("position")).first()[0] + 1, block_lines):
+        block = blocks.where(F.col("position").between(first, first + block_lines - 1))
+        for key in _KEYS if granted else ():
+            block = unseen(block, stack(*granted), key)
+        granted.append(cut_lineage(_settled(block)))
+    return granted
 
 
 def _with_first_lines(lines: DataFrame) -> DataFrame:
@@ -60,17 +84,21 @@ def _unblocked(labelled: DataFrame, granted: DataFrame) -> DataFrame:
     return cut_lineage(labelled)
 
 
-def _settle_block(labelled: DataFrame, block_lines: int) -> DataFrame:
+def _settled(grouped: DataFrame) -> DataFrame:
+    """The granted lines of groups of bounded size, each of which is gone through in order."""
+
     def settle(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        ids, emails = set(), set()
+        current, ids, emails = None, set(), set()
         for batch in batches:
             wins = []
-            for id_, email in zip(batch["id"].to_pylist(), batch["email"].to_pylist()):
+            for group, id_, email in zip(*(batch[name].to_pylist() for name in ("group", *_KEYS))):
+                if group != current:
+                    current, ids, emails = group, set(), set()
                 wins.append(id_ not in ids and email not in emails)
                 if wins[-1]:
                     ids.add(id_)
                     emails.add(email)
             yield batch.filter(wins)
 
-    block = labelled.orderBy("line_no").limit(block_lines)
-    return block.coalesce(1).sortWithinPartitions("line_no").mapInArrow(settle, block.schema)
+    lines = grouped.select("group", "line_no", *_KEYS).repartition("group")
+    return lines.sortWithinPartitions("group", "line_no").mapInArrow(settle, lines.schema)

@@ -4,6 +4,7 @@ import random
 import unicodedata
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake.operators.claims import granted_lines
 from orderlake.operators.master_data import merge_users
@@ -77,3 +78,13 @@ def test_loading_the_same_import_again_adds_no_rows(spark, tmp_path, target):
     assert len({"s1", *stock_ids.values()}) == len(stock_ids) + 1
     set_aside = tuples(spark.read.parquet(f"{target}/incomplete_*.parquet"), "line_no", "reason")
     assert set_aside == [(7, "name is missing"), (9, "price is missing")]
+
+
+def test_separate_chains_are_settled_side_by_side(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    keys = (
+        f"id % 50 * 100 + (id DIV 50 + {n}) DIV 2 AS {k}" for n, k in enumerate(("id", "email"))
+    )
+    granted = granted_lines(spark.range(1000).selectExpr("id AS line_no", *keys), block_lines=25)
+    assert tuples(granted) == [(line,) for line in range(1000) if line // 50 % 2 == 0]
+    assert max(size for _, size in tuples(granted.groupBy(F.spark_partition_id()).count())) < 200
