@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Key = str | Sequence[str]
 
+# The most keys that are passed down to a scan, and the most that Spark passes on in one list.
+PUSHED_KEYS, _KEYS_PER_LIST = 200, 10
+# The size of a sieve: it is never broadcast with more numbers than this.
+SIEVE_BUCKETS = 1 << 22
+
 
 def _columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -35,6 +41,33 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Key) -> DataFrame:
     return look_up(table, batch.select(*_columns(on)).distinct(), on, "left_semi")
 
 
+def picked(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """A table of several files, without most rows whose ``column`` is not among a few ``keys``.
+
+    The keys go down to the scan, which skips the files and pages of a sorted table that lack them.
+    Many keys would skip little, so then the table is returned whole, for a join to narrow it.
+    """
+    if len(table.inputFiles()) < 2:
+        return table
+    wanted = [key for (key,) in keys.dropna().distinct().limit(PUSHED_KEYS + 1).collect()]
+    if len(wanted) > PUSHED_KEYS:
+        return table
+    starts = range(0, len(wanted), _KEYS_PER_LIST)
+    lists = (F.col(column).isin(wanted[start : start + _KEYS_PER_LIST]) for start in starts)
+    return table.where(reduce(or_, lists, F.lit(False)))
+
+
+def sieved(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """A table without most rows whose key is not among ``keys``, before anything is shuffled.
+
+    Like a Bloom filter, this lets all matching rows and a few others through. Only the hash buckets
+    of the keys are broadcast, so its size is bounded however many keys there are.
+    """
+    bucket = F.pmod(F.hash(on), F.lit(SIEVE_BUCKETS))
+    used = F.broadcast(keys.select(bucket.alias("_bucket")).distinct())
+    return table.join(used, bucket == F.col("_bucket"), "left_semi")
+
+
 def unseen(batch: DataFrame, seen: DataFrame, on: Key) -> DataFrame:
     """The rows of a batch, one per key, that are not in the large table of those seen before."""
     repeats = narrowed(seen.select(*_columns(on)), batch, on)

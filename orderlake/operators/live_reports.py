@@ -80,14 +80,33 @@ def recent_orders(
     return newest.select("position", *RECENT_ORDER_COLUMNS)
 
 
-def series_points(
-    panel: DataFrame, time: str, series: dict[str, str], split_by: str | None = None
-) -> DataFrame:
-    """A panel's columns as the points of named series; ``series`` maps names to columns."""
-    values = [F.col(column).cast(WIDE_MONEY_SUM).alias(name) for name, column in series.items()]
-    status = F.col(split_by) if split_by else F.lit("")
-    wide = panel.select(F.col(time).alias("time"), status.alias("status"), *values)
-    return wide.unpivot(["time", "status"], list(series), "series_name", "value")
+def series_points(orders: DataFrame, as_of: datetime) -> DataFrame:
+    """The points of the dashboards' four time series, from one aggregation by minute and status."""
+    minutes = (
+        orders.where(_in_last(24, as_of))
+        .groupBy(
+            floor_time("order_date", MINUTE).alias("minute"),
+            _in_last(1, as_of).alias("in_last_hour"),
+            "status",
+        )
+        .agg(F.count("*").alias("orders"), money_sum("total_amount").alias("revenue"))
+    )
+    minute, hour, recent = F.col("minute"), floor_time("minute", HOUR), F.col("in_last_hour")
+    is_sale = counts_under("net") & (hour >= instant(as_of - timedelta(hours=24)))
+
+    def part(name: str, time: Column, value: str, status: Column | str = "") -> Column:
+        amount = F.col(value).cast(WIDE_MONEY_SUM).alias("value")
+        labels = F.lit(name).alias("series_name"), F.lit(status).alias("status")
+        return F.struct(*labels, time.alias("time"), amount)
+
+    parts = F.array(
+        F.when(is_sale, part("hourly_revenue", hour, "revenue")),
+        F.when(recent, part("orders_per_minute", minute, "orders")),
+        F.when(recent, part("revenue_per_minute", minute, "revenue")),
+        part("status_per_hour", hour, "orders", F.col("status")),
+    )
+    points = minutes.select(F.inline(F.array_compact(parts)))
+    return points.groupBy("series_name", "status", "time").agg(F.sum("value").alias("value"))
 
 
 def series_summary(points: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ from orderlake.functions.money import count_sum, money_sum
 from orderlake.functions.status import counts_under
 from orderlake.functions.times import in_utc, instant, utc_day
 from orderlake.operators.events import EVENT_TOPIC
-from orderlake.operators.joins import stack
+from orderlake.operators.joins import sieved, stack
 from orderlake.operators.outbox import ORDER_DELETED, is_pending, unsent_deletes
 from orderlake.operators.records import RECORD_TOPIC
-from orderlake.operators.rollups import Rollup, status_daily
-from orderlake.operators.versions import key_histories, latest_versions
+from orderlake.operators.rollups import BY_STATUS, BY_USER, DAILY, HOURLY, Rollup, status_daily
+from orderlake.operators.versions import key_histories, latest_versions, version_of
+from orderlake.schemas import MONEY_SUM, ORDER_KEY
 
 StoredRollups = Mapping[Rollup, DataFrame]
 
@@ -68,6 +69,26 @@ def rollup_totals(stored: StoredRollups, active: DataFrame) -> DataFrame:
     )
 
 
+def days_out_of_step(stored: StoredRollups) -> DataFrame:
+    """The days on which the four rollups do not have the same totals, as in mid-refresh."""
+    sales = stored[BY_STATUS].where(counts_under("net"))
+
+    def side(pair: str, sign: int, rollup: Rollup, rows: DataFrame, *counted: str) -> DataFrame:
+        values = [(sign * F.col(name)).cast(MONEY_SUM) for name in counted]
+        day = rollup.day().alias("day")
+        return rows.select(F.lit(pair).alias("pair"), day, F.posexplode(F.array(values)))
+
+    sides = [
+        side("sales", 1, BY_USER, stored[BY_USER], "net_orders"),
+        side("sales", -1, BY_STATUS, sales, "order_count"),
+    ]
+    for rollup, statuses in ((DAILY, sales), (HOURLY, sales), (BY_USER, stored[BY_STATUS])):
+        sides.append(side(rollup.name, 1, rollup, stored[rollup], "order_count", rollup.amount))
+        sides.append(side(rollup.name, -1, BY_STATUS, statuses, "order_count", BY_STATUS.amount))
+    balances = stack(*sides).groupBy("day", "pair", "pos").agg(F.sum("col").alias("balance"))
+    return balances.where("balance <> 0").select("day").distinct()
+
+
 def rollup_faults(rollup: Rollup, stored: DataFrame, active: DataFrame) -> DataFrame:
     """Per day with a fault, the stored rows that are wrong and the right ones that are missing.
 
@@ -181,13 +202,19 @@ def trace_deletions(
     ``outbox_pending``, has ``expired`` with all the order's rows, was ``sent`` or has ``no_event``.
     """
     events = outbox.where(F.col("event_type") == ORDER_DELETED)
+    deleted = orders.where("deleted_at IS NOT NULL").selectExpr("id AS order_id", "deleted_at")
+    is_tombstone = F.col("is_deleted") == 1
+    keys = sieved(log, deleted, "order_id").groupBy(*ORDER_KEY)
     mentions = stack(
-        orders.where("deleted_at IS NOT NULL").selectExpr("id AS order_id", "deleted_at"),
+        deleted,
         events.select(F.col("aggregate_id").alias("order_id"), is_pending().alias("pending")),
-        log.where("is_deleted = 1").selectExpr("order_id", "created_at AS loaded_at"),
-        latest_versions(log).selectExpr("order_id", "is_deleted = 0 AS active"),
+        keys.agg(
+            F.count_if(is_tombstone).alias("loaded"),
+            F.min(F.when(is_tombstone, F.col("created_at"))).alias("loaded_at"),
+            (F.max(version_of())["is_deleted"] == 0).alias("active"),
+        ),
     )
-    deleted_at, tombstones = F.max("deleted_at"), F.count("loaded_at")
+    deleted_at, tombstones = F.max("deleted_at"), count_sum("loaded")
     long_ago = deleted_at <= instant(as_of - timedelta(days=grace_days))
     stage = (
         F.when((tombstones > 0) & F.bool_or("active"), "still_active")

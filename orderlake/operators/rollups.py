@@ -44,8 +44,10 @@ def hourly_sales(active: DataFrame, policy: str = "net") -> DataFrame:
 
 
 def user_daily(active: DataFrame) -> DataFrame:
-    """Orders of every status per user, email and day."""
-    return active.groupBy("user_id", "user_email", order_day()).agg(*measures(amount="total_spent"))
+    """Orders of every status per user, email and day; ``net_orders`` are those that are sales."""
+    groups = active.groupBy("user_id", "user_email", order_day())
+    sales = F.count_if(counts_under("net")).alias("net_orders")
+    return groups.agg(*measures(amount="total_spent"), sales)
 
 
 def status_daily(active: DataFrame) -> DataFrame:

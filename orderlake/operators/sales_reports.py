@@ -12,11 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import count_sum, mean_of, money_sum
-from orderlake.functions.status import counts_under
 from orderlake.functions.times import DAY, HOUR, DayRange, days_before, falls_in, in_utc, instant
-from orderlake.operators.ranking import top, with_position
-from orderlake.operators.rollups import order_day
-from orderlake.session import cut_lineage
+from orderlake.operators.ranking import top
 
 DEFAULT_HOURS = 24
 
@@ -63,21 +60,25 @@ def status_report(
     by_status: DataFrame, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """Orders per day and status from ``start`` to ``end``, numbered from the newest day."""
-    rows = cut_lineage(by_status.where(_on_days(start, end)))
-    return with_position(rows, [F.desc("order_date"), "status"])
+    # Each day is one sorted list, so the only window is over calendar days.
+    statuses = F.sort_array(F.collect_list(F.struct("status", "order_count", "total_amount")))
+    days = by_status.where(_on_days(start, end)).groupBy("order_date").agg(statuses.alias("rows"))
+    newer = F.sum(F.size("rows")).over(Window.orderBy(F.desc("order_date"))) - F.size("rows")
+    placed = days.withColumn("newer", newer).select("order_date", "newer", F.posexplode("rows"))
+    return placed.selectExpr("order_date", "col.*", "newer + pos + 1 AS position")
 
 
 def sales_headline(
-    daily: DataFrame, active: DataFrame, as_of: datetime, lookback_days: int
+    daily: DataFrame, by_user: DataFrame, as_of: datetime, lookback_days: int
 ) -> DataFrame:
     """The dashboard's figures over the lookback.
 
     ``aov`` is the mean of the daily means and ``customers`` counts a user once per day.
-    ``weighted_aov`` and ``distinct_customers`` are those of the period as a whole; the latter is
-    the one figure that no rollup can give, and comes from the active orders.
+    ``weighted_aov`` and ``distinct_customers`` are those of the period as a whole; the latter
+    comes from the user rollup's ``net_orders``.
     """
     in_period = _on_days(days_before(as_of, lookback_days))
-    buyers = active.where(counts_under("net")).select(order_day(), "user_id").where(in_period)
+    buyers = by_user.where("net_orders > 0").where(in_period)
     revenue, orders = money_sum("total_revenue"), count_sum("order_count")
     figures = daily.where(in_period).agg(
         revenue.alias("revenue"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import intake
-from orderlake.operators.joins import narrowed, unseen
+from orderlake.operators.joins import narrowed, picked, unseen
 from orderlake.operators.requests import CREATE_ORDER, validate_orders
 from orderlake.plans.shop import IdCounter, read_calls
 from orderlake.schemas import (
@@ -40,7 +40,8 @@ def decide_new_orders(
     users, products = source.read(USERS), source.read(PRODUCTS)
     with cached(validate_orders(new_calls)) as validated:
         if micro_batch:
-            users = narrowed(users, intake.named_users(validated), "id")
+            buyers = intake.named_users(validated).select("id")
+            users = narrowed(picked(users, buyers, "id"), buyers, "id")
             products = narrowed(products, intake.named_products(validated), "id")
         return outcomes.append(intake.decide_orders(validated, users, products), load_id)
 

@@ -123,15 +123,16 @@ def log_maintenance(
 def _rewrite_changed_months(store: Store, report: DataFrame, upkeep: Change) -> None:
     """Clear the months that lose all their rows, and rewrite those that lose some."""
     log, emptied, thinned = store.table(ORDER_LOG), [], []
-    in_periods = log.has_load()
     for month in report.where("kept_rows < rows_before").collect():
         days = Grain.MONTH.period_of(retention.first_day(month.order_month))
         (thinned if month.kept_rows else emptied).append(days)
-    clear_months(store, emptied)
-    if in_periods:
+    if log.has_load():
         for number in log.periods(thinned):
             rewrite(log, upkeep, COMPACTED_LOAD, number)
+        clear_months(store, emptied)
     elif emptied or thinned:
+        # A log that is not stored in periods yet is rewritten whole, after its rollups.
+        clear_months(store, emptied)
         rewrite(log, upkeep, COMPACTED_LOAD)
 
 

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.functions.times import DayRange, days_before, in_utc, or_now
 from orderlake.operators import live_reports
-from orderlake.operators.joins import stack
-from orderlake.operators.rollups import hourly_sales
-from orderlake.operators.sales_reports import hourly_revenue_trend
 from orderlake.plans.warehouse import read_active
 from orderlake.schemas import ORDER_LOG
 from orderlake.session import cached
@@ -64,25 +61,7 @@ def series_summary(
 ) -> DataFrame:
     """Give the legend figures of the dashboards' time series: latest, mean, peak and total."""
     as_of = or_now(as_of)
-    orders = _recent(spark, source, as_of)
-    points = stack(
-        live_reports.series_points(
-            hourly_revenue_trend(hourly_sales(orders), as_of),
-            "order_hour",
-            {"hourly_revenue": "revenue"},
-        ),
-        live_reports.series_points(
-            live_reports.minute_rates(orders, as_of),
-            "order_minute",
-            {"orders_per_minute": "order_count", "revenue_per_minute": "revenue"},
-        ),
-        live_reports.series_points(
-            live_reports.status_per_hour(orders, as_of),
-            "order_hour",
-            {"status_per_hour": "order_count"},
-            split_by="status",
-        ),
-    )
+    points = live_reports.series_points(_recent(spark, source, as_of), as_of)
     return live_reports.series_summary(points)
 
 

@@ -1,6 +1,7 @@
 """Publishing sales figures: the dashboard's panels and the JSON reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -13,11 +14,28 @@ from orderlake.functions.money import count_sum, money_sum
 from orderlake.functions.times import DayRange, days_before, or_now
 from orderlake.operators import rollups, sales_reports
 from orderlake.operators.joins import stack
-from orderlake.plans.warehouse import read_active, rollup_input
+from orderlake.operators.reconcile import days_out_of_step
+from orderlake.operators.rollups import ROLLUPS
+from orderlake.plans.warehouse import kept_rollups, read_active, rollup_input
 from orderlake.schemas import DAILY_SALES, HOURLY_SALES, OVERALL_STATS_COLUMNS, STATUS_DAILY, as_ddl
-from orderlake.session import together
+from orderlake.session import cached, together
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
-from orderlake.sources.store import Folders, open_source, open_target
+from orderlake.sources.store import Folders, Store, open_source, open_target
+from orderlake.sources.table import Days
+
+
+@contextmanager
+def _one_state(store: Store, days: Days) -> Iterator[list[DataFrame]]:
+    """The four rollups on some days: as stored if they agree with each other, else from the log."""
+    with ExitStack() as held:
+        if len(kept_rollups(store)) == len(ROLLUPS):
+            read = (cached(store.read(rollup.table, days)) for rollup in ROLLUPS)
+            stored = together(store.spark, *(partial(held.enter_context, rows) for rows in read))
+            if days_out_of_step(dict(zip(ROLLUPS, stored))).isEmpty():
+                yield stored
+                return
+        active = held.enter_context(rollup_input(read_active(store, days)))
+        yield [rollup.build(active) for rollup in ROLLUPS]
 
 
 def sales_dashboard(
@@ -30,16 +48,15 @@ def sales_dashboard(
 ) -> DataFrame:
     """Write all panels of the sales dashboard and return its headline figures.
 
-    The rollups behind the panels are taken from one reading of the log, so the panels agree with
-    each other even while a stream is loading.
+    The stored rollups are read once. If there are none, or a stream is just halfway through
+    refreshing them, one reading of the log takes their place. Either way the panels agree.
     """
     as_of = or_now(as_of)
     lookbacks = (lookback_days, WEEK_LOOKBACK_DAYS)
     recent = [DayRange(days_before(as_of, max(lookbacks)))]
-    with rollup_input(read_active(open_source(spark, source), recent)) as active:
-        daily, hourly, by_user, by_status = (rollup.build(active) for rollup in rollups.ROLLUPS)
+    with _one_state(open_source(spark, source), recent) as (daily, hourly, by_user, by_status):
         panels = {
-            "headline": sales_reports.sales_headline(daily, active, as_of, lookback_days),
+            "headline": sales_reports.sales_headline(daily, by_user, as_of, lookback_days),
             "daily_trend": sales_reports.daily_trend(daily, as_of, lookback_days),
             "status_mix": sales_reports.status_mix(by_status, as_of, lookbacks),
             "hourly_revenue_trend": sales_reports.hourly_revenue_trend(hourly, as_of),

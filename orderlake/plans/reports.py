@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.defaults import SALES_LOOKBACK_DAYS, WEEK_LOOKBACK_DAYS
 from orderlake.functions.times import DayRange, days_before, in_utc, or_now
 from orderlake.operators import products, sales_reports
+from orderlake.operators.joins import sieved
 from orderlake.operators.rollups import BY_STATUS, BY_USER, DAILY, HOURLY, Rollup
 from orderlake.plans.warehouse import read_active, read_rollup
-from orderlake.schemas import ORDER_ITEMS, PRODUCTS
+from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, PRODUCTS
 from orderlake.sources.store import Folders, open_source
 
 
@@ -119,8 +120,9 @@ def top_products(
     """Rank the product names with most revenue over the lookback."""
     as_of = or_now(as_of)
     store = open_source(spark, source)
-    active = read_active(store, [DayRange(days_before(as_of, lookback_days))])
-    return products.top_products(active, store.read(ORDER_ITEMS), store.read(PRODUCTS), limit)
+    days = [DayRange(days_before(as_of, lookback_days))]
+    items = sieved(store.read(ORDER_ITEMS), store.read(ORDER_LOG, days), "order_id")
+    return products.top_products(read_active(store, days), items, store.read(PRODUCTS), limit)
 
 
 def sales_today(

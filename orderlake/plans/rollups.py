@@ -51,7 +51,7 @@ def hourly_sales(spark: SparkSession, source: Folders, *, policy: str = "net") -
 
 def user_daily(spark: SparkSession, source: Folders) -> DataFrame:
     """Roll the active orders up by customer and day."""
-    return rollups.user_daily(_active(spark, source))
+    return rollups.user_daily(_active(spark, source)).drop("net_orders")
 
 
 def status_daily(spark: SparkSession, source: Folders) -> DataFrame:

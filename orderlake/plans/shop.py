@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.times import instant
 from orderlake.operators.events import enrich, orders_to_delete, refused_events
 from orderlake.operators.ids import last_used_id, with_ids
-from orderlake.operators.joins import narrowed, stack
+from orderlake.operators.joins import narrowed, picked, stack
 from orderlake.operators.requests import calls_to
 from orderlake.schemas import (
     API_REQUESTS,
@@ -74,13 +74,18 @@ def enriching(
     """The records of parsed events and the dead letters of the rest, to be written in the block.
 
     The events are parsed once and each of the shop's tables is scanned once. A ``micro_batch``
-    names few of the users, who are then picked out during the scan and not all shuffled.
+    names few users and orders, which are then picked out by the scans and not all shuffled.
     """
-    with cached(events), cached(orders_to_delete(events, shop.orders, shop.items)) as to_delete:
-        users = shop.users
+    users, orders, items = shop
+    with cached(events):
         if micro_batch:
-            users = narrowed(users, stack(events, to_delete).selectExpr("user_id AS id"), "id")
-        yield enrich(events, to_delete, users), refused_events(events, to_delete)
+            named = events.where("kind = 'deleted'").select("order_id")
+            orders, items = picked(orders, named, "id"), picked(items, named, "order_id")
+        with cached(orders_to_delete(events, orders, items)) as to_delete:
+            if micro_batch:
+                named = stack(events, to_delete).selectExpr("user_id AS id")
+                users = narrowed(picked(users, named, "id"), named, "id")
+            yield enrich(events, to_delete, users), refused_events(events, to_delete)
 
 
 class IdCounter:

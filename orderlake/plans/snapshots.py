@@ -1,5 +1,6 @@
 """Copies: a typed snapshot of the operational tables, and a backup of the order log."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,15 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.joins import stack
 from orderlake.plans.warehouse import rebuild_kept
-from orderlake.schemas import FACT_COLUMNS, OPERATIONAL_TABLES, ORDER_LOG, TableSpec
+from orderlake.schemas import (
+    FACT_COLUMNS,
+    OPERATIONAL_TABLES,
+    ORDER_ITEMS,
+    ORDER_LOG,
+    ORDERS,
+    USERS,
+    TableSpec,
+)
 from orderlake.session import cut_lineage, together
 from orderlake.sources.jdbc import read_jdbc
 from orderlake.sources.json_lines import read_json_lines, write_json_lines
@@ -17,6 +26,9 @@ from orderlake.sources.store import Folders, open_source, open_target
 BACKUP_FOLDER = "order_log_backups"
 _BACKUP_NAMES = "[0-9]" * 6
 
+# Streams look rows up by these keys. Sorted by them, a snapshot lets a batch skip most files.
+_LOOKUP_KEYS = {USERS: ("id",), ORDERS: ("id",), ORDER_ITEMS: ("order_id",)}
+
 
 class SchemaMismatchError(ValueError):
     """A source table lacks a declared column or has it in another type."""
@@ -63,7 +75,7 @@ def source_snapshot(
         return require_schema(read_jdbc(spark, source, spec, connections), spec)
 
     def copy(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        outputs.table(spec).replace(rows)
+        outputs.table(replace(spec, sort_by=_LOOKUP_KEYS.get(spec, ()))).replace(rows)
         return _column_counts(outputs.read(spec), spec)
 
     tables = together(spark, *(partial(read, spec) for spec in OPERATIONAL_TABLES))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from orderlake.functions.times import DayRange, merge_ranges
 from orderlake.operators.records import loaded_rows, refused_records
-from orderlake.operators.rollups import ROLLUPS, Rollup
+from orderlake.operators.rollups import BY_USER, ROLLUPS, Rollup
 from orderlake.operators.versions import active_orders
 from orderlake.schemas import DEAD_LETTERS, ORDER_LOG
 from orderlake.session import cached, together
+from orderlake.sources.periods import Grain
 from orderlake.sources.rewrites import finish_rewrite
 from orderlake.sources.store import Store
 from orderlake.sources.table import Days
@@ -20,6 +21,9 @@ from orderlake.sources.table import Days
 HISTORY_LOAD = "history"
 # A period of the log that holds no other load than this one has a single row per order key.
 COMPACTED_LOAD = "compacted"
+# The user rollup is nearly as long as the log. Beyond this many orders it is stored by day, so that
+# a late order rewrites a day of it and not a month; below, the extra files would cost more.
+MONTHLY_USER_ORDERS = 500_000
 # The tables to which ``load`` appends.
 LOADED_TABLES = (ORDER_LOG, DEAD_LETTERS)
 
@@ -66,7 +70,10 @@ def write_rollups(store: Store, active: DataFrame, rollups: Sequence[Rollup] = R
     """Replace the rollups by those of the given, cached, active orders."""
 
     def replace(rollup: Rollup) -> None:
-        store.table(rollup.table).replace(rollup.build(active))
+        is_large = rollup is BY_USER and active.count() > MONTHLY_USER_ORDERS
+        store.table(rollup.table).replace(
+            rollup.build(active), grain=Grain.DAY if is_large else None
+        )
 
     together(store.spark, *(partial(replace, rollup) for rollup in rollups))
 

@@ -279,6 +279,7 @@ USER_DAILY = TableSpec(
         "order_count": "bigint",
         "total_spent": MONEY_SUM,
         "avg_order_value": "double",
+        "net_orders": "bigint",
     },
     time_column="order_date",
     sort_by=("order_date", "user_id"),

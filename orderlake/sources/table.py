@@ -272,9 +272,11 @@ class Table:
         tasks = max(min(count // MIN_TASK_ROWS, cores), ceil(count / MAX_TASK_ROWS), 1)
         return Table(self.spec, self.location, tasks, self.behind)
 
-    def replace(self, rows: DataFrame, load_id: str = BASE_LOAD) -> None:
+    def replace(
+        self, rows: DataFrame, load_id: str = BASE_LOAD, grain: Grain | None = None
+    ) -> None:
         """Make ``rows`` the whole table. They must not be read from it: see ``rewrites``."""
-        self._overwrite(self.writer(rows, load_id), "static")
+        self._overwrite(self.writer(rows, load_id, grain), "static")
 
     def write_copy(self, rows: DataFrame, load_id: str | Column, location: Location) -> None:
         """Write elsewhere what ``replace`` would write here."""

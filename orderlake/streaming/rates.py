@@ -74,8 +74,8 @@ def _count(
     rows = log.read_stream(pace.batch_size, _ARRIVAL).where("event_type = 'CREATED'")
     rows = rows.withColumns(key)
     fresh, rewritten = rows.where("stored_at IS NULL"), rows.where("stored_at IS NOT NULL")
-    parts = running_totals(fresh, measures), rewritten
-    changes = stack(*(part.select(*spec.columns) for part in parts))
+    totals = running_totals(fresh, measures).withColumn("rewrite", F.lit(None).cast("string"))
+    changes = totals.select(*spec.columns).union(rewritten.select(*spec.columns))
     options = {"appends": [spec], "state_partitions": state_partitions}
     run_stream(changes, outputs, spec.name, publish, pace, **options)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import deletes, intake, outbox
 from orderlake.operators.events import parse_outbox
-from orderlake.operators.joins import narrowed, stack, unseen
+from orderlake.operators.joins import narrowed, picked, stack, unseen
 from orderlake.operators.requests import CREATE_ORDER, DELETE_ORDER, calls_to
 from orderlake.plans import warehouse
 from orderlake.plans.intake import decide_new_orders, order_writes
@@ -50,8 +50,11 @@ def _decide_new_deletes(
     """Decide the delete requests that no other load has, and return the decisions as stored."""
     outcomes = target.table(DELETE_OUTCOMES)
     named = calls.selectExpr("param AS id", "param AS order_id")
-    marks = narrowed(outcomes.read_without(load_id), named, "order_id")
-    current = deletes.mark_deleted(narrowed(orders, named, "id"), marks)
+    marks, asked = (
+        narrowed(picked(table, named.select(key), key), named, key)
+        for table, key in ((outcomes.read_without(load_id), "order_id"), (orders, "id"))
+    )
+    current = deletes.mark_deleted(asked, marks)
     new_calls = unseen(calls, outcomes.read_without(load_id, on_days_of=calls), "request_id")
     return outcomes.append(deletes.decide_deletes(new_calls, current), load_id)
 

@@ -64,7 +64,8 @@ def test_the_policies_count_8_6_and_4_of_the_eight_statuses(spark):
 def test_the_headline_gives_both_the_daily_and_the_whole_period_figures(spark):
     day_before = [version(f"a{n}", total_amount=n, order_date="2025-06-17") for n in (10, 20)]
     active = frame(spark, ORDER_LOG, [*day_before, version("b", total_amount=60)])
-    headline = sales_reports.sales_headline(rollups.daily_sales(active), active, AS_OF, 30)
+    daily, by_user = rollups.daily_sales(active), rollups.user_daily(active)
+    headline = sales_reports.sales_headline(daily, by_user, AS_OF, 30)
     figures = tuples(headline, "aov", "weighted_aov", "customers", "distinct_customers")
     assert figures == [(37.5, 30.0, 2, 1)]
 

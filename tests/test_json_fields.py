@@ -45,7 +45,7 @@ def unquoted(value: object) -> object:
 
 
 def cents(value: object) -> Decimal | None:
-    if isinstance(value, Decimal) and abs(value) < Decimal("99999999.995"):
+    if isinstance(value, Decimal) and value.copy_abs() < Decimal("99999999.995"):
         return value.quantize(Decimal("0.01"), ROUND_HALF_UP)
     return None
 

@@ -13,6 +13,7 @@ from orderlake.plans import reports, rollups
 from orderlake.plans.audits import rollup_drift
 from orderlake.plans.backfill import replay_backfill
 from orderlake.plans.estimates import merge_summaries
+from orderlake.plans.publishing import sales_dashboard
 from orderlake.schemas import (
     DAILY_SALES,
     DEAD_LETTERS,
@@ -22,7 +23,9 @@ from orderlake.schemas import (
     USER_DAILY,
 )
 from orderlake.sources.periods import GRAIN_SETTING
+from orderlake.sources.store import Store
 from tests.build import (
+    AS_OF,
     add_file,
     created,
     data_files,
@@ -115,7 +118,8 @@ def test_reports_need_only_the_stored_rollups(spark, data_dir, target):
         reports.daily_sales_report,
         reports.hourly_sales_report,
         reports.status_report,
-        reports.top_customers,
+        partial(reports.top_customers, as_of=AS_OF),
+        partial(sales_dashboard, as_of=AS_OF),
     ):
         assert_same(rows_of(report(spark, target)), rows_of(report(spark, source)))
 
@@ -159,3 +163,24 @@ def test_merged_summaries_can_be_merged_again(spark, target):
     figures = merge_summaries(merged.union(summary(110)))
     columns = ("partial_count", "order_count", "avg_order_value", "unique_customers")
     assert tuples(figures, *columns) == [(3, 4, 50.0, 1)]
+
+
+def test_the_dashboard_turns_to_the_log_while_the_rollups_disagree(spark, tmp_path):
+    store = make_store(tmp_path, order_log=[version("a"), version("b", user_id="bob")])
+    rollups.rebuild_rollups(spark, store, store)
+    by_user = Store(spark, store).table(USER_DAILY)
+    by_user.replace(spark.createDataFrame(by_user.read().limit(1).toArrow()))
+    headline = sales_dashboard(spark, store, as_of=AS_OF)
+    assert tuples(headline, "order_count", "distinct_customers") == [(2, 2)]
+
+
+def test_a_late_order_rewrites_one_day_of_a_large_user_rollup(spark, monkeypatch, tmp_path, target):
+    monkeypatch.setattr("orderlake.plans.warehouse.MONTHLY_USER_ORDERS", 3)
+    late = message(1, record("late", order_date=millis(MAY) // 1000), "orders_analytics")
+    source = make_store(tmp_path, order_log=LOG, topic_messages=[late])
+    rollups.rebuild_rollups(spark, source, target)
+    rollups.refresh_touched_days(spark, make_store(tmp_path / "quiet", order_log=LOG), target)
+    before = data_files(f"{target}/user_daily.parquet")
+    rollups.refresh_touched_days(spark, source, target)
+    assert {path.parent.name for path in before - data_files(target)} == {"order_day=20250510"}
+    assert_rollups_match_log(spark, target)

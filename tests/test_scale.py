@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from orderlake.functions.text import folded
 from orderlake.functions.times import DAY, EPOCH, as_ranges, falls_in, utc_day
 from orderlake.jobs import JOBS
+from orderlake.operators.deletes import decide_purges
 from orderlake.operators.events import orders_to_delete, parse_events
 from orderlake.operators.ids import last_used_id, with_ids
-from orderlake.operators.joins import look_up
+from orderlake.operators.joins import look_up, picked
 from orderlake.operators.ranking import with_position
 from orderlake.operators.retention import expire_deleted
 from orderlake.plans import reports
 from orderlake.plans.maintenance import compact_log
-from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, ORDERS, TOPIC_MESSAGES
+from orderlake.schemas import ORDER_ITEMS, ORDER_LOG, ORDERS, PAYMENTS, TOPIC_MESSAGES
 from orderlake.session import cached
 from orderlake.sources.store import Store
 from tests.build import AS_OF, data_files, deleted, frame, message, version
 from tests.compare import assert_same, rows_of, tuples
+from tests.sample import run_as_stated
 
 NO_MERGING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -41,6 +43,12 @@ def plan_of(capsys, configure):
     return plan
 
 
+def steps_above(plan: str, table: str) -> list[str]:
+    """For each scan of a table, the join or shuffle that takes its rows first."""
+    steps = re.findall(r"Exchange|BroadcastHashJoin|FileScan.*", plan)
+    return [steps[place - 1] for place, step in enumerate(steps) if f"/{table}.parquet" in step]
+
+
 @pytest.fixture
 def sample(data_dir) -> str:
     return str(data_dir / "sf0.01")
@@ -182,3 +190,46 @@ def test_ids_have_no_gaps_and_do_not_depend_on_the_partitioning(spark):
 )
 def test_ids_go_on_where_there_is_room(spark, used, last):
     assert last_used_id(frame(spark, ORDER_ITEMS, [{"id": id} for id in used])) == last
+
+
+def test_expiry_is_exact_with_more_hot_keys_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("orderlake.operators.retention.HOT_KEYS", 2)
+    changes = {"order_id": "string(id % 8)", "is_deleted": "int(id < 5)"}
+    log = log_with_copies(spark, deleted_at="timestamp_seconds(0)", **changes)
+    left = expire_deleted(log, AS_OF, 7).groupBy("order_id").count()
+    assert tuples(left) == [(order_id, 3000) for order_id in "567"]
+
+
+def test_a_small_batch_reads_only_its_files_of_a_snapshot(spark, configure, sample, target):
+    configure(NO_MERGING)
+    JOBS["source_snapshot"](spark, sample, target)
+    items = Store(spark, target).read(ORDER_ITEMS)
+    few = picked(items, items.select("order_id").orderBy("order_id").limit(40), "order_id")
+    assert len(few.collect()) >= 40
+    scan = few._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < items.count() / 4
+    assert picked(items, items.select("order_id"), "order_id") is items
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("top_products", "order_items"), ("trace_deletions", "order_log")]
+)
+def test_a_large_table_is_sieved_as_it_is_scanned(spark, configure, plan_of, sample, name, table):
+    configure(NO_BROADCASTS)
+    assert steps_above(plan_of(run_as_stated(name, spark, sample)), table) == ["BroadcastHashJoin"]
+
+
+def test_a_purge_shuffles_only_lines_and_payments_of_due_orders(spark, configure, plan_of, sample):
+    configure(NO_BROADCASTS)
+    tables = map(Store(spark, sample).read, (ORDERS, ORDER_ITEMS, PAYMENTS))
+    plan = plan_of(decide_purges(*tables, AS_OF, 7))
+    assert steps_above(
+        plan, "order_items"
+    ) == steps_above(plan, "payments") == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("name", ["series_summary", "status_report"])
+def test_a_report_scans_the_log_once_and_stores_nothing(spark, plan_of, sample, name):
+    plan = plan_of(run_as_stated(name, spark, sample))
+    assert plan.count("FileScan") == len(steps_above(plan, "order_log")) == 1
+    assert plan.count("Exchange") <= 4
