@@ -134,8 +134,8 @@ class LeakFinder:
         for postings in self.postings:
             for bands in map(np.unique, self._full_bands(postings, codes)):
                 items, diagonals = bands >> 32, (bands & 0xFFFFFFFF) * self.strip - self.shift
-                reach = diagonals + self.chars[items] + 2 * self.strip
-                first, last = (owners(bounds, at.clip(0, len(codes) - 1)) for at in (diagonals, reach))
+                ends = diagonals, diagonals + self.chars[items] + 2 * self.strip
+                first, last = (owners(bounds, end.clip(0, len(codes) - 1)) for end in ends)
                 sizes = (last - first + 1) * self.passages[items]
                 for part in even_slices(sizes, _ALIGNMENTS_AT_ONCE):
                     band = np.repeat(np.arange(part.start, part.stop), sizes[part])

@@ -144,7 +144,8 @@ class LogBilinear:
         in_class = (self.unigram / self.class_prior[self.class_of]).astype("f4")
         firsts = np.searchsorted(classes, np.arange(len(self.class_prior) + 1))
         for number in np.flatnonzero(np.diff(firsts)):
-            rows, own = slice(*firsts[number : number + 2]), slice(number * size, (number + 1) * size)
+            rows = slice(firsts[number], firsts[number + 1])
+            own = slice(number * size, (number + 1) * size)
             found[rows] -= _log_normalisers(predicted[rows], weights.tokens[own], in_class[own])
         restored = np.empty_like(found)
         restored[order] = found

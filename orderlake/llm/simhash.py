@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import even_slices, text_function
-from orderlake.llm.components import LINK, connected_components, stars, unite
 from orderlake.llm.golay import MAX_DISTANCE, GolayHash
+from orderlake.operators.components import LINK, connected_components, stars, unite
 from orderlake.operators.ranking import first_per_key
 from orderlake.session import cut_lineage
 

@@ -114,8 +114,8 @@ def top_k(
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"need k >= 1 and a metric of {METRICS}")
-    elements = (rows.select(vector_col).schema[0].dataType.elementType for rows in (vectors, queries))
-    kind = "long" if all(isinstance(element, IntegralType) for element in elements) else "double"
+    lists = (rows.select(vector_col).schema[0].dataType for rows in (vectors, queries))
+    kind = "long" if all(isinstance(own.elementType, IntegralType) for own in lists) else "double"
     vectors, queries = (_usable(rows, id_col, vector_col, kind) for rows in (vectors, queries))
     queries = cut_lineage(queries)
     (count, width), (asked, asked_width) = (

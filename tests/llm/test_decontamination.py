@@ -73,7 +73,8 @@ def test_the_corpus_leaks_the_items_that_it_quotes(spark, corpus):
         for name, key_name in (("documents", "doc_id"), ("benchmark", "item_id"))
     )
     expected = [(doc, item) for doc in texts for item in items if items[item] in texts[doc]]
-    assert expected and tuples(benchmark_leaks(spark, corpus), "doc_id", "item_id") == sorted(expected)
+    found = tuples(benchmark_leaks(spark, corpus), "doc_id", "item_id")
+    assert expected and found == sorted(expected)
 
 
 @pytest.mark.parametrize("index_chars", [150, 10_000])

@@ -21,7 +21,8 @@ def predictions(spark, network, texts: list) -> list[tuple]:
 
 
 def test_held_out_documents_get_their_language(spark, corpus):
-    truth, rows = column(corpus, "documents", "doc_id", "lang"), rows_of(predicted_languages(spark, corpus))
+    truth = column(corpus, "documents", "doc_id", "lang")
+    rows = rows_of(predicted_languages(spark, corpus))
     assert sorted(row["doc_id"] for row in rows) == sorted(truth)
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1)

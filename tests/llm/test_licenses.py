@@ -54,7 +54,8 @@ def test_edited_templates_are_found_exactly_when_enough_of_them_is_left(spark):
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     filler = prose(random.Random(2), 100_000)
     scattered = f"all rights {filler} rights reserved"
-    texts = [*BLANK_TEXTS, scattered, f"{filler} {WORDINGS['MIT'][2]}", *["All rights reserved"] * 3]
+    granted = f"{filler} {WORDINGS['MIT'][2]}"
+    texts = [*BLANK_TEXTS, scattered, granted, *["All rights reserved"] * 3]
     docs = documents(spark, texts, [0, 1, 2, 3, 4, 5, 5, None])
     found = tuples(scan_licenses(docs, standard_templates(spark)).drop("template"))
     length = len(words(WORDINGS["MIT"][2]))

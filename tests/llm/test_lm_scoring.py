@@ -41,10 +41,11 @@ def test_probabilities_add_up_to_one_in_every_context(scale):
 
 def test_word_order_is_learned_across_tasks(spark):
     chance, words = random.Random(2), [f"w{n}" for n in range(12)]
-    texts = [" ".join((words * 9)[chance.randrange(12) :][: chance.randint(20, 90)]) for _ in range(400)]
+    runs = ((words * 9)[chance.randrange(12) :][: chance.randint(20, 90)] for _ in range(400))
+    texts = list(map(" ".join, runs))
     model = train_language_model(documents(spark, texts), shape=SMALL)
     asked = documents(spark, [" ".join(words * 2), " ".join(words[::-1] * 2)])
-    (_, base, forward), (_, same, backward) = tuples(model.score(asked), "doc_id", "base_score", "score")
+    (*_, base, forward), (*_, same, backward) = tuples(model.score(asked))
     assert base == pytest.approx(same) and backward < base < 3 * forward < 0
 
 

@@ -72,7 +72,8 @@ def test_a_piece_goes_to_the_shortest_pack():
 
 
 def test_the_corpus_is_packed_whole_and_with_little_padding(spark, corpus):
-    texts, pieces = column(corpus, "documents", "doc_id", "text"), rows_of(packed_pieces(spark, corpus))
+    texts = column(corpus, "documents", "doc_id", "text")
+    pieces = rows_of(packed_pieces(spark, corpus))
     ids = {doc: np.array([*own, 0], "<u4") for doc, own in zip(texts, plain_ids(texts.values()))}
     done = Counter()
     for piece in sorted(pieces, key=lambda piece: piece["start"]):
@@ -86,7 +87,8 @@ def test_the_corpus_is_packed_whole_and_with_little_padding(spark, corpus):
 
 
 def test_odd_documents_can_be_read_back_from_their_sequences(spark):
-    texts = [*BLANK_TEXTS, prose(random.Random(2), 3000), "twice", "twice", "no id", "a" + " a" * 10]
+    long = prose(random.Random(2), 3000)
+    texts = [*BLANK_TEXTS, long, "twice", "twice", "no id", "a" + " a" * 10]
     names = [0, 1, 2, 3, 4, 4, None, 5]
     pieces = token_pieces(documents(spark, texts, names), tokenizer_path(), capacity=12)
     found = Counter()

@@ -21,7 +21,8 @@ ITEM = prose(random.Random(1), 30, "abcde")
 def corpus_of(folder, rows: list[tuple]) -> str:
     docs = [{"doc_id": n, "text": text, "lang": lang, "n_chars": 0} for n, text, lang in rows]
     benchmark = pa.table({"item_id": [1], "text": [ITEM]})
-    return write_corpus(folder, documents=pa.Table.from_pylist(docs, DOCUMENTS), benchmark=benchmark)
+    documents = pa.Table.from_pylist(docs, DOCUMENTS)
+    return write_corpus(folder, documents=documents, benchmark=benchmark)
 
 
 @pytest.fixture

@@ -12,12 +12,13 @@ from orderlake.llm.queries import secret_spans
 from orderlake.llm.secret_samples import labelled_samples
 from orderlake.llm.secret_scan import train_secret_scanner
 from orderlake.llm.tables import read_table
-from tests.compare import rows_of, tuples
+from tests.compare import rows_of
 from tests.llm.corpus import BLANK_TEXTS, column, documents, table, write_corpus
 
 KEY = "q8ZxT3vKp0LmW7yBn2RfJ9sD"
 KINDS = ("assign", "access", "hex")
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = rf"""({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [
     *["token", "Api_Key", "APIKEY", "pa\u017f\u017fword", "to\u212aen", "secret=", "passwd: '"],
     *["AKIA", "AKIAB2C3D4", "X7Y8Z9", "0123456789abcdef", "deadbeef", "é", "😀", *" =:\"\n.-"],

@@ -1,4 +1,4 @@
-"""SimHash near-duplicates, their Golay keys and the components, against brute force."""
+"""SimHash near-duplicates and their Golay keys, against brute force."""
 
 import random
 import re
@@ -11,7 +11,6 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm import simhash
-from orderlake.llm.components import connected_components
 from orderlake.llm.golay import GolayHash
 from orderlake.llm.queries import simhash_components
 from tests.compare import tuples
@@ -37,7 +36,8 @@ def plain_components(names: list[int], fingerprints: list[int], distance: int =
 def test_the_corpus_has_the_components_of_brute_force(spark, corpus, tmp_path):
     texts = column(corpus, "documents", "doc_id", "text")
     texts |= {-n: f"{texts[n % 50]} edit{n}" for n in range(1, 200)}
-    corpus = write_corpus(tmp_path, documents=pa.table({"doc_id": [*texts], "text": texts.values()}))
+    docs = pa.table({"doc_id": [*texts], "text": texts.values()})
+    corpus = write_corpus(tmp_path, documents=docs)
     prints = list(map(plain_fingerprint, texts.values()))
     expected = zip(texts, map("{:016x}".format, prints), plain_components(list(texts), prints))
     found = tuples(simhash_components(spark, corpus))
@@ -69,17 +69,10 @@ def test_hot_buckets_are_split_without_losing_a_link(spark, many_partitions, dis
     assert simhash._tiles(rows, 10).agg(F.max(F.size("members"))).first()[0] < 50
 
 
-def test_a_long_path_and_a_large_star_become_components(spark, many_partitions):
-    path = random.Random(3).sample(range(-40, 40), 80)
-    links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (50, 50), (None, 60)]
-    rows = spark.createDataFrame(links * 2, "node long, parent long").coalesce(2)
-    expected = [(n, -40) for n in range(-39, 40)] + [(n, 100) for n in (*range(101, 400), 999)]
-    assert tuples(connected_components(rows, links_at_once=1)) == expected
-
-
 def test_odd_rows_are_linked_and_one_of_each_group_stays(spark):
     long = prose(random.Random(4), 30_000)
-    texts = [*BLANK_TEXTS, long, f"{long} more", "É\x1cb\xa0C", "Two words", "two\tWORDS", "a", "a", "b"]
+    texts = [*BLANK_TEXTS, long, f"{long} more", "É\x1cb\xa0C", "Two words", "two\tWORDS"]
+    texts += ["a", "a", "b"]
     names = [3, 1, 2, 5, 4, None, None, 6, 7, 7, 7]
     docs = documents(spark, texts, names)
     found = simhash.near_duplicates(docs).collect()

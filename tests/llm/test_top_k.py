@@ -43,7 +43,8 @@ def test_boxes_and_a_known_kth_score_prune_the_search(metric):
 
 def test_odd_vectors_take_no_part_or_are_filled_up(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("inf"), 0.0], [1e200]]
-    rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (None, [9.0]), *enumerate(unusable, 4)]
+    rows = [(1, [1.0, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), (None, [9.0])]
+    rows += enumerate(unusable, 4)
     vectors = table(spark, rows, "vec_id long, embedding array<double>")
     found = tuples(top_k(vectors, vectors.where("vec_id != 3"), 5))
     assert found == [(1, 1, 2, 3), (1, 2, 3, 0), (2, 1, 1, 3), (2, 2, 3, 0)]

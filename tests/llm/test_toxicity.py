@@ -22,7 +22,8 @@ def scores(spark, model, texts: list) -> list[float]:
 
 def test_held_out_documents_are_classified_well(spark, data_dir):
     corpus = str(data_dir / "sf0.1")
-    labels, rows = column(corpus, "labels", "doc_id", "toxic"), rows_of(toxicity_scores(spark, corpus))
+    labels = column(corpus, "labels", "doc_id", "toxic")
+    rows = rows_of(toxicity_scores(spark, corpus))
     assert len(rows) == len(column(corpus, "documents", "doc_id", "lang"))
     for row in rows:
         assert row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0)
@@ -49,8 +50,8 @@ def test_features_are_equal_exactly_where_their_words_and_shape_are():
 
 def test_a_skip_gram_is_learned_and_found_at_the_end_of_a_long_text(spark):
     chance = random.Random(1)
-    phrases = ["you {} turnip", "turnip {} you"]
-    texts = [f"{prose(chance, 20)} {phrases[n % 4 > 0].format(prose(chance, 1))}" for n in range(200)]
+    phrases = ["{} you {} turnip", "{} turnip {} you"]
+    texts = [phrases[n % 4 > 0].format(prose(chance, 20), prose(chance, 1)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(203)] * 2 + [(None, 1), (1, None), (999, 1)]
     model = train_toxicity(documents(spark, texts + BLANK_TEXTS), table(spark, labels, LABELS))
 

@@ -17,7 +17,8 @@ ODD_URLS = [
     *(None, "", "example.com/en/", "://", "http://com", "http://com/", "http://telecom/"),
     *("HTTP://WWW.Example.COM/en/x", "http://www.example.com/EN/", "http://awww.example.com/en/"),
     *("http://a.net?/es/", "http://a.net#/es/", "http://a.net/es", "http://a.net:80/es/"),
-    *("http://É.net/fr/a\nb?c#d", "x://a.org/http://a.net/es/", "http://.net/fr/", "http://net/es/"),
+    *("http://É.net/fr/a\nb?c#d", "x://a.org/http://a.net/es/"),
+    *("http://.net/fr/", "http://net/es/"),
     "http://a.example.com/en/" + "long/" * 20_000,
 ]
 
@@ -66,7 +67,8 @@ def test_the_token_index_loses_no_match(spark, many_partitions, broadcast_bytes)
     texts = (jumble(["", "||"], 1, 1) + jumble([*bits, *"*^"], 3, 5) for _ in range(300))
     rules = {(text + jumble(["|"], 0, 1), chance.choice(["allow", "block"])) for text in texts}
     pages = table(spark, [(n, f"http://{address}") for n, address in enumerate(addresses)], PAGES)
-    compiled = url_filter.pattern_rules(table(spark, [*rules, (None, "block"), ("x", None)], PATTERNS))
+    written = table(spark, [*rules, (None, "block"), ("x", None)], PATTERNS)
+    compiled = url_filter.pattern_rules(written)
     judged = url_filter.judge_urls(pages, compiled, default="new", broadcast_bytes=broadcast_bytes)
     expected = [
         (n, *min(((v, text) for text, v in rules if fits(text, address)), default=("new", None)))
@@ -79,7 +81,8 @@ def test_the_token_index_loses_no_match(spark, many_partitions, broadcast_bytes)
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
     patterns = ["||ads.example.com^", "track.example.co", "*.x*"]
     rules = url_filter.pattern_rules(table(spark, [(p, "block") for p in patterns], PATTERNS))
-    uses = spark.createDataFrame([("example", 90), ("com", 50), ("ads", 2)], "token string, uses long")
+    counts = [("example", 90), ("com", 50), ("ads", 2)]
+    uses = spark.createDataFrame(counts, "token string, uses long")
     index = dict(tuples(url_filter._by_rarest_token(rules, uses), "rule", "token"))
     assert [index[pattern] for pattern in patterns] == ["ads", "example", ""]
 
