@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -52,6 +53,8 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument("--follow", action="store_true", help="keep polling for new input")
         command.add_argument("--interval", default=Pace.interval, help="default: %(default)s")
         command.add_argument("--batch-size", type=int, help="files or Kafka messages per batch")
+        folding = {"type": _or_none(int), "default": Pace.fold_every}
+        command.add_argument("--fold-every", help="batches between merges of loads", **folding)
     elif option and parameter.default is parameter.empty:
         command.add_argument(flag, required=True, **option)
     elif option:
@@ -81,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.pop(key) for key in ("job", "source", "master", "show", "json")
     )
     if "follow" in options:
-        options["pace"] = Pace(*(options.pop(key) for key in ("follow", "interval", "batch_size")))
+        options["pace"] = Pace(*(options.pop(field.name) for field in fields(Pace)))
     spark = build_session(master)
     result = JOBS[name](spark, folders[0] if len(folders) == 1 else folders, **options)
     if result is not None and export:

@@ -2,6 +2,7 @@
 
 import inspect
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -21,3 +22,9 @@ RANGES = {
 def run_as_stated(name: str, *arguments, **options) -> DataFrame:
     timed = {"as_of": AS_OF} if "as_of" in inspect.signature(JOBS[name]).parameters else {}
     return JOBS[name](*arguments, **timed | RANGES.get(name, {}) | options)
+
+
+def assert_declared_columns(name: str, result: DataFrame) -> None:
+    """A job's result has the column names and types on which its consumers rely."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    assert ", ".join(map(" ".join, result.dtypes)) == dict(line.split(": ") for line in lines)[name]

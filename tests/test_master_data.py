@@ -13,6 +13,7 @@ from orderlake.schemas import IMPORT_ROWS, INVENTORY, PRODUCTS, USERS
 from tests import awkward
 from tests.build import AS_OF, frame, make_store, user
 from tests.compare import assert_same, rows_of, sql_rows, stored, tuples
+from tests.sample import assert_declared_columns
 
 SHOWN = ("id", "email", "name", "phone", "deleted_at", "action")
 
@@ -39,7 +40,9 @@ def merged_one_by_one(users: list[dict], lines: list[dict]) -> list[dict]:
 
 def test_users_are_merged_as_if_line_by_line(spark, tables):
     users, lines = (sql_rows(tables, f"FROM {name}") for name in ("shop_users", "import_rows"))
-    assert_same(rows_of(upsert_users(spark, tables)), merged_one_by_one(users, lines))
+    merged = upsert_users(spark, tables)
+    assert_declared_columns("upsert_users", merged)
+    assert_same(rows_of(merged), merged_one_by_one(users, lines))
 
 
 def test_a_dense_tangle_of_ids_and_emails_is_merged_as_if_line_by_line(spark):

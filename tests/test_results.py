@@ -9,7 +9,7 @@ from orderlake import statements
 from orderlake.jobs import JOBS
 from orderlake.operators.log_health import LATENCY_QUANTILES
 from tests.compare import assert_same, rows_of, sql_rows
-from tests.sample import run_as_stated
+from tests.sample import assert_declared_columns, run_as_stated
 
 SORTED_RESULTS = {
     "daily_trend",
@@ -30,7 +30,9 @@ def running(request, spark, tables):
     names = dict.fromkeys(test.callspec.params["name"] for test in tests)
 
     def run(name: str) -> list[dict]:
-        return rows_of(run_as_stated(name, spark, tables))
+        rows = run_as_stated(name, spark, tables)
+        assert_declared_columns(name, rows)
+        return rows_of(rows)
 
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(run, name) for name in names}

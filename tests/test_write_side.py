@@ -28,6 +28,7 @@ from tests.build import (
 )
 from tests.compare import rows_of, sql_rows, stored, tuples
 from tests.faults import stopped_at
+from tests.sample import assert_declared_columns
 
 PEN = {"productId": "pen", "quantity": 1, "price": 5}
 BODY = {"userId": "ann", "totalAmount": 5, "items": [PEN]}
@@ -99,7 +100,9 @@ def test_passes_send_what_one_intake_and_one_delete_run_would_queue(spark, table
     ]
     pending = sql_rows(tables, "SELECT id FROM outbox WHERE NOT processed")
     expected += [("outbox", str(row["id"]), 1) for row in pending]
-    sent = rows_of(shop_rounds(spark, tables, cutoffs=cutoffs))
+    result = shop_rounds(spark, tables, cutoffs=cutoffs)
+    assert_declared_columns("shop_rounds", result)
+    sent = rows_of(result)
     assert sorted(tuple(row.values())[:3] for row in sent) == sorted(expected)
     assert len({row["outbox_id"] for row in sent}) == len(sent)
     for row in (row for row in sent if row["origin"] == "request"):
