@@ -1,9 +1,9 @@
-"""The tables of a corpus, and small tables of settings."""
+"""The tables of a corpus, bounded samples of them, and small tables of settings."""
 
 import json
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,15 @@ def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus}/{name}.parquet")
 
 
+def likely_drawn(lot: Column, size: int, total: int) -> Column:
+    """Whether a row is among about ``2 * size`` of ``total``, by the hash ``lot``; all if fewer.
+
+    A limit alone would have every task send ``size`` rows to a single one. After this filter all
+    tasks together send about twice that, however many there are.
+    """
+    return F.pmod(lot, max(total, 1)) < 2 * size
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], columns: str) -> DataFrame:
     """A few given rows as a table that executors can compute without starting Python."""
     parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{columns}>>")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.batches import PlainWords, as_lists, mixed, owners, runs, text_function
+from orderlake.llm.tables import likely_drawn
 from orderlake.session import cut_lineage
 
 # The words of a feature, as distances from its first: unigrams, bigrams and two skip-grams.
@@ -185,8 +186,10 @@ def train_toxicity(
     if one of them is not 0. Without any toxic example, no text scores 0.5 or more.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("bad"))
-    marked = marked.dropna().groupBy("id").agg(F.max("bad").cast("int").alias("label"))
-    drawn = marked.orderBy(F.xxhash64("id"), "id").limit(max_examples)
+    marked = marked.dropna()
+    likely = marked.where(likely_drawn(F.xxhash64("id"), max_examples, marked.count()))
+    merged = likely.groupBy("id").agg(F.max("bad").cast("int").alias("label"))
+    drawn = merged.orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
     labelled = texts.join(F.broadcast(drawn), "id")
     examples = cut_lineage(
