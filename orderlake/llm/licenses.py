@@ -64,14 +64,21 @@ def _banded(windows: DataFrame, bands: int) -> DataFrame:
         for row in range(ROWS_PER_BAND)
     ]
     hashed = windows.select("*", *shingles).select("*", band)
-    return hashed.select(*windows.columns, F.xxhash64(*minima).alias("bucket"))
+    return hashed.select(*windows.columns, *_SHINGLES, F.xxhash64(*minima).alias("bucket"))
 
 
 def _candidates(texts: DataFrame, templates: DataFrame, bands: int, share: float) -> DataFrame:
     """The stretches of text in which a band collision says that a template may lie."""
     index = _banded(_windows(templates.select("template", "words")), bands).select(
-        "bucket", "template", F.col("start").alias("into"), F.size("words").alias("length")
+        "bucket",
+        "template",
+        F.col("start").alias("into"),
+        F.size("words").alias("length"),
+        *(F.col(name).alias(f"wanted_{name}") for name in _SHINGLES),
     )
+    # With so many bands, windows that share just one common pair of words often collide too.
+    own = list(map(F.col, _SHINGLES))
+    shared = sum(F.when(F.col(f"wanted_{name}").isin(own), 1).otherwise(0) for name in _SHINGLES)
     # Two shingles in a row are three words of a template; other windows need no signature.
     vocabulary = [row[0] for row in templates.select(F.explode("words")).distinct().collect()]
     known = [_word(place).isin(vocabulary) for place in range(WINDOW_WORDS)]
@@ -82,6 +89,7 @@ def _candidates(texts: DataFrame, templates: DataFrame, bands: int, share: float
     return (
         _banded(_windows(texts).where(promising), bands)
         .join(F.broadcast(index), "bucket")
+        .where(shared >= 2)
         .select("doc_id", "template", begin.alias("begin"), stretch.alias("stretch"))
         .distinct()
     )
