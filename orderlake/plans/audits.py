@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.defaults import GRACE_DAYS
 from orderlake.functions.times import or_now
 from orderlake.operators import constraints, log_health, reconcile
+from orderlake.operators.rollups import ROLLUPS
 from orderlake.plans.warehouse import read_active, stored_rollups
-from orderlake.schemas import ORDER_LOG, ORDERS, OUTBOX, TOPIC_MESSAGES
+from orderlake.schemas import (
+    LEGACY_ROLLUP_NAMES,
+    ORDER_LOG,
+    ORDERS,
+    OUTBOX,
+    TOPIC_MESSAGES,
+    TableSpec,
+)
 from orderlake.sources.store import Folders, open_source
 
 
@@ -47,6 +55,16 @@ def rollup_drift(spark: SparkSession, source: Folders) -> DataFrame:
     return reconcile.rollup_drift(stored_rollups(store), read_active(store))
 
 
+def legacy_rollup_drift(spark: SparkSession, source: Folders) -> DataFrame:
+    """Compare the rollups that an earlier system has left with the active orders, day by day."""
+    store = open_source(spark, source)
+    legacy = {
+        rollup: store.read(TableSpec(LEGACY_ROLLUP_NAMES[rollup.table], rollup.table.columns))
+        for rollup in ROLLUPS
+    }
+    return reconcile.rollup_drift(legacy, read_active(store))
+
+
 def reconcile_source_counts(
     spark: SparkSession, source: Folders, *, as_of: datetime | None = None
 ) -> DataFrame:

@@ -292,6 +292,14 @@ STATUS_DAILY = TableSpec(
     sort_by=("order_date", "status"),
 )
 
+# The same four as an earlier system has left them; a group may be spread over several rows.
+LEGACY_ROLLUP_NAMES = {
+    DAILY_SALES: "stored_daily",
+    HOURLY_SALES: "stored_hourly",
+    USER_DAILY: "stored_user",
+    STATUS_DAILY: "stored_status",
+}
+
 OVERALL_STATS_COLUMNS = {
     "total_orders": "bigint",
     "total_revenue": MONEY_SUM,

@@ -22,6 +22,8 @@ INPUT_TABLES = (
     TableSpec("order_log", schemas.FACT_COLUMNS),
 )
 _SPECS = {spec.name: spec for spec in INPUT_TABLES}
+# The shop exports its retry counter as an int, which the jobs widen.
+_SPECS["outbox"] = TableSpec("outbox", schemas.OUTBOX.columns | {"retry_count": "int"})
 
 _ARROW_TYPES = {
     "string": pa.string(),

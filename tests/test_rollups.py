@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from orderlake import statements
 from orderlake.operators import summaries
 from orderlake.operators.versions import active_orders
 from orderlake.plans import reports, rollups
-from orderlake.plans.audits import rollup_drift
+from orderlake.plans.audits import legacy_rollup_drift, rollup_drift
 from orderlake.plans.backfill import replay_backfill
 from orderlake.plans.estimates import merge_summaries
 from orderlake.plans.publishing import sales_dashboard
@@ -40,7 +41,7 @@ from tests.build import (
     tombstone,
     version,
 )
-from tests.compare import assert_rollups_match_log, assert_same, rows_of, stored, tuples
+from tests.compare import assert_rollups_match_log, assert_same, rows_of, sql_rows, stored, tuples
 from tests.faults import stopped_at
 
 MARCH, APRIL, MAY = "2025-03-10 10:00:00", "2025-04-10 10:00:00", "2025-05-10 10:00:00"
@@ -184,3 +185,10 @@ def test_a_late_order_rewrites_one_day_of_a_large_user_rollup(spark, monkeypatch
     rollups.refresh_touched_days(spark, source, target)
     assert {path.parent.name for path in before - data_files(target)} == {"order_day=20250510"}
     assert_rollups_match_log(spark, target)
+
+
+def test_drift_of_the_rollups_of_an_earlier_system(spark, data_dir):
+    source = str(data_dir / "sf0.01")
+    expected = sql_rows(source, statements.statement("drift_of_legacy_rollups"))
+    assert_same(rows_of(legacy_rollup_drift(spark, source)), expected)
+    assert {row["in_sync"] for row in expected} == {True, False}
