@@ -112,7 +112,8 @@ def _with_first_of_class(rows: DataFrame, max_distance: int) -> DataFrame:
     nodes = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))
     # A fingerprint is about to become 32 keyed rows, more than Spark expects from its size.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    classes = fingerprint_classes(nodes.repartition(partitions, "fingerprint"), max_distance)
+    spread = nodes.repartition(partitions, F.xxhash64("fingerprint"))
+    classes = fingerprint_classes(spread, max_distance)
     placed = nodes.join(classes, "fingerprint", "left").selectExpr(
         "fingerprint", "first", "nvl(root, fingerprint) AS root"
     )
