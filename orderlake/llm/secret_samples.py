@@ -7,6 +7,9 @@ Random strings are digests in the usual encodings of keys; no real secret is nee
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tables import likely_drawn
+from orderlake.session import cut_lineage
+
 # Words that identifiers are made of in any corpus.
 COMMON_WORDS = """
 abstract access account action adapter address application argument array async attribute
@@ -23,6 +26,8 @@ resource response result retry schema search security server service session set
 state static status storage stream string system table target task template test thread timeout
 transaction type update user util validate value version view width window with worker write
 """.split()
+# They are spelled in as many ways as the words of this many texts.
+_COMMON_LISTS = 60
 
 
 def _identifiers(first: Column, second: Column, third: Column, lot: Column) -> list[Column]:
@@ -69,14 +74,13 @@ def labelled_samples(
     an empty corpus has the latter only.
     """
     text, chars = F.col(text_col), 12 * words_per_doc
-    start = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - chars, F.lit(1))).cast("int") + 1
-    drawn = docs.where(text.isNotNull()).orderBy(F.xxhash64(text)).limit(max_docs)
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - chars, F.lit(1))).cast("int") + 1
+    drawn = docs.where(text.isNotNull() & likely_drawn(F.xxhash64(text), max_docs, docs.count()))
     found = F.regexp_extract_all(F.substring(text, start, chars), F.lit(r"(?U)\b\p{L}{2,30}\b"), 0)
     own = drawn.select(F.slice(found, 1, words_per_doc).alias("words")).distinct()
+    own = cut_lineage(own.withColumn("id", F.xxhash64("words")).orderBy("id").limit(max_docs))
     common = F.split(F.lit(" ".join(COMMON_WORDS)), " ").alias("words")
-    lists = own.withColumn("id", F.xxhash64("words")).unionByName(
-        docs.sparkSession.range(0, 60, 1, 1).select(common, "id")
-    )
+    lists = own.union(docs.sparkSession.range(0, _COMMON_LISTS, 1, 1).select(common, "id"))
     placed = lists.select("id", "words", F.posexplode("words").alias("place", "first"))
     lot = F.xxhash64("id", "place")
 

@@ -24,6 +24,7 @@ from orderlake.llm.batches import (
     text_function,
     with_suffix,
 )
+from orderlake.llm.tables import likely_drawn
 
 # The characters of a token. Symbol 0 stands for whatever precedes one.
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
@@ -177,7 +178,8 @@ def train_secret_scanner(
     """
     token, label = F.col(token_col).alias("token"), F.col(label_col).cast("boolean").alias("random")
     usable = samples.select(token, label).dropna().where(F.length("token") <= sample_chars)
-    drawn = usable.orderBy(F.xxhash64("token"), "random").limit(max_samples).toArrow()
+    likely = usable.where(likely_drawn(F.xxhash64("token"), max_samples, samples.count()))
+    drawn = likely.orderBy(F.xxhash64("token"), "random").limit(max_samples).toArrow()
     random, ordinary = (
         drawn["token"].filter(wanted).combine_chunks()
         for wanted in (drawn["random"], pc.invert(drawn["random"]))
