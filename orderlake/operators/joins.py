@@ -42,13 +42,11 @@ def narrowed(table: DataFrame, batch: DataFrame, on: Key) -> DataFrame:
 
 
 def picked(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
-    """A table of several files, without most rows whose ``column`` is not among a few ``keys``.
+    """A table without most rows whose ``column`` is not among a few ``keys``.
 
     The keys go down to the scan, which skips the files and pages of a sorted table that lack them.
     Many keys would skip little, so then the table is returned whole, for a join to narrow it.
     """
-    if len(table.inputFiles()) < 2:
-        return table
     wanted = [key for (key,) in keys.dropna().distinct().limit(PUSHED_KEYS + 1).collect()]
     if len(wanted) > PUSHED_KEYS:
         return table

@@ -27,16 +27,23 @@ from orderlake.sources.store import Store
 
 
 class Shop(NamedTuple):
-    """The operational tables from which events are completed."""
+    """The operational tables from which events are completed.
+
+    In an export of single files, looking up the keys of a batch first could skip nothing.
+    """
 
     users: DataFrame
     orders: DataFrame
     items: DataFrame
+    is_export: bool = False
 
 
 def read_shop(store: Store) -> Shop:
     """Users, orders and order lines as they are now."""
-    return Shop(store.read(USERS), store.read(ORDERS), store.read(ORDER_ITEMS))
+    orders = store.table(ORDERS)
+    return Shop(
+        store.read(USERS), orders.read(), store.read(ORDER_ITEMS), orders.location.is_file()
+    )
 
 
 def read_calls(store: Store, route: str, until: datetime | None = None) -> DataFrame:
@@ -76,15 +83,15 @@ def enriching(
     The events are parsed once and each of the shop's tables is scanned once. A ``micro_batch``
     names few users and orders, which are then picked out by the scans and not all shuffled.
     """
-    users, orders, items = shop
+    users, orders, items, is_export = shop
     with cached(events):
-        if micro_batch:
+        if micro_batch and not is_export:
             named = events.where("kind = 'deleted'").select("order_id")
             orders, items = picked(orders, named, "id"), picked(items, named, "order_id")
         with cached(orders_to_delete(events, orders, items)) as to_delete:
             if micro_batch:
                 named = stack(events, to_delete).selectExpr("user_id AS id")
-                users = narrowed(picked(users, named, "id"), named, "id")
+                users = narrowed(users if is_export else picked(users, named, "id"), named, "id")
             yield enrich(events, to_delete, users), refused_events(events, to_delete)
 
 

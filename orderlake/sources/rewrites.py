@@ -54,13 +54,18 @@ def fold_loads(table: Table, stream: str, running: str, most: int) -> None:
     for part in traced.periods().values() if table.spec.time_column else [traced]:
         if len(part.loads(f"{stream}-")) > most:
             rows = part.read_with_loads()
-            _replace(table, part, rows if table.spec.sort_by else rows.hint("rebalance"), folded)
+            merged = rows if table.spec.sort_by else rows.hint("rebalance")
+            _replace(table, part, merged, folded, additions=part.holds_only_additions())
 
 
-def _replace(table: Table, part: Table, rows: DataFrame, load_id: str | Column) -> None:
+def _replace(
+    table: Table, part: Table, rows: DataFrame, load_id: str | Column, additions: bool = False
+) -> None:
     name = _WHOLE if part.location is table.location else part.location.name
     with table.copies.scratch(f"{name}.") as copy:
         part.write_copy(rows, load_id, copy)
+        if additions:
+            Table(part.spec, copy).mark_as_additions()
         # The mark goes before the copy does, so a half-removed copy never passes for complete.
         with copy.scratch("_COMPLETE"):
             _take_over(table, copy)

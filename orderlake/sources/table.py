@@ -76,6 +76,9 @@ class Table:
             self.spec.primary_key
         ) and self.spec.appendable and self.location.has(_ADDITIONS)
 
+    def mark_as_additions(self) -> None:
+        (self.location / _ADDITIONS).touch()
+
     def layers(self) -> list["Table"]:
         """Each folder from which the table is read, as a table by itself."""
         return [Table(self.spec, self.location), *(self.behind.layers() if self.behind else [])]
@@ -287,6 +290,8 @@ class Table:
         copy = Table(self.spec, location)
         writer = self._into_folders(copy.read_with_loads(), F.col(LOAD_COLUMN), copy.grain())
         self._overwrite(writer, "static")
+        if copy.holds_only_additions():
+            self.mark_as_additions()
 
     def append(self, rows: DataFrame, load_id: str) -> DataFrame:
         """Add a load and return it as stored. Writing it again replaces it, so nothing doubles."""
@@ -294,7 +299,7 @@ class Table:
         if not self.takes_loads():
             raise ValueError(f"{self.location} is not stored in loads and cannot be appended to")
         if self.spec.primary_key and not self.exists():
-            (self.location / _ADDITIONS).touch()
+            self.mark_as_additions()
         earlier_attempt = self.location.glob(self._load_folders(load_id))
         self._replace_folders(earlier_attempt, self.writer(rows, load_id))
         return self.read_loads(load_id)

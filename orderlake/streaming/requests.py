@@ -32,7 +32,7 @@ from orderlake.streaming.runner import CATCH_UP, Pace, run_stream
 
 def _grown_shop(source: Store, target: Store) -> Shop:
     """The source's tables with the orders and lines that the stream has added."""
-    users, orders, items = read_shop(source)
+    users, orders, items, _ = read_shop(source)
     orders = stack(orders, target.table(ORDERS).read(missing_ok=True))
     return Shop(users, orders, stack(items, target.table(ORDER_ITEMS).read(missing_ok=True)))
 

@@ -83,6 +83,8 @@ def test_ids_count_on_across_folds_without_another_scan(spark, monkeypatch, tmp_
     assert tuples(daily, "order_count") == [(3,)] and len(scans) == 2
     assert stored(spark, target, OUTBOX, "id") == [(1,), (2,), (3,)]
     assert len(Store(spark, target).table(OUTBOX).loads()) == 2
+    add_file(source, "outbox", [outbox_row(-1, "{}")])
+    assert len(stored(spark, [target, source], OUTBOX)) == 4
 
 
 def test_upkeep_between_batches_can_be_stopped(spark, source, target):
