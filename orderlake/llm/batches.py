@@ -6,15 +6,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.session import apply_defaults
+
 # Working arrays are tens of times the size of their text, so tasks take this much at a time.
 CHUNK_BYTES = 1 << 20
+# A batch of texts is held several times over outside the heap, in the JVM and in Python.
+BATCH_BYTES = 4 << 20
 
 TextWorker = Callable[[pa.Array], pa.Array]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark pass about ``BATCH_BYTES`` to Python at a time, unless the user has set a size."""
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def text_or_empty(text: Column | str) -> Column:
     """The text as valid UTF-8; a null counts as empty."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -60,7 +69,11 @@ def text_function(
         for texts in batches:
             work = work or prepare()
             yield pa.concat_arrays([work(texts[part]) for part in text_slices(texts, size)])
+        # Spark keeps this process for later tasks, and Arrow would keep the memory of its peak.
+        del work
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     return apply(text_or_empty(text))
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import as_lists, offsets_of, spans, text_function
+from orderlake.llm.batches import BATCH_BYTES, as_lists, offsets_of, spans, text_function
 from orderlake.llm.tables import literal_table
 from orderlake.llm.tokens import TokenizerFile
 from orderlake.session import cut_lineage
@@ -118,7 +118,7 @@ def token_pieces(
         encode = tokenizer.encoder()
         return lambda texts: _cut(encode(texts), end_id, capacity)
 
-    pieces = text_function(prepare, text_col, f"array<struct<{_PIECE}>>", size=4 << 20)
+    pieces = text_function(prepare, text_col, f"array<struct<{_PIECE}>>", BATCH_BYTES)
     return docs.select(F.col(id_col).alias("doc_id"), F.inline(pieces))
 
 
