@@ -161,6 +161,7 @@ def drop_near_duplicates(
     ).alias("id")
     rows = cut_lineage(docs.select(identity, simhash(text_col, shingle_words).alias("fingerprint")))
     kept = _with_first_of_class(rows, max_distance).select(F.col("first").alias("id")).distinct()
-    whole = docs.select(identity, F.struct("*").alias("row"))
+    # Without the stored key's very type, the join would cast it and shuffle the texts again.
+    whole = docs.select(identity.cast(rows.schema["id"].dataType), F.struct("*").alias("row"))
     single = first_per_key(whole, ["id"], [F.xxhash64(F.to_json("row"))])
     return single.join(kept, "id", "left_semi").select("row.*")
