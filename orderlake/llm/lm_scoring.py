@@ -16,15 +16,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import as_lists, text_function, text_or_empty, text_slices, with_suffix
+from orderlake.llm.batches import (
+    BATCH_BYTES,
+    as_lists,
+    text_function,
+    text_or_empty,
+    text_slices,
+    use_small_batches,
+    with_suffix,
+)
 from orderlake.llm.log_bilinear import Architecture, LogBilinear
 from orderlake.session import cut_lineage
 
 # Each call builds a hash table of the listed tokens, which large chunks pay for.
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = BATCH_BYTES
 _LONGEST_LISTED = 64
 # Tasks average their weights after these sixteenths of the texts: first early, to agree on a basis.
 _ROUNDS = ((0, 1), (2, 15))
@@ -57,6 +65,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "count"])
 
 
+def _most_common(counts: DataFrame, size: int) -> pa.Table:
+    """The head of the counts, cut off by their histogram so that no task has to sort them all.
+
+    N tokens have fewer than sqrt(2 N) different counts, which bounds the histogram's one window.
+    """
+    short = counts.where(F.octet_length("token") <= _LONGEST_LISTED)
+    histogram = short.groupBy("count").agg(F.count("*").alias("tokens"))
+    above = F.sum("tokens").over(Window.orderBy(F.desc("count"))) - F.col("tokens")
+    needed = histogram.withColumn("above", above).where(F.col("above") < size)
+    frequent = short.where(F.col("count") >= needed.agg(F.min("count")).first()[0])
+    return frequent.orderBy(F.desc("count"), "token").limit(size).toArrow()
+
+
 def _trained(texts: DataFrame, start: LogBilinear, counts: np.ndarray, common: pa.Array, seed: int):
     """The mean, weighted by tokens, of what each task learns from ``start`` and its texts."""
 
@@ -166,12 +187,12 @@ def train_language_model(
     ``listed_tokens`` are sent to each task. Neither limits what is counted or scored. Without any
     row every token is unseen, and so has probability 1.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(text_or_empty(text_col).alias("text"))
     partial = texts.mapInArrow(_count, "token string, count long")
     counts = cut_lineage(partial.groupBy("token").agg(F.sum("count").alias("count")))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    short = counts.where(F.octet_length("token") <= _LONGEST_LISTED)
-    head = short.orderBy(F.desc("count"), "token").limit(max(listed_tokens, vocabulary)).toArrow()
+    head = _most_common(counts, max(listed_tokens, vocabulary))
     listed, listed_counts = head["token"].combine_chunks(), head["count"].to_numpy()
 
     common = pa.array(listed[:vocabulary].to_pylist(), pa.string())
