@@ -128,7 +128,8 @@ def judge_urls(
         .agg(winner.alias("winner"))
     )
     # Once stored, the decisions are joined afresh, so Spark can split a URL that is very common.
-    return urls.join(cut_lineage(decided), "address", "left").select(
+    # They grow with the pages but compress well, and must not be mistaken for a table to broadcast.
+    return urls.join(cut_lineage(decided).hint("merge"), "address", "left").select(
         "page_id",
         host.alias("host"),
         F.regexp_extract(rest, r"\A[^?#]*", 0).alias("path"),
