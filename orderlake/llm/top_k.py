@@ -35,8 +35,8 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFra
         F.col(id_col).cast("long").alias("id"),
         F.col(vector_col).cast(f"array<{kind}>").alias("vector"),
     )
-    largest = F.sqrt(F.lit(2.0**60 if kind == "long" else 1e300) / F.size("vector"))
-    moderate = F.forall("vector", lambda x: F.abs(x.cast("double")) <= largest)
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    moderate = squares * F.size("vector") <= (2.0**60 if kind == "long" else 1e300)
     return named.where(F.col("id").isNotNull() & moderate)
 
 
@@ -110,7 +110,7 @@ def top_k(
     an exact long if both tables hold integers. Ties go to the smaller id, and ``skip_own`` leaves
     out vectors with the query's id. Shorter vectors count as filled up with zeros. Repeated rows
     count once; queries that share an id share one list. A row takes no part if its id or vector is
-    null, or a component is null, not finite or so large that a score could overflow.
+    null, if a component is null or not finite, or if it is so long that a score could overflow.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"need k >= 1 and a metric of {METRICS}")
