@@ -1,6 +1,6 @@
 """The rules of the operational tables, checked on their exports."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,24 +46,45 @@ def _value_rules() -> list[tuple[TableSpec, str, Column]]:
     ]
 
 
-def _findings(rows: DataFrame, spec: TableSpec, rule: str) -> DataFrame:
-    return rows.select(
-        F.lit(spec.name).alias("table_name"),
+def _rules_of(spec: TableSpec, rules: Iterable[tuple]) -> list[tuple]:
+    return [rule[1:] for rule in rules if rule[0] == spec]
+
+
+def _flags(tables: Tables, spec: TableSpec) -> DataFrame:
+    """The ``row_id`` of each row of a table, and one column per rule: whether the row breaks it."""
+    references, unique_keys = _rules_of(spec, REFERENCES), _rules_of(spec, _unique_keys())
+    # A rule that needs a join holds the value to look up until its answer takes that place.
+    rows = own = tables[spec].select(
         F.col(spec.primary_key).cast("string").alias("row_id"),
-        F.lit(rule).alias("rule"),
+        *(value.alias(rule) for rule, value in _rules_of(spec, _value_rules()) + unique_keys),
+        *(F.col(column).alias(rule) for rule, column, _ in references),
     )
 
+    def answered(rule: str, values: DataFrame, broken: Column) -> DataFrame:
+        marked = look_up(rows, values.toDF(rule).withColumn("found", F.lit(True)), rule)
+        return marked.withColumn(rule, broken).drop("found")
+
+    for rule, _, parent in references:
+        rows = answered(rule, tables[parent].select("id"), F.isnull("found"))
+    for rule, _ in unique_keys:
+        shared = own.groupBy(rule).count().where("count > 1").drop("count")
+        rows = answered(rule, shared, F.isnotnull("found"))
+    return rows
+
 
 def violations(tables: Tables) -> DataFrame:
-    """One row per table, row and rule that the row breaks. Soft-deleted rows count as existing."""
-    found = [_findings(tables[spec].where(bad), spec, rule) for spec, rule, bad in _value_rules()]
-    for spec, rule, column, parent in REFERENCES:
-        known = tables[parent].select(F.col("id").alias(column))
-        found.append(_findings(look_up(tables[spec], known, column, "left_anti"), spec, rule))
-    for spec, rule, value in _unique_keys():
-        keyed = tables[spec].withColumn("unique_key", value)
-        shared = keyed.groupBy("unique_key").count().where("count > 1")
-        found.append(_findings(look_up(keyed, shared, "unique_key", "left_semi"), spec, rule))
+    """One row per table, row and rule that the row breaks. Soft-deleted rows count as existing.
+
+    All rules of a table are checked in one pass over it. Primary keys must not repeat, which
+    ``require_sound_keys`` tells.
+    """
+    found = []
+    for spec in AUDITED_TABLES:
+        flags = _flags(tables, spec)
+        if names := [F.when(F.col(rule), rule) for rule in flags.columns[1:]]:
+            broken = F.explode(F.array(*names)).alias("rule")
+            listed = flags.select(F.lit(spec.name).alias("table_name"), "row_id", broken)
+            found.append(listed.where(F.isnotnull("rule")))
     return stack(*found)
 
 

@@ -173,7 +173,6 @@ def purge_sent(
     if limit is None:
         return outbox.where(~old.eqNullSafe(True))
     order = ["processed_at", "id"]
-    oldest = with_position(
-        outbox.where(old).select(*order), order
-    ).where(F.col("position") <= limit)
+    queue = with_position(outbox.where(old).select(*order), order)
+    oldest = queue.where(F.col("position") <= limit)
     return outbox.join(oldest.select("id"), "id", "left_anti")

@@ -233,3 +233,8 @@ def test_a_report_scans_the_log_once_and_stores_nothing(spark, plan_of, sample,
     plan = plan_of(run_as_stated(name, spark, sample))
     assert plan.count("FileScan") == len(steps_above(plan, "order_log")) == 1
     assert plan.count("Exchange") <= 4
+
+
+def test_an_audit_checks_all_rules_of_a_table_in_one_scan(spark, plan_of, sample):
+    plan = plan_of(run_as_stated("constraint_violations", spark, sample))
+    assert [len(steps_above(plan, spec.name)) for spec in (ORDER_ITEMS, PAYMENTS)] == [1, 1]
