@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.batches import BATCH_BYTES, as_lists, offsets_of, spans, text_function
+from orderlake.llm.batches import as_lists, offsets_of, spans, text_function
 from orderlake.llm.tables import literal_table
 from orderlake.llm.tokens import TokenizerFile
 from orderlake.session import cut_lineage
 
 ID_BYTES = 4
+# Each call hashes all remembered words again, which larger chunks than usual pay for.
+_CHUNK_BYTES = 2 << 20
 _PIECE = "start:long,length:long,doc_tokens:long,ids:binary"
 _SLOT = "length:long,first_rank:long,end_rank:long,copies:long,first_sequence:long,offset:long"
 
@@ -118,7 +120,7 @@ def token_pieces(
         encode = tokenizer.encoder()
         return lambda texts: _cut(encode(texts), end_id, capacity)
 
-    pieces = text_function(prepare, text_col, f"array<struct<{_PIECE}>>", BATCH_BYTES)
+    pieces = text_function(prepare, text_col, f"array<struct<{_PIECE}>>", _CHUNK_BYTES)
     return docs.select(F.col(id_col).alias("doc_id"), F.inline(pieces))
 
 

@@ -15,9 +15,12 @@ from tokenizers import Tokenizer
 
 from orderlake.llm.batches import TextWorker, as_lists, byte_view, even_slices, offsets_of
 
-# The most that a task remembers about words, and what it hands the tokenizer in one call.
-_MEMORY_BYTES = 48 << 20
+# The most that a task remembers about words. Looking them up takes about five times as much.
+_MEMORY_BYTES = 8 << 20
+# What a task hands the tokenizer in one call.
 _CALL_BYTES = 1 << 18
+# What Arrow stores for a remembered word besides its letters and ids.
+_OFFSET_BYTES = 12
 
 
 def _byte_alphabet() -> dict[int, int]:
@@ -64,10 +67,16 @@ class _WordwiseEncoder:
         for letter in filter(str.isalpha, map(chr, range(0x800))):
             *lead, last = letter.encode()
             self.ends_letter[lead or slice(None), last] = True
-        self._forget()
+        self.words, self.ids = pa.array([], pa.large_string()), _encode(tokenizer, [])
+        self.uses = np.zeros(0, np.int64)
 
-    def _forget(self) -> None:
-        self.words, self.ids = pa.array([], pa.large_string()), _encode(self.tokenizer, [])
+    def _forget_rare_words(self) -> None:
+        """Keep the most used words that fill half the memory. Older uses count for less."""
+        sizes = pc.binary_length(self.words).to_numpy() + 4 * self.ids.value_lengths().to_numpy()
+        order = np.argsort(-self.uses, kind="stable")
+        kept = order[np.cumsum(sizes[order] + _OFFSET_BYTES) <= _MEMORY_BYTES // 2]
+        self.words, self.ids = self.words.take(kept), self.ids.take(kept)
+        self.uses = self.uses[kept] - self.uses[kept] // 8
 
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Places that no token spans: where letters end, and where a space follows a sign."""
@@ -95,7 +104,7 @@ class _WordwiseEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         if self.words.nbytes + self.ids.nbytes > _MEMORY_BYTES:
-            self._forget()
+            self._forget_rare_words()
         data, bounds = byte_view(texts)
         cuts = self._cuts(data, bounds)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
@@ -103,7 +112,10 @@ class _WordwiseEncoder:
         coded = pa.concat_arrays([self.words, words]).dictionary_encode()
         self.words = coded.dictionary
         self.ids = pa.concat_arrays([self.ids, self._learn(self.words[known:])])
-        ids = self.ids.take(coded.indices[known:])
+        used = coded.indices[known:]
+        earlier, self.uses = self.uses, np.bincount(used.to_numpy(), minlength=len(self.words))
+        self.uses[:known] += earlier
+        ids = self.ids.take(used)
         return as_lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
 

@@ -56,6 +56,17 @@ def test_ids_equal_those_of_the_tokenizer_itself(monkeypatch, name):
     assert encode(pa.array(["", ""])).to_pylist() == [[], []]
 
 
+def test_a_task_remembers_little_and_keeps_the_common_words(monkeypatch):
+    monkeypatch.setattr("orderlake.llm.tokens._MEMORY_BYTES", 20_000)
+    encode = TokenizerFile(tokenizer_path()).encoder()
+    encode(pa.array([" common" * 50]))
+    texts = [" ".join(map(str, range(first, first + 100))) for first in range(0, 5000, 100)]
+    for text, ids in zip(texts, plain_ids(texts)):
+        assert encode(pa.array([text])).to_pylist() == [ids]
+        assert encode.words.nbytes + encode.ids.nbytes < 25_000
+    assert " common" in encode.words.to_pylist()
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 10**12)))
 def test_patterns_hold_exactly_the_histogram(histogram):
