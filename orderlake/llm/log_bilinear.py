@@ -14,7 +14,7 @@ import numpy as np
 
 # Scores stay within this bound, so that their exponentials add up safely in single precision.
 _LARGEST_SCORE = 40.0
-_TOKENS_AT_ONCE = 2048
+_TOKENS_AT_ONCE = 512
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -22,16 +22,20 @@ def _sigmoid(scores: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``table[rows] += values``, with repeated rows adding up."""
-    for column, added in zip(table.T, np.ascontiguousarray(values.T, np.float64)):
-        column += np.bincount(rows, added, len(table))
+    """``table[rows] += values``, with repeated rows adding up.
+
+    Two neighbouring components are added as one complex number, which halves the scattered writes.
+    """
+    for column, added in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(column, rows, added)
 
 
 def _log_normalisers(predicted: np.ndarray, vectors: np.ndarray, prior: np.ndarray) -> np.ndarray:
     sums = np.empty(len(predicted), np.float32)
+    in_bits = np.ascontiguousarray(vectors.T / np.float32(np.log(2)))
     for first in range(0, len(predicted), _TOKENS_AT_ONCE):
-        scores = predicted[first : first + _TOKENS_AT_ONCE] @ vectors.T
-        sums[first : first + _TOKENS_AT_ONCE] = np.exp(scores, out=scores) @ prior
+        scores = predicted[first : first + _TOKENS_AT_ONCE] @ in_bits
+        sums[first : first + _TOKENS_AT_ONCE] = np.exp2(scores, out=scores) @ prior
     return np.log(sums)
 
 
@@ -46,6 +50,10 @@ class Architecture:
     batch: int = 4096
     rate: float = 0.1
 
+    def __post_init__(self):
+        if self.dimension % 2:
+            raise ValueError("the dimension must be even")
+
 
 class LogBilinear:
     """A model of the ids below ``len(counts)``. The next id, ``start``, pads the first contexts.
@@ -83,9 +91,12 @@ class LogBilinear:
 
     def contexts(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """For each token, the ids before it in its own text, nearest first."""
-        place = np.arange(len(ids)) - np.repeat(bounds[:-1], np.diff(bounds))
-        steps = range(1, self.shape.context + 1)
-        return np.column_stack([np.where(place >= n, np.roll(ids, n), self.start) for n in steps])
+        contexts = np.empty((len(ids), self.shape.context), np.min_scalar_type(self.start))
+        for back, column in enumerate(contexts.T, 1):
+            column[back:] = ids[:-back]
+            early = bounds[:-1, None] + np.arange(back)
+            column[early[early < len(ids)]] = self.start
+        return contexts
 
     @staticmethod
     def _predict(weights: SimpleNamespace, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,21 +110,32 @@ class LogBilinear:
         flat = np.zeros_like(self.state[0])
         weights, slopes = self._parts(self.state[0]), self._parts(flat)
         seen, predicted = self._predict(weights, contexts)
-        back, odds = np.zeros_like(predicted), np.float32(np.log(len(noise)))
-        for vectors, slope, true, false in (
-            (weights.tokens, slopes.tokens, ids, noise),
-            (weights.classes, slopes.classes, self.class_of[ids], self.class_of[noise]),
+        odds, noise_classes = np.float32(np.log(len(noise))), self.class_of[noise]
+
+        # Twice a sigmoid is 1 + tanh of half the score. The halves and the odds go into the few
+        # noise vectors, so that the scores of the whole batch are passed over only twice.
+        halves = 0.5 * np.vstack([weights.tokens[noise], weights.classes[noise_classes]])
+        halves[:, -1] -= 0.5 * odds
+        mistaken = predicted @ np.ascontiguousarray(halves.T)
+        np.tanh(mistaken, out=mistaken)
+        mistaken += 1
+        back = mistaken @ halves
+        of_tokens, of_classes = np.split(0.5 * (mistaken.T @ predicted), 2)
+        np.add.at(slopes.tokens, noise, of_tokens)
+        np.add.at(slopes.classes, noise_classes, of_classes)
+
+        for vectors, slope, true in (
+            (weights.tokens, slopes.tokens, ids),
+            (weights.classes, slopes.classes, self.class_of.take(ids)),
         ):
-            own, others = vectors.take(true, 0), vectors[false]
+            own = vectors.take(true, 0)
             missed = _sigmoid(np.einsum("nd,nd->n", predicted, own) - odds)[:, None] - 1
-            mistaken = _sigmoid(predicted @ others.T - odds)
-            back += missed * own + mistaken @ others
-            _add_rows(slope, true, missed * predicted)
-            np.add.at(slope, false, mistaken.T @ predicted)
+            back += np.multiply(missed, own, out=own)
+            _add_rows(slope, true, np.multiply(missed, predicted, out=own))
         back[:, -1] = 0
         slopes.positions[:] = seen.T @ back
         inputs = (back @ weights.positions.T).reshape(-1, self.shape.dimension)
-        _add_rows(slopes.inputs, contexts.ravel(), inputs)
+        _add_rows(slopes.inputs, contexts.ravel().astype(np.intp), inputs)
         return flat
 
     def train(self, ids: np.ndarray, bounds: np.ndarray, random: np.random.Generator) -> None:
@@ -121,11 +143,13 @@ class LogBilinear:
         contexts, order = self.contexts(ids, bounds), random.permutation(len(ids))
         batches = np.array_split(order, -(-len(ids) // self.shape.batch))
         noises = random.choice(self.start, (len(batches), self.shape.noise_samples), p=self.unigram)
-        weights, squares = self.state
+        (weights, squares), spare = self.state, np.empty_like(self.state[0])
         for batch, noise in zip(batches, noises):
-            slope = self.gradient(contexts[batch], ids[batch], noise)
-            squares += slope * slope
-            weights -= self.shape.rate * slope / np.sqrt(squares)
+            slope = self.gradient(contexts.take(batch, 0), ids.take(batch), noise)
+            squares += np.square(slope, out=spare)
+            slope /= np.sqrt(squares, out=spare)
+            slope *= self.shape.rate
+            weights -= slope
 
     def log_probabilities(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """The natural logarithm of each token's normalised probability in its context."""

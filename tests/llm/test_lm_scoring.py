@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,40 @@ def test_probabilities_add_up_to_one_in_every_context(scale):
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("sizes", [[1], [1, 1, 5, 2, 1], [7, 3]])
+def test_contexts_stay_within_their_text(sizes):
+    network = LogBilinear(np.ones(256), Architecture(context=3))
+    bounds = np.cumsum([0, *sizes])
+    ids = 255 - np.arange(bounds[-1])
+    expected = [
+        [ids[at - back] if at - back >= first else network.start for back in (1, 2, 3)]
+        for first, end in pairwise(bounds)
+        for at in range(first, end)
+    ]
+    assert network.contexts(ids, bounds).tolist() == expected
+
+
+def test_the_gradient_is_the_slope_of_the_noise_contrastive_loss():
+    chance = np.random.default_rng(4)
+    network = LogBilinear(chance.integers(1, 50, 11), SMALL)
+    network.state[0] = 0.5 * chance.standard_normal(network.state.shape[1])
+    contexts, ids = chance.integers(0, 12, (40, 2)), chance.integers(0, 11, 40)
+    noise = np.array([3, 3, 7, 10, 0])
+
+    def loss(flat):
+        weights, total = network._parts(flat), 0.0
+        for context, token in zip(contexts, ids):
+            predicted = np.append((weights.inputs[context].ravel() @ weights.positions)[:-1], 1)
+            for vectors in (weights.tokens, weights.classes[network.class_of]):
+                margins = vectors @ predicted - np.log(len(noise))
+                total += np.logaddexp(0, -margins[token]) + np.logaddexp(0, margins[noise]).sum()
+        return total
+
+    flat = network.state[0].astype(float)
+    slopes = [(loss(flat + step) - loss(flat - step)) / 2e-5 for step in 1e-5 * np.eye(len(flat))]
+    assert network.gradient(contexts, ids, noise) == pytest.approx(slopes, abs=1e-3)
+
+
 def test_word_order_is_learned_across_tasks(spark):
     chance, words = random.Random(2), [f"w{n}" for n in range(12)]
     runs = ((words * 9)[chance.randrange(12) :][: chance.randint(20, 90)] for _ in range(400))
