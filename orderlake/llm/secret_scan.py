@@ -8,6 +8,7 @@ one pass over the texts without a shuffle.
 import re
 import string
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ _SYMBOL_OF = np.array([ALPHABET.find(chr(byte)) + 1 for byte in range(256)], np.
 
 @dataclass(frozen=True)
 class Form:
-    """The last group of each leftmost match of ``pattern``, if it has ``min_chars`` or more."""
+    """Leftmost matches of ``pattern`` whose last group, the value, has ``min_chars`` or more."""
 
     kind: str
     pattern: str
@@ -51,7 +52,19 @@ FORMS = (
     Form("hex", r"([0-9a-f]{32,})", 32),
 )
 RANDOM = "random"
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+
+
+class Span(NamedTuple):
+    """A find. What lies before ``value_start``, such as ``password=``, is no secret itself."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+
+
+_SPAN = pa.struct([("kind", pa.string()), *((name, pa.int64()) for name in Span._fields[1:])])
+_SPANS = "array<struct<kind:string,start:long,end:long,value_start:long>>"
 
 
 def _trigrams(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -103,21 +116,21 @@ class SecretScanner:
         first, origin = (at - np.searchsorted(continuations, at) for at in (starts, bounds[rows]))
         return zip(rows.tolist(), (first - origin).tolist(), (first - origin + lengths).tolist())
 
-    def _found(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def _found(self, texts: pa.Array) -> list[list[Span]]:
         found = [[] for _ in range(len(texts))]
         for form in FORMS:
             # Arrow's automaton picks the few texts that Python's slower matcher has to read.
             for row in np.flatnonzero(pc.match_substring_regex(texts, form.pattern)):
                 for match in re.finditer(form.pattern, texts[row].as_py(), re.ASCII):
-                    start, end = match.span(match.lastindex)
-                    if end - start >= form.min_chars:
-                        found[row].append((form.kind, start, end))
+                    value_start, value_end = match.span(match.lastindex)
+                    if value_end - value_start >= form.min_chars:
+                        found[row].append(Span(form.kind, *match.span(), value_start))
         for row, start, end in self._random_tokens(texts):
-            found[row].append((RANDOM, start, end))
+            found[row].append(Span(RANDOM, start, end, start))
         return [_in_order(secrets) if secrets else secrets for secrets in found]
 
     def spans(self, text: Column | str) -> Column:
-        """The secrets of a whole text: an array of ``kind``, ``start`` and exclusive ``end``.
+        """The secrets of a whole text: an array with the fields of ``Span``, ``end`` exclusive.
 
         They are counted in code points and ordered by start, then by kind as in ``FORMS``. Kind
         ``random`` comes last, and only where no span of a form covers it. Null and empty texts
@@ -127,10 +140,10 @@ class SecretScanner:
         def found(texts: pa.Array) -> pa.Array:
             return pa.array(self._found(texts), pa.list_(_SPAN))
 
-        return text_function(lambda: found, text, "array<struct<kind:string,start:long,end:long>>")
+        return text_function(lambda: found, text, _SPANS)
 
     def redact(self, text: Column | str, mask: str = "[SECRET]") -> Column:
-        """The text with ``mask`` in place of each stretch of overlapping spans; null stays null."""
+        """The text with ``mask`` for each stretch of overlapping values; null stays null."""
 
         def redacted(texts: pa.Array) -> pa.Array:
             changes = [
@@ -142,18 +155,18 @@ class SecretScanner:
         return F.coalesce(text_function(lambda: redacted, text, "string"), text)
 
 
-def _in_order(secrets: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+def _in_order(secrets: list[Span]) -> list[Span]:
     kept, covered = [], 0
-    for kind, start, end in sorted(secrets, key=lambda secret: secret[1]):
-        if kind != RANDOM or end > covered:
-            kept.append((kind, start, end))
-        covered = max(covered, end)
+    for secret in sorted(secrets, key=lambda secret: secret.start):
+        if secret.kind != RANDOM or secret.end > covered:
+            kept.append(secret)
+        covered = max(covered, secret.end)
     return kept
 
 
-def _masked(text: str, secrets: list[tuple[str, int, int]], mask: str) -> str:
+def _masked(text: str, secrets: list[Span], mask: str) -> str:
     parts, done = [], 0
-    for _, start, end in secrets:
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
         if start >= done:
             parts += [text[done:start], mask]
         done = max(done, end)

@@ -10,7 +10,7 @@ import pytest
 
 from orderlake.llm.queries import secret_spans
 from orderlake.llm.secret_samples import labelled_samples
-from orderlake.llm.secret_scan import train_secret_scanner
+from orderlake.llm.secret_scan import Span, train_secret_scanner
 from orderlake.llm.tables import read_table
 from tests.compare import rows_of
 from tests.llm.corpus import BLANK_TEXTS, column, documents, table, write_corpus
@@ -28,7 +28,7 @@ FRAGMENTS = [
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     searches = ((ASSIGNMENT, re.I, 2, 8), ("AKIA[A-Z0-9]+", 0, 0, 16), ("[0-9a-f]+", 0, 0, 32))
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, flags, group, least) in zip(KINDS, searches)
         for match in re.finditer(pattern, text, flags | re.A)
         if len(match[group]) >= least
@@ -83,10 +83,20 @@ def test_redaction_masks_each_stretch_once_in_whole_texts(spark, scanner):
     texts = [f'é token = "{"ab12" * 10}" and {KEY}.', f"{long}{KEY}", "nothing here", *BLANK_TEXTS]
     expected = ['é token = "[SECRET]" and [SECRET].', f"{long}[SECRET]", *texts[2:]]
     assert applied(spark, scanner.redact, texts) == expected
-    span = {"kind": "random", "start": len(long), "end": len(long) + len(KEY)}
+    span = Span("random", len(long), len(long) + len(KEY), len(long))._asdict()
     assert applied(spark, scanner.spans, texts)[1:] == [[span], [], [], [], []]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(spark, scanner):
+    texts = [f"é token: {KEY}", f"{'0f' * 16}apikey={KEY}"]
+    expected = [[Span("assign", 2, 33, 9)], [Span("hex", 0, 33, 0), Span("assign", 32, 63, 39)]]
+    found = applied(spark, scanner.spans, texts)
+    assert [[Span(**s) for s in spans if s["kind"] != "random"] for spans in found] == expected
+    first, second = applied(spark, scanner.redact, texts)
+    assert first == "é token: [SECRET]"
+    assert second.startswith("[SECRET]") and second.endswith("=[SECRET]")
+
+
 def test_without_samples_only_the_known_forms_are_found(spark):
     samples = table(spark, [(None, True), ("word", None)], "token string, is_random boolean")
     untrained = train_secret_scanner(samples)
