@@ -52,19 +52,31 @@ def _with_groups(labelled: DataFrame) -> DataFrame:
 def _settled_in_blocks(grouped: DataFrame, block_lines: int) -> list[DataFrame]:
     """Settle groups too large for a task: the first block of each, then the second, and so on.
 
-    No line depends on a later one, so a block needs only the lines granted before it.
+    No line depends on a later one, so a block needs only the lines granted before it, and of those
+    only the ones whose keys come up again. Along a chain, that is the block just before it.
     """
     if grouped.isEmpty():
         return []
-    numbered = with_position(grouped, ["line_no"], F.col("group"), block_lines)
+    numbered = _with_reach(with_position(grouped, ["line_no"], F.col("group"), block_lines))
     blocks = cut_lineage(numbered.repartitionByRange("position").sortWithinPartitions("position"))
-    granted: list[DataFrame] = []
+    granted: list[tuple[DataFrame, int]] = []
     for first in range(1, blocks.agg(F.max("position")).first()[0] + 1, block_lines):
         block = blocks.where(F.col("position").between(first, first + block_lines - 1))
-        for key in _KEYS if granted else ():
-            block = unseen(block, stack(*granted), key)
-        granted.append(cut_lineage(_settled(block)))
-    return granted
+        rivals = [won.where(F.col("reach") >= first) for won, reach in granted if reach >= first]
+        for key in _KEYS if rivals else ():
+            block = unseen(block, stack(*rivals), key)
+        won = cut_lineage(_settled(block, "reach"))
+        granted.append((won, won.agg(F.max("reach")).first()[0] or 0))
+    return [won.drop("reach") for won, _ in granted]
+
+
+def _with_reach(numbered: DataFrame) -> DataFrame:
+    """Add ``reach``: the position of the last line that has either key of this one."""
+    lines = extended = cut_lineage(numbered)
+    for key in _KEYS:
+        last = lines.groupBy(key).agg(F.max("position").alias(f"last_{key}"))
+        extended = look_up(extended, last, key, "inner")
+    return extended.select(*lines.columns, F.greatest("last_id", "last_email").alias("reach"))
 
 
 def _with_first_lines(lines: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def _unblocked(labelled: DataFrame, granted: DataFrame) -> DataFrame:
     return cut_lineage(labelled)
 
 
-def _settled(grouped: DataFrame) -> DataFrame:
+def _settled(grouped: DataFrame, *carried: str) -> DataFrame:
     """The granted lines of groups of bounded size, each of which is gone through in order."""
 
     def settle(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
@@ -100,5 +112,5 @@ def _settled(grouped: DataFrame) -> DataFrame:
                     emails.add(email)
             yield batch.filter(wins)
 
-    lines = grouped.select("group", "line_no", *_KEYS).repartition("group")
+    lines = grouped.select("group", "line_no", *_KEYS, *carried).repartition("group")
     return lines.sortWithinPartitions("group", "line_no").mapInArrow(settle, lines.schema)

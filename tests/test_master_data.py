@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.claims import granted_lines
+from orderlake.operators.joins import unseen
 from orderlake.operators.master_data import merge_users
 from orderlake.plans.master_data import master_data_load, upsert_users
 from orderlake.schemas import IMPORT_ROWS, INVENTORY, PRODUCTS, USERS
@@ -68,6 +69,21 @@ def test_in_a_long_chain_every_other_line_is_granted(spark, block_lines):
     assert tuples(granted_lines(chain, block_lines)) == [(line,) for line in range(0, 60, 2)]
 
 
+def test_a_block_reads_only_the_earlier_blocks_whose_keys_come_up_again(spark, monkeypatch):
+    tables_read = []
+
+    def watched(block, rivals, key):
+        tables_read.append(len({path.rpartition("/")[0] for path in rivals.inputFiles()}))
+        return unseen(block, rivals, key)
+
+    monkeypatch.setattr("orderlake.operators.claims.unseen", watched)
+    # Line 40 wants the id of line 2, four blocks back, and so leaves its email to line 41.
+    rows = [(n, n // 2, (n + 1) // 2) for n in range(40)] + [(40, 1, 99), (41, 99, 99)]
+    lines = spark.createDataFrame(rows, "line_no long, id long, email long")
+    assert tuples(granted_lines(lines, 9)) == [(line,) for line in (*range(0, 40, 2), 41)]
+    assert max(tables_read) == 2
+
+
 def test_loading_the_same_import_again_adds_no_rows(spark, tmp_path, target):
     source, again = make_store(tmp_path, **awkward.TABLES), str(tmp_path / "again")
     master_data_load(spark, source, target, as_of=AS_OF)
