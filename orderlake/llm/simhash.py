@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.llm.batches import even_slices, text_function
 from orderlake.llm.golay import MAX_DISTANCE, GolayHash
 from orderlake.operators.components import LINK, connected_components, stars, unite
+from orderlake.operators.joins import look_up_large
 from orderlake.operators.ranking import first_per_key
 from orderlake.session import cut_lineage
 
@@ -65,11 +66,15 @@ def _tiles(fingerprints: DataFrame, slice_size: int) -> DataFrame:
     slices = F.greatest(F.ceil(F.col("count") / slice_size), F.lit(2))
     own = F.pmod(F.xxhash64("fingerprint"), slices)
     partners = F.explode(F.sequence(F.lit(0), slices - 1))
+    tile = "key", "low", "high"
     return (
-        keyed.join(shared, "key")
+        look_up_large(keyed, shared, "key", "inner")
         .select("key", "fingerprint", own.alias("own"), partners.alias("other"))
         .where("own != other")
-        .groupBy("key", F.least("own", "other"), F.greatest("own", "other"))
+        .selectExpr("key", "fingerprint", "least(own, other) low", "greatest(own, other) high")
+        # The join has dealt the rows by key, and grouping alone would leave a bucket in one task.
+        .repartition(*tile)
+        .groupBy(*tile)
         .agg(F.collect_list("fingerprint").alias("members"))
         .select(F.sort_array("members").alias("members"))
     )
@@ -114,11 +119,11 @@ def _with_first_of_class(rows: DataFrame, max_distance: int) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = nodes.repartition(partitions, F.xxhash64("fingerprint"))
     classes = fingerprint_classes(spread, max_distance)
-    placed = nodes.join(classes, "fingerprint", "left").selectExpr(
+    placed = nodes.join(classes.hint("merge"), "fingerprint", "left").selectExpr(
         "fingerprint", "first", "nvl(root, fingerprint) AS root"
     )
     firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-    return placed.drop("first").join(firsts, "root").drop("root")
+    return look_up_large(placed.drop("first"), firsts, "root", "inner").drop("root")
 
 
 def near_duplicates(
@@ -164,4 +169,4 @@ def drop_near_duplicates(
     # Without the stored key's very type, the join would cast it and shuffle the texts again.
     whole = docs.select(identity.cast(rows.schema["id"].dataType), F.struct("*").alias("row"))
     single = first_per_key(whole, ["id"], [F.xxhash64(F.to_json("row"))])
-    return single.join(kept, "id", "left_semi").select("row.*")
+    return single.join(kept.hint("merge"), "id", "left_semi").select("row.*")

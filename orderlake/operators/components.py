@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import look_up_large
 from orderlake.session import cut_lineage
 
 # The code that runs in tasks travels with them, so executors need not have this package installed.
@@ -73,7 +74,7 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
-    return links.join(_least_parents(links), "node").selectExpr(
+    return look_up_large(links, _least_parents(links), "node", "inner").selectExpr(
         "IF(parent = least, node, parent) AS node", "least AS parent"
     )
 
@@ -81,7 +82,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the smallest of it and its neighbours."""
     above = _least_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").selectExpr("node", "nvl(least, parent) AS parent")
+    return look_up_large(links, above, "parent").selectExpr("node", "nvl(least, parent) AS parent")
 
 
 def connected_components(links: DataFrame, links_at_once: int = 1_000_000) -> DataFrame:

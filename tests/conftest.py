@@ -66,3 +66,9 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_room_to_broadcast(configure) -> None:
+    """Spark chooses its joins as usual, but fails on any table that it then broadcasts."""
+    configure({"spark.sql.maxBroadcastTableSize": "1"})

@@ -56,6 +56,11 @@ def test_each_stage_acts_on_its_own_cases_and_keeps_the_rest(spark, planted):
     assert {n for (n,) in tuples(packing(spark, docs, planted), "doc_id")} == set(clean)
 
 
+def test_copies_are_dropped_without_a_broadcast(spark, planted, no_room_to_broadcast):
+    kept = corpus_pipeline.keep_one_of_each(spark, read_table(spark, planted, "documents"), planted)
+    assert [n for (n,) in tuples(kept, "doc_id")] == [*range(32), 40, 41, 60]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, corpus_of(tmp_path, []))
     assert pieces.isEmpty() and {"doc_id", "sequence_id", "offset"} < set(pieces.columns)

@@ -69,6 +69,16 @@ def test_hot_buckets_are_split_without_losing_a_link(spark, many_partitions, dis
     assert simhash._tiles(rows, 10).agg(F.max(F.size("members"))).first()[0] < 50
 
 
+def test_the_tiles_of_one_bucket_go_to_all_tasks(spark, many_partitions, monkeypatch):
+    def with_one_key(batches):
+        for batch in batches:
+            yield pa.record_batch({"key": [7] * len(batch), "fingerprint": batch["fingerprint"]})
+
+    monkeypatch.setattr(simhash, "_with_keys", with_one_key)
+    tiles = simhash._tiles(spark.range(0, 100, 1, 2).toDF("fingerprint"), 10)
+    assert len({task for task, _ in tiles.select(F.spark_partition_id(), "members").collect()}) == 4
+
+
 def test_odd_rows_are_linked_and_one_of_each_group_stays(spark):
     long = prose(random.Random(4), 30_000)
     texts = [*BLANK_TEXTS, long, f"{long} more", "É\x1cb\xa0C", "Two words", "two\tWORDS"]

@@ -13,3 +13,9 @@ def test_a_long_path_and_a_large_star_become_components(spark, configure):
     rows = spark.createDataFrame(links * 2, "node long, parent long").coalesce(2)
     expected = [(n, -40) for n in range(-39, 40)] + [(n, 100) for n in (*range(101, 400), 999)]
     assert tuples(connected_components(rows, links_at_once=1)) == expected
+
+
+def test_no_pass_broadcasts_the_links(spark, no_room_to_broadcast, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    path = spark.range(1, 9, 1, 2).selectExpr("id AS node", "id - 1 AS parent")
+    assert tuples(connected_components(path, links_at_once=1)) == [(n, 0) for n in range(1, 9)]
