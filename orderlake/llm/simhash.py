@@ -142,7 +142,8 @@ def near_duplicates(
     """
     fingerprint = simhash(text_col, shingle_words).alias("fingerprint")
     rows = cut_lineage(docs.select(F.col(id_col).alias("id"), fingerprint))
-    return rows.join(_with_first_of_class(rows, max_distance), "fingerprint").selectExpr(
+    firsts = _with_first_of_class(rows, max_distance)
+    return look_up_large(rows, firsts, "fingerprint", "inner").selectExpr(
         "id AS doc_id", "fingerprint", "first AS component_id"
     )
 

@@ -95,6 +95,13 @@ def test_odd_rows_are_linked_and_one_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "text") == [(names[n], texts[n]) for n in (1, 4, 7, 8, 10, 5)]
 
 
+def test_documents_get_their_components_without_a_broadcast(spark, no_room_to_broadcast):
+    long = prose(random.Random(4), 30_000)
+    docs = documents(spark, [long, f"{long} more", "a", "A"], [2, 1, 3, 4])
+    found = simhash.near_duplicates(docs)
+    assert tuples(found, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3), (4, 3)]
+
+
 def test_an_empty_table_has_no_rows_and_the_distance_is_limited(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="up to 3"):
