@@ -1,6 +1,7 @@
 """Running numpy code over a text column, many whole texts at a time."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -55,6 +56,24 @@ def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     return even_slices(pc.binary_length(texts).to_numpy(), size)
 
 
+@contextmanager
+def _memory_given_back() -> Iterator[None]:
+    """Return what the block has freed to the system, as Spark keeps the process for later tasks.
+
+    Meanwhile Arrow allocates from the same heap as numpy and other native code, so that each can
+    reuse what the others free, and releasing that pool covers them all.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        # Arrow releases whichever pool is the default, so the order matters.
+        shared.release_unused()
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+
+
 def text_function(
     prepare: Callable[[], TextWorker], text: Column | str, kind: str, size: int = CHUNK_BYTES
 ) -> Column:
@@ -65,13 +84,12 @@ def text_function(
 
     @F.arrow_udf(kind)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        work = None
-        for texts in batches:
-            work = work or prepare()
-            yield pa.concat_arrays([work(texts[part]) for part in text_slices(texts, size)])
-        # Spark keeps this process for later tasks, and Arrow would keep the memory of its peak.
-        del work
-        pa.default_memory_pool().release_unused()
+        with _memory_given_back():
+            work = None
+            for texts in batches:
+                work = work or prepare()
+                yield pa.concat_arrays([work(texts[part]) for part in text_slices(texts, size)])
+            del work
 
     use_small_batches(SparkSession.active())
     return apply(text_or_empty(text))

@@ -5,6 +5,7 @@ the tokenizer only about those it has not seen yet, and puts their ids together
 """
 
 import json
+import os
 from itertools import chain
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from orderlake.llm.batches import TextWorker, as_lists, byte_view, even_slices, offsets_of
 
@@ -140,8 +142,16 @@ class TokenizerFile:
         )
 
     def encoder(self) -> TextWorker:
-        """A function from texts to lists of all their ids, with no special tokens added."""
+        """A function from texts to lists of all their ids, with no special tokens added.
+
+        A task has one core, and every further thread would hold a heap of its own. So this sets
+        $TOKENIZERS_PARALLELISM to false for the process, unless the user has set it.
+        """
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
+        if isinstance(tokenizer.model, BPE):
+            # The model's cache of words outlives the model, so every task would leave one behind.
+            tokenizer.model._resize_cache(0)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         if self.is_byte_level and (wordwise := _WordwiseEncoder(tokenizer)).is_exact:
